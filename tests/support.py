@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tidetally.plans.statements import with_definitions
 from tidetally.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {
@@ -27,6 +31,20 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small DataFrame. Timestamps are given as epoch microseconds."""
+    struct = StructType.fromDDL(schema)
+    arrow = to_arrow_schema(struct)
+    records = [dict(zip(arrow.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow), struct)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Sequence, kind: str) -> list:
+    """``function`` applied to each of the values, which have the Spark type ``kind``."""
+    rows = frame(spark, list(enumerate(values)), f"place INT, value {kind}")
+    return [result for _, result in rows_of(rows.select("place", function(rows.value)))]
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table in ``folder``."""
     connection = duckdb.connect()
@@ -37,8 +55,15 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(folder: str, sql: str) -> list[tuple]:
-    return connect(folder).sql(sql).fetchall()
+def exact(folder: str, query: str) -> list[tuple]:
+    """DuckDB's answer to a query that may use the statements' shared definitions."""
+    return in_order(connect(folder).sql(with_definitions(query)).fetchall())
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The lines of a folder's text files, in order."""
+    texts = (file.read_bytes().decode() for file in folder.glob("part-*"))
+    return sorted(line for text in texts for line in text.split("\n")[:-1])
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -59,12 +84,14 @@ def assert_rows(actual: list[tuple], expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The same column names, types and rows as the statement gives on the tables in ``folder``."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> list[tuple]:
+    """Return the rows, having checked them and their columns against the statement's."""
     expected = connect(folder).sql(sql)
     types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types, strict=True))
-    assert_rows(rows_of(result), expected.fetchall())
+    rows = rows_of(result)
+    assert_rows(rows, expected.fetchall())
+    return rows
 
 
 def _agree(ours: object, theirs: object) -> bool:

@@ -1,4 +1,4 @@
-"""The five main jobs, from their arguments to their end.
+"""The main jobs, from their arguments to their end.
 
 A ``source`` or ``destination`` is a broker, ``kafka://HOST:PORT[,HOST:PORT...]``, or a folder of
 stored messages; lines can also come from ``socket://HOST:PORT``. A streaming job runs until it is
@@ -17,7 +17,9 @@ from tidetally.functions.periods import WORD_BATCH_SECONDS, Timing
 from tidetally.operators.enrichment import as_messages
 from tidetally.operators.feeds import MESSAGES_PER_SECOND, numbered_messages
 from tidetally.operators.text_files import DEFAULT_LITERALS, count_matching_lines
+from tidetally.operators.words import hourly_counts
 from tidetally.sinks.batch_folders import BatchFolders
+from tidetally.sinks.tables import write_table
 from tidetally.sinks.topics import Topic, open_topic
 from tidetally.sources.lines import read_lines, stream_lines
 from tidetally.sources.topics import KAFKA_SCHEME, decoded, subscribe, value_lines
@@ -71,6 +73,18 @@ def topic_word_count(
     return _count_words(lines, BatchFolders(spark, prefix), batch_seconds, checkpoint, once)
 
 
+def compact_word_folders(
+    spark: SparkSession,
+    prefix: str,
+    output: str,
+    suffix: str = "",
+    batch_seconds: int = WORD_BATCH_SECONDS,
+) -> DataFrame:
+    """Read a word count's many batch folders back and store them as one new hourly table."""
+    _require(prefix=prefix, output=output)
+    return write_table(hourly_counts(BatchFolders(spark, prefix, suffix).read(), batch_seconds), output)
+
+
 def enrichment_job(
     spark: SparkSession,
     source: str,

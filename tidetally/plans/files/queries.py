@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidetally.operators import text_files
 from tidetally.operators.terms import count_term_lines
+from tidetally.sinks.match_folders import write_matches
 from tidetally.sinks.tables import write_table
 from tidetally.sources.tables import read_table
 from tidetally.storage import scratch_folder
@@ -22,25 +22,9 @@ def text_file_lines(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def matching_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extract the lines that contain 'a' or 'b' into one text folder per literal.
-
-    A folder ``needle=<literal>`` holds unquoted ``file_id<TAB>line_no<TAB>line`` lines.
-    """
-    output = output or scratch_folder(spark, "matches")
+    """Extract the lines that contain 'a' or 'b', with their positions, into a folder per literal."""
     matches = text_files.lines_containing(_lines(spark, data_dir))
-    text = F.concat_ws("\t", "file_id", "line_no", "line")
-    matches.select("needle", text).write.partitionBy("needle").text(output)
-    fields = F.split("value", "\t", 3)
-    return (
-        spark.read.schema("value STRING, needle STRING")
-        .text(output)
-        .select(
-            "needle",
-            fields[0].cast("bigint").alias("file_id"),
-            fields[1].cast("bigint").alias("line_no"),
-            fields[2].alias("line"),
-        )
-    )
+    return write_matches(matches, output or scratch_folder(spark, "matches"))
 
 
 def term_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:

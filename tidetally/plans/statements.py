@@ -7,12 +7,13 @@ from pathlib import Path
 _PLANS = Path(__file__).parent
 
 
-def load_statement(file: Path) -> str:
-    """A DuckDB query that runs the file's statement with the shared definitions in scope."""
+def with_definitions(query: str) -> str:
+    """A DuckDB statement that runs ``query`` with the shared definitions in scope."""
     shared = (_PLANS / "shared_definitions.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{query})"
 
 
 def statements(root: Path = _PLANS) -> dict[str, str]:
     """The statements in the packages under ``root``, by the name of their plan."""
-    return {file.stem: load_statement(file) for file in sorted(root.glob("*/*.sql"))}
+    files = sorted(root.glob("*/*.sql"))
+    return {file.stem: with_definitions(file.read_text(encoding="utf-8")) for file in files}
