@@ -37,24 +37,29 @@ def test_a_batch_folder_of_an_earlier_run_is_kept_aside(spark, tmp_path):
     assert [text_lines(kept) for kept in (tmp_path / "_superseded").iterdir()] == [["a\t1"]]
 
 
+def counts_table(spark, folder) -> MergedTable:
+    combine = by_keys("batch_end", "word", n=F.sum)
+    return MergedTable(SharedPath(spark, folder), COUNTS, combine, bucket=F.col("batch_end"))
+
+
 def test_a_merge_that_was_cut_short_is_completed_once(spark, tmp_path):
-    def merge(table, version, *rows):
-        table.merge(frame(spark, rows, COUNTS), version, by_keys("batch_end", "word", n=F.sum))
-
-    def table():
-        return MergedTable(SharedPath(spark, tmp_path / "table"), COUNTS, F.col("batch_end"))
-
-    merge(table(), 0, (1, "a", 1), (2, "a", 1), (3, "a", 1))
-    merge(table(), 1, (1, "a", 10), (2, "a", 10))
-    (tmp_path / "table/bucket=2/version=1").rename(tmp_path / "never arrived")
-    merge(table(), 1, (1, "a", 10), (2, "a", 10))
-    assert rows_of(table().read()) == [(1, "a", 11), (2, "a", 11), (3, "a", 1)]
-
-    long_run = table()
-    for version in range(2, 6):
-        merge(long_run, version, (1, "a", 100))
-    assert rows_of(long_run.read([1])) == [(1, "a", 411)]
-    assert SharedPath(spark, tmp_path / "table/bucket=1").numbers("version") == [0, 1, 4, 5]
+    counts_table(spark, tmp_path).merge(frame(spark, [(1, "a", 1), (-2, "a", 1), (3, "a", 1)], COUNTS), 0)
+    increment = frame(spark, [(1, "a", 10), (-2, "a", 10)], COUNTS)
+    counts_table(spark, tmp_path).merge(increment, 1)
+    (tmp_path / "bucket_-2_from_0_to_1").rename(tmp_path / "_never_arrived")
+    counts_table(spark, tmp_path).merge(increment, 1)
+    assert rows_of(counts_table(spark, tmp_path).read()) == [(-2, "a", 11), (1, "a", 11), (3, "a", 1)]
+
+
+def test_merging_rewrites_only_recent_parts_and_removes_only_its_own(spark, tmp_path):
+    increment = frame(spark, [(1, "a", 1)], COUNTS)
+    counts_table(spark, tmp_path).merge(increment, 0)
+    long_run = counts_table(spark, tmp_path)
+    for number in range(1, 7):
+        long_run.merge(increment, number)
+    assert rows_of(long_run.read([1])) == [(1, "a", 7)]
+    ranges = ["0_to_0", "0_to_3", "4_to_5", "6_to_6"]
+    assert long_run.folder.names() == [f"bucket_1_from_{numbers}" for numbers in ranges]
 
 
 def test_a_second_backfill_replaces_only_its_own_days(spark, tmp_path):

@@ -52,9 +52,10 @@ def test_shuffled_increments_with_a_replay(spark, tmp_path, awkward_dir, name):
     made_up.write_file(data / "watch_terms.parquet", "watch_terms", tables["watch_terms"])
     for table in STREAMED_TABLES:
         dice.shuffle(tables[table])
-    for increment in range(2):
+    # The last increment is small, so that most of the result has to stand from before.
+    for increment in (slice(0, 150), slice(150, -8), slice(-8, None)):
         for table in STREAMED_TABLES:
-            deliver(data / f"{table}.parquet", table, tables[table][increment::2])
+            deliver(data / f"{table}.parquet", table, tables[table][increment])
         PLANS[name](spark, str(data), str(output))
     lose_last_commit(output)
     assert_matches_sql(PLANS[name](spark, str(data), str(output)), statements()[name], awkward_dir)

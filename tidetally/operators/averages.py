@@ -59,42 +59,42 @@ def with_average_in_force(
     with a null ``window_end`` if there is none. ``panes`` has the totals of every non-empty pane,
     those of the rows included.
 
-    A pane's last batch sees the window that ends with the pane. Its other batches see the last
-    window before that, which holds none but the nearest earlier non-empty panes. A short look-back
-    over the panes therefore settles both, and the rows need only an equi-join.
+    A pane's last batch sees the window that ends with the pane. Its other batches see the window
+    that ended one slide earlier or, if that is empty, the last one to hold the previous non-empty
+    pane, which it then holds alone. So a short look-back over the panes settles every batch, and
+    the rows need only an equi-join.
     """
-
-    def window_ending(end: Column, candidates: list[Column]) -> Column:
-        def add_up(measure: str) -> Column:
-            held = (F.when(p.pane_end > end - timing.window, p[measure]) for p in candidates)
-            return sum((F.coalesce(part, F.lit(0)) for part in held), F.lit(0))
-
-        mean = rounded_mean(add_up("total"), add_up("n"))
-        return F.struct(end.alias("window_end"), F.coalesce(mean, F.lit(0)).alias("avg_value"))
-
-    def earlier_panes(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lag(pane, back).over(window) for back, name in enumerate(names, start=1)}
-
     pane_end = F.col("pane_end")
-    pane = F.struct("pane_end", "n", "total")
-    names = [f"earlier_{back}" for back in range(timing.panes)]
-    earlier = [F.col(name) for name in names]
-    last_reached = earlier[0].pane_end + (timing.window - timing.slide)
-    end_before = F.when(earlier[0].isNotNull(), F.least(pane_end - timing.slide, last_reached))
+    overlap = timing.window - timing.slide
+
+    def sums(in_order: WindowSpec) -> dict[str, Column]:
+        ending = in_order.rangeBetween(-overlap, 0)
+        before = in_order.rangeBetween(-timing.window, -timing.slide)
+        columns = {"previous_end": F.lag(pane_end).over(in_order)}
+        for name in ("n", "total"):
+            columns[f"{name}_ending"] = F.sum(name).over(ending)
+            columns[f"{name}_before"] = F.coalesce(F.sum(name).over(before), F.lag(name).over(in_order))
+        return columns
 
     timeline = panes.select(*by, "pane_end", "n", "total", floor_div(pane_end, DAY).alias(SLICE))
-    averages = look_back(timeline, by, ["pane_end"], timing.panes, earlier_panes).select(
+    previous_end = F.col("previous_end")
+    end_before = F.when(previous_end.isNotNull(), F.least(pane_end - timing.slide, previous_end + overlap))
+    averages = look_back(timeline, by, ["pane_end"], timing.panes, sums).select(
         *by,
         "pane_end",
-        window_ending(pane_end, [pane, *earlier]).alias("at_end"),
-        window_ending(end_before, earlier).alias("before_end"),
-    )
-    joined = rows.withColumn("pane_end", timing.pane_end(F.col("batch_end"))).join(
-        averages, [*by, "pane_end"]
+        end_before.alias("end_before"),
+        rounded_mean(F.col("total_ending"), F.col("n_ending")).alias("mean_ending"),
+        F.coalesce(rounded_mean(F.col("total_before"), F.col("n_before")), F.lit(0)).alias("mean_before"),
     )
-    in_force = F.when(F.col("batch_end") == pane_end, F.col("at_end")).otherwise(F.col("before_end"))
-    return joined.select(
-        *rows.columns, in_force.window_end.alias("window_end"), in_force.avg_value.alias("avg_value")
+    ends_pane = F.col("batch_end") == pane_end
+    return (
+        rows.withColumn("pane_end", timing.pane_end(F.col("batch_end")))
+        .join(averages, [*by, "pane_end"])
+        .select(
+            *rows.columns,
+            F.when(ends_pane, pane_end).otherwise(F.col("end_before")).alias("window_end"),
+            F.when(ends_pane, F.col("mean_ending")).otherwise(F.col("mean_before")).alias("avg_value"),
+        )
     )
 
 

@@ -64,7 +64,7 @@ def readings_around(errors: DataFrame, instants: DataFrame, reach_seconds: int)
     asked, at_us = F.col("asked_us"), F.col("at_us")
     moments = errors.select("host", at_us.alias("asked_us")).distinct()
     edges = moments.withColumn("at_us", F.explode(F.array(asked - reach, asked + reach)))
-    timeline = instants.unionByName(edges, allowMissingColumns=True)
+    timeline = instants.select("host", "at_us", *EXTREMES).unionByName(edges, allowMissingColumns=True)
     block = Window.partitionBy("host", floor_div(at_us, 2 * reach))
 
     def half(name: str) -> Column:
@@ -76,8 +76,7 @@ def readings_around(errors: DataFrame, instants: DataFrame, reach_seconds: int)
     ranges = halves.groupBy("host", asked.alias("at_us")).agg(
         *(fold(name).alias(name) for name, fold in EXTREMES.items())
     )
-    answered = errors.join(ranges, ["host", "at_us"])
-    return answered.select("line_id", "host", "at_us", *EXTREMES).fillna(0, ["n"])
+    return errors.join(ranges, ["host", "at_us"]).fillna(0, ["n"])
 
 
 def linked_groups(hosts: DataFrame, lines: DataFrame) -> DataFrame:

@@ -35,9 +35,10 @@ class BatchFolders:
         with self.parent.workspace() as work:
             staged = work / "batches"
             lines.hint("rebalance", "batch_end").write.partitionBy("batch_end").text(str(staged))
+            present = set(self.parent.names())
             for batch_end in staged.numbers("batch_end"):
                 target = self.parent / f"{self._stem}{batch_end * _MILLIS}{self._ending}"
-                if target.exists():
+                if target.name in present:
                     target.rename(self._place_for_outdated(batch_end, work))
                 (staged / f"batch_end={batch_end}").rename(target)
                 self._written.add(batch_end)

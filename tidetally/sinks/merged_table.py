@@ -2,96 +2,125 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.storage import SharedPath, cached
 
+# Reduces rows to the table's form. It must not matter in which portions or order it gets them.
 Combine = Callable[[DataFrame], DataFrame]
 
 
+def by_keys(*keys: str, **measures: Callable[[str], Column]) -> Combine:
+    """A ``Combine`` that leaves one row per key, folding each measure with its aggregate."""
+    folds = [fold(name).alias(name) for name, fold in measures.items()]
+    return lambda rows: rows.groupBy(*keys).agg(*folds)
+
+
+class Part(NamedTuple):
+    """A folder with the merged increments ``first`` to ``last`` of one bucket."""
+
+    bucket: int
+    first: int
+    last: int
+
+    @classmethod
+    def named(cls, name: str) -> Part:
+        return cls(*map(int, name.split("_")[1::2]))
+
+    @property
+    def name(self) -> str:
+        return f"bucket_{self.bucket}_from_{self.first}_to_{self.last}"
+
+
 class MergedTable:
-    """A table laid out as ``bucket=<b>/version=<v>``, where each bucket's newest version counts.
+    """A table that takes an increment at a cost that does not grow with its history.
 
-    An increment rewrites only the buckets that it touches, so its cost does not grow with the
-    table's history when the buckets are periods of time. Buckets move to the increment's version
-    one by one. After a crash, applying the same increment again completes the missing ones and
-    leaves the others alone.
+    Rows are divided by ``bucket``, usually their day, and an increment touches only its own
+    buckets. There it is merged with the most recent parts, for as long as these cover no more
+    increments than the merged part does. So a bucket that has taken n increments has about log n
+    parts, a row is rewritten about log n times, and reading merges what is left.
+
+    A part appears by one rename, and its name says which increments it holds. Applying an increment
+    again after a crash therefore completes the buckets that lack it and leaves the others alone.
     """
 
-    def __init__(self, folder: SharedPath, schema: str, bucket: Column):
+    def __init__(self, folder: SharedPath, schema: str, combine: Combine, bucket: Column | None = None):
         self.folder = folder
         self.schema = schema
-        self.bucket = bucket.cast("bigint").alias("bucket")
-        self._written: dict[int, int] = {}
-        self._superseded: list[SharedPath] = []
-
-    def buckets(self) -> list[int]:
-        return self.folder.numbers("bucket")
+        self.combine = combine
+        self.bucket = bucket
+        self._own: set[Part] = set()
 
-    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows of all buckets, or of the given ones."""
-        wanted = self.buckets() if buckets is None else buckets
-        newest = {bucket: self._newest_version(bucket) for bucket in wanted}
-        paths = [str(self._path(b, version)) for b, version in newest.items() if version is not None]
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
-
-    def merge(self, increment: DataFrame, version: int, combine: Combine) -> list[int]:
-        """Store ``combine(stored rows and increment)`` and return the buckets that changed.
-
-        ``combine`` must keep every row in its bucket.
-        """
-        if not self.buckets():
-            return self.replace(combine(increment), version)
+        chosen = [parts for bucket, parts in self._parts().items() if buckets is None or bucket in buckets]
+        rows = self._scan(part for parts in chosen for part in parts)
+        return self.combine(rows) if any(len(parts) > 1 for parts in chosen) else rows
+
+    def merge(self, increment: DataFrame, number: int) -> None:
+        """Merge in the increment with this ascending ``number``."""
+        parts = self._parts()
+        if self.bucket is None or not parts:
+            self._merge_with(increment, number, {0: _recent(parts[0], number)})
+            return
         with cached(increment):
-            touched = [row.bucket for row in increment.select(self.bucket).distinct().collect()]
-            both = self.read(touched).unionByName(increment, allowMissingColumns=True)
-            return self.replace(combine(both), version, touched)
-
-    def replace(self, rows: DataFrame, version: int, buckets: Iterable[int] = ()) -> list[int]:
-        """Make ``rows`` the content of their buckets and empty the others among ``buckets``."""
-        self._remove_superseded()
+            touched = [bucket for (bucket,) in increment.select(self.bucket).distinct().collect()]
+            self._merge_with(increment, number, {b: _recent(parts[b], number) for b in touched})
+
+    def replace(self, rows: DataFrame, number: int) -> None:
+        """Make ``rows`` the whole content of a table without buckets."""
+        self._store(rows, number, {0: 0})
+
+    def _merge_with(self, increment: DataFrame, number: int, absorbed: Mapping[int, list[Part]]) -> None:
+        if earlier := [part for parts in absorbed.values() for part in parts]:
+            increment = self._scan(earlier).unionByName(increment, allowMissingColumns=True)
+        firsts = {bucket: parts[0].first for bucket, parts in absorbed.items() if parts}
+        self._store(self.combine(increment), number, firsts)
+
+    def _store(self, rows: DataFrame, number: int, firsts: Mapping[int, int]) -> None:
+        """Store each bucket's rows as the part from its entry in ``firsts`` to ``number``."""
+        parts = self._parts()
+        # Parts that this run wrote and an earlier increment absorbed have had time to lose their readers.
+        for part in self._own.difference(*parts.values()):
+            (self.folder / part.name).remove()
+            self._own.remove(part)
         with self.folder.workspace() as work:
-            staged = work / "rows"
             # The rebalance gives a small bucket one file and spreads a large one over many tasks.
-            bucketed = rows.select("*", self.bucket).hint("rebalance", "bucket")
-            bucketed.write.partitionBy("bucket").parquet(str(staged))
-            changed = sorted({*staged.numbers("bucket"), *buckets})
-            for bucket in changed:
-                self._advance(bucket, version, (staged / f"bucket={bucket}").make())
-        return changed
-
-    def _path(self, bucket: int, version: int) -> SharedPath:
-        return self.folder / f"bucket={bucket}/version={version}"
-
-    def _newest_version(self, bucket: int) -> int | None:
-        return max((self.folder / f"bucket={bucket}").numbers("version"), default=None)
-
-    def _advance(self, bucket: int, version: int, staged: SharedPath) -> None:
-        newest = self._newest_version(bucket)
-        if newest is not None and newest >= version:
-            return
-        target = self._path(bucket, version)
-        target.parent.make()
-        staged.rename(target)
-        if bucket in self._written:
-            self._superseded.append(self._path(bucket, self._written[bucket]))
-        self._written[bucket] = version
-
-    def _remove_superseded(self) -> None:
-        """Drop versions that this run wrote and then replaced; readers had one increment's time."""
-        while self._superseded:
-            self._superseded.pop().remove()
-
-
-def by_keys(*keys: str, **measures: Callable[[str], Column]) -> Combine:
-    """A ``combine`` that leaves one row per key, folding each measure with its aggregate."""
-    folds = [fold(name).alias(name) for name, fold in measures.items()]
-    return lambda rows: rows.groupBy(*keys).agg(*folds)
+            if self.bucket is None:
+                rows.hint("rebalance").write.parquet(str(work / "bucket=0"))
+            else:
+                bucketed = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+                bucketed.write.partitionBy("bucket").parquet(str(work), mode="append")
+            for bucket in work.numbers("bucket"):
+                if all(part.last < number for part in parts[bucket]):
+                    part = Part(bucket, firsts.get(bucket, number), number)
+                    (work / f"bucket={bucket}").rename(self.folder / part.name)
+                    self._own.add(part)
+
+    def _parts(self) -> defaultdict[int, list[Part]]:
+        """Each bucket's parts, oldest first, without those that a later one has absorbed."""
+        parts = defaultdict(list)
+        for part in sorted(map(Part.named, self.folder.names()), key=lambda p: (p.first, -p.last)):
+            if not parts[part.bucket] or parts[part.bucket][-1].last < part.last:
+                parts[part.bucket].append(part)
+        return parts
+
+    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+        paths = (str(self.folder / part.name) for part in parts)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
 
-def hash_bucket(*columns: str, buckets: int) -> Column:
-    """A bucket for tables whose keys hold no time."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+def _recent(parts: list[Part], number: int) -> list[Part]:
+    """The newest parts that increment ``number`` absorbs, oldest first."""
+    absorbed, first = [], number
+    for part in reversed(parts):
+        if part.last - part.first > number - first:
+            break
+        absorbed.insert(0, part)
+        first = part.first
+    return absorbed

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -19,31 +21,35 @@ class SharedPath:
     atomically, as Spark's own streaming checkpoints already require.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str | os.PathLike):
         self.spark = spark
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        path = self._path_class(str(location))
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._hadoop_path(str(location))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._path = self._fs.makeQualified(path)
-
-    def _at(self, path) -> SharedPath:
-        other = object.__new__(SharedPath)
-        other.__dict__.update(self.__dict__, _path=path)
-        return other
+        self._location = self._fs.makeQualified(path).toString()
 
     def __truediv__(self, name: str) -> SharedPath:
-        return self._at(self._path_class(self._path, name))
+        return self._at(f"{self._location.rstrip('/')}/{name}")
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._location
+
+    def _at(self, location: str) -> SharedPath:
+        other = copy.copy(self)
+        other._location = location
+        return other
+
+    @property
+    def _path(self):
+        return self._hadoop_path(self._location)
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self._location.rpartition("/")[2]
 
     @property
     def parent(self) -> SharedPath:
-        return self._at(self._path.getParent())
+        return self._at(self._path.getParent().toString())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -52,7 +58,11 @@ class SharedPath:
         """The entries that Spark would read: none that starts with ``_`` or ``.``."""
         if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Joined in the JVM, so that a long listing takes one call rather than several per entry.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def numbers(self, column: str) -> list[int]:
@@ -66,7 +76,8 @@ class SharedPath:
 
     def rename(self, target: SharedPath) -> None:
         """Move to ``target``, whose parent must exist and which itself must not."""
-        if target.exists() or not self._fs.rename(self._path, target._path):
+        path = target._path
+        if self._fs.exists(path) or not self._fs.rename(self._path, path):
             raise OSError(f"cannot move {self} to {target}")
 
     def remove(self) -> None:

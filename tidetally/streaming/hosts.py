@@ -1,24 +1,20 @@
-"""Streaming jobs over decoded host messages.
-
-``bucket_seconds`` is the stretch of time that a job's table rewrites as one piece. Lower it for a
-busy stream with short triggers, and keep it the same for the life of the job's folder.
-"""
+"""Streaming jobs over decoded host messages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions.messages import POSITION
-from tidetally.functions.numbers import floor_div, rounded_mean
-from tidetally.functions.periods import DAY, HOUR, MICROS, MINUTE, Timing, period_end
+from tidetally.functions.numbers import floor_div, floor_to, rounded_mean
+from tidetally.functions.periods import HOUR, MICROS, MINUTE, Timing, period_end
 from tidetally.operators import activity, averages, log_context, series, sketches
 from tidetally.operators.averages import STATISTICS
 from tidetally.operators.messages import parse, valid_readings, with_hosts
-from tidetally.sinks.merged_table import MergedTable, by_keys, hash_bucket
-from tidetally.streaming.job import TallyJob
-
-KEY_BUCKETS = 8
+from tidetally.sinks.merged_table import MergedTable, by_keys
+from tidetally.streaming.tally import TallyJob
 
 _STATISTICS_SCHEMA = "n BIGINT, total BIGINT, min_value INT, max_value INT"
 _STRETCH_SCHEMA = "start_us BIGINT, end_us BIGINT, n BIGINT"
@@ -29,11 +25,8 @@ class HostCounts(TallyJob):
 
     schema = "batch_end BIGINT, host STRING, n BIGINT"
 
-    def __init__(
-        self, messages: DataFrame, folder: str, timing: Timing = Timing(), bucket_seconds: int = HOUR
-    ):
-        bucket = floor_div(F.col("batch_end"), bucket_seconds)
-        super().__init__(messages, folder, bucket, by_keys("batch_end", "host", n=F.sum))
+    def __init__(self, messages: DataFrame, folder: str, timing: Timing = Timing()):
+        super().__init__(messages, folder, by_keys("batch_end", "host", n=F.sum), time="batch_end")
         self.timing = timing
 
     def summarise(self, rows: DataFrame) -> DataFrame:
@@ -46,11 +39,8 @@ class SlidingAverages(TallyJob):
     by: tuple[str, ...] = ()
     schema = f"window_end BIGINT, {_STATISTICS_SCHEMA}"
 
-    def __init__(
-        self, messages: DataFrame, folder: str, timing: Timing = Timing(), bucket_seconds: int = HOUR
-    ):
-        bucket = floor_div(F.col("window_end"), bucket_seconds)
-        super().__init__(messages, folder, bucket, by_keys(*self.by, "window_end", **STATISTICS))
+    def __init__(self, messages: DataFrame, folder: str, timing: Timing = Timing()):
+        super().__init__(messages, folder, by_keys(*self.by, "window_end", **STATISTICS), time="window_end")
         self.timing = timing
 
     def summarise(self, rows: DataFrame) -> DataFrame:
@@ -76,12 +66,9 @@ class WindowCorrections(TallyJob):
 
     schema = "window_end BIGINT, first_n BIGINT, first_total BIGINT, final_n BIGINT, final_total BIGINT"
 
-    def __init__(
-        self, messages: DataFrame, folder: str, timing: Timing = Timing(), bucket_seconds: int = DAY
-    ):
-        sums = dict.fromkeys(("first_n", "first_total", "final_n", "final_total"), F.sum)
-        bucket = floor_div(F.col("window_end"), bucket_seconds)
-        super().__init__(messages, folder, bucket, by_keys("window_end", **sums))
+    def __init__(self, messages: DataFrame, folder: str, timing: Timing = Timing()):
+        combine = by_keys("window_end", first_n=F.sum, first_total=F.sum, final_n=F.sum, final_total=F.sum)
+        super().__init__(messages, folder, combine, time="window_end")
         self.timing = timing
 
     def summarise(self, rows: DataFrame) -> DataFrame:
@@ -104,7 +91,7 @@ class MetricRollup(TallyJob):
 
     def __init__(self, messages: DataFrame, folder: str):
         combine = by_keys("grain", "period_start", "metric", **STATISTICS)
-        super().__init__(messages, folder, floor_div(F.col("period_start"), DAY), combine)
+        super().__init__(messages, folder, combine, time="period_start")
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         return series.rollup_shares(valid_readings(rows))
@@ -120,16 +107,15 @@ class LatestValues(TallyJob):
     """
 
     schema = (
-        "msg_key STRING, change STRUCT<ts_us: BIGINT, topic: STRING, partition_no: BIGINT, "
-        "msg_offset: BIGINT, reading: INT>"
+        "msg_key STRING, "
+        "change STRUCT<ts_us: BIGINT, topic: STRING, partition_no: BIGINT, msg_offset: BIGINT, reading: INT>"
     )
 
     def __init__(self, messages: DataFrame, folder: str):
-        bucket = hash_bucket("msg_key", buckets=KEY_BUCKETS)
-        super().__init__(messages, folder, bucket, by_keys("msg_key", change=F.max))
+        super().__init__(messages, folder, by_keys("msg_key", change=F.max))
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return self.combine(series.key_changes(parse(rows)))
+        return series.key_changes(parse(rows))
 
     def result(self) -> DataFrame:
         current = self.table.read().select("msg_key", "change.*").where(F.col("reading").isNotNull())
@@ -139,23 +125,17 @@ class LatestValues(TallyJob):
 class HostSessions(TallyJob):
     """Each host's periods of reporting without a pause of more than ``gap_seconds``.
 
-    The table holds each key's unbroken stretches within a bucket of time, so a late message can
-    still extend a session or join two. Reading links them across keys and buckets.
+    The table holds each key's unbroken stretches, so a late message can still extend a session or
+    join two. Reading links the stretches of a host's keys.
     """
 
     schema = f"msg_key STRING, {_STRETCH_SCHEMA}"
 
-    def __init__(
-        self, messages: DataFrame, folder: str, gap_seconds: int = 120, bucket_seconds: int = HOUR
-    ):
-        bucket = floor_div(F.col("start_us"), bucket_seconds * MICROS)
-        super().__init__(messages, folder, bucket, self._link)
+    def __init__(self, messages: DataFrame, folder: str, gap_seconds: int = 2 * MINUTE):
+        link = partial(activity.link_stretches, by=["msg_key"], gap_seconds=gap_seconds)
+        super().__init__(messages, folder, link)
         self.gap_seconds = gap_seconds
 
-    def _link(self, stretches: DataFrame) -> DataFrame:
-        bucketed = stretches.select("*", self.table.bucket)
-        return activity.link_stretches(bucketed, ["msg_key", "bucket"], self.gap_seconds).drop("bucket")
-
     def summarise(self, rows: DataFrame) -> DataFrame:
         return activity.as_stretches(rows, "msg_key")
 
@@ -166,29 +146,25 @@ class HostSessions(TallyJob):
 class SilentHosts(TallyJob):
     """An alert for each time that a host sent nothing for more than ``gap_seconds``.
 
-    The alerts are renewed with every micro-batch. One is raised as soon as other hosts' messages
-    show that the time has passed, gets its ``back_us`` when the host returns, and is withdrawn if a
-    late message fills the silence.
+    The alerts are renewed with every micro-batch, from one row per host and unbroken stretch. One
+    is raised as soon as other hosts' messages show that the time has passed, gets its ``back_us``
+    when the host returns, and is withdrawn if a late message fills the silence.
     """
 
     schema = f"host STRING, {_STRETCH_SCHEMA}"
 
     def __init__(self, messages: DataFrame, folder: str, gap_seconds: int = 5 * MINUTE):
-        super().__init__(
-            messages,
-            folder,
-            hash_bucket("host", buckets=KEY_BUCKETS),
-            lambda stretches: activity.link_stretches(stretches, ["host"], gap_seconds),
-        )
+        link = partial(activity.link_stretches, by=["host"], gap_seconds=gap_seconds)
+        super().__init__(messages, folder, link)
         self.gap_seconds = gap_seconds
         schema = "host STRING, last_seen_us BIGINT, back_us BIGINT"
-        self.alerts = MergedTable(self.folder / "alerts", schema, F.lit(0))
+        self.alerts = MergedTable(self.folder / "alerts", schema, DataFrame.distinct)
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         return activity.as_stretches(rows, "host")
 
-    def publish(self, rows: DataFrame, changed: list[int], batch_id: int) -> None:
-        self.alerts.replace(activity.silences(self.table.read(), self.gap_seconds), batch_id, [0])
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
+        self.alerts.replace(activity.silences(self.table.read(), self.gap_seconds), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -200,13 +176,10 @@ class ActiveHosts(TallyJob):
     schema = "window_end BIGINT, n BIGINT, hosts BINARY"
 
     def __init__(
-        self,
-        messages: DataFrame,
-        folder: str,
-        timing: Timing = Timing(window=HOUR, slide=10 * MINUTE),
+        self, messages: DataFrame, folder: str, timing: Timing = Timing(window=HOUR, slide=10 * MINUTE)
     ):
         combine = by_keys("window_end", n=F.sum, hosts=F.hll_union_agg)
-        super().__init__(messages, folder, floor_div(F.col("window_end"), DAY), combine)
+        super().__init__(messages, folder, combine, time="window_end")
         self.timing = timing
 
     def summarise(self, rows: DataFrame) -> DataFrame:
@@ -226,41 +199,39 @@ class ErrorContext(TallyJob):
     """Each error line with its host's readings from ``reach_seconds`` before to as long after.
 
     Error lines and readings share one table, in which only lines have a ``line_id``. Whichever of
-    the two streams brings something new, the answers within its reach are worked out again.
+    the two streams brings something new, the answers within its reach are worked out again. Time is
+    cut into spans as long as the reach, so those answers lie at most one span away.
     """
 
-    schema = "host STRING, at_us BIGINT, line_id BIGINT, n BIGINT, min_value INT, max_value INT"
+    schema = (
+        "span_start BIGINT, host STRING, at_us BIGINT, line_id BIGINT, n BIGINT, min_value INT, max_value INT"
+    )
 
-    def __init__(
-        self,
-        lines: DataFrame,
-        messages: DataFrame,
-        folder: str,
-        reach_seconds: int = 30,
-        bucket_seconds: int = HOUR,
-    ):
-        if not 0 < reach_seconds <= bucket_seconds:
-            raise ValueError("the reach must be positive and no longer than a bucket")
+    def __init__(self, lines: DataFrame, messages: DataFrame, folder: str, reach_seconds: int = 30):
+        if reach_seconds <= 0:
+            raise ValueError("the reach must be positive")
         readings = valid_readings(messages).select("host", F.unix_micros("ts").alias("at_us"), "reading")
         both = log_context.error_lines(lines).unionByName(readings, allowMissingColumns=True)
-        combine = by_keys("host", "at_us", "line_id", **log_context.EXTREMES)
-        super().__init__(both, folder, floor_div(F.col("at_us"), bucket_seconds * MICROS), combine)
+        both = both.withColumn("span_start", floor_to(floor_div(F.col("at_us"), MICROS), reach_seconds))
+        self._keys = ("span_start", "host", "at_us", "line_id")
+        super().__init__(both, folder, by_keys(*self._keys, **log_context.EXTREMES), time="span_start")
         self.reach_seconds = reach_seconds
-        self.answers = MergedTable(self.folder / "answers", self.schema, self.table.bucket)
+        # Readings are only ever added, so of two answers for a line the wider one is the newer.
+        widest = by_keys(*self._keys, n=F.max, min_value=F.min, max_value=F.max)
+        self.answers = MergedTable(self.folder / "answers", self.schema, widest, self.table.bucket)
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return averages.reading_statistics(rows, "host", "at_us", "line_id").drop("total")
+        return averages.reading_statistics(rows, *self._keys).drop("total")
 
-    def publish(self, rows: DataFrame, changed: list[int], batch_id: int) -> None:
-        affected = _with_neighbours(changed)
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
         is_line = F.col("line_id").isNotNull()
-        errors = self.table.read(affected).where(is_line).select("line_id", "host", "at_us")
-        instants = self.table.read(_with_neighbours(affected)).where(~is_line).drop("line_id")
-        self.answers.replace(log_context.readings_around(errors, instants, self.reach_seconds), batch_id)
+        errors = self.stored_at(rows, self._spans_around(1), batch_id).where(is_line).select(*self._keys)
+        instants = self.stored_at(rows, self._spans_around(2), batch_id).where(~is_line)
+        self.answers.merge(log_context.readings_around(errors, instants, self.reach_seconds), batch_id)
+
+    def _spans_around(self, spans: int) -> Column:
+        start, distance = F.col("span_start"), spans * self.reach_seconds
+        return F.explode(F.sequence(start - distance, start + distance, F.lit(self.reach_seconds)))
 
     def result(self) -> DataFrame:
         return self.answers.read().select("line_id", "host", "n", "min_value", "max_value")
-
-
-def _with_neighbours(buckets: list[int]) -> list[int]:
-    return sorted({bucket + step for bucket in buckets for step in (-1, 0, 1)})

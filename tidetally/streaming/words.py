@@ -1,24 +1,19 @@
-"""Streaming jobs over lines of text, given as (ts, line) and whatever else a job names.
-
-``bucket_seconds`` is the stretch of time that a job's table rewrites as one piece. Lower it for a
-busy stream with short triggers, and keep it the same for the life of the job's folder.
-"""
+"""Streaming jobs over lines of text, given as (ts, line) and whatever else a job names."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidetally.functions.numbers import floor_div
-from tidetally.functions.periods import HOUR, WORD_BATCH_SECONDS, Timing, period_end
+from tidetally.functions.periods import WORD_BATCH_SECONDS, Timing, period_end
 from tidetally.operators import sketches, words
 from tidetally.operators.averages import into_windows
 from tidetally.operators.terms import TermMatcher
 from tidetally.sinks.batch_folders import BatchFolders
-from tidetally.sinks.merged_table import MergedTable, by_keys, hash_bucket
-from tidetally.streaming.job import TallyJob
-
-WORD_BUCKETS = 8
+from tidetally.sinks.merged_table import MergedTable, by_keys
+from tidetally.streaming.tally import TallyJob
 
 
 class WordCounts(TallyJob):
@@ -26,22 +21,19 @@ class WordCounts(TallyJob):
 
     schema = "batch_end BIGINT, word STRING, n BIGINT"
 
-    def __init__(
-        self,
-        lines: DataFrame,
-        folder: str,
-        batch_seconds: int = WORD_BATCH_SECONDS,
-        bucket_seconds: int = HOUR,
-    ):
+    def __init__(self, lines: DataFrame, folder: str, batch_seconds: int = WORD_BATCH_SECONDS):
         if batch_seconds <= 0:
             raise ValueError("the batch interval must be positive")
-        bucket = floor_div(F.col("batch_end"), bucket_seconds)
-        super().__init__(lines, folder, bucket, by_keys("batch_end", "word", n=F.sum))
+        super().__init__(lines, folder, by_keys("batch_end", "word", n=F.sum), time="batch_end")
         self.batch_seconds = batch_seconds
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         return words.count_per_batch(rows, self.batch_seconds)
 
+    def updated_batches(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The complete counts of the batches to which the micro-batch has added."""
+        return self.stored_at(rows, period_end("ts", self.batch_seconds), batch_id)
+
 
 class WordCountFolders(WordCounts):
     """Word counts that are also written as one text folder per batch.
@@ -49,13 +41,14 @@ class WordCountFolders(WordCounts):
     A batch that gets more lines in a later micro-batch has its folder replaced with the new sums.
     """
 
-    def __init__(self, lines: DataFrame, folder: str, output: BatchFolders, **settings):
-        super().__init__(lines, folder, **settings)
+    def __init__(
+        self, lines: DataFrame, folder: str, output: BatchFolders, batch_seconds: int = WORD_BATCH_SECONDS
+    ):
+        super().__init__(lines, folder, batch_seconds)
         self.output = output
 
-    def publish(self, rows: DataFrame, changed: list[int], batch_id: int) -> None:
-        batches = rows.select(period_end("ts", self.batch_seconds).alias("batch_end")).distinct()
-        self.output.write(self.table.read(changed).join(batches, "batch_end", "left_semi"))
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
+        self.output.write(self.updated_batches(rows, batch_id))
 
     def result(self) -> DataFrame:
         return self.table.read().withColumn("folder", self.output.name(F.col("batch_end")))
@@ -64,30 +57,36 @@ class WordCountFolders(WordCounts):
 class TopWords(WordCounts):
     """The ``k`` most frequent words of each batch, kept in a table of their own."""
 
-    def __init__(self, lines: DataFrame, folder: str, k: int = 10, **settings):
-        super().__init__(lines, folder, **settings)
+    def __init__(self, lines: DataFrame, folder: str, k: int = 10, batch_seconds: int = WORD_BATCH_SECONDS):
+        super().__init__(lines, folder, batch_seconds)
         self.k = k
-        schema = "batch_end BIGINT, word_rank INT, word STRING, n BIGINT"
-        self.top = MergedTable(self.folder / "top", schema, self.table.bucket)
+        # A batch's list can only get longer, so the newest entry for each rank is the current list.
+        self.top = MergedTable(
+            self.folder / "top",
+            "batch_end BIGINT, word_rank INT, entry STRUCT<as_of: BIGINT, word: STRING, n: BIGINT>",
+            by_keys("batch_end", "word_rank", entry=F.max),
+            self.table.bucket,
+        )
 
-    def publish(self, rows: DataFrame, changed: list[int], batch_id: int) -> None:
-        self.top.replace(words.top_words(self.table.read(changed), self.k), batch_id)
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
+        entry = F.struct(F.lit(batch_id).cast("bigint").alias("as_of"), "word", "n").alias("entry")
+        ranked = words.top_words(self.updated_batches(rows, batch_id), self.k)
+        self.top.merge(ranked.select("batch_end", "word_rank", entry), batch_id)
 
     def result(self) -> DataFrame:
-        return self.top.read()
+        return self.top.read().select("batch_end", "word_rank", "entry.word", "entry.n")
 
 
 class NewWords(WordCounts):
     """How the vocabulary grows from batch to batch. A late line can move a word's first batch."""
 
-    def __init__(self, lines: DataFrame, folder: str, **settings):
-        super().__init__(lines, folder, **settings)
-        bucket = hash_bucket("word", buckets=WORD_BUCKETS)
-        self.first_seen = MergedTable(self.folder / "first_seen", "word STRING, batch_end BIGINT", bucket)
-
-    def publish(self, rows: DataFrame, changed: list[int], batch_id: int) -> None:
+    def __init__(self, lines: DataFrame, folder: str, batch_seconds: int = WORD_BATCH_SECONDS):
+        super().__init__(lines, folder, batch_seconds)
         earliest = by_keys("word", batch_end=F.min)
-        self.first_seen.merge(earliest(self.table.read(changed)), batch_id, earliest)
+        self.first_seen = MergedTable(self.folder / "first_seen", "word STRING, batch_end BIGINT", earliest)
+
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
+        self.first_seen.merge(self.updated_batches(rows, batch_id).select("word", "batch_end"), batch_id)
 
     def result(self) -> DataFrame:
         return words.vocabulary_growth(self.table.read(), self.first_seen.read())
@@ -98,11 +97,8 @@ class SlidingWordCounts(TallyJob):
 
     schema = "window_end BIGINT, word STRING, n BIGINT"
 
-    def __init__(
-        self, lines: DataFrame, folder: str, timing: Timing = Timing(), bucket_seconds: int = HOUR
-    ):
-        bucket = floor_div(F.col("window_end"), bucket_seconds)
-        super().__init__(lines, folder, bucket, by_keys("window_end", "word", n=F.sum))
+    def __init__(self, lines: DataFrame, folder: str, timing: Timing = Timing()):
+        super().__init__(lines, folder, by_keys("window_end", "word", n=F.sum), time="window_end")
         self.timing = timing
 
     def summarise(self, rows: DataFrame) -> DataFrame:
@@ -117,7 +113,7 @@ class WordTotals(TallyJob):
 
     def __init__(self, lines: DataFrame, folder: str, batch_seconds: int = WORD_BATCH_SECONDS):
         combine = by_keys("topic", "word", n=F.sum, first_batch_end=F.min, last_batch_end=F.max)
-        super().__init__(lines, folder, hash_bucket("topic", "word", buckets=WORD_BUCKETS), combine)
+        super().__init__(lines, folder, combine)
         self.batch_seconds = batch_seconds
 
     def summarise(self, rows: DataFrame) -> DataFrame:
@@ -133,20 +129,14 @@ class TermAlerts(TallyJob):
     """One alert for each batch and watched term that occurs in it. Lines need a ``line_id``."""
 
     schema = (
-        "batch_end BIGINT, term_id BIGINT, n_lines BIGINT, "
-        "first_line STRUCT<ts: TIMESTAMP, line_id: BIGINT>"
+        "batch_end BIGINT, term_id BIGINT, n_lines BIGINT, first_line STRUCT<ts: TIMESTAMP, line_id: BIGINT>"
     )
 
     def __init__(
-        self,
-        lines: DataFrame,
-        folder: str,
-        terms: DataFrame,
-        batch_seconds: int = WORD_BATCH_SECONDS,
-        bucket_seconds: int = HOUR,
+        self, lines: DataFrame, folder: str, terms: DataFrame, batch_seconds: int = WORD_BATCH_SECONDS
     ):
         combine = by_keys("batch_end", "term_id", n_lines=F.sum, first_line=F.min)
-        super().__init__(lines, folder, floor_div(F.col("batch_end"), bucket_seconds), combine)
+        super().__init__(lines, folder, combine, time="batch_end")
         self.matcher = TermMatcher(terms.where(F.col("term") != ""))
         self.batch_seconds = batch_seconds
 
@@ -164,7 +154,7 @@ class TermAlerts(TallyJob):
 
 
 class HeavyWords(TallyJob):
-    """The words that make up ``share`` of an endless stream, from a summary of fixed size.
+    """The words that make up ``share`` of an endless stream, from summaries of fixed size.
 
     Every word with that share is listed and none with less than half of it. An estimate is too low
     by at most an eighth of that share.
@@ -173,8 +163,7 @@ class HeavyWords(TallyJob):
     schema = "word STRING, estimate BIGINT, stands_for BIGINT"
 
     def __init__(self, lines: DataFrame, folder: str, share: float = 0.002):
-        capacity = round(8 / share)
-        super().__init__(lines, folder, F.lit(0), lambda rows: sketches.shrink_summary(rows, capacity))
+        super().__init__(lines, folder, partial(sketches.shrink_summary, capacity=round(8 / share)))
         self.share = share
 
     def summarise(self, rows: DataFrame) -> DataFrame:
