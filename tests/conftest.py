@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -24,22 +25,40 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        # The tests' queries are tiny: generating and optimising code for them costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC",
+        # The tests run many tiny queries, for which the JVM's optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("tidetally-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in _AS_IF_LARGE}
+@pytest.fixture(scope="session")
+def as_if_large(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
     for name, value in _AS_IF_LARGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+        session.conf.set(name, value)
+    return session
+
+
+@pytest.fixture(scope="session")
+def side_by_side(request: pytest.FixtureRequest) -> Iterator[Callable]:
+    """Runs the cases of a test that is parametrised by ``name`` several at a time.
+
+    A tiny Spark query mostly waits for its scheduler. So the first case starts the check for all
+    selected cases, and each case then waits for its own outcome.
+    """
+    started: dict[tuple[Callable, str], Future] = {}
+
+    def run(case: pytest.FixtureRequest, check: Callable[[str], object]) -> None:
+        for item in request.session.items:
+            if item.function is case.function and (key := (case.function, item.callspec.params["name"])) not in started:
+                started[key] = pool.submit(check, key[1])
+        started[case.function, case.node.callspec.params["name"]].result()
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield run
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")

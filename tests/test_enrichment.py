@@ -98,9 +98,9 @@ def batch_by_batch(rows: list[tuple], timing: Timing) -> list[tuple]:
 
 
 @pytest.mark.parametrize("timing", [Timing(), Timing(5, 5, 5), Timing(30, 300, 60)], ids=str)
-def test_tables_follow_the_rules_for_any_timing(spark, as_if_large, timing):
+def test_tables_follow_the_rules_for_any_timing(as_if_large, timing):
     rows = [row for row in made_up.awkward_tables()["host_messages"] if row[3] < made_up.at(30_000)]
-    readings = valid_readings(frame(spark, rows, MESSAGES))
+    readings = valid_readings(frame(as_if_large, rows, MESSAGES))
     enriched = enrichment.enrich(enrichment.in_batches(readings, timing), timing)
     expected = batch_by_batch(rows_of(readings.select(F.unix_seconds("ts"), "host", "reading")), timing)
     assert_rows(rows_of(enriched.select("batch_end", "avg_value", "host_counts")), expected)

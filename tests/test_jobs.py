@@ -82,6 +82,17 @@ def test_a_live_feed_runs_until_it_is_terminated(spark, tmp_path):
     assert signal.getsignal(signal.SIGTERM) is handler
 
 
+def test_another_process_can_ask_for_a_stop(spark, run, tmp_path):
+    folder = str(tmp_path / "_job")
+    with pytest.raises(ValueError, match="no job has run"):
+        run("stop", folder)
+    for _ in range(2):
+        seen = []
+        feed = NumberedFeed(spark, folder, open_topic(spark, str(tmp_path), "numbers"))
+        feed.run_until_stopped(1, lambda batch_id, seen=seen: seen.append(batch_id) or run("stop", folder))
+        assert seen, "a request for an earlier run must not stop this one"
+
+
 def test_follow_with_bounded_micro_batches(run, tmp_path):
     for offset in (1, 2):
         deliver(tmp_path / "broker", "host_messages", [message(offset, 0, "h1 cpu", "1")])

@@ -8,15 +8,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, in_order, rows_of
-from tidetally.operators import ordering, series, text_files
+from tests.support import assert_rows, frame, rows_of
+from tidetally.operators import ordering, series
 from tidetally.operators.clipping import clipped_means
 from tidetally.operators.components import connected_components
 from tidetally.operators.quantiles import exact_quantiles
 from tidetally.operators.terms import count_term_lines
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
-
 SEQUENCE = "key STRING, t INT, v INT"
 
 
@@ -30,8 +28,8 @@ def as_frame(spark, sequences):
     return frame(spark, [(k, t, v) for k, values in sequences.items() for t, v in enumerate(values)], SEQUENCE)
 
 
-def test_even_slices_divide_a_hot_key(spark):
-    sliced = ordering.in_even_slices(as_frame(spark, skewed_sequences()), "key", "t")
+def test_even_slices_divide_a_hot_key(as_if_large):
+    sliced = ordering.in_even_slices(as_frame(as_if_large, skewed_sequences()), "key", "t")
     rows = rows_of(sliced.select("key", "t", "slice"))
     slices = [number for *_, number in rows]
     assert slices == sorted(slices)
@@ -39,9 +37,9 @@ def test_even_slices_divide_a_hot_key(spark):
 
 
 @pytest.mark.parametrize("include_current", [True, False])
-def test_running_totals_cross_slices(spark, include_current):
+def test_running_totals_cross_slices(as_if_large, include_current):
     sequences = skewed_sequences()
-    sliced = ordering.in_even_slices(as_frame(spark, sequences), "key", "t")
+    sliced = ordering.in_even_slices(as_frame(as_if_large, sequences), "key", "t")
     folds = {"v": F.sum, "peak": F.max}
     result = ordering.running(sliced.withColumn("peak", F.col("v")), ["key"], ["t"], folds, include_current)
     expected = []
@@ -53,9 +51,9 @@ def test_running_totals_cross_slices(spark, include_current):
 
 
 @pytest.mark.parametrize("slice_rows", [1, 3, 50])
-def test_look_back_reaches_over_slices_shorter_than_its_depth(spark, slice_rows):
+def test_look_back_reaches_over_slices_shorter_than_its_depth(as_if_large, slice_rows):
     sequences = skewed_sequences()
-    sliced = as_frame(spark, sequences).withColumn("slice", F.floor(F.col("t") / slice_rows))
+    sliced = as_frame(as_if_large, sequences).withColumn("slice", F.floor(F.col("t") / slice_rows))
     result = ordering.look_back(
         sliced, ["key"], ["t"], 7, lambda w: {"seen": F.collect_list("v").over(w.rowsBetween(-7, -1))}
     )
@@ -63,13 +61,13 @@ def test_look_back_reaches_over_slices_shorter_than_its_depth(spark, slice_rows)
     assert_rows(rows_of(result.select("key", "t", "seen")), expected)
 
 
-def test_asof_join_with_a_hot_instant(spark):
+def test_asof_join_with_a_hot_instant(as_if_large):
     dice = random.Random(2)
     facts = [(dice.choice("ab"), dice.randrange(5, 30), n) for n in range(60)]
     probes = [(dice.choice("abc"), dice.choice([10, dice.randrange(40)]), n) for n in range(200)]
     result = ordering.asof_join(
-        frame(spark, probes, SEQUENCE),
-        frame(spark, facts, SEQUENCE).select("key", "t", F.struct("t", "v").alias("fact")),
+        frame(as_if_large, probes, SEQUENCE),
+        frame(as_if_large, facts, SEQUENCE).select("key", "t", F.struct("t", "v").alias("fact")),
         ["key"],
         "t",
         "fact",
@@ -82,7 +80,7 @@ def test_asof_join_with_a_hot_instant(spark):
 
 
 @pytest.mark.parametrize("bin_bits", [2, 16])
-def test_exact_quantiles(spark, bin_bits):
+def test_exact_quantiles(as_if_large, bin_bits):
     sequences = {**skewed_sequences(), "ends": [-(2**31), 2**31 - 1, None], "nothing": [None]}
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
     expected = []
@@ -90,15 +88,15 @@ def test_exact_quantiles(spark, bin_bits):
         if present := sorted(v for v in values if v is not None):
             picks = (present[math.ceil(Fraction(p, 100) * len(present)) - 1] for p in percents.values())
             expected.append((key, len(present), *picks))
-    assert_rows(rows_of(exact_quantiles(as_frame(spark, sequences), ["key"], "v", percents, bin_bits)), expected)
+    assert_rows(rows_of(exact_quantiles(as_frame(as_if_large, sequences), ["key"], "v", percents, bin_bits)), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+def test_components_of_a_long_chain_a_star_and_a_ring(as_if_large):
     chain = random.Random(3).sample(range(300), 300)
     star, ring = list(range(1_000, 1_100)), [2_000, 2_001, 2_002]
     edges = [*zip(chain, chain[1:], strict=False), *((star[0], n) for n in star), (9_000, 9_000)]
     edges += [(2_000, 2_001), (2_001, 2_002), (2_002, 2_000), (2_001, 2_000)]
-    components = connected_components(frame(spark, edges, "a INT, b INT"))
+    components = connected_components(frame(as_if_large, edges, "a INT, b INT"))
     groups = rows_of(components.groupBy("component").agg(F.sort_array(F.collect_list("node"))))
     assert [nodes for _, nodes in groups] == [sorted(chain), star, ring]
 
@@ -115,7 +113,7 @@ def clip_by_the_book(values: list[int]) -> tuple:
 
 
 @pytest.mark.parametrize("short_histogram", [1_000, 2], ids=["in tasks", "in passes"])
-def test_clipping(spark, short_histogram):
+def test_clipping(as_if_large, short_histogram):
     sequences = {
         **skewed_sequences(),
         "exactly three deviations": [0] * 9 + [10],
@@ -123,25 +121,25 @@ def test_clipping(spark, short_histogram):
         "nested outliers": [-1, 0, 1] * 20 + [100, -(10**4), 10**6, 2**31 - 1],
         "both ends": [2**31 - 1, -(2**31), 2**31 - 2] * 3,
     }
-    readings = as_frame(spark, sequences).toDF("msg_key", "t", "reading")
+    readings = as_frame(as_if_large, sequences).toDF("msg_key", "t", "reading")
     expected = [(key, *clip_by_the_book(values)) for key, values in sequences.items()]
     assert max(row[3] for row in expected) == 4
     assert_rows(rows_of(clipped_means(readings, short_histogram=short_histogram)), expected)
 
 
 @pytest.mark.parametrize("weight", [0.25, 0.9])
-def test_smoothing_carries_over_its_blocks(spark, weight):
+def test_smoothing_carries_over_its_blocks(as_if_large, weight):
     dice = random.Random(4)
     means = [dice.choice([dice.uniform(-9, 9)] * 50 + [2.0**31]) for _ in range(4_500)]
     rows = [("k", 60 * n * n, mean) for n, mean in enumerate(means)]
-    minutes = frame(spark, rows, "msg_key STRING, minute_start BIGINT, mean_value DOUBLE")
+    minutes = frame(as_if_large, rows, "msg_key STRING, minute_start BIGINT, mean_value DOUBLE")
     smoothed = accumulate(means, lambda past, mean: weight * mean + (1 - weight) * past)
     expected = [(*row, value) for row, value in zip(rows, smoothed, strict=True)]
     assert_rows(rows_of(series.with_smoothed(minutes, weight)), expected)
 
 
 @pytest.mark.parametrize("inline_limit", [100, 0], ids=["inlined", "joined"])
-def test_term_counts(spark, inline_limit):
+def test_term_counts(as_if_large, inline_limit):
     lines = [(1, "aaa"), (1, "aaa"), (1, ""), (2, "a.*b"), (2, "\U0001f6a7é x"), (3, "A%")]
     terms = list(enumerate(["a", "a", "aa", "", None, ".*", "%", "\U0001f6a7é", "longer than any line"]))
     expected = []
@@ -149,15 +147,8 @@ def test_term_counts(spark, inline_limit):
         files = [file_id for file_id, line in lines if term is not None and term in line]
         expected.append((term_id, term, len(files), len(set(files))))
     counts = count_term_lines(
-        frame(spark, lines, "file_id BIGINT, line STRING"),
-        frame(spark, terms, "term_id BIGINT, term STRING"),
+        frame(as_if_large, lines, "file_id BIGINT, line STRING"),
+        frame(as_if_large, terms, "term_id BIGINT, term STRING"),
         inline_limit,
     )
     assert_rows(rows_of(counts), expected)
-
-
-def test_the_index_finds_lines_without_the_files(spark):
-    files = [(1, "x", "a b\r\n\nb a a"), (2, "x", "ab\ra")]
-    lines = text_files.file_lines(frame(spark, files, "file_id BIGINT, file_path STRING, file_text STRING"))
-    found = text_files.find_word(text_files.word_index(lines), "a")
-    assert rows_of(found) == in_order([(1, 1), (1, 3), (2, 2)])

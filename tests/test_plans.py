@@ -14,17 +14,25 @@ def test_every_statement_belongs_to_a_plan():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, name):
-    folder = data_dir("sf0.001")
-    assert_matches_sql(PLANS[name](spark, folder), STATEMENTS[name], folder)
+def test_sample_tables(spark, side_by_side, request, name):
+    def check(name):
+        assert_matches_sql(PLANS[name](spark, data_dir("sf0.001")), STATEMENTS[name], data_dir("sf0.001"))
+
+    side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables(spark, as_if_large, awkward_dir, name):
-    result = PLANS[name](spark, awkward_dir)
-    assert assert_matches_sql(result, STATEMENTS[name], awkward_dir), "the tables give no rows to compare"
+def test_awkward_tables(as_if_large, awkward_dir, side_by_side, request, name):
+    def check(name):
+        rows = assert_matches_sql(PLANS[name](as_if_large, awkward_dir), STATEMENTS[name], awkward_dir)
+        assert rows, "the tables give no rows to compare"
+
+    side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_empty_tables(spark, empty_dir, name):
-    assert PLANS[name](spark, empty_dir).collect() == []
+def test_empty_tables(spark, empty_dir, side_by_side, request, name):
+    def check(name):
+        assert PLANS[name](spark, empty_dir).collect() == []
+
+    side_by_side(request, check)

@@ -72,8 +72,8 @@ def test_a_second_backfill_replaces_only_its_own_days(spark, tmp_path):
     assert backfill("second", message(3, 5, "a", "1")) == [(1,), (3,)]
 
 
-def test_republished_files_keep_each_host_in_order(spark, as_if_large, awkward_dir, tmp_path):
-    result = rows_of(PLANS["republish_by_host"](spark, awkward_dir, str(tmp_path)))
+def test_republished_files_keep_each_host_in_order(as_if_large, awkward_dir, tmp_path):
+    result = rows_of(PLANS["republish_by_host"](as_if_large, awkward_dir, str(tmp_path)))
     assert [row[:3] for row in result] == exact(
         awkward_dir,
         """SELECT host, row_number() OVER (PARTITION BY host ORDER BY us, topic, partition_no, msg_offset),

@@ -45,10 +45,18 @@ def lose_last_commit(output: Path) -> None:
 
 
 @pytest.mark.parametrize("name", ORDER_FREE_PLANS)
-def test_shuffled_increments_with_a_replay(spark, tmp_path, awkward_dir, name):
+def test_shuffled_increments_with_a_replay(spark, tmp_path, awkward_dir, side_by_side, request, name):
+    def check(name):
+        result = run_on_shuffled_increments(spark, name, tmp_path / name)
+        assert_matches_sql(result, statements()[name], awkward_dir)
+
+    side_by_side(request, check)
+
+
+def run_on_shuffled_increments(spark, name: str, folder: Path):
     tables, dice = made_up.awkward_tables(), random.Random(7)
-    data, output = tmp_path / "data", tmp_path / "output"
-    data.mkdir()
+    data, output = folder / "data", folder / "output"
+    data.mkdir(parents=True)
     made_up.write_file(data / "watch_terms.parquet", "watch_terms", tables["watch_terms"])
     for table in STREAMED_TABLES:
         dice.shuffle(tables[table])
@@ -58,7 +66,7 @@ def test_shuffled_increments_with_a_replay(spark, tmp_path, awkward_dir, name):
             deliver(data / f"{table}.parquet", table, tables[table][increment])
         PLANS[name](spark, str(data), str(output))
     lose_last_commit(output)
-    assert_matches_sql(PLANS[name](spark, str(data), str(output)), statements()[name], awkward_dir)
+    return PLANS[name](spark, str(data), str(output))
 
 
 @pytest.fixture

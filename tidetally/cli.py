@@ -20,6 +20,7 @@ from tidetally.sources.lines import stream_lines
 from tidetally.sources.topics import ALL_TOPICS, decoded, subscribe, value_lines
 from tidetally.streaming import archive, hosts, words
 from tidetally.streaming.enrichment import InvalidMessage
+from tidetally.streaming.job import ask_to_stop
 
 # The jobs that `follow` can run, each with the kind of stream that it reads.
 FOLLOWERS = {
@@ -109,6 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--topics", default=ALL_TOPICS)
     sub.add_argument("--trigger-seconds", type=_positive, default=60)
 
+    add("stop", ask_to_stop).add_argument("folder", help="the job's checkpoint folder")
+
     sub = add("query", _query)
     sub.add_argument("plan", choices=PLANS, metavar="PLAN", help="one of: %(choices)s")
     sub.add_argument("data_dir", help="the folder that holds the tables")

@@ -23,7 +23,7 @@ def forecast_next_minute(readings: DataFrame) -> DataFrame:
     A linear model learns how far a minute moves from the previous one towards the key's last
     reading, its recent level and its usual level. Every input comes from earlier minutes.
     """
-    minutes = materialize(
+    minutes = (
         readings.where(F.col("reading").between(LOWEST, HIGHEST))
         .groupBy("msg_key", period_start("ts", MINUTE).alias("minute_start"))
         .agg(
@@ -44,14 +44,13 @@ def forecast_next_minute(readings: DataFrame) -> DataFrame:
         "to_middle": (LOWEST + HIGHEST) / 2 - previous,
     }
     follows = F.lag("minute_start").over(in_order) == F.col("minute_start") - MINUTE
-    described = minutes.withColumns(
-        {**pulls, "previous": previous, "move": F.col("actual") - previous, "follows": follows}
-    )
+    targets = {"previous": previous, "move": F.col("actual") - previous, "follows": follows}
+    described = materialize(minutes.withColumns({**pulls, **targets}))
     examples = VectorAssembler(inputCols=list(pulls), outputCol="features").transform(
         described.where("follows")
     )
 
-    cut = cut_second(minutes)
+    cut = cut_second(described)
     past = examples.where(F.col("minute_start") < cut)
     future = examples.where(F.col("minute_start") >= cut)
     if past.limit(_MIN_EXAMPLES).count() < _MIN_EXAMPLES:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidetally.functions import messages as parts
 from tidetally.functions.messages import ARRIVAL_ORDER, POSITION
 from tidetally.functions.numbers import floor_div, floor_to
-from tidetally.functions.periods import HOUR, MICROS, MINUTE, period_end, period_start, sending_time
+from tidetally.functions.periods import DAY, HOUR, MINUTE, period_end, period_start, sending_time
 from tidetally.operators.messages import records
 from tidetally.operators.ordering import SLICE, in_even_slices, look_back, running
 from tidetally.operators.quantiles import exact_quantiles
@@ -116,30 +116,39 @@ def late_under_limits(
     """How many of each topic's messages a watermark of each limit, in seconds, would have dropped.
 
     The watermark at a message is the greatest sending time of all that arrived strictly earlier.
+    So a batch closes with the first arrival of a message that was sent a limit or more after the
+    batch's end. Those closing times are found on a timeline of seconds, and the messages, which are
+    never sorted, are only compared with them.
     """
-    sent = sending_time()
-    arrivals = messages.groupBy(
-        F.unix_micros("ts").alias("at_us"), "topic", period_end(sent, batch_seconds).alias("batch_end")
-    ).agg(F.count("*").alias("n"), F.max(F.unix_seconds(sent)).alias("progress"))
-    # An arrival asks for the progress at its own instant, and adds to it from just after.
-    roles = F.array(
-        F.struct(F.lit(False).alias("adds"), F.lit(None).cast("bigint").alias("sent_second")),
-        F.struct(F.lit(True).alias("adds"), F.col("progress").alias("sent_second")),
+    second, at_us = F.col("second"), F.unix_micros("ts")
+    arrivals = messages.groupBy(F.unix_seconds(sending_time()).alias("second")).agg(F.min(at_us).alias("at_us"))
+    # Each second offers its first arrival, and asks for the first from each limit after its batch on.
+    timeline = arrivals.withColumns(
+        {
+            "batch_end": floor_to(second, batch_seconds) + batch_seconds,
+            "limit_s": F.explode(F.array(F.lit(None).cast("int"), *map(F.lit, limits))),
+        }
     )
-    timeline = arrivals.select("at_us", "topic", "batch_end", "n", F.inline(roles)).withColumn(
-        SLICE, floor_div(F.col("at_us"), MINUTE * MICROS)
+    asks = F.col("limit_s").isNotNull()
+    age = -F.when(asks, F.col("batch_end") + F.col("limit_s")).otherwise(second)
+    backwards = timeline.withColumns({"age": age, SLICE: floor_div(age, DAY), "at_us": F.when(~asks, F.col("at_us"))})
+    closing = {limit: f"closed_us_{limit}" for limit in limits}
+    closings = (
+        running(backwards, [], ["age", "limit_s"], {"at_us": F.min})
+        .groupBy("batch_end")
+        .agg(*(F.min(F.when(F.col("limit_s") == limit, F.col("at_us"))).alias(name) for limit, name in closing.items()))
     )
-    asked = running(timeline, [], ["at_us", "adds"], {"sent_second": F.max}).where(~F.col("adds"))
-    behind = F.col("sent_second") - F.col("batch_end")
-    late = [
-        F.struct(
-            F.lit(limit).alias("limit_s"),
-            F.sum("n").alias("n"),
-            F.sum(F.when(behind >= limit, F.col("n")).otherwise(0)).alias("n_late"),
-        )
-        for limit in limits
+    counts = [
+        F.struct(F.lit(limit).alias("limit_s"), F.count("*").alias("n"), F.count_if(F.col(name) < at_us).alias("n_late"))
+        for limit, name in closing.items()
     ]
-    return asked.groupBy("topic").agg(F.array(*late).alias("limits")).select("topic", F.inline("limits"))
+    return (
+        messages.withColumn("batch_end", period_end(sending_time(), batch_seconds))
+        .join(materialize(closings), "batch_end")
+        .groupBy("topic")
+        .agg(F.array(*counts).alias("limits"))
+        .select("topic", F.inline("limits"))
+    )
 
 
 def audit_feeds(messages: DataFrame) -> DataFrame:

@@ -81,10 +81,13 @@ def readings_around(errors: DataFrame, instants: DataFrame, reach_seconds: int)
 
 def linked_groups(hosts: DataFrame, lines: DataFrame) -> DataFrame:
     """Each known host with the least host and the size of the group that file lines link it to."""
-    named = materialize(mentions(lines, hosts, "file_id", "line_no"))
+    named = (
+        mentions(lines, hosts, "file_id", "line_no")
+        .groupBy("file_id", "line_no")
+        .agg(F.collect_set("host").alias("hosts"))
+    )
     # Linking a line's hosts to the least of them connects them all without forming their pairs.
-    least = named.groupBy("file_id", "line_no").agg(F.min("host").alias("a"))
-    links = named.join(least, ["file_id", "line_no"]).select("a", F.col("host").alias("b"))
+    links = named.select(F.array_min("hosts").alias("a"), "hosts").withColumn("b", F.explode("hosts"))
     components = connected_components(links).withColumnRenamed("node", "host")
     members = materialize(
         hosts.join(components, "host", "left").withColumn("component", F.coalesce("component", "host"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 200
+INLINE_LIMIT = 500
 
 
 class TermMatcher:
@@ -18,27 +18,27 @@ class TermMatcher:
 
     def __init__(self, terms: DataFrame, inline_limit: int = INLINE_LIMIT):
         self.terms = terms.where(F.col("term").isNotNull()).select("term_id", "term")
+        self._inlined: Column | None = None
         head = self.terms.limit(inline_limit + 1).collect()
-        self._inline = head if len(head) <= inline_limit else None
-        if self._inline is None:
+        if len(head) <= inline_limit:
+            ids = F.lit([row.term_id for row in head]).cast("array<bigint>")
+            texts = F.lit([row.term for row in head]).cast("array<string>")
+            self._inlined = F.arrays_zip(ids.alias("term_id"), texts.alias("term"))
+        else:
             lengths = self.terms.select(F.length("term")).distinct()
-            self._lengths = sorted(length for (length,) in lengths.collect())
+            self._lengths = F.lit(sorted(length for (length,) in lengths.collect()))
 
     def matches(self, lines: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns and a ``term_id``, once for each line and term that it contains."""
-        line = F.col("line")
-        if self._inline is not None:
-            hits = [F.when(line.contains(row.term), row.term_id) for row in self._inline]
-            found = lines.select(*keep, F.explode(F.array(*hits).cast("array<bigint>")).alias("term_id"))
-            return found.where(F.col("term_id").isNotNull())
-        size = F.col("size")
-        sized = lines.withColumn("size", F.explode(F.lit(self._lengths)))
-        starts = F.sequence(F.lit(1), F.length(line) - size + 1)
-        substrings = F.array_distinct(F.transform(starts, lambda start: line.substr(start, size)))
-        candidates = sized.where(size <= F.length(line)).select(
-            *keep, F.explode(substrings).alias("term")
-        )
-        return candidates.join(self.terms, "term").drop("term")
+        if self._inlined is not None:
+            found = lines.select("*", F.inline(self._inlined)).where(F.contains("line", "term"))
+        else:
+            line, size = F.col("line"), F.col("size")
+            sized = lines.withColumn("size", F.explode(self._lengths)).where(size <= F.length(line))
+            starts = F.sequence(F.lit(1), F.length(line) - size + 1)
+            substrings = F.array_distinct(F.transform(starts, lambda start: line.substr(start, size)))
+            found = sized.select(*keep, F.explode(substrings).alias("term")).join(self.terms, "term")
+        return found.select(*keep, "term_id")
 
 
 def count_term_lines(lines: DataFrame, terms: DataFrame, inline_limit: int = INLINE_LIMIT) -> DataFrame:

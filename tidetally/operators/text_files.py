@@ -63,7 +63,7 @@ def word_index(lines: DataFrame) -> DataFrame:
     )
 
 
-def find_word(index: DataFrame, word: str) -> DataFrame:
-    """The (file_id, line_no) of every line that holds ``word``, from ``word_index`` alone."""
-    postings = index.where(F.col("word") == word)
-    return postings.select("file_id", F.explode("line_nos").alias("line_no"))
+def find_words(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term_id, file_id, line_no) of every line that holds a term as a whole word, from the index."""
+    postings = index.join(terms, F.col("word") == F.col("term"))
+    return postings.select("term_id", "file_id", F.explode("line_nos").alias("line_no"))

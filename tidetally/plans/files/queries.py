@@ -37,3 +37,9 @@ def word_file_index(spark: SparkSession, data_dir: str, output: str | None = Non
     # Each stored file is sorted, so a lookup skips the row groups of other words.
     index = text_files.word_index(_lines(spark, data_dir)).sortWithinPartitions("word", "file_id")
     return write_table(index, output or scratch_folder(spark, "index"))
+
+
+def indexed_word_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the word index, then find each watched term's lines in it without reading the files."""
+    index = word_file_index(spark, data_dir, output)
+    return text_files.find_words(index, read_table(spark, data_dir, "watch_terms"))

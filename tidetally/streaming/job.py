@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidetally.storage import SharedPath
 
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.25
+_STOP_REQUESTS = "stop_requests"
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,17 @@ class JobIdentity:
         return f"{self.job_id}-{number:012d}"
 
 
+def ask_to_stop(spark: SparkSession, folder: str) -> None:
+    """Ask the job that is running in ``folder`` to stop gracefully, from any other process.
+
+    A cluster manager sends its signals to the JVM, where they cannot start a graceful stop.
+    """
+    job_folder = SharedPath(spark, folder)
+    if not (job_folder / "checkpoint").exists():
+        raise ValueError(f"no job has run in {folder}")
+    (job_folder / _STOP_REQUESTS / uuid.uuid4().hex).make()
+
+
 class StreamJob(ABC):
     """A stream and what is done with each of its micro-batches.
 
@@ -75,16 +87,19 @@ class StreamJob(ABC):
     def run_until_stopped(
         self, trigger_seconds: float, after_batch: Callable[[int], object] | None = None
     ) -> Self:
-        """Process new rows as they come, until ``request_stop``, SIGTERM or SIGINT.
+        """Process new rows as they come, until SIGTERM, SIGINT, ``request_stop`` or ``ask_to_stop``.
 
         The micro-batch in progress is completed before the job ends. ``after_batch`` is called with
         the id of each processed micro-batch, for instance to report that the job is alive.
         """
         self._after_batch = after_batch
+        requests = self.folder / _STOP_REQUESTS
+        earlier_requests = requests.names()
         query = self._start(processingTime=f"{round(trigger_seconds * 1000)} milliseconds")
         with self._stopping_on_signals():
             while query.isActive and not self._stop_requested.wait(_POLL_SECONDS):
-                pass
+                if requests.names() != earlier_requests:
+                    self.request_stop()
             with self._busy:
                 self._stop_requested.set()
             query.stop()
