@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node that an edge (a, b) links to another one.
 
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). In each pass every node
-    takes the name of the node with the least hash among itself and its neighbours, and nodes of
-    one name become one node. A constant share of the nodes goes each time, so even a long chain
-    needs only a logarithmic number of passes, each smaller than the one before. A component is
-    named after one of its nodes.
+    takes the name of the node with the least hash among those that it is known to be linked to, and
+    nodes of one name become one node. A constant share of the nodes goes each time, so even a long
+    chain needs only a logarithmic number of passes, each smaller than the one before. A component
+    is named after one of its nodes.
     """
     renamings = []
     edges = materialize(_undirected(edges))
     for seed in count():
-        renaming = materialize(_least_neighbours(edges, seed))
+        renaming = materialize(_least_linked(edges, seed))
         renamings.append(renaming)
         edges = materialize(_undirected(_renamed(_renamed(edges, "a", renaming), "b", renaming)))
         if edges.isEmpty():
@@ -43,10 +45,35 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer").getField("name").alias("name"))
+def _least_linked(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, name): the least of a node's neighbours and of all that one batch of edges links it to.
+
+    Following links within each Arrow batch costs no shuffle and a fixed amount of memory, and it
+    saves the many last passes in which little of the graph is left.
+    """
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node: tuple) -> tuple:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            parents.clear()
+            for a, b, rank_a, rank_b in zip(*batch.to_pydict().values(), strict=True):
+                least, other = sorted((root((rank_a, a)), root((rank_b, b))))
+                parents[other] = least
+            rows = [(node[1], *root(node)) for node in parents]
+            types = [batch.schema.field(name).type for name in ("a", "rank_a", "a")]
+            yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True), types)), ["node", "rank", "name"])
+
+    kind = edges.schema["a"].dataType.simpleString()
+    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"))
+    offered = ranked.mapInArrow(offers, f"node {kind}, rank BIGINT, name {kind}")
+    return offered.groupBy("node").agg(F.min(F.struct("rank", "name")).getField("name").alias("name"))
 
 
 def _renamed(edges: DataFrame, end: str, renaming: DataFrame) -> DataFrame:

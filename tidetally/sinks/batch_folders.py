@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tidetally.storage import SharedPath
 
 _MILLIS = 1_000
+_LINES_PER_WRITER = 5_000_000
+_CONCURRENT_MOVES = 8
 
 
 class BatchFolders:
@@ -31,18 +34,22 @@ class BatchFolders:
 
     def write(self, counts: DataFrame) -> None:
         """Publish the complete (batch_end, word, n) counts of any number of batches in one job."""
-        lines = counts.select("batch_end", F.concat_ws("\t", "word", "n").alias("line"))
+        lines = _among_writers(counts).select("batch_end", F.concat_ws("\t", "word", "n").alias("line"))
         with self.parent.workspace() as work:
             staged = work / "batches"
-            lines.hint("rebalance", "batch_end").write.partitionBy("batch_end").text(str(staged))
+            lines.write.partitionBy("batch_end").text(str(staged))
             present = set(self.parent.names())
-            for batch_end in staged.numbers("batch_end"):
+
+            def publish(batch_end: int) -> None:
                 target = self.parent / f"{self._stem}{batch_end * _MILLIS}{self._ending}"
                 if target.name in present:
                     target.rename(self._place_for_outdated(batch_end, work))
                 (staged / f"batch_end={batch_end}").rename(target)
                 self._written.add(batch_end)
 
+            with ThreadPoolExecutor(_CONCURRENT_MOVES) as movers:
+                list(movers.map(publish, staged.numbers("batch_end")))
+
     def _place_for_outdated(self, batch_end: int, work: SharedPath) -> SharedPath:
         """This run's own outdated counts are discarded; a folder that it found is kept aside."""
         folder = work if batch_end in self._written else (self.parent / "_superseded").make()
@@ -69,3 +76,15 @@ class BatchFolders:
     def _is_batch(self, name: str) -> bool:
         millis = name.removeprefix(self._stem).removesuffix(self._ending)
         return millis.isdecimal() and name == f"{self._stem}{millis}{self._ending}"
+
+
+def _among_writers(counts: DataFrame) -> DataFrame:
+    """Deal the counts out in ranges, so that a huge batch has many writers and a small one has one.
+
+    Making a folder costs more than writing a small batch. So many batches keep all cores busy even
+    when their bytes would fit into one task.
+    """
+    batches, lines = counts.agg(F.approx_count_distinct("batch_end"), F.count("*")).first()
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    writers = max(min(batches, cores), 1 + lines // _LINES_PER_WRITER)
+    return counts.repartitionByRange(writers, "batch_end", "word")
