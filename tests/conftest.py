@@ -52,8 +52,10 @@ def side_by_side(request: pytest.FixtureRequest) -> Iterator[Callable]:
 
     def run(case: pytest.FixtureRequest, check: Callable[[str], object]) -> None:
         for item in request.session.items:
-            if item.function is case.function and (key := (case.function, item.callspec.params["name"])) not in started:
-                started[key] = pool.submit(check, key[1])
+            if item.function is case.function:
+                name = item.callspec.params["name"]
+                if (case.function, name) not in started:
+                    started[case.function, name] = pool.submit(check, name)
         started[case.function, case.node.callspec.params["name"]].result()
 
     pool = ThreadPoolExecutor(max_workers=6)

@@ -107,7 +107,8 @@ def _times(dice: random.Random, n: int) -> list[int]:
     """Instants around midnight and some hours and days later, many on or beside an edge."""
     bursts = [-150, -150, -150, 3_540, 3_900, 3 * 86_400 - 30]
     return sorted(
-        at(dice.choice(bursts) + dice.randrange(0, 200, dice.choice([1, 2, 10, 30]))) + dice.choice([0, 0, -1, 1, 500_000])
+        at(dice.choice(bursts) + dice.randrange(0, 200, dice.choice([1, 2, 10, 30])))
+        + dice.choice([0, 0, -1, 1, 500_000])
         for _ in range(n)
     )
 

@@ -76,6 +76,10 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(v is None, v) for v in row if not isinstance(v, float)])
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(actual: list[tuple], expected: Iterable[tuple]) -> None:
     """The same rows as often, with doubles equal to nine digits."""
     expected = in_order(expected)

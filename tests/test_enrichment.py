@@ -179,7 +179,8 @@ def test_a_strict_run_stops_at_the_invalid_batch_and_a_lenient_one_goes_on(rig):
 
 
 def test_batches_of_sending_time_wait_for_delayed_messages(rig):
-    sent = [(*row[:3], row[3] + delay * SECOND, row[3], *row[5:]) for row, delay in zip(ROWS, [20, 0, 9] * 3, strict=True)]
+    delayed = zip(ROWS, [20, 0, 9] * 3, strict=True)
+    sent = [(*row[:3], row[3] + delay * SECOND, row[3], *row[5:]) for row, delay in delayed]
     too_late = message(50, 21.000001, "h1 cpu", "999", sent=1)
     by_arrival = sorted([*sent, too_late], key=lambda row: row[3])
     job = rig.job(kind=SendingTimeEnrichment, max_delay_seconds=20)

@@ -53,7 +53,8 @@ def test_socket_word_count_and_compaction(spark, run, tmp_path):
 def test_late_lines_are_added_to_their_batch_folder(run, tmp_path):
     for rows in ([message(1, 59, None, "a b"), message(2, 61, None, "c")], [message(3, 0, None, "a")]):
         deliver(tmp_path / "broker", "feed_messages", rows)
-        run("topic-word-count", tmp_path / "broker", "metrics", tmp_path / "n", 60, "--once", "--checkpoint", tmp_path / "job")
+        options = ("--once", "--checkpoint", tmp_path / "job")
+        run("topic-word-count", tmp_path / "broker", "metrics", tmp_path / "n", 60, *options)
     assert text_lines(tmp_path / f"n-{T0 + 60}000") == ["a\t2", "b\t1"]
     assert text_lines(tmp_path / f"n-{T0 + 120}000") == ["c\t1"]
 

@@ -1,13 +1,34 @@
-"""Every plan against the SQL statement of its result."""
+"""Every plan against the SQL statement of its result, and the shape of what Spark runs for it."""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, data_dir, physical_plan
 from tidetally.plans.catalog import PLANS
 from tidetally.plans.statements import statements
 
 STATEMENTS = statements()
 
+# Operators that pair all rows with all others, or that hand rows to Python one at a time.
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
+
+def scalable(rows: DataFrame) -> DataFrame:
+    plan = physical_plan(rows)
+    assert not UNSCALABLE.search(plan), plan
+    return rows
+
+
+@pytest.fixture(scope="module")
+def scalable_writes():
+    """Holds everything that is written on the way to a result to the same standard as the result."""
+    plain = DataFrameWriter.__init__
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", lambda writer, rows: plain(writer, scalable(rows)))
+        yield
+
 
 def test_every_statement_belongs_to_a_plan():
     assert set(STATEMENTS) <= set(PLANS)
@@ -22,10 +43,10 @@ def test_sample_tables(spark, side_by_side, request, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables(as_if_large, awkward_dir, side_by_side, request, name):
+def test_awkward_tables(as_if_large, awkward_dir, scalable_writes, side_by_side, request, name):
     def check(name):
-        rows = assert_matches_sql(PLANS[name](as_if_large, awkward_dir), STATEMENTS[name], awkward_dir)
-        assert rows, "the tables give no rows to compare"
+        result = scalable(PLANS[name](as_if_large, awkward_dir))
+        assert assert_matches_sql(result, STATEMENTS[name], awkward_dir), "no rows to compare"
 
     side_by_side(request, check)
 
@@ -36,3 +57,22 @@ def test_empty_tables(spark, empty_dir, side_by_side, request, name):
         assert PLANS[name](spark, empty_dir).collect() == []
 
     side_by_side(request, check)
+
+
+def test_a_cross_join_is_noticed(spark, scalable_writes, tmp_path):
+    with pytest.raises(AssertionError, match="NestedLoop"):
+        spark.range(2).crossJoin(spark.range(2).toDF("other")).write.parquet(str(tmp_path / "pairs"))
+
+
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("busiest_hosts", {"ts", "msg_key"}),
+        ("trending_words", {"ts", "line"}),
+        ("offset_gaps", {"topic", "partition_no", "msg_offset", "ts"}),
+        ("smoothed_average", {"ts", "msg_key", "msg_value"}),
+    ],
+)
+def test_scans_read_only_the_columns_in_use(spark, name, columns):
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(PLANS[name](spark, data_dir("sf0.001"))))
+    assert {field.partition(":")[0] for schema in schemas for field in schema.split(",")} == columns

@@ -124,7 +124,9 @@ def test_kafka_subscriptions_and_records(spark):
         "startingOffsets": "latest",
         "subscribe": "a,b",
     }
-    schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    schema = (
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    )
     # The broken bytes are made up.
     records = frame(spark, [(b"a\xffb", None, "t", 1, 2, at(0), 0), (None, b"7", "t", 1, 3, at(0), 1)], schema)
     messages = decoded(from_kafka(records)).withColumns({c: F.unix_seconds(c) for c in ("ts", "sent_at")})
@@ -132,7 +134,8 @@ def test_kafka_subscriptions_and_records(spark):
 
 
 def test_socket_addresses_and_lines(spark):
-    assert socket_options("socket://localhost:9999") == {"host": "localhost", "port": "9999", "includeTimestamp": "true"}
+    expected = {"host": "localhost", "port": "9999", "includeTimestamp": "true"}
+    assert socket_options("socket://localhost:9999") == expected
     with pytest.raises(ValueError):
         socket_options("socket://localhost")
     lines = from_socket(frame(spark, [("a b", at(0))], "value STRING, timestamp TIMESTAMP"))

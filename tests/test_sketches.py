@@ -56,7 +56,9 @@ def test_word_lookup(spark, folder):
 
 
 def test_percentiles(spark, folder):
-    truth = exact(folder, "SELECT sec // 3600 * 3600, metric, list(reading ORDER BY reading) FROM readings GROUP BY 1, 2")
+    truth = exact(
+        folder, "SELECT sec // 3600 * 3600, metric, list(reading ORDER BY reading) FROM readings GROUP BY 1, 2"
+    )
     rows = rows_of(PLANS["approx_value_percentiles"](spark, folder))
     assert [row[:3] for row in rows] == [(hour, metric, len(values)) for hour, metric, values in truth]
     for (*_, n, p50, p95, p99), (*_, values) in zip(rows, truth, strict=True):

@@ -66,9 +66,15 @@ def _least_linked(edges: DataFrame, seed: int) -> DataFrame:
             for a, b, rank_a, rank_b in zip(*batch.to_pydict().values(), strict=True):
                 least, other = sorted((root((rank_a, a)), root((rank_b, b))))
                 parents[other] = least
-            rows = [(node[1], *root(node)) for node in parents]
-            types = [batch.schema.field(name).type for name in ("a", "rank_a", "a")]
-            yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True), types)), ["node", "rank", "name"])
+            name_type = batch.schema.field("a").type
+            roots = [root(node) for node in parents]
+            yield pa.record_batch(
+                {
+                    "node": pa.array([name for _, name in parents], name_type),
+                    "rank": pa.array([rank for rank, _ in roots], pa.int64()),
+                    "name": pa.array([name for _, name in roots], name_type),
+                }
+            )
 
     kind = edges.schema["a"].dataType.simpleString()
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"))

@@ -116,41 +116,46 @@ def late_under_limits(
     """How many of each topic's messages a watermark of each limit, in seconds, would have dropped.
 
     The watermark at a message is the greatest sending time of all that arrived strictly earlier.
-    So a batch closes with the first arrival of a message that was sent a limit or more after the
-    batch's end. Those closing times are found on a timeline of seconds, and the messages, which are
-    never sorted, are only compared with them.
+    The messages are never sorted: each is only compared with the times at which its batch closed.
     """
-    second, at_us = F.col("second"), F.unix_micros("ts")
-    arrivals = messages.groupBy(F.unix_seconds(sending_time()).alias("second")).agg(F.min(at_us).alias("at_us"))
-    # Each second offers its first arrival, and asks for the first from each limit after its batch on.
-    timeline = arrivals.withColumns(
-        {
-            "batch_end": floor_to(second, batch_seconds) + batch_seconds,
-            "limit_s": F.explode(F.array(F.lit(None).cast("int"), *map(F.lit, limits))),
-        }
-    )
-    asks = F.col("limit_s").isNotNull()
-    age = -F.when(asks, F.col("batch_end") + F.col("limit_s")).otherwise(second)
-    backwards = timeline.withColumns({"age": age, SLICE: floor_div(age, DAY), "at_us": F.when(~asks, F.col("at_us"))})
-    closing = {limit: f"closed_us_{limit}" for limit in limits}
-    closings = (
-        running(backwards, [], ["age", "limit_s"], {"at_us": F.min})
-        .groupBy("batch_end")
-        .agg(*(F.min(F.when(F.col("limit_s") == limit, F.col("at_us"))).alias(name) for limit, name in closing.items()))
-    )
-    counts = [
-        F.struct(F.lit(limit).alias("limit_s"), F.count("*").alias("n"), F.count_if(F.col(name) < at_us).alias("n_late"))
-        for limit, name in closing.items()
-    ]
+
+    def counts(limit: int) -> Column:
+        n_late = F.count_if(F.col(f"closed_us_{limit}") < F.unix_micros("ts"))
+        return F.struct(F.lit(limit).alias("limit_s"), F.count("*").alias("n"), n_late.alias("n_late"))
+
     return (
         messages.withColumn("batch_end", period_end(sending_time(), batch_seconds))
-        .join(materialize(closings), "batch_end")
+        .join(materialize(_closing_times(messages, limits, batch_seconds)), "batch_end")
         .groupBy("topic")
-        .agg(F.array(*counts).alias("limits"))
+        .agg(F.array(*map(counts, limits)).alias("limits"))
         .select("topic", F.inline("limits"))
     )
 
 
+def _closing_times(messages: DataFrame, limits: Sequence[int], batch_seconds: int) -> DataFrame:
+    """Each batch of sending time with a ``closed_us_<limit>`` per limit, null if it stayed open.
+
+    A batch closes with the first arrival of a message that was sent a limit or more after its end.
+    On a timeline that runs backwards, each second of sending time offers its first arrival, and asks
+    for the first from each limit after its batch on. A running minimum answers all the questions.
+    """
+    second, limit_s, at_us = F.col("second"), F.col("limit_s"), F.col("at_us")
+    arrivals = messages.groupBy(F.unix_seconds(sending_time()).alias("second")).agg(
+        F.unix_micros(F.min("ts")).alias("at_us")
+    )
+    entries = arrivals.withColumns(
+        {
+            "batch_end": floor_to(second, batch_seconds) + batch_seconds,
+            "limit_s": F.explode(F.array(F.lit(None).cast("int"), *map(F.lit, limits))),
+        }
+    )
+    asks = limit_s.isNotNull()
+    age = -F.when(asks, F.col("batch_end") + limit_s).otherwise(second)
+    backwards = entries.withColumns({"age": age, SLICE: floor_div(age, DAY), "at_us": F.when(~asks, at_us)})
+    answers = [F.min(F.when(limit_s == limit, at_us)).alias(f"closed_us_{limit}") for limit in limits]
+    return running(backwards, [], ["age", "limit_s"], {"at_us": F.min}).groupBy("batch_end").agg(*answers)
+
+
 def audit_feeds(messages: DataFrame) -> DataFrame:
     """Lost, repeated and malformed messages in each run of each numbered feed.
 

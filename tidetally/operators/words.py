@@ -41,8 +41,8 @@ def count_per_batch(lines: DataFrame, batch_seconds: int) -> DataFrame:
 
 def count_side_by_side(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Each word's occurrences in every source, in a column of the source's name, and their sum."""
-    tagged = [lines.select(F.lit(place).alias("source"), "line") for place, lines in enumerate(sources.values())]
-    counts = [F.count_if(F.col("source") == place).alias(name) for place, name in enumerate(sources)]
+    tagged = [lines.select("line", F.lit(name).alias("source")) for name, lines in sources.items()]
+    counts = [F.count_if(F.col("source") == name).alias(name) for name in sources]
     found = occurrences(reduce(DataFrame.unionByName, tagged), "source")
     return found.groupBy("word").agg(*counts, F.count("*").alias("n"))
 
