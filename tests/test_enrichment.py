@@ -5,6 +5,8 @@ from fractions import Fraction
 from math import floor
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import made_up
@@ -18,6 +20,7 @@ from tidetally.sinks.tables import ReleaseTable
 from tidetally.sources.tables import MESSAGES
 from tidetally.sources.topics import decoded, subscribe
 from tidetally.storage import SharedPath
+from tidetally.streaming import panes
 from tidetally.streaming.enrichment import Enrichment, InvalidMessage, SendingTimeEnrichment
 
 # Messages with their batch end in seconds, the average in force and the batch's host counts.
@@ -97,7 +100,39 @@ def batch_by_batch(rows: list[tuple], timing: Timing) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize("timing", [Timing(), Timing(5, 5, 5), Timing(30, 300, 60)], ids=str)
+TIMINGS = [Timing(), Timing(5, 5, 5), Timing(30, 300, 60)]
+
+
+@given(
+    st.lists(st.tuples(st.integers(-200, 700), st.just("h"), st.integers(-(2**31), 2**31 - 1)), min_size=1),
+    st.sampled_from(TIMINGS),
+)
+def test_carried_panes_follow_the_rules_batch_after_batch(rows, timing):
+    expected = {end: average for end, average, _ in batch_by_batch(rows, timing)}
+    carried = []
+    for end, average in expected.items():
+        values = [value for second, _, value in rows if end - timing.batch <= second < end]
+        carried = panes.with_batch(carried, end, len(values), sum(values), timing)
+        assert panes.average_in_force(carried, end, timing)[1] == average
+        assert len(carried) <= timing.panes + 1
+
+
+def test_one_batch_is_averaged_like_many(spark):
+    timing = Timing()
+    readings = enrichment.in_batches(valid_readings(frame(spark, ROWS, MESSAGES)), timing)
+    totals = enrichment.host_totals(readings)
+    at_once, carried_at_once = panes.average_batches(readings, totals, [], timing)
+    one_by_one, carried = [], []
+    for end in sorted({end for _, end, *_ in ENRICHED}):
+        own = F.col("batch_end") == end
+        averaged, carried = panes.average_one_batch(readings.where(own), totals.where(own), carried, timing, end)
+        assert averaged.dtypes == at_once.dtypes
+        one_by_one += rows_of(averaged)
+    assert_rows(rows_of(at_once), one_by_one)
+    assert carried == carried_at_once
+
+
+@pytest.mark.parametrize("timing", TIMINGS, ids=str)
 def test_tables_follow_the_rules_for_any_timing(as_if_large, timing):
     rows = [row for row in made_up.awkward_tables()["host_messages"] if row[3] < made_up.at(30_000)]
     readings = valid_readings(frame(as_if_large, rows, MESSAGES))
