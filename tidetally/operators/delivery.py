@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tidetally.functions import messages as parts
-from tidetally.functions.messages import ARRIVAL_ORDER, POSITION
+from tidetally.functions.messages import ARRIVAL_ORDER
 from tidetally.functions.numbers import floor_div, floor_to
-from tidetally.functions.periods import DAY, HOUR, MINUTE, period_end, period_start, sending_time
+from tidetally.functions.periods import HOUR, MINUTE, period_end, period_start, sending_time
 from tidetally.operators.messages import records
 from tidetally.operators.ordering import SLICE, in_even_slices, look_back, running
 from tidetally.operators.quantiles import exact_quantiles
@@ -151,7 +151,7 @@ def _closing_times(messages: DataFrame, limits: Sequence[int], batch_seconds: in
     )
     asks = limit_s.isNotNull()
     age = -F.when(asks, F.col("batch_end") + limit_s).otherwise(second)
-    backwards = entries.withColumns({"age": age, SLICE: floor_div(age, DAY), "at_us": F.when(~asks, at_us)})
+    backwards = entries.withColumns({"age": age, SLICE: floor_div(age, HOUR), "at_us": F.when(~asks, at_us)})
     answers = [F.min(F.when(limit_s == limit, at_us)).alias(f"closed_us_{limit}") for limit in limits]
     return running(backwards, [], ["age", "limit_s"], {"at_us": F.min}).groupBy("batch_end").agg(*answers)
 
