@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.storage import materialize
 
+_EDGES_AT_ONCE = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node that an edge (a, b) links to another one.
@@ -45,42 +48,51 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _least_linked(edges: DataFrame, seed: int) -> DataFrame:
-    """(node, name): the least of a node's neighbours and of all that one batch of edges links it to.
+def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node from 0 to ``nodes`` - 1, the least one that the edges (a, b) link it to."""
+    roots = np.arange(nodes)
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(shortened := roots[roots], roots):
+            roots = shortened
+    return roots
 
-    Following links within each Arrow batch costs no shuffle and a fixed amount of memory, and it
-    saves the many last passes in which little of the graph is left.
-    """
 
-    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node: tuple) -> tuple:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            parents.clear()
-            for a, b, rank_a, rank_b in zip(*batch.to_pydict().values(), strict=True):
-                least, other = sorted((root((rank_a, a)), root((rank_b, b))))
-                parents[other] = least
-            name_type = batch.schema.field("a").type
-            roots = [root(node) for node in parents]
-            yield pa.record_batch(
-                {
-                    "node": pa.array([name for _, name in parents], name_type),
-                    "rank": pa.array([rank for rank, _ in roots], pa.int64()),
-                    "name": pa.array([name for _, name in roots], name_type),
-                }
-            )
+def _least_linked(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, name): the least of a node's neighbours and of all that one run of edges links it to.
 
+    Following links within each run of a task's edges costs no shuffle and a fixed amount of memory,
+    and it saves the many last passes in which little of the graph is left.
+    """
     kind = edges.schema["a"].dataType.simpleString()
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"))
-    offered = ranked.mapInArrow(offers, f"node {kind}, rank BIGINT, name {kind}")
+    offered = ranked.mapInArrow(_offers, f"node {kind}, rank BIGINT, name {kind}")
     return offered.groupBy("node").agg(F.min(F.struct("rank", "name")).getField("name").alias("name"))
 
 
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    run, size = [], 0
+    for batch in batches:
+        run.append(batch)
+        size += batch.num_rows
+        if size >= _EDGES_AT_ONCE:
+            yield _contracted(pa.concat_batches(run))
+            run, size = [], 0
+    if size:
+        yield _contracted(pa.concat_batches(run))
+
+
+def _contracted(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[codes] = np.concatenate([edges["rank_a"], edges["rank_b"]])
+    by_rank = np.argsort(ranks)
+    nodes, ranks = ends.dictionary.take(by_rank), ranks[by_rank]
+    roots = least_reachable(*np.argsort(by_rank)[codes].reshape(2, -1), len(nodes))
+    return pa.record_batch({"node": nodes, "rank": ranks[roots], "name": nodes.take(roots)})
+
+
 def _renamed(edges: DataFrame, end: str, renaming: DataFrame) -> DataFrame:
     return edges.join(renaming.toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)

@@ -10,8 +10,10 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_ROWS = 2_000_000
 
 
 class SharedPath:
@@ -128,12 +130,35 @@ def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     target = folder or SharedPath(spark, scratch_folder(spark, "rows"))
-    rows.write.parquet(str(target))
+    rows.write.parquet(str(target), compression="zstd")
     if folder is None:
         target.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(str(target))
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """``materialize``, laid out so that grouping or joining by ``key`` does not shuffle these rows."""
+    spark = rows.sparkSession
+    target = SharedPath(spark, scratch_folder(spark, "buckets"))
+    table = target.name.replace("-", "_")
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, key).saveAsTable(table, format="parquet", path=str(target))
+    target.remove_at_exit()
+    stored = spark.table(table)
+    # Only the catalog can describe buckets. The plan now knows them, and the files outlive the name.
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_if_few(stored: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Stored rows of a small fixed width, to be broadcast if there are at most ``most``, else shuffled."""
+    return F.broadcast(stored) if stored.count() <= most else stored.hint("shuffle_hash")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' memory or on their disks for the length of the block."""
