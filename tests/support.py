@@ -28,6 +28,8 @@ _SPARK_TYPES = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -80,6 +82,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_details(rows: DataFrame) -> dict[str, str]:
+    """The filters of the plan's first file scan, in full."""
+    details = rows._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
+    return {name: details.apply(name) for name in ("PushedFilters", "PartitionFilters")}
+
+
 def assert_rows(actual: list[tuple], expected: Iterable[tuple]) -> None:
     """The same rows as often, with doubles equal to nine digits."""
     expected = in_order(expected)

@@ -1,5 +1,7 @@
 """The enrichment job on made-up messages: its rules, its state, and its recovery."""
 
+import os
+import random
 from collections import Counter
 from fractions import Fraction
 from math import floor
@@ -11,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.made_up import SECOND, T0, deliver, message
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 from tidetally import jobs
 from tidetally.functions.periods import Timing
 from tidetally.operators import enrichment
 from tidetally.operators.messages import valid_readings
+from tidetally.plans.catalog import PLANS
+from tidetally.plans.statements import statements
 from tidetally.sinks.tables import ReleaseTable
 from tidetally.sources.tables import MESSAGES
 from tidetally.sources.topics import decoded, subscribe
@@ -125,7 +129,8 @@ def test_one_batch_is_averaged_like_many(spark):
     one_by_one, carried = [], []
     for end in sorted({end for _, end, *_ in ENRICHED}):
         own = F.col("batch_end") == end
-        averaged, carried = panes.average_one_batch(readings.where(own), totals.where(own), carried, timing, end)
+        batch = panes.Pane(end, *totals.where(own).agg(F.sum("n"), F.sum("total")).first())
+        averaged, carried = panes.average_one_batch(readings.where(own), batch, carried, timing)
         assert averaged.dtypes == at_once.dtypes
         one_by_one += rows_of(averaged)
     assert_rows(rows_of(at_once), one_by_one)
@@ -159,7 +164,8 @@ def test_published_messages(spark, tmp_path):
 def test_batches_and_windows_span_micro_batches(rig):
     rig.run_through(rig.job(), [ROWS[:2], ROWS[2:5], ROWS[5:7], ROWS[7:]])
     assert rig.published() == ENRICHED
-    assert len(list((rig.folder / "job/steps").iterdir())) == 2
+    assert len(list((rig.folder / "job/steps").glob("step=*"))) == 2
+    assert not list((rig.folder / "job/pending").iterdir())
 
 
 @pytest.mark.parametrize("at_release", [2, 3], ids=["in a micro-batch", "while stopping"])
@@ -171,13 +177,13 @@ def test_a_crash_after_writing_loses_and_doubles_nothing(rig, at_release):
     assert rig.published() == ENRICHED
 
 
-def test_a_stop_cannot_overtake_an_interrupted_micro_batch(rig):
+def test_a_stop_first_repeats_an_interrupted_release(rig):
     with pytest.raises(Crash):
         rig.run_through(rig.job(rig.crashing(2)), [ROWS[:4], ROWS[4:]])
     stopped_at_once = rig.job()
     stopped_at_once.request_stop()
     stopped_at_once.run_until_stopped(0.05)
-    assert len(rig.table.releases()) == 2
+    assert rig.published() == ENRICHED
     rig.job().run_available()
     assert rig.published() == ENRICHED
 
@@ -196,10 +202,68 @@ def test_settling_time_lets_overtaken_messages_find_their_batch(rig):
     assert rig.published() == ENRICHED
 
 
-def test_a_message_for_a_closed_batch_joins_the_oldest_open_one(rig):
-    rig.run_through(rig.job(), [[ROWS[0], ROWS[3]], [ROWS[1]]])
-    hosts = "(h2, Counts: 2) "
-    assert rig.published() == [(1, T0 + 2, 0, "(h1, Counts: 1) "), (2, T0 + 10, 10, hosts), (4, T0 + 10, 10, hosts)]
+def test_a_message_for_a_closed_batch_keeps_it_and_adds_to_its_totals(rig):
+    rig.run_through(rig.job(), [[ROWS[0], ROWS[2], ROWS[3], ROWS[4]], [ROWS[1]], ROWS[5:]])
+    # What was published before it came stands: the second host is missing, and the mean is 14.
+    early = [(offset, T0 + 2, 0, "(h1, Counts: 2) ") for offset in (1, 3)] + [(4, T0 + 10, 14, "(h2, Counts: 1) ")]
+    assert rig.published() == sorted([*early, ENRICHED[1], *ENRICHED[4:]])
+
+
+def test_a_late_message_sees_the_average_that_was_carried_at_its_time(rig):
+    for rows in (ROWS[:5], ROWS[5:7], ROWS[7:], [message(10, 10_000, "h1 cpu", "1")], [message(11, 85, "h4 io", "500")]):
+        rig.deliver(rows)
+        rig.job().run_available()
+    assert rig.published()[-1] == (11, T0 + 86, -2, "(h4, Counts: 1) ")
+
+
+def test_a_live_run_waits_for_its_slowest_active_partition(rig):
+    slow = [("slow", *row[1:]) for row in ROWS]
+    rig.run_through(rig.job(), [[slow[0], ROWS[5]], [*slow[1:5], ROWS[6]], ROWS[7:]])
+    assert rig.published() == ENRICHED
+
+
+CUTS = {
+    "stored order": lambda rows: [rows[at : at + 300] for at in range(0, len(rows), 300)],
+    "by topic": lambda rows: [[row for row in rows if row[0] == topic] for topic in sorted({row[0] for row in rows})],
+    "newest first": lambda rows: [sorted(rows, key=lambda row: -row[3])[part::3] for part in random.Random(0).sample(range(3), 3)],
+}
+
+
+@pytest.mark.parametrize("name", [f"{plan}, {cut}" for plan in ("enrich_messages", "enrich_event_time") for cut in CUTS])
+def test_a_bounded_run_does_not_depend_on_how_the_stream_is_cut(spark, tmp_path_factory, awkward_dir, side_by_side, request, name):
+    def check(name):
+        (plan, cut), folder = name.split(", "), tmp_path_factory.mktemp("cut")
+        for rows in CUTS[cut](made_up.awkward_tables()["host_messages"]):
+            deliver(folder / "host_messages.parquet", "host_messages", rows)
+        result = PLANS[plan](spark, str(folder), str(folder / "output"), {"maxFilesPerTrigger": "1"})
+        assert (folder / "output/job/checkpoint/commits/2").exists()
+        assert_matches_sql(result, statements()[plan], awkward_dir)
+
+    side_by_side(request, check)
+
+
+def test_a_backlog_is_published_in_bounded_ranges_that_survive_a_crash(rig):
+    for rows in (ROWS[6:], ROWS[:6:2], ROWS[1:6:2]):
+        rig.deliver(rows)
+    with pytest.raises(Crash):
+        rig.job(rig.crashing(2), step_rows=3).run_available()
+    rig.job(step_rows=1000).run_available()
+    assert rig.published() == ENRICHED
+    assert [rig.table.read(SCHEMA, [release]).count() for release in rig.table.releases()] == [3, 3, 3]
+
+
+def test_the_strict_report_names_what_fails_each_topic_s_own_run(spark, tmp_path, awkward_dir):
+    for row in PLANS["enrich_strict_mode"](spark, awkward_dir).collect():
+        folder = tmp_path / str(len(os.listdir(tmp_path)))
+        table = ReleaseTable(SharedPath(spark, folder / "output"))
+        messages = decoded(subscribe(spark, f"{awkward_dir}/host_messages.parquet", row.topic))
+        failure = (False, None, None, None)
+        try:
+            Enrichment(messages, str(folder / "job"), table.append).run_available()
+        except InvalidMessage as error:
+            failure = (True, error.batch_end, error.partition_no, error.msg_offset)
+        assert (row.failed, row.failed_batch_end, row.bad_partition_no, row.bad_offset) == failure
+        assert table.read(SCHEMA).count() == row.published
 
 
 def test_a_strict_run_stops_at_the_invalid_batch_and_a_lenient_one_goes_on(rig):
@@ -231,7 +295,11 @@ def test_the_wall_clock_skips_the_backlog_and_makes_each_trigger_a_batch(spark,
         spark, inbox, "metrics", "out", folder, destination=str(rig.folder), clock="wall", timing=Timing(1, 1, 1)
     )
     job.output = rig.store
-    rig.run_through(job, [ROWS[:4], ROWS[4:7]])
+    # A file counts from when it is delivered, however long ago it was written.
+    made_up.write_file(rig.folder / "old.parquet", "host_messages", ROWS[:4])
+    os.utime(rig.folder / "old.parquet", (0, 0))
+    (rig.folder / "old.parquet").rename(rig.folder / "inbox/old.parquet")
+    rig.run_through(job, [[], ROWS[4:7]])
     rows = rig.published()
     assert [(offset, average, hosts) for offset, _, average, hosts in rows] == [
         *((offset, 16, "(h1, Counts: 2) (h2, Counts: 2) ") for offset in (1, 2, 3, 4)),

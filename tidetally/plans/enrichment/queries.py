@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +33,14 @@ def _batched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.in_batches(valid_readings(_messages(spark, data_dir)), TIMING)
 
 
-def enrich_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def enrich_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None, source_options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Publish every valid host message with its batch's host counts and the sliding average."""
     output = output or scratch_folder(spark, "enrich")
     source, checkpoint = table_path(data_dir, "host_messages"), f"{output}/job"
-    jobs.enrich(
-        spark, source, ALL_TOPICS, OUTPUT_TOPIC, checkpoint, destination=output, strict=False, once=True
-    )
+    settings = {"destination": output, "strict": False, "source_options": source_options}
+    jobs.enrich(spark, source, ALL_TOPICS, OUTPUT_TOPIC, checkpoint, once=True, **settings)
     published = FolderTopic(SharedPath(spark, output) / OUTPUT_TOPIC).read(enrichment.MESSAGE_SCHEMA)
     return published.select(
         F.col("origin_topic").alias("topic"),
@@ -49,13 +52,17 @@ def enrich_messages(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def enrich_event_time(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_delay_seconds: int = 60
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    source_options: Mapping[str, str] | None = None,
+    max_delay_seconds: int = 60,
 ) -> DataFrame:
     """Enrich the stream by sending time, and set aside the messages that took too long to arrive."""
     output = output or scratch_folder(spark, "enrich-by-sending-time")
     table = ReleaseTable(SharedPath(spark, output) / "enriched")
     SendingTimeEnrichment(
-        stream_table(spark, data_dir, "host_messages"),
+        stream_table(spark, data_dir, "host_messages", source_options),
         f"{output}/job",
         lambda rows, release: table.append(
             rows.select(*POSITION, "batch_end", "host_rows", "avg_value"), release
@@ -73,14 +80,15 @@ def enrich_event_time(
 def enrich_strict_mode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Enrich each topic on its own, up to its first batch with an invalid message, and report.
 
-    All topics go through one set of jobs, but share no batch, window or failure.
+    All topics go through one set of jobs, but share no batch, window or failure. Each stops where the
+    streaming job would, by the same rule.
     """
     output = output or scratch_folder(spark, "enrich-strictly")
     parsed = enrichment.in_batches(parse(_messages(spark, data_dir)), TIMING)
-    outcomes = materialize(parsed.groupBy("topic").agg(enrichment.first_invalid().alias("offender")))
+    outcomes = materialize(enrichment.strict_cut_off(parsed, TIMING, by=["topic"]))
     failed = F.col("offender").isNotNull()
-    cleared = parsed.join(outcomes, "topic").where(~failed | (F.col("batch_end") < F.col("offender.batch_end")))
-    enriched = enrichment.enrich(cleared.drop("offender"), TIMING, by=["topic"])
+    cleared = parsed.join(outcomes, "topic").where(~failed | (F.col("batch_end") <= F.col("cleared_until")))
+    enriched = enrichment.enrich(cleared.select(*parsed.columns), TIMING, by=["topic"])
 
     topic = FolderTopic(SharedPath(spark, output) / OUTPUT_TOPIC)
     topic.publish(enrichment.as_messages(enriched), JobIdentity.of(spark, output).release(0))

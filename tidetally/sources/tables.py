@@ -26,6 +26,12 @@ SCHEMAS = {
 }
 
 
+# Spark ignores a file that is a week older than the newest, unless it is told otherwise.
+_ANY_AGE = {"maxFileAge": "365000d"}
+# A larger backlog is read in several micro-batches, so a failure repeats only one of them.
+_BOUNDED = {"maxBytesPerTrigger": str(64 << 30)}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder, as one Parquet file or as a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -35,8 +41,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], options)
 
 
 def stream_parquet(
@@ -44,10 +52,12 @@ def stream_parquet(
 ) -> DataFrame:
     """The Parquet files at or below ``path`` as a stream that also picks up files added later.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a micro-batch.
+    No file is too old to be read. ``options`` go to Spark's file source; a micro-batch takes 64 GiB
+    at most, unless they set ``maxBytesPerTrigger`` or ``maxFilesPerTrigger``.
     """
     parent, slash, name = path.rstrip("/").rpartition("/")
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    return reader.options(**(options or {})).parquet(pattern)
+    own_bound = "maxfilespertrigger" in map(str.lower, options or {})
+    return reader.options(**{**_ANY_AGE, **({} if own_bound else _BOUNDED), **(options or {})}).parquet(pattern)
