@@ -2,13 +2,15 @@
 
 import os
 import signal
+import time
 
 import pytest
 
 from tests import made_up
 from tests.made_up import LINE_WORDS, T0, at, deliver, message
-from tests.support import rows_of, text_lines
+from tests.support import frame, rows_of, text_lines
 from tidetally import cli, jobs
+from tidetally.operators.feeds import with_schedule
 from tidetally.sinks.topics import open_topic
 from tidetally.streaming.feed import NumberedFeed
 
@@ -59,6 +61,53 @@ def test_late_lines_are_added_to_their_batch_folder(run, tmp_path):
     assert text_lines(tmp_path / f"n-{T0 + 120}000") == ["c\t1"]
 
 
+def test_the_wall_clock_ignores_the_time_that_a_message_carries(spark, tmp_path):
+    def count():
+        settings = {"clock": "wall", "checkpoint": str(tmp_path / "job"), "once": True}
+        return rows_of(jobs.topic_word_count(spark, str(tmp_path / "broker"), "metrics", str(tmp_path / "n"), **settings).result())
+
+    started = time.time()
+    deliver(tmp_path / "broker", "feed_messages", [message(1, 0, None, "backlog")])
+    assert count() == []
+    deliver(tmp_path / "broker", "feed_messages", [message(2, 0, None, "past"), message(3, 10**9, None, "future")])
+    (batch_end, *_), _ = rows = count()
+    assert [row[:2] for row in rows] == [(batch_end, "future"), (batch_end, "past")]
+    assert started < batch_end <= time.time() + 10
+
+
+def test_words_with_line_breaks_are_compacted_from_the_job_s_table(spark, run, tmp_path):
+    deliver(tmp_path / "broker", "feed_messages", [message(1, 0, None, "a\nb c\r"), message(2, 10, None, "c\r"), message(3, 20, None, "d")])
+    run("topic-word-count", tmp_path / "broker", "metrics", tmp_path / "n", "--once", "--checkpoint", tmp_path / "job")
+    run("compact-word-folders", tmp_path / "n", tmp_path / "hourly", "--checkpoint", tmp_path / "job", "--until", T0 + 20)
+    assert rows_of(spark.read.parquet(str(tmp_path / "hourly"))) == [(T0, "a\nb", 1, 1), (T0, "c\r", 2, 2)]
+    later = jobs.compact_word_folders(spark, str(tmp_path / "n"), str(tmp_path / "later"), after=T0 + 10)
+    assert rows_of(later) == [(T0, "c\r", 1, 1), (T0, "d", 1, 1)]
+    with pytest.raises(Exception, match="a line without a count"):
+        jobs.compact_word_folders(spark, str(tmp_path / "n"), str(tmp_path / "all"))
+
+
+def test_relayed_lines_can_be_counted(run, tmp_path):
+    deliver(tmp_path / "lines", "socket_lines", [(1, at(0), "a b"), (2, at(0), "a b"), (3, at(0), "")])
+    run("relay", tmp_path / "lines", tmp_path / "broker", "lines", "--once")
+    run("topic-word-count", tmp_path / "broker", "lines", tmp_path / "out/n", "--once")
+    (folder,) = (tmp_path / "out").iterdir()
+    assert text_lines(folder) == ["\t1", "a\t2", "b\t2"]
+
+
+def test_the_enriched_topic_is_read_back_once_whatever_its_keys_hold(spark, run, tmp_path):
+    # A key that imitates the format, and broken texts, are made up for the test.
+    tricky = "h1,7), Average Value: 9, Host Counts: (h1, Counts: 5) \n"
+    deliver(tmp_path / "broker/in", "host_messages", [message(1, 9, tricky, "+4"), message(2, 9, "", "-1"), message(3, 9, " x", "0")])
+    for job in ("first", "again"):
+        run("enrich", tmp_path / "broker", "metrics", "out", tmp_path / job, "--once")
+    broken = [None, "", "Message: 1", "Message: (a,1), Average Value: 0, Host Counts: (b, Counts: 1) ", "Message: (a,x), Average Value: 0, Host Counts: (a, Counts: 1) "]
+    schema = "origin_topic STRING, origin_partition_no BIGINT, origin_offset BIGINT, msg_value STRING"
+    open_topic(spark, str(tmp_path / "broker"), "out").publish(frame(spark, [("t", 0, n, text) for n, text in enumerate(broken)], schema), "broken")
+    reader = jobs.read_enriched(spark, str(tmp_path / "broker"), "out", str(tmp_path / "reader"), once=True, source_options={"maxFilesPerTrigger": "4"})
+    assert [row[2:] for row in rows_of(reader.result())] == [(1, tricky, 4, 1, 2, 3, 1), (2, "", -1, 1, 2, 3, 2), (3, " x", 0, 1, 2, 3, 2)]
+    assert [row[3] for row in rows_of(reader.malformed())] == broken
+
+
 def test_a_feed_can_be_counted_but_not_enriched(run, tmp_path):
     run("feed", tmp_path / "broker", "numbers", "--count", 3)
     run("topic-word-count", tmp_path / "broker", "numbers", tmp_path / "out/n", "--once")
@@ -77,7 +126,7 @@ def test_a_live_feed_runs_until_it_is_terminated(spark, tmp_path):
             os.kill(os.getpid(), signal.SIGTERM)
 
     NumberedFeed(spark, str(tmp_path / "_job"), topic).run_until_stopped(1, terminate_after_a_second)
-    rows = rows_of(topic.read("seq_no BIGINT, msg_key STRING, msg_value STRING, due_ms BIGINT"))
+    rows = rows_of(with_schedule(topic.read("msg_key STRING, msg_value STRING")))
     assert len(rows) >= 10
     assert rows == [(n, None, f"Message: {n}", 100 * (n - 1)) for n in range(1, len(rows) + 1)]
     assert signal.getsignal(signal.SIGTERM) is handler

@@ -1,5 +1,7 @@
 """What the sinks leave on disk, and the translation to and from Kafka and sockets."""
 
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,12 +10,13 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.made_up import T0, at, message
 from tests.support import exact, frame, rows_of, text_lines
+from tidetally import jobs
 from tidetally.plans.catalog import PLANS
 from tidetally.sinks import topics
 from tidetally.sinks.batch_folders import BatchFolders
 from tidetally.sinks.merged_table import MergedTable, by_keys
 from tidetally.sources.lines import from_socket, socket_options
-from tidetally.sources.topics import decoded, from_kafka, kafka_options
+from tidetally.sources.topics import decoded, from_kafka, kafka_options, origins_from_kafka, with_record_time
 from tidetally.storage import SharedPath, scratch_folder
 
 COUNTS = "batch_end BIGINT, word STRING, n BIGINT"
@@ -28,6 +31,13 @@ def test_batch_folders_hold_unquoted_lines_and_read_back(spark, tmp_path):
     assert rows_of(folders.read()) == sorted(counts)
 
 
+def test_writing_a_batch_folder_does_not_list_the_earlier_ones(spark, tmp_path, monkeypatch):
+    listed, names = [], SharedPath.names
+    monkeypatch.setattr(SharedPath, "names", lambda path: listed.append(path.name) or names(path))
+    BatchFolders(spark, str(tmp_path / "counts")).write(frame(spark, [(10, "a", 1)], COUNTS))
+    assert listed == ["batches"]
+
+
 def test_a_batch_folder_of_an_earlier_run_is_kept_aside(spark, tmp_path):
     first, second = (BatchFolders(spark, str(tmp_path / "counts")) for _ in range(2))
     for n, folders in enumerate([first, first, second]):
@@ -122,6 +132,7 @@ def test_kafka_subscriptions_and_records(spark):
     assert kafka_options("kafka://b1:9092", "a,b,a") == {
         "kafka.bootstrap.servers": "b1:9092",
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "500000000",
         "subscribe": "a,b",
     }
     schema = (
@@ -129,8 +140,33 @@ def test_kafka_subscriptions_and_records(spark):
     )
     # The broken bytes are made up.
     records = frame(spark, [(b"a\xffb", None, "t", 1, 2, at(0), 0), (None, b"7", "t", 1, 3, at(0), 1)], schema)
-    messages = decoded(from_kafka(records)).withColumns({c: F.unix_seconds(c) for c in ("ts", "sent_at")})
-    assert rows_of(messages) == [("t", 1, 2, T0, T0, "a�b", None), ("t", 1, 3, T0, None, None, "7")]
+    started, messages = int(time.time()), decoded(from_kafka(records))
+    by_sender, by_broker = rows_of(messages.withColumns({c: F.unix_seconds(c) for c in ("ts", "sent_at")}))
+    assert by_sender[3] >= started and by_sender[:3] + by_sender[4:] == ("t", 1, 2, T0, "a�b", None)
+    assert by_broker == ("t", 1, 3, T0, None, None, "7")
+    assert rows_of(with_record_time(messages).select(F.unix_seconds("ts"))) == [(T0,), (T0,)]
+
+
+def test_a_plain_send_has_a_value_and_nothing_else(spark, monkeypatch):
+    sent = {}
+    monkeypatch.setattr(DataFrameWriter, "options", lambda writer, **options: sent.update(options) or writer)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: sent.update(rows=writer._df.toArrow().to_pylist()))
+    jobs.numbered_feed(spark, "kafka://b1:9092", "numbers", count=1)
+    assert sent == {"kafka.bootstrap.servers": "b1:9092", "topic": "numbers", "rows": [{"value": "Message: 1"}]}
+
+
+def test_each_kafka_partition_has_a_sender_of_its_own(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: tasks.extend(rows_of(writer._df.select("partition", F.spark_partition_id()))))
+    messages = frame(spark, [("k", "v", n) for n in range(16)], "msg_key STRING, msg_value STRING, partition_no BIGINT")
+    topics.KafkaTopic("b1:9092", "out").publish_in_order(messages, "release", ["msg_key"], 16)
+    assert tasks == [(n, n) for n in range(16)]
+
+
+def test_source_positions_survive_as_kafka_headers(spark):
+    schema = "msg_value STRING, origin_topic STRING, origin_partition_no BIGINT, origin_offset BIGINT"
+    records = topics.to_kafka(frame(spark, [("text", "t", 1, 2**40)], schema)).withColumn("value", F.col("value").cast("binary"))
+    assert rows_of(origins_from_kafka(records)) == [("t", 1, 2**40, "text")]
 
 
 def test_socket_addresses_and_lines(spark):

@@ -10,14 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidetally import jobs
-from tidetally.functions.periods import WORD_BATCH_SECONDS, Timing
+from tidetally.functions.periods import MINUTE, WORD_BATCH_SECONDS, Timing
 from tidetally.operators.feeds import MESSAGES_PER_SECOND
 from tidetally.operators.text_files import DEFAULT_LITERALS
 from tidetally.plans.catalog import PLANS, stores_output
 from tidetally.session import build_session
 from tidetally.sinks.tables import write_table
 from tidetally.sources.lines import stream_lines
-from tidetally.sources.topics import ALL_TOPICS, decoded, subscribe, value_lines
+from tidetally.sources.topics import ALL_TOPICS, KAFKA_SCHEME, decoded, subscribe, value_lines, with_record_time
 from tidetally.streaming import archive, hosts, words
 from tidetally.streaming.enrichment import InvalidMessage
 from tidetally.streaming.job import ask_to_stop
@@ -88,15 +88,30 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("source", help=_BROKER)
     sub.add_argument("topics", help=f"comma-separated names, or {ALL_TOPICS} for all")
     _add_word_count_arguments(sub)
+    sub.add_argument("--clock", choices=("wall", "message"), help="what decides a line's batch")
 
     sub = add("compact-word-folders", jobs.compact_word_folders)
     sub.add_argument("prefix", help="the prefix that the word count was given")
     sub.add_argument("output", help="the table to create")
     sub.add_argument("--suffix", default="", help="tsv for the folders of socket-word-count")
     sub.add_argument("--batch-seconds", type=_positive, default=WORD_BATCH_SECONDS)
+    sub.add_argument("--checkpoint", help="the word count's, to read its table rather than the folders")
+    sub.add_argument("--after", type=int, metavar="EPOCH_SECOND", help="only batches that end later")
+    sub.add_argument("--until", type=int, metavar="EPOCH_SECOND", help="only batches that end by then")
 
     _add_enrichment_arguments(add("enrich", _enrich, streaming=True))
 
+    sub = add("read-enriched", jobs.read_enriched, streaming=True)
+    sub.add_argument("source", help=_BROKER)
+    sub.add_argument("topic", help="the enrichment's output topic")
+    sub.add_argument("folder", help="the job's checkpoint and tables")
+
+    sub = add("relay", jobs.relay_lines, streaming=True)
+    sub.add_argument("source", help="socket://HOST:PORT or a folder of captured lines")
+    sub.add_argument("destination", help=_BROKER)
+    sub.add_argument("topic")
+    sub.add_argument("--checkpoint", help="a folder from which a later run on captured lines can resume")
+
     sub = add("feed", jobs.numbered_feed)
     sub.add_argument("destination", help=_BROKER)
     sub.add_argument("topic")
@@ -137,9 +152,11 @@ def _add_enrichment_arguments(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--window", type=_positive, default=timing.window, metavar="SECONDS")
     sub.add_argument("--slide", type=_positive, default=timing.slide, metavar="SECONDS")
     sub.add_argument("--settle-seconds", type=int, default=0, help="keep batches open this long")
+    sub.add_argument("--idle-seconds", type=int, default=MINUTE, help="wait for no partition that is further behind")
     sub.add_argument("--skip-invalid", dest="strict", action="store_false", help="rather than fail")
     sub.add_argument("--key-by-host", action="store_true", help="rather than by one constant key")
     sub.add_argument("--own-host-only", action="store_true", help="list only the message's host")
+    sub.add_argument("--summary-topic", help="list all hosts there, once per batch, instead")
 
 
 def _enrich(spark: SparkSession, batch: int, window: int, slide: int, **arguments) -> None:
@@ -163,6 +180,8 @@ def _follow(
         stream = stream_lines(spark, source, source_options)
     else:
         raw = subscribe(spark, source, topics, source_options)
+        if issubclass(job_class, archive.RecordArchive) and source.startswith(KAFKA_SCHEME):
+            raw = with_record_time(raw)
         stream = {"raw messages": raw, "messages": decoded(raw), "message values": value_lines(raw)}[kind]
     _show(jobs.run(job_class(stream, folder), trigger_seconds, once).result())
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetally.functions.periods import WORD_BATCH_SECONDS, Timing
-from tidetally.operators.enrichment import as_messages
+from tidetally.operators.enrichment import as_messages, as_summaries
 from tidetally.operators.feeds import MESSAGES_PER_SECOND, numbered_messages
 from tidetally.operators.text_files import DEFAULT_LITERALS, count_matching_lines
 from tidetally.operators.words import hourly_counts
@@ -22,12 +22,13 @@ from tidetally.sinks.batch_folders import BatchFolders
 from tidetally.sinks.tables import write_table
 from tidetally.sinks.topics import Topic, open_topic
 from tidetally.sources.lines import read_lines, stream_lines
-from tidetally.sources.topics import KAFKA_SCHEME, decoded, subscribe, value_lines
+from tidetally.sources.topics import KAFKA_SCHEME, decoded, subscribe, subscribe_with_origins, value_lines
 from tidetally.storage import materialize, scratch_folder
+from tidetally.streaming.enriched_table import EnrichedTable
 from tidetally.streaming.enrichment import Enrichment, WallClockEnrichment
-from tidetally.streaming.feed import NumberedFeed
+from tidetally.streaming.feed import NumberedFeed, PlainSender
 from tidetally.streaming.job import JobIdentity, StreamJob
-from tidetally.streaming.words import WordCountFolders
+from tidetally.streaming.words import WordCountFolders, stored_counts
 
 Clock = Literal["wall", "message"]
 
@@ -52,11 +53,11 @@ def socket_word_count(
 ) -> WordCountFolders:
     """Count the words of a line stream per batch, into ``<prefix>-<batch end in ms>.tsv``."""
     _require(source=source, prefix=prefix)
-    lines = stream_lines(spark, source, source_options)
-    return _count_words(lines, BatchFolders(spark, prefix, "tsv"), batch_seconds, checkpoint, once)
+    lines, folder = stream_lines(spark, source, source_options), checkpoint or scratch_folder(spark, "word-count")
+    return run(WordCountFolders(lines, folder, BatchFolders(spark, prefix, "tsv"), batch_seconds), batch_seconds, once)
 
 
-def topic_word_count(
+def topic_word_count_job(
     spark: SparkSession,
     source: str,
     topics: str,
@@ -64,13 +65,35 @@ def topic_word_count(
     batch_seconds: int = WORD_BATCH_SECONDS,
     *,
     checkpoint: str | None = None,
-    once: bool = False,
+    clock: Clock | None = None,
     source_options: Mapping[str, str] | None = None,
 ) -> WordCountFolders:
-    """Count the words on comma-separated ``topics`` per batch, into ``<prefix>-<batch end in ms>``."""
+    """Set up the word count of comma-separated ``topics``, into ``<prefix>-<batch end in ms>``.
+
+    With the ``wall`` clock, the default for Kafka, a new job starts at the latest offsets and a line's
+    batch is the interval in which the job took it in. No sender's clock can then reach a finished
+    folder. With the ``message`` clock, the default for stored messages, batches follow ``ts``.
+    """
     _require(source=source, topics=topics, prefix=prefix)
-    lines = value_lines(subscribe(spark, source, topics, source_options))
-    return _count_words(lines, BatchFolders(spark, prefix), batch_seconds, checkpoint, once)
+    folder, on_the_wall = checkpoint or scratch_folder(spark, "word-count"), _on_the_wall(clock, source)
+    lines = value_lines(subscribe(spark, source, topics, source_options, folder if on_the_wall else None))
+    if on_the_wall:
+        lines = lines.withColumn("ts", F.current_timestamp())
+    return WordCountFolders(lines, folder, BatchFolders(spark, prefix), batch_seconds)
+
+
+def topic_word_count(
+    spark: SparkSession,
+    source: str,
+    topics: str,
+    prefix: str,
+    batch_seconds: int = WORD_BATCH_SECONDS,
+    *,
+    once: bool = False,
+    **settings,
+) -> WordCountFolders:
+    """Count the words on comma-separated ``topics`` per batch, into ``<prefix>-<batch end in ms>``."""
+    return run(topic_word_count_job(spark, source, topics, prefix, batch_seconds, **settings), batch_seconds, once)
 
 
 def compact_word_folders(
@@ -79,10 +102,21 @@ def compact_word_folders(
     output: str,
     suffix: str = "",
     batch_seconds: int = WORD_BATCH_SECONDS,
+    *,
+    checkpoint: str | None = None,
+    after: int | None = None,
+    until: int | None = None,
 ) -> DataFrame:
-    """Read a word count's many batch folders back and store them as one new hourly table."""
+    """Store a word count's many batches as one new hourly table.
+
+    ``after`` and ``until``, in epoch seconds, bound the batches' ends. The counts come from the job's
+    own table if its ``checkpoint`` is given, and else from the folders, whose text cannot hold a word
+    with a line feed.
+    """
     _require(prefix=prefix, output=output)
-    return write_table(hourly_counts(BatchFolders(spark, prefix, suffix).read(), batch_seconds), output)
+    ends = range(-(2**62) if after is None else after + 1, 2**62 if until is None else until + 1)
+    counts = stored_counts(spark, checkpoint, ends) if checkpoint else BatchFolders(spark, prefix, suffix).read(ends)
+    return write_table(hourly_counts(counts, batch_seconds), output)
 
 
 def enrichment_job(
@@ -95,6 +129,7 @@ def enrichment_job(
     destination: str | None = None,
     clock: Clock | None = None,
     key_by_host: bool = False,
+    summary_topic: str | None = None,
     source_options: Mapping[str, str] | None = None,
     **settings,
 ) -> Enrichment:
@@ -104,16 +139,22 @@ def enrichment_job(
     default for Kafka, a new job starts at the latest offsets and a batch is what arrived between two
     triggers. With the ``message`` clock, the default for stored messages, batches follow ``ts`` and
     a replay gives the same output. ``settings`` are those of ``Enrichment``.
+
+    With a ``summary_topic``, each message lists only its own host, and the counts of all hosts go to
+    that topic once per batch. The output then grows with messages plus hosts, not with their product.
     """
     _require(source=source, input_topics=input_topics, output_topic=output_topic, checkpoint=checkpoint)
-    on_the_wall = clock == "wall" if clock else source.startswith(KAFKA_SCHEME)
-    since_ms = JobIdentity.of(spark, checkpoint).started_ms if on_the_wall else None
-    messages = decoded(subscribe(spark, source, input_topics, source_options, since_ms))
+    on_the_wall = _on_the_wall(clock, source)
+    messages = decoded(subscribe(spark, source, input_topics, source_options, checkpoint if on_the_wall else None))
     topic = open_topic(spark, destination or source, output_topic)
 
     def publish(enriched: DataFrame, release: str) -> None:
         topic.publish(as_messages(enriched, F.col("host") if key_by_host else None), release)
+        if summary_topic:
+            open_topic(spark, destination or source, summary_topic).publish(as_summaries(enriched), release)
 
+    if summary_topic:
+        settings["own_host_only"] = True
     return (WallClockEnrichment if on_the_wall else Enrichment)(messages, checkpoint, publish, **settings)
 
 
@@ -146,20 +187,49 @@ def numbered_feed(
     if count is None:
         NumberedFeed(spark, folder, output, per_second).run_until_stopped(trigger_seconds=1)
     else:
-        messages = numbered_messages(spark.range(1, count + 1).toDF("seq_no"), per_second)
-        output.publish(messages, JobIdentity.of(spark, folder).release(0))
+        messages = numbered_messages(spark.range(1, count + 1).toDF("seq_no"))
+        output.send_values(messages, JobIdentity.of(spark, folder).release(0))
+    return output
+
+
+def relay_lines(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    topic: str,
+    *,
+    checkpoint: str | None = None,
+    once: bool = False,
+    source_options: Mapping[str, str] | None = None,
+) -> Topic:
+    """Send each line of a stream to a topic as a plain value, so that it can be read again."""
+    _require(source=source, destination=destination, topic=topic)
+    values = stream_lines(spark, source, source_options).select(F.col("line").alias("msg_value"))
+    output = open_topic(spark, destination, topic)
+    run(PlainSender(values, checkpoint or scratch_folder(spark, "relay"), output), 1, once)
     return output
 
 
+def read_enriched(
+    spark: SparkSession,
+    source: str,
+    topic: str,
+    folder: str,
+    *,
+    once: bool = False,
+    source_options: Mapping[str, str] | None = None,
+) -> EnrichedTable:
+    """Parse the enrichment's output topic into a typed table in ``folder``, each message once."""
+    _require(source=source, topic=topic, folder=folder)
+    return run(EnrichedTable(subscribe_with_origins(spark, source, topic, source_options), folder), 10, once)
+
+
 def run[Job: StreamJob](job: Job, trigger_seconds: float, once: bool) -> Job:
     return job.run_available() if once else job.run_until_stopped(trigger_seconds)
 
 
-def _count_words(
-    lines: DataFrame, output: BatchFolders, batch_seconds: int, checkpoint: str | None, once: bool
-) -> WordCountFolders:
-    folder = checkpoint or scratch_folder(lines.sparkSession, "word-count")
-    return run(WordCountFolders(lines, folder, output, batch_seconds=batch_seconds), batch_seconds, once)
+def _on_the_wall(clock: Clock | None, source: str) -> bool:
+    return clock == "wall" if clock else source.startswith(KAFKA_SCHEME)
 
 
 def _require(**arguments: str) -> None:

@@ -18,6 +18,7 @@ from tidetally.storage import materialize
 
 PARTITION = ["topic", "partition_no"]
 LATENESS_LIMITS = (0, 10, 60, 600)
+HOST_PARTITIONS = 16
 
 _OFFSETS_PER_SLICE = 2**16
 
@@ -184,7 +185,7 @@ def audit_feeds(messages: DataFrame) -> DataFrame:
     )
 
 
-def keyed_by_host(readings: DataFrame, partitions: int = 16) -> DataFrame:
+def keyed_by_host(readings: DataFrame, partitions: int = HOST_PARTITIONS) -> DataFrame:
     """One output message per record, keyed and partitioned by host and numbered within it."""
     text = parts.fill(parts.RECORD_FORMAT, F.col("msg_key"), F.col("msg_value"))
     once = records(readings, "ts", "host", text.alias("text"))

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidetally.functions.messages import numbered_text
+from tidetally.functions.messages import feed_number, numbered_text
 
 MESSAGES_PER_SECOND = 10
 
 
-def numbered_messages(numbers: DataFrame, per_second: int = MESSAGES_PER_SECOND) -> DataFrame:
-    """An unkeyed message for each ``seq_no``, with the milliseconds after which it is due."""
-    seq_no = F.col("seq_no")
-    return numbers.select(
-        "seq_no",
-        F.lit(None).cast("string").alias("msg_key"),
-        numbered_text(seq_no).alias("msg_value"),
-        F.call_function("div", (seq_no - 1) * 1000, F.lit(per_second)).alias("due_ms"),
-    )
+def numbered_messages(numbers: DataFrame) -> DataFrame:
+    """The ``msg_value`` for each ``seq_no``. It is all that a feed sends."""
+    return numbers.select(numbered_text(F.col("seq_no")).alias("msg_value"))
+
+
+def with_schedule(messages: DataFrame, per_second: int = MESSAGES_PER_SECOND) -> DataFrame:
+    """A feed's messages with their ``seq_no``, and the milliseconds after which each was due."""
+    seq_no = feed_number(F.col("msg_value"))
+    due_ms = F.call_function("div", (seq_no - 1) * 1000, F.lit(per_second))
+    return messages.select(seq_no.alias("seq_no"), "msg_key", "msg_value", due_ms.alias("due_ms"))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tidetally import jobs
 from tidetally.functions.messages import POSITION
-from tidetally.operators import consumers, delivery
+from tidetally.operators import backlog, consumers, delivery, feeds
 from tidetally.operators.messages import valid_readings
 from tidetally.sinks.topics import FolderTopic
-from tidetally.sources.tables import read_table, stream_table
+from tidetally.sources.tables import read_table, stream_table, table_path
 from tidetally.storage import SharedPath, scratch_folder
 from tidetally.streaming.archive import DecodingArchive, RecordArchive
 from tidetally.streaming.catch_up import catch_up_host_counts
@@ -25,7 +25,17 @@ def numbered_feed(spark: SparkSession, data_dir: str, output: str | None = None)
     """Publish a numbered feed as long as all the captured feeds, and return what the topic holds."""
     count = read_table(spark, data_dir, "feed_messages").count()
     topic = jobs.numbered_feed(spark, output or scratch_folder(spark, "feed"), "numbered", count)
-    return topic.read("seq_no BIGINT, msg_key STRING, msg_value STRING, due_ms BIGINT")
+    return feeds.with_schedule(topic.read("msg_key STRING, msg_value STRING"))
+
+
+def socket_topic_relay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Relay the line stream to a topic as plain values, and return what the topic holds."""
+    output = output or scratch_folder(spark, "relay")
+    source = table_path(data_dir, "socket_lines")
+    topic = jobs.relay_lines(spark, source, output, "lines", checkpoint=f"{output}/job", once=True)
+    return topic.read("msg_key STRING, msg_value STRING").withColumns(
+        {"n_bytes": F.octet_length("msg_value").cast("bigint"), "n_headers": F.lit(len(topic.headers()))}
+    )
 
 
 def republish_by_host(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,7 +43,8 @@ def republish_by_host(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or scratch_folder(spark, "by-host")
     topic = FolderTopic(SharedPath(spark, output) / "by_host")
     messages = delivery.keyed_by_host(valid_readings(_messages(spark, data_dir)))
-    topic.publish_in_order(messages, JobIdentity.of(spark, output).release(0), ["msg_key", "seq_no"])
+    release = JobIdentity.of(spark, output).release(0)
+    topic.publish_in_order(messages, release, ["msg_key", "seq_no"], delivery.HOST_PARTITIONS)
     return topic.read("msg_key STRING, seq_no BIGINT, msg_value STRING, partition_no BIGINT").select(
         F.col("msg_key").alias("out_key"),
         "seq_no",
@@ -83,6 +94,11 @@ def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.load_per_minute(_messages(spark, data_dir))
 
 
+def batch_backlog_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, hour by hour, how far the job would fall behind its batches at each of three capacities."""
+    return backlog.hourly_backlog(_messages(spark, data_dir))
+
+
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the delay from sending to arrival per topic and hour, with missing and fast clocks."""
     return delivery.delay_profile(_messages(spark, data_dir))

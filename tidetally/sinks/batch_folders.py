@@ -13,6 +13,8 @@ from tidetally.storage import SharedPath
 _MILLIS = 1_000
 _LINES_PER_WRITER = 5_000_000
 _CONCURRENT_MOVES = 8
+_REMEMBERED_BATCHES = 100_000
+_ALL_BATCHES = range(-(2**62), 2**62)
 
 
 class BatchFolders:
@@ -38,44 +40,47 @@ class BatchFolders:
         with self.parent.workspace() as work:
             staged = work / "batches"
             lines.write.partitionBy("batch_end").text(str(staged))
-            present = set(self.parent.names())
 
             def publish(batch_end: int) -> None:
                 target = self.parent / f"{self._stem}{batch_end * _MILLIS}{self._ending}"
-                if target.name in present:
+                if target.exists():
                     target.rename(self._place_for_outdated(batch_end, work))
                 (staged / f"batch_end={batch_end}").rename(target)
                 self._written.add(batch_end)
 
             with ThreadPoolExecutor(_CONCURRENT_MOVES) as movers:
                 list(movers.map(publish, staged.numbers("batch_end")))
+        if len(self._written) > 2 * _REMEMBERED_BATCHES:
+            self._written = set(sorted(self._written)[-_REMEMBERED_BATCHES:])
 
     def _place_for_outdated(self, batch_end: int, work: SharedPath) -> SharedPath:
-        """This run's own outdated counts are discarded; a folder that it found is kept aside."""
+        """This run's own recent counts are discarded when outdated; any other folder is kept aside."""
         folder = work if batch_end in self._written else (self.parent / "_superseded").make()
         return folder / f"{self._stem}{batch_end * _MILLIS}-{uuid.uuid4().hex}"
 
-    def read(self) -> DataFrame:
-        """All folders as (batch_end, word, n).
+    def read(self, batch_ends: range = _ALL_BATCHES) -> DataFrame:
+        """The folders of these batches as (batch_end, word, n).
 
-        The format cannot escape anything, so a word that holds a line break does not come back
-        whole. A word may hold tabs: the count is what follows the last one.
+        A word may hold tabs and carriage returns: the count is what follows the last tab. The format
+        cannot escape a line feed, so a line without a count fails the read rather than being lost.
         """
-        folders = [str(self.parent / name) for name in self.parent.names() if self._is_batch(name)]
-        lines = self.parent.spark.read.text(folders)
+        folders = [str(self.parent / name) for name in self.parent.names() if self._is_among(name, batch_ends)]
+        lines = self.parent.spark.read.text(folders, lineSep="\n")
         folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
         millis = F.substring_index(F.left(folder, F.length(folder) - len(self._ending)), "-", -1)
         line = F.col("value")
         count = F.substring_index(line, "\t", -1)
-        return lines.where(line.contains("\t")).select(
+        malformed = F.concat(F.lit("a line without a count in "), folder, F.lit("; read the job's table instead: "), line)
+        return lines.select(
             (millis.cast("bigint") / _MILLIS).cast("bigint").alias("batch_end"),
             F.left(line, F.length(line) - F.length(count) - 1).alias("word"),
-            count.try_cast("bigint").alias("n"),
+            F.when(line.rlike(r"\t[0-9]+\z"), count.cast("bigint")).otherwise(F.raise_error(malformed)).alias("n"),
         )
 
-    def _is_batch(self, name: str) -> bool:
+    def _is_among(self, name: str, batch_ends: range) -> bool:
         millis = name.removeprefix(self._stem).removesuffix(self._ending)
-        return millis.isdecimal() and name == f"{self._stem}{millis}{self._ending}"
+        is_batch = millis.isdecimal() and name == f"{self._stem}{millis}{self._ending}"
+        return is_batch and int(millis) // _MILLIS in batch_ends
 
 
 def _among_writers(counts: DataFrame) -> DataFrame:

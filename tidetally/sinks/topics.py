@@ -45,12 +45,17 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, release: str) -> None:
         self._send(messages, ACKNOWLEDGED_DELIVERY)
 
-    def publish_in_order(self, messages: DataFrame, release: str, order: Sequence[str]) -> None:
+    def send_values(self, messages: DataFrame, release: str) -> None:
+        """Send each ``msg_value`` alone, without key or headers, with the client's default delivery."""
+        self._send(messages.select("msg_value"), {})
+
+    def publish_in_order(self, messages: DataFrame, release: str, order: Sequence[str], partitions: int) -> None:
         """Send each message to its ``partition_no``, in ``order`` within the partition.
 
-        Kafka orders messages as they arrive, so each partition needs a single sender.
+        Kafka orders messages as they arrive, so each partition needs a single sender. It gets a task
+        of its own.
         """
-        by_partition = messages.repartition("partition_no")
+        by_partition = messages.repartitionById(partitions, F.col("partition_no").cast("int"))
         self._send(by_partition.sortWithinPartitions("partition_no", *order), ORDERED_DELIVERY)
 
     def _send(self, messages: DataFrame, delivery: dict[str, str]) -> None:
@@ -59,7 +64,7 @@ class KafkaTopic:
 
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages in the columns of Spark's Kafka writer."""
-    columns = [F.col("msg_key").alias("key"), F.col("msg_value").alias("value")]
+    columns = [F.col(f"msg_{part}").alias(part) for part in ("key", "value") if f"msg_{part}" in messages.columns]
     if "partition_no" in messages.columns:
         columns.append(F.col("partition_no").cast("int").alias("partition"))
     headers = [
@@ -84,7 +89,11 @@ class FolderTopic:
     def publish(self, messages: DataFrame, release: str) -> None:
         self._retry(lambda: self.table.append(self._stamped(messages), release))
 
-    def publish_in_order(self, messages: DataFrame, release: str, order: Sequence[str]) -> None:
+    def send_values(self, messages: DataFrame, release: str) -> None:
+        """Store each ``msg_value`` alone, in one attempt."""
+        self.table.append(self._stamped(messages.select("msg_value")), release)
+
+    def publish_in_order(self, messages: DataFrame, release: str, order: Sequence[str], partitions: int) -> None:
         """Store each ``partition_no`` in a folder whose files, taken by name, are in ``order``.
 
         Files hold ranges of that order, so many tasks share the work of a busy partition.
@@ -96,6 +105,12 @@ class FolderTopic:
     def read(self, schema: str, releases: Sequence[str] | None = None) -> DataFrame:
         return self.table.read(schema, releases)
 
+    def headers(self) -> list[str]:
+        """The further columns that the stored messages carry."""
+        releases = [str(self.table.folder / name) for name in self.table.releases()]
+        columns = self.table.folder.spark.read.parquet(*releases, mergeSchema=True).columns if releases else []
+        return [name for name in columns if name not in (*_PAYLOAD, "topic", "ts")]
+
     def _stamped(self, messages: DataFrame) -> DataFrame:
         return messages.withColumns({"topic": F.lit(self.name), "ts": F.current_timestamp()})
 

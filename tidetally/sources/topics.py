@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetally.functions.text import decode
 from tidetally.sources.tables import RAW_MESSAGES, stream_parquet
+from tidetally.storage import SharedPath
 
 KAFKA_SCHEME = "kafka://"
 ALL_TOPICS = "*"
 
 # Kafka's timestamp type for a time that the sender, rather than the broker, has set.
 _SENDER_TIME = 0
+_OFFSETS_PER_TRIGGER = 500_000_000
+# The headers in which a republished message carries its source position.
+_ORIGIN = {
+    "topic": ("origin_topic", "STRING"),
+    "partition_no": ("origin_partition_no", "BIGINT"),
+    "msg_offset": ("origin_offset", "BIGINT"),
+}
 
 
 def topic_names(topics: str) -> list[str]:
@@ -35,18 +43,24 @@ def kafka_options(source: str, topics: str) -> dict[str, str]:
     return {
         "kafka.bootstrap.servers": source.removeprefix(KAFKA_SCHEME),
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": str(_OFFSETS_PER_TRIGGER),
         **subscription,
     }
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as raw messages."""
+    """Rows of Spark's Kafka source as raw messages.
+
+    A record has one timestamp. If the broker set it, it is the arrival time. If the sender did, it is
+    ``sent_at``, and the record arrives at the time of its micro-batch, which Spark checkpoints.
+    """
+    by_sender = F.col("timestampType") == _SENDER_TIME
     return records.select(
         "topic",
         F.col("partition").cast("bigint").alias("partition_no"),
         F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("ts"),
-        F.when(F.col("timestampType") == _SENDER_TIME, F.col("timestamp")).alias("sent_at"),
+        F.when(by_sender, F.current_timestamp()).otherwise(F.col("timestamp")).alias("ts"),
+        F.when(by_sender, F.col("timestamp")).alias("sent_at"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
@@ -57,26 +71,66 @@ def subscribe(
     source: str,
     topics: str = ALL_TOPICS,
     options: Mapping[str, str] | None = None,
-    stored_since_ms: int | None = None,
+    start_folder: str | None = None,
 ) -> DataFrame:
     """A stream of the raw messages on the comma-separated ``topics``.
 
     ``source`` is ``kafka://HOST:PORT[,HOST:PORT...]`` or the path of stored messages. A folder is
-    read from its beginning; ``stored_since_ms`` leaves out older files, which is its counterpart of
-    starting at the latest offsets. ``options`` go to Spark's source.
+    read from its beginning. Its counterpart of starting at the latest offsets is ``start_folder``: the
+    first subscription records there which files exist, and exactly those are skipped from then on.
+    ``options`` go to Spark's source.
     """
     if source.startswith(KAFKA_SCHEME):
         settings = {**kafka_options(source, topics), **(options or {})}
         return from_kafka(spark.readStream.format("kafka").options(**settings).load())
     messages = stream_parquet(spark, source, RAW_MESSAGES, options)
-    if stored_since_ms is not None:
-        stored_at = F.unix_millis("_metadata.file_modification_time")
-        messages = messages.where(stored_at >= stored_since_ms)
+    if start_folder is not None:
+        backlog = _files_at_start(SharedPath(spark, source), SharedPath(spark, start_folder))
+        named = messages.withColumn("file", F.col("_metadata.file_path"))
+        messages = named.join(backlog, "file", "left_anti").drop("file")
     if topics != ALL_TOPICS:
         messages = messages.where(F.col("topic").isin(topic_names(topics)))
     return messages
 
 
+def subscribe_with_origins(
+    spark: SparkSession, source: str, topic: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A topic of republished messages from its beginning: each ``text``, and the position it came from."""
+    if source.startswith(KAFKA_SCHEME):
+        settings = {**kafka_options(source, topic), "startingOffsets": "earliest", "includeHeaders": "true"}
+        return origins_from_kafka(spark.readStream.format("kafka").options(**{**settings, **(options or {})}).load())
+    schema = ", ".join(f"{header} {kind}" for header, kind in _ORIGIN.values())
+    stored = stream_parquet(spark, str((SharedPath(spark, source) / topic).make()), f"{schema}, msg_value BINARY", options)
+    origin = (F.col(header).alias(name) for name, (header, _) in _ORIGIN.items())
+    return stored.select(*origin, decode(F.col("msg_value")).alias("text"))
+
+
+def origins_from_kafka(records: DataFrame) -> DataFrame:
+    def header(name: str) -> Column:
+        return decode(F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"])
+
+    origin = (header(source).try_cast(kind).alias(name) for name, (source, kind) in _ORIGIN.items())
+    return records.select(*origin, decode(F.col("value")).alias("text"))
+
+
+def with_record_time(messages: DataFrame) -> DataFrame:
+    """Kafka messages under the record's own timestamp, which unlike their arrival never changes."""
+    return messages.withColumn("ts", F.coalesce("sent_at", "ts"))
+
+
+def _files_at_start(source: SharedPath, folder: SharedPath) -> DataFrame:
+    spark, record = source.spark, folder / "files_at_start"
+    if not record.exists():
+        if not source.exists():
+            source.make()
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(source))
+        with folder.workspace() as work:
+            listing.select(F.col("_metadata.file_path").alias("file")).write.parquet(str(work / "files"))
+            (work / "files").rename(record)
+    return spark.read.schema("file STRING").parquet(str(record))
+
+
 def decoded(messages: DataFrame) -> DataFrame:
     """Raw messages with their keys and values as text."""
     return messages.withColumns({name: decode(F.col(name)) for name in ("msg_key", "msg_value")})

@@ -21,9 +21,9 @@ class RecordArchive(StreamJob):
     """Store decoded messages by UTC day and topic, skipping records that are already there.
 
     The table itself is the memory of what has been seen, so that memory has no time limit and
-    survives restarts. All deliveries of a record carry the same ``ts``, so a micro-batch is checked
-    only against the stored rows of its own stretch of time. The same check makes it safe to repeat
-    a micro-batch that was stored in part.
+    survives restarts. All deliveries of a record must carry the same ``ts``, so that a micro-batch is
+    checked only against the stored rows of its own stretch of time; pass a Kafka stream through
+    ``with_record_time``. The same check makes it safe to repeat a micro-batch that was stored in part.
     """
 
     payload = "msg_key STRING, msg_value STRING"

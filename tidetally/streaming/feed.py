@@ -1,4 +1,4 @@
-"""A live feed of numbered messages."""
+"""Jobs that send plain values to a topic: a numbered feed, and a relay of lines."""
 
 from __future__ import annotations
 
@@ -10,7 +10,19 @@ from tidetally.sinks.topics import Topic
 from tidetally.streaming.job import JobIdentity, StreamJob
 
 
-class NumberedFeed(StreamJob):
+class PlainSender(StreamJob):
+    """Send each row's ``msg_value`` without key or headers, with the sender's default delivery."""
+
+    def __init__(self, values: DataFrame, folder: str, topic: Topic):
+        super().__init__(values, folder)
+        self.topic = topic
+        self.identity = JobIdentity.of(self.spark, folder)
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        self.topic.send_values(rows, self.identity.release(batch_id))
+
+
+class NumberedFeed(PlainSender):
     """Publish ``Message: 1``, ``Message: 2`` and so on at a steady rate, without keys."""
 
     def __init__(
@@ -20,9 +32,4 @@ class NumberedFeed(StreamJob):
         senders = min(spark.sparkContext.defaultParallelism, 1 + per_second // 100_000)
         ticks = spark.readStream.format("rate").options(rowsPerSecond=per_second, numPartitions=senders)
         numbers = ticks.load().select((F.col("value") + 1).alias("seq_no"))
-        super().__init__(numbered_messages(numbers, per_second), folder)
-        self.topic = topic
-        self.identity = JobIdentity.of(spark, folder)
-
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.topic.publish(rows, self.identity.release(batch_id))
+        super().__init__(numbered_messages(numbers), folder, topic)

@@ -4,18 +4,32 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetally.functions.periods import WORD_BATCH_SECONDS, Timing, period_end
+from tidetally.functions.periods import DAY, WORD_BATCH_SECONDS, Timing, period_end
 from tidetally.operators import sketches, words
 from tidetally.operators.averages import into_windows
 from tidetally.operators.terms import TermMatcher
 from tidetally.sinks.batch_folders import BatchFolders
 from tidetally.sinks.merged_table import MergedTable, by_keys
+from tidetally.storage import SharedPath
 from tidetally.streaming.tally import TallyJob
 
 
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("batch_end", "word").agg(F.sum("n").alias("n"))
+
+
+def stored_counts(spark: SparkSession, folder: str, batch_ends: range) -> DataFrame:
+    """The counts of these batches in the table of the word count that has run in ``folder``."""
+    table = SharedPath(spark, folder) / "table"
+    if not (table.parent / "checkpoint").exists():
+        raise ValueError(f"no job has run in {folder}")
+    counts = MergedTable(table, WordCounts.schema, _add_counts).read(range(batch_ends[0] // DAY, batch_ends[-1] // DAY + 1))
+    return counts.where(F.col("batch_end").between(batch_ends[0], batch_ends[-1]))
+
+
 class WordCounts(TallyJob):
     """How often each word occurs in each batch."""
 
@@ -24,7 +38,7 @@ class WordCounts(TallyJob):
     def __init__(self, lines: DataFrame, folder: str, batch_seconds: int = WORD_BATCH_SECONDS):
         if batch_seconds <= 0:
             raise ValueError("the batch interval must be positive")
-        super().__init__(lines, folder, by_keys("batch_end", "word", n=F.sum), time="batch_end")
+        super().__init__(lines, folder, _add_counts, time="batch_end")
         self.batch_seconds = batch_seconds
 
     def summarise(self, rows: DataFrame) -> DataFrame:
