@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidetally.llm.columns import document_key, let, whole_text
@@ -141,7 +141,11 @@ def _verified(docs: DataFrame, starts: DataFrame, known: DataFrame, containment:
         return F.struct(first_word.alias("first_word"), (F.size(shared) / F.size("wanted")).alias("containment"))
 
     measured = stretches.repartition("key").withColumn("overlap", let(_shingles(F.col("stretch")), overlap))
-    notices = measured.where(F.col("overlap.containment") >= containment)
+    # A stretch that was taken a little too far on finds the same notice again, without its beginning.
+    in_order = Window.partitionBy("key", "template").orderBy("overlap.first_word", F.desc("overlap.containment"))
+    advance = F.col("overlap.first_word") - F.lag("overlap.first_word").over(in_order)
+    notices = measured.where(F.col("overlap.containment") >= containment).withColumn("advance", advance)
+    notices = notices.where(F.col("advance").isNull() | (2 * F.col("advance") >= F.col("length")))
     best = F.max(F.struct("overlap.containment", "length", "template", "license")).alias("best")
     chosen = notices.groupBy("key", "overlap.first_word").agg(best)
     return chosen.select("key", "first_word", "best.license", "best.template", "best.containment")
