@@ -60,7 +60,7 @@ def band_keys(registers: np.ndarray, rows: int) -> np.ndarray:
     An empty bucket borrows the first filled one on a random path of its own (Shrivastava, 2017).
     Otherwise short texts would meet in the bands that they leave empty.
     """
-    paths = np.random.default_rng(0).permuted(np.tile(np.arange(BUCKETS), (BUCKETS, 1)), axis=0)
+    paths = np.random.default_rng(0).permuted(np.tile(np.arange(BUCKETS), (BUCKETS, 1)), axis=1).T
     dense = registers.copy()
     sketch, bucket = np.nonzero(dense == 0)
     for lenders in paths:

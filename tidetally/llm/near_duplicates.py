@@ -3,34 +3,36 @@
 1. Documents with equal sets become one node, so copies cost nothing further.
 2. Nodes that agree on a band of registers share a bucket. Each node is compared with just one
    partner, the head of most of its buckets. That joins up a group of near copies in linear time.
-3. Buckets that still hold several groups are cut into tiles of bounded size, and tasks compare the
-   registers of nodes from different groups. Each node offers its likeliest partners first, and the
-   others only if the groups are still apart after that, until no likely pair is left untried.
+3. In buckets that still hold several groups, tasks compare the registers of nodes from different
+   groups. Groups that an estimate near the threshold connects form a neighbourhood.
+4. In each neighbourhood, tasks check all such likely pairs on their whole sets.
 
-Only pairs whose estimate comes near the threshold have their texts brought together.
+Steps 3 and 4 cut what they compare into tiles of bounded size, and a task passes on only which groups
+it has merged, never the pairs. A text travels once per meeting of its tile, not once per pair or band.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.llm import hyperminhash
 from tidetally.llm.arrays import Ragged, in_pieces, spans
 from tidetally.llm.columns import document_key, whole_text
-from tidetally.operators.components import connected_components
+from tidetally.operators.components import connected_components, least_reachable
 from tidetally.storage import broadcast_if_few, materialize
 
 _PIECE_BYTES = 4 << 20
-_PAIRS_AT_ONCE = 20_000
-# How many partners a node offers per tile in each pass. The last pass takes all.
-_OFFERS = (2, 32, None)
+_PAIRS_AT_ONCE = 8_000
+# A node counts once more towards the size of its tile for so many shingles.
+_SHINGLES_PER_NODE = 2_000
 
 
 @dataclass(frozen=True)
@@ -115,22 +117,15 @@ def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     node_texts = materialize(fetched.select("node", "text"))
     sharing = sharing.drop("key")
 
-    tried = materialize(_likely(_with_usual_head(members), sharing, likeness))
-    links = materialize(_confirmed(tried, node_texts, likeness))
-    labels = materialize(connected_components(links))
-    for offers in _OFFERS:
-        offered = materialize(_offered(_labelled(members.drop("head"), labels), sharing, offers, likeness))
-        untried = offered.select("a", "b").join(tried, ["a", "b"], "left_anti")
-        if untried.isEmpty():
-            found = None
-        else:
-            found = materialize(_confirmed(untried, node_texts, likeness))
-            tried = tried.unionByName(offered.select("a", "b"))
-        if found is not None and not found.isEmpty():
-            labels = materialize(connected_components(labels.toDF("a", "b").unionByName(found)))
-        if offered.where("held_back").isEmpty():
-            break
-    return labels
+    labels = _linked(_confirmed(_likely(_with_usual_head(members), sharing, likeness), node_texts, likeness))
+    neighbourhoods = _linked(_merged_in_tiles(_labelled(members.drop("head"), labels), sharing, likeness))
+    neighbours = _labelled(sharing.select("node"), labels).join(neighbourhoods.toDF("component", "bucket"), "component")
+    merged = _merged_in_tiles(neighbours, sharing.join(node_texts, "node"), likeness)
+    return _linked(labels.toDF("a", "b").unionByName(merged))
+
+
+def _linked(edges: DataFrame) -> DataFrame:
+    return materialize(connected_components(edges))
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -156,56 +151,52 @@ def _likely(pairs: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFr
         for batch in batches:
             registers = (_matrix(batch[f"registers_{end}"]) for end in "ab")
             sizes = (batch[f"n_shingles_{end}"].to_numpy() for end in "ab")
-            yield batch.select(["a", "b"]).filter(_near_threshold(*registers, *sizes, likeness)[1])
+            yield batch.select(["a", "b"]).filter(_near_threshold(*registers, *sizes, likeness))
 
     return _with_both_ends(pairs, sketches).mapInArrow(likely, "a BIGINT, b BIGINT")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs that are linked, judged on the words themselves rather than on hashes."""
-
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(maxsize=8)
-        def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-            words = text.lower().split()
-            return set(zip(*(words[at:] for at in range(likeness.shingle_words)), strict=False)) or {tuple(words)}
-
-        def linked(a: pa.Scalar, b: pa.Scalar) -> bool:
-            first, second = shingles(a.as_py()), shingles(b.as_py())
-            shared = len(first & second)
-            return 100 * shared >= likeness.percent * (len(first) + len(second) - shared)
-
-        for batch in batches:
-            verdicts = map(linked, batch["text_a"].cast(pa.binary()), batch["text_b"].cast(pa.binary()))
-            yield batch.select(["a", "b"]).filter(pa.array(verdicts, pa.bool_()))
+        for batch in in_pieces(batches, "text_b", _PIECE_BYTES):
+            sets = _numbered_sets(pa.concat_arrays([batch["text_a"], batch["text_b"]]), likeness)
+            a = np.arange(len(batch))
+            yield batch.select(["a", "b"]).filter(_reach_threshold(sets, a, a + len(batch), likeness))
 
     return _with_both_ends(pairs, texts).mapInArrow(confirmed, "a BIGINT, b BIGINT")
 
 
-def _offered(members: DataFrame, sketches: DataFrame, offers: int | None, likeness: Likeness) -> DataFrame:
-    """(a, b, held_back): likely pairs from different groups in one bucket, and whether there are more.
+def _merged_in_tiles(members: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Edges (a, b) that connect the components which a pair of nodes in one bucket connects.
 
-    A bucket's largest group gets tiles of its own, which are never compared with each other.
+    ``members`` has (bucket, node, component). A pair counts if its estimate is near the threshold and,
+    where ``nodes`` has texts, if their sets reach it. A large bucket's main component gets tiles of
+    its own, which never meet each other.
     """
-    sizes = members.groupBy("bucket", "component").count()
-    buckets = sizes.groupBy("bucket").agg(F.sum("count").alias("nodes"), F.max(F.struct("count", "component")).alias("main"))
-    nodes, main_nodes = F.col("nodes"), F.col("main.count")
-    apart = F.when(nodes > likeness.tile_nodes, main_nodes).otherwise(0)
+    weight = 1 + F.col("n_shingles") / _SHINGLES_PER_NODE if "text" in nodes.columns else F.lit(1)
+    weighed = materialize(members.join(nodes.select("node", weight.alias("weight")), "node"))
+    sizes = weighed.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    buckets = sizes.groupBy("bucket").agg(
+        F.count("*").alias("components"),
+        F.sum("weight").alias("total"),
+        F.max(F.struct("weight", "component")).alias("main"),
+    )
+    apart = F.when(F.col("total") > likeness.tile_nodes, F.col("main.weight")).otherwise(0)
 
-    def tiles(count: Column) -> Column:
-        return F.ceil(count / likeness.tile_nodes)
+    def tiles(weight: Column) -> Column:
+        return F.ceil(weight / likeness.tile_nodes)
 
-    layout = buckets.where(main_nodes < nodes).select(
+    layout = buckets.where(F.col("components") > 1).select(
         "bucket",
         F.col("main.component").alias("main"),
-        tiles(nodes - apart).alias("mixed"),
+        tiles(F.col("total") - apart).alias("mixed"),
         tiles(apart).alias("pure"),
     )
     mixed, pure, spread = F.col("mixed"), F.col("pure"), F.xxhash64("node")
     in_pure = (pure > 0) & (F.col("component") == F.col("main"))
-    placed = members.join(layout, "bucket").join(sketches, "node").select(
+    placed = weighed.join(layout, "bucket").join(nodes, "node").select(
         "bucket",
-        F.struct("node", "component", "n_shingles", "registers").alias("member"),
+        F.struct("component", *nodes.columns).alias("member"),
         F.when(in_pure, mixed + F.pmod(spread, pure)).otherwise(F.pmod(spread, mixed)).alias("tile"),
         F.explode(F.sequence(F.lit(0), F.when(in_pure, mixed).otherwise(mixed + pure) - 1)).alias("other"),
     )
@@ -214,11 +205,15 @@ def _offered(members: DataFrame, sketches: DataFrame, offers: int | None, likene
         F.collect_list(F.when(tile <= other, F.col("member"))).alias("left"),
         F.collect_list(F.when(tile > other, F.col("member"))).alias("right"),
         F.max(tile == other).alias("within"),
+        F.sum("member.n_shingles").alias("shingles"),
     )
-    pairs = meetings.select("left", "right", "within").mapInArrow(
-        partial(_compare_tiles, offers, likeness), "a BIGINT, b BIGINT, held_back BOOLEAN"
-    )
-    return pairs.groupBy("a", "b").agg(F.max("held_back").alias("held_back"))
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in spans(batch["shingles"].to_numpy(), _PIECE_BYTES // 8):
+                yield _meet(batch[rows], likeness)
+
+    return meetings.select("left", "right", "within", "shingles").mapInArrow(merged, "a BIGINT, b BIGINT")
 
 
 def _sketch(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,42 +235,53 @@ def _matrix(registers: pa.Array) -> np.ndarray:
     return Ragged.of_bytes(registers).values.view(np.uint16).reshape(-1, hyperminhash.BUCKETS)
 
 
-def _near_threshold(
-    a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray, likeness: Likeness
-) -> tuple[np.ndarray, np.ndarray]:
-    """The estimated similarity of pairs of sketches, and whether it leaves room for a link."""
+def _near_threshold(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """Whether the sizes and the estimated similarity of pairs of sketches leave room for a link."""
     threshold = likeness.percent / 100
     similarity, buckets = hyperminhash.estimate(a, b, n, m)
     allowance = likeness.deviations * np.sqrt(threshold * (1 - threshold) / buckets) + 1 / buckets
-    sizes_allow = 100 * np.minimum(n, m) >= likeness.percent * np.maximum(n, m)
-    return similarity, sizes_allow & (similarity >= threshold - allowance)
+    return (100 * np.minimum(n, m) >= likeness.percent * np.maximum(n, m)) & (similarity >= threshold - allowance)
 
 
-def _compare_tiles(
-    offers: int | None, likeness: Likeness, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        left, right = (batch[side].value_lengths().to_numpy().astype(np.int64) for side in ("left", "right"))
-        members = pa.concat_arrays([batch["left"].flatten(), batch["right"].flatten()])
-        node, component, size = (members.field(name).to_numpy() for name in ("node", "component", "n_shingles"))
-        registers = _matrix(members.field("registers"))
-
-        # A left member's partners are a range of members: the right tile, or the rest of its own.
-        meeting = np.repeat(np.arange(len(batch)), left)
-        own, within = np.arange(len(meeting)), batch["within"].to_numpy(zero_copy_only=False)[meeting]
-        ends = np.where(within, np.cumsum(left)[meeting], len(own) + np.cumsum(right)[meeting])
-        counts = np.where(within, ends - own - 1, right[meeting])
-
-        for rows in spans(counts, _PAIRS_AT_ONCE):
-            i = np.repeat(own[rows], counts[rows])
-            j = np.arange(len(i)) + np.repeat(ends[rows] - np.cumsum(counts[rows]), counts[rows])
-            fitting = 100 * np.minimum(size[i], size[j]) >= likeness.percent * np.maximum(size[i], size[j])
-            open_pairs = fitting & (component[i] != component[j])
-            i, j = i[open_pairs], j[open_pairs]
-            similarity, likely = _near_threshold(registers[i], registers[j], size[i], size[j], likeness)
-            best_first = np.flatnonzero(likely)[np.lexsort((-similarity[likely], i[likely]))]
-            i, j = i[best_first], j[best_first]
-            taken = np.arange(len(i)) - np.searchsorted(i, i) < (offers or len(i))
-            a, b = node[i[taken]], node[j[taken]]
-            held_back = np.full(len(a), not taken.all())
-            yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b), "held_back": held_back})
+def _numbered_sets(texts: pa.Array, likeness: Likeness) -> Ragged:
+    sets = hyperminhash.shingle_sets(texts, likeness.shingle_words)
+    return Ragged(pc.dictionary_encode(sets.values).indices.to_numpy(), sets.offsets)
+
+
+def _reach_threshold(sets: Ragged, i: np.ndarray, j: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """Whether the whole sets ``i``, which ascend, and ``j`` are linked."""
+    rows, held = sets.rows(), np.zeros(len(sets.values), bool)
+    shared = np.zeros(len(i), np.int64)
+    for own, start, count in zip(*np.unique(i, return_index=True, return_counts=True), strict=True):
+        held[rows[own]] = True
+        shared[start : start + count] = [np.count_nonzero(held[rows[other]]) for other in j[start : start + count]]
+        held[rows[own]] = False
+    return 100 * shared >= likeness.percent * (sets.lengths[i] + sets.lengths[j] - shared)
+
+
+def _meet(meetings: pa.RecordBatch, likeness: Likeness) -> pa.RecordBatch:
+    left, right = (meetings[side].value_lengths().to_numpy().astype(np.int64) for side in ("left", "right"))
+    members = pa.RecordBatch.from_struct_array(
+        pa.concat_arrays([meetings["left"].flatten(), meetings["right"].flatten()])
+    )
+    components, group = np.unique(members["component"].to_numpy(), return_inverse=True)
+    size, registers = members["n_shingles"].to_numpy(), _matrix(members["registers"])
+    sets = _numbered_sets(members["text"], likeness) if "text" in members.column_names else None
+
+    # A left member's partners are a range of members: the right tile, or the rest of its own.
+    meeting = np.repeat(np.arange(len(meetings)), left)
+    own, within = np.arange(len(meeting)), meetings["within"].to_numpy(zero_copy_only=False)[meeting]
+    ends = np.where(within, np.cumsum(left)[meeting], len(own) + np.cumsum(right)[meeting])
+    counts = np.where(within, ends - own - 1, right[meeting])
+
+    roots = np.arange(len(components))
+    for rows in spans(counts, _PAIRS_AT_ONCE):
+        i = np.repeat(own[rows], counts[rows])
+        pairs = np.stack([i, np.arange(len(i)) + np.repeat(ends[rows] - np.cumsum(counts[rows]), counts[rows])])
+        pairs = pairs[:, np.not_equal(*roots[group[pairs]])]
+        pairs = pairs[:, _near_threshold(*registers[pairs], *size[pairs], likeness)]
+        if sets is not None:
+            pairs = pairs[:, _reach_threshold(sets, *pairs, likeness)]
+        roots = least_reachable(*roots[group[pairs]], len(roots))[roots]
+    moved = roots != np.arange(len(roots))
+    return pa.record_batch({"a": components[moved], "b": components[roots[moved]]})
