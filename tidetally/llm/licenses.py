@@ -109,7 +109,8 @@ def _bands(texts: DataFrame, owner: str, banding: Banding, stride: int) -> DataF
     words = F.col("words")
     last = F.size(words) - _SHINGLE_WORDS
     last_start = F.greatest(last - banding.window + stride, F.lit(0))
-    windows = texts.select(owner, "words", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last_start, F.lit(stride)))).alias("at"))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last_start, F.lit(stride)))
+    windows = texts.select(owner, "words", F.explode(starts).alias("at"))
 
     def shingle(shift: int) -> Column:
         first = F.least(F.col("at") + shift, last)
@@ -123,9 +124,11 @@ def _bands(texts: DataFrame, owner: str, banding: Banding, stride: int) -> DataF
 
 
 def _verified(docs: DataFrame, starts: DataFrame, known: DataFrame, containment: float, window: int) -> DataFrame:
-    texts = docs.join(broadcast_if_few(starts.select("key")), "key", "left_semi").join(starts.hint("shuffle_hash"), "key")
-    candidates = texts.select("key", "starts", _words(F.col("text")).alias("words")).select("key", "words", F.inline("starts"))
-    wanted = known.select("template", "license", F.size("words").alias("length"), F.array_distinct(_shingles(F.col("words"))).alias("wanted"))
+    texts = docs.join(broadcast_if_few(starts.select("key")), "key", "left_semi")
+    worded = texts.join(starts.hint("shuffle_hash"), "key").withColumn("words", _words(F.col("text")))
+    candidates = worded.select("key", "words", F.inline("starts"))
+    own_shingles = F.array_distinct(_shingles(F.col("words")))
+    wanted = known.select("template", "license", F.size("words").alias("length"), own_shingles.alias("wanted"))
 
     # The start is known to within a window, and edits may have stretched the notice.
     slack = F.ceil(F.col("length") * (1 - containment)).cast("int") + window

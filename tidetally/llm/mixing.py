@@ -114,7 +114,7 @@ def balance(
             steps = materialize(_newton_steps(cells, column, table, most))
             if not steps.where(F.col("error") > tolerance).isEmpty():
                 settled = False
-                stepped = cells.withColumn("group", F.struct(F.col("cell")[column].alias(column))).join(steps, "group", "left")
+                stepped = cells.withColumn("group", _group(column)).join(steps, "group", "left")
                 tilted = F.col("tilted") * F.exp(F.coalesce("step", F.lit(0.0)))
                 cells = materialize(stepped.select("cell", "words", tilted.alias("tilted")))
         if settled:
@@ -123,6 +123,11 @@ def balance(
     raise UnreachableTargets(f"the targets were not met within {iterations} iterations")
 
 
+def _group(column: str) -> Column:
+    """A cell's value of ``column`` in a struct, which joins even when the value is null."""
+    return F.struct(F.col("cell")[column].alias(column))
+
+
 def _newton_steps(cells: DataFrame, column: str, targets: DataFrame, most: int) -> DataFrame:
     """(group, error, step): one damped Newton step on the multipliers of one column's groups.
 
@@ -131,7 +136,7 @@ def _newton_steps(cells: DataFrame, column: str, targets: DataFrame, most: int)
     move. A step s is damped to log(1 + s), which suits an exponential and never overshoots upward.
     """
     words, tilted = F.col("words"), F.col("tilted")
-    sums = cells.groupBy(F.struct(F.col("cell")[column].alias(column)).alias("group")).agg(
+    sums = cells.groupBy(_group(column).alias("group")).agg(
         F.sum(words * F.least(tilted, F.lit(most))).alias("taken"),
         F.sum(F.when(tilted < most, words * tilted)).alias("curvature"),
     )

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidetally.llm.arrays import Ragged, spans
@@ -84,7 +84,9 @@ class BitIndex:
         coded = rows.withColumn("bits", quantized("embedding")).select("vec_id", "embedding", "bits.*")
         return cls(materialize(coded), rotation)
 
-    def search(self, queries: DataFrame, k: int, deviations: float = 3.0, cell_numbers: int = CELL_NUMBERS) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, deviations: float = 3.0, cell_numbers: int = CELL_NUMBERS
+    ) -> DataFrame:
         """(query_id, rank, vec_id, score): the ``k`` nearest found for each usable (vec_id, embedding).
 
         A query never finds its own id. Scores are exact, in double precision, and ties go to the
@@ -95,7 +97,7 @@ class BitIndex:
         group_rows = max(cell_numbers // len(rotation.centre), 1)
         cells, blocks = self.rows.count() // group_rows + 1, asked.count() // group_rows + 1
 
-        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
             every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
             placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
             return placed.withColumn(other, every).groupBy("cell", "block")
@@ -103,7 +105,8 @@ class BitIndex:
         def nearest(cell: pa.Table, block: pa.Table) -> pa.Table:
             return _nearest_in_cell(cell, block, rotation, k, deviations)
 
-        meetings = dealt(self.rows, "cell", cells, "block", blocks).cogroup(dealt(asked, "block", blocks, "cell", cells))
+        indexed = dealt(self.rows, "cell", cells, "block", blocks)
+        meetings = indexed.cogroup(dealt(asked, "block", blocks, "cell", cells))
         found = meetings.applyInArrow(nearest, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
         ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")

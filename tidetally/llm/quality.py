@@ -66,7 +66,9 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     )
     totals = counted.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
     # Every step of every class passes this limit, and so does the total.
-    top = top_per_group(totals, ["lang", "kind"], [F.desc("n"), "item"], max(rules.common_words, _SHARE_STEPS + 1), "rank")
+    top = top_per_group(
+        totals, ["lang", "kind"], [F.desc("n"), "item"], max(rules.common_words, _SHARE_STEPS + 1), "rank"
+    )
 
     kind, n = F.col("kind"), F.col("n")
     step = F.when(kind.isin(*CLASSES), F.col("item").cast("int"))
@@ -79,7 +81,9 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
         F.sum(F.when(kind == "total", n).when(is_common, -n)).alias("others"),
     )
     word_counts = F.array_append("common.n", F.col("others")).alias("word_counts")
-    return materialize(languages.select("lang", "class_counts", F.col("common.item").alias("common_words"), word_counts))
+    return materialize(
+        languages.select("lang", "class_counts", F.col("common.item").alias("common_words"), word_counts)
+    )
 
 
 def assess(docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -196,7 +200,9 @@ def _tally(docs: pa.RecordBatch, rules: QualityRules) -> Iterator[pa.RecordBatch
             steps, documents = np.unique(of_documents, return_counts=True)
             tallies.append((name, pa.array(steps).cast(pa.string()), documents))
         for kind, items, n in tallies:
-            yield pa.record_batch({"lang": pa.repeat(lang, len(n)), "kind": pa.repeat(kind, len(n)), "item": items, "n": n})
+            yield pa.record_batch(
+                {"lang": pa.repeat(lang, len(n)), "kind": pa.repeat(kind, len(n)), "item": items, "n": n}
+            )
 
 
 def _measure(texts: pa.Array, references: pa.Array, rules: QualityRules) -> pa.Array:

@@ -56,8 +56,8 @@ def _windows(text: Column, width: int) -> Column:
     """(high, low, first, last) for each window: the halves of its hash, and its lines."""
 
     def line(content: Column, number: Column) -> Column:
-        hashed = F.struct(number.alias("number"), F.xxhash64(content).alias("a"), F.xxhash64(F.lit(1), content).alias("b"))
-        return F.when(content.rlike(WORD), hashed)
+        halves = F.xxhash64(content).alias("a"), F.xxhash64(F.lit(1), content).alias("b")
+        return F.when(content.rlike(WORD), F.struct(number.alias("number"), *halves))
 
     def windows(lines: Column) -> Column:
         def window(start: Column, at: Column) -> Column:
@@ -76,8 +76,12 @@ def _windows(text: Column, width: int) -> Column:
 
 def _merged(covered: Column) -> Column:
     """Join windows that overlap or touch. They are sorted, and their last lines rise with their first."""
-    opening = F.filter(covered, lambda span, at: F.coalesce(span["first"] > F.get(covered, at - 1)["last"] + 1, F.lit(True)))
-    closing = F.filter(covered, lambda span, at: F.coalesce(F.get(covered, at + 1)["first"] > span["last"] + 1, F.lit(True)))
+
+    def apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(later["first"] > earlier["last"] + 1, F.lit(True))
+
+    opening = F.filter(covered, lambda span, at: apart(F.get(covered, at - 1), span))
+    closing = F.filter(covered, lambda span, at: apart(span, F.get(covered, at + 1)))
     return F.zip_with(opening, closing, lambda a, b: F.struct(a["first"].alias("first"), b["last"].alias("last")))
 
 

@@ -58,7 +58,9 @@ class GlobRule:
 
 
 # Words in a host name that mark gambling, adult, drug or spam sites, and endings of programs.
-UNWANTED_HOST_WORDS = ("casino", "poker", "-bets.", "betting", "porn", "xxx", ".adult", "pills", "viagra", "spam", ".ads-", ".ads.")
+UNWANTED_HOST_WORDS = (
+    "casino", "poker", "-bets.", "betting", "porn", "xxx", ".adult", "pills", "viagra", "spam", ".ads-", ".ads."
+)
 PROGRAM_ENDINGS = (".exe", ".msi", ".apk", ".dmg")
 DEFAULT_GLOBS = (
     *(GlobRule(BLOCK, f"*{word}**") for word in UNWANTED_HOST_WORDS),
@@ -148,7 +150,9 @@ def judge_urls(
     automaton = WildcardAutomaton([rule.glob for rule in ranked])
     outcomes = pa.record_batch(
         {
-            "rule": pa.array([*(rule.name if isinstance(rule, SiteRule) else None for rule in ranked), None], pa.string()),
+            "rule": pa.array(
+                [*(rule.name if isinstance(rule, SiteRule) else None for rule in ranked), None], pa.string()
+            ),
             "glob": pa.array([*(rule.glob for rule in ranked), None], pa.string()),
             "verdict": [*(rule.verdict for rule in ranked), default],
         }
