@@ -54,7 +54,10 @@ CASES = {
     "high_cpu_episodes": (
         {
             "host_messages": [
-                *(message(n, n, "a cpu", value) for n, value in enumerate(["80", "x", "99", "81", "79", "90", "90", "0"])),
+                *(
+                    message(n, n, "a cpu", value)
+                    for n, value in enumerate(["80", "x", "99", "81", "79", "90", "90", "0"])
+                ),
                 message(5, 5, "a cpu", "90"),
                 *(message(n, 1_000 * n, "a cpu", "+80") for n in (10, 11, 12)),
                 *(message(n, n, "a mem", "99") for n in (20, 21, 22)),
@@ -86,7 +89,9 @@ CASES = {
     ),
     "error_lines_with_readings": (
         {
-            "socket_lines": [(1, at(100), "ERROR a x"), (2, at(90), "ERROR a"), (3, at(100), "ERROR b"), (4, at(100), "ERROR  a")],
+            "socket_lines": [
+                (1, at(100), "ERROR a x"), (2, at(90), "ERROR a"), (3, at(100), "ERROR b"), (4, at(100), "ERROR  a")
+            ],
             "host_messages": [
                 message(1, 69.999999, "a cpu", "-9"),
                 *[message(2, 70, "a cpu", "1")] * 2,

@@ -210,7 +210,9 @@ def test_a_message_for_a_closed_batch_keeps_it_and_adds_to_its_totals(rig):
 
 
 def test_a_late_message_sees_the_average_that_was_carried_at_its_time(rig):
-    for rows in (ROWS[:5], ROWS[5:7], ROWS[7:], [message(10, 10_000, "h1 cpu", "1")], [message(11, 85, "h4 io", "500")]):
+    for rows in (
+        ROWS[:5], ROWS[5:7], ROWS[7:], [message(10, 10_000, "h1 cpu", "1")], [message(11, 85, "h4 io", "500")]
+    ):
         rig.deliver(rows)
         rig.job().run_available()
     assert rig.published()[-1] == (11, T0 + 86, -2, "(h4, Counts: 1) ")
@@ -225,12 +227,18 @@ def test_a_live_run_waits_for_its_slowest_active_partition(rig):
 CUTS = {
     "stored order": lambda rows: [rows[at : at + 300] for at in range(0, len(rows), 300)],
     "by topic": lambda rows: [[row for row in rows if row[0] == topic] for topic in sorted({row[0] for row in rows})],
-    "newest first": lambda rows: [sorted(rows, key=lambda row: -row[3])[part::3] for part in random.Random(0).sample(range(3), 3)],
+    "newest first": lambda rows: [
+        sorted(rows, key=lambda row: -row[3])[part::3] for part in random.Random(0).sample(range(3), 3)
+    ],
 }
 
 
-@pytest.mark.parametrize("name", [f"{plan}, {cut}" for plan in ("enrich_messages", "enrich_event_time") for cut in CUTS])
-def test_a_bounded_run_does_not_depend_on_how_the_stream_is_cut(spark, tmp_path_factory, awkward_dir, side_by_side, request, name):
+@pytest.mark.parametrize(
+    "name", [f"{plan}, {cut}" for plan in ("enrich_messages", "enrich_event_time") for cut in CUTS]
+)
+def test_a_bounded_run_does_not_depend_on_how_the_stream_is_cut(
+    spark, tmp_path_factory, awkward_dir, side_by_side, request, name
+):
     def check(name):
         (plan, cut), folder = name.split(", "), tmp_path_factory.mktemp("cut")
         for rows in CUTS[cut](made_up.awkward_tables()["host_messages"]):

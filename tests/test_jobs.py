@@ -64,7 +64,9 @@ def test_late_lines_are_added_to_their_batch_folder(run, tmp_path):
 def test_the_wall_clock_ignores_the_time_that_a_message_carries(spark, tmp_path):
     def count():
         settings = {"clock": "wall", "checkpoint": str(tmp_path / "job"), "once": True}
-        return rows_of(jobs.topic_word_count(spark, str(tmp_path / "broker"), "metrics", str(tmp_path / "n"), **settings).result())
+        return rows_of(
+            jobs.topic_word_count(spark, str(tmp_path / "broker"), "metrics", str(tmp_path / "n"), **settings).result()
+        )
 
     started = time.time()
     deliver(tmp_path / "broker", "feed_messages", [message(1, 0, None, "backlog")])
@@ -76,9 +78,21 @@ def test_the_wall_clock_ignores_the_time_that_a_message_carries(spark, tmp_path)
 
 
 def test_words_with_line_breaks_are_compacted_from_the_job_s_table(spark, run, tmp_path):
-    deliver(tmp_path / "broker", "feed_messages", [message(1, 0, None, "a\nb c\r"), message(2, 10, None, "c\r"), message(3, 20, None, "d")])
+    deliver(
+        tmp_path / "broker",
+        "feed_messages",
+        [message(1, 0, None, "a\nb c\r"), message(2, 10, None, "c\r"), message(3, 20, None, "d")],
+    )
     run("topic-word-count", tmp_path / "broker", "metrics", tmp_path / "n", "--once", "--checkpoint", tmp_path / "job")
-    run("compact-word-folders", tmp_path / "n", tmp_path / "hourly", "--checkpoint", tmp_path / "job", "--until", T0 + 20)
+    run(
+        "compact-word-folders",
+        tmp_path / "n",
+        tmp_path / "hourly",
+        "--checkpoint",
+        tmp_path / "job",
+        "--until",
+        T0 + 20,
+    )
     assert rows_of(spark.read.parquet(str(tmp_path / "hourly"))) == [(T0, "a\nb", 1, 1), (T0, "c\r", 2, 2)]
     later = jobs.compact_word_folders(spark, str(tmp_path / "n"), str(tmp_path / "later"), after=T0 + 10)
     assert rows_of(later) == [(T0, "c\r", 1, 1), (T0, "d", 1, 1)]
@@ -97,14 +111,35 @@ def test_relayed_lines_can_be_counted(run, tmp_path):
 def test_the_enriched_topic_is_read_back_once_whatever_its_keys_hold(spark, run, tmp_path):
     # A key that imitates the format, and broken texts, are made up for the test.
     tricky = "h1,7), Average Value: 9, Host Counts: (h1, Counts: 5) \n"
-    deliver(tmp_path / "broker/in", "host_messages", [message(1, 9, tricky, "+4"), message(2, 9, "", "-1"), message(3, 9, " x", "0")])
+    deliver(
+        tmp_path / "broker/in",
+        "host_messages",
+        [message(1, 9, tricky, "+4"), message(2, 9, "", "-1"), message(3, 9, " x", "0")],
+    )
     for job in ("first", "again"):
         run("enrich", tmp_path / "broker", "metrics", "out", tmp_path / job, "--once")
-    broken = [None, "", "Message: 1", "Message: (a,1), Average Value: 0, Host Counts: (b, Counts: 1) ", "Message: (a,x), Average Value: 0, Host Counts: (a, Counts: 1) "]
+    broken = [
+        None,
+        "",
+        "Message: 1",
+        "Message: (a,1), Average Value: 0, Host Counts: (b, Counts: 1) ",
+        "Message: (a,x), Average Value: 0, Host Counts: (a, Counts: 1) ",
+    ]
     schema = "origin_topic STRING, origin_partition_no BIGINT, origin_offset BIGINT, msg_value STRING"
-    open_topic(spark, str(tmp_path / "broker"), "out").publish(frame(spark, [("t", 0, n, text) for n, text in enumerate(broken)], schema), "broken")
-    reader = jobs.read_enriched(spark, str(tmp_path / "broker"), "out", str(tmp_path / "reader"), once=True, source_options={"maxFilesPerTrigger": "4"})
-    assert [row[2:] for row in rows_of(reader.result())] == [(1, tricky, 4, 1, 2, 3, 1), (2, "", -1, 1, 2, 3, 2), (3, " x", 0, 1, 2, 3, 2)]
+    open_topic(spark, str(tmp_path / "broker"), "out").publish(
+        frame(spark, [("t", 0, n, text) for n, text in enumerate(broken)], schema), "broken"
+    )
+    reader = jobs.read_enriched(
+        spark,
+        str(tmp_path / "broker"),
+        "out",
+        str(tmp_path / "reader"),
+        once=True,
+        source_options={"maxFilesPerTrigger": "4"},
+    )
+    assert [row[2:] for row in rows_of(reader.result())] == [
+        (1, tricky, 4, 1, 2, 3, 1), (2, "", -1, 1, 2, 3, 2), (3, " x", 0, 1, 2, 3, 2)
+    ]
     assert [row[3] for row in rows_of(reader.malformed())] == broken
 
 

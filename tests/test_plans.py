@@ -1,11 +1,13 @@
 """Every plan against the SQL statement of its result, and the shape of what Spark runs for it."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import assert_matches_sql, data_dir, physical_plan
+from tests.support import assert_matches_sql, data_dir, frame, physical_plan, rows_of, scan_details
+from tidetally.operators.clipping import clipped_means
 from tidetally.plans.catalog import PLANS
 from tidetally.plans.statements import statements
 
@@ -59,6 +61,21 @@ def test_empty_tables(spark, empty_dir, side_by_side, request, name):
     side_by_side(request, check)
 
 
+def test_long_histograms_are_clipped_without_row_by_row_python(spark, scalable_writes):
+    readings = frame(spark, [("k", value) for value in [0, 1] * 10 + [1000]], "msg_key STRING, reading INT")
+    assert rows_of(scalable(clipped_means(readings, short_histogram=2))) == [("k", 21, 20, 1, 0.5, 0, 1)]
+
+
+@pytest.mark.parametrize("name", ["indexed_word_search", "approx_word_lookup", "approx_distinct_words"])
+def test_stored_summaries_answer_without_their_source(spark, awkward_dir, tmp_path, name):
+    first = rows_of(PLANS[name](spark, awkward_dir, str(tmp_path / "summary")))
+    shutil.copy(f"{awkward_dir}/watch_terms.parquet", tmp_path)
+    again = PLANS[name](spark, str(tmp_path), str(tmp_path / "summary"))
+    assert first and rows_of(again) == first
+    if name == "indexed_word_search":
+        assert "bucket" in scan_details(again)["PartitionFilters"]
+
+
 def test_a_cross_join_is_noticed(spark, scalable_writes, tmp_path):
     with pytest.raises(AssertionError, match="NestedLoop"):
         spark.range(2).crossJoin(spark.range(2).toDF("other")).write.parquet(str(tmp_path / "pairs"))

@@ -157,7 +157,11 @@ def test_a_plain_send_has_a_value_and_nothing_else(spark, monkeypatch):
 
 def test_each_kafka_partition_has_a_sender_of_its_own(spark, monkeypatch):
     tasks = []
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: tasks.extend(rows_of(writer._df.select("partition", F.spark_partition_id()))))
+    monkeypatch.setattr(
+        DataFrameWriter,
+        "save",
+        lambda writer: tasks.extend(rows_of(writer._df.select("partition", F.spark_partition_id()))),
+    )
     messages = frame(spark, [("k", "v", n) for n in range(16)], "msg_key STRING, msg_value STRING, partition_no BIGINT")
     topics.KafkaTopic("b1:9092", "out").publish_in_order(messages, "release", ["msg_key"], 16)
     assert tasks == [(n, n) for n in range(16)]
@@ -165,7 +169,9 @@ def test_each_kafka_partition_has_a_sender_of_its_own(spark, monkeypatch):
 
 def test_source_positions_survive_as_kafka_headers(spark):
     schema = "msg_value STRING, origin_topic STRING, origin_partition_no BIGINT, origin_offset BIGINT"
-    records = topics.to_kafka(frame(spark, [("text", "t", 1, 2**40)], schema)).withColumn("value", F.col("value").cast("binary"))
+    records = topics.to_kafka(frame(spark, [("text", "t", 1, 2**40)], schema)).withColumn(
+        "value", F.col("value").cast("binary")
+    )
     assert rows_of(origins_from_kafka(records)) == [("t", 1, 2**40, "text")]
 
 

@@ -1,19 +1,22 @@
 """Streaming plans give the result of the whole table however it is cut, ordered or interrupted."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
 
 from tests import made_up
 from tests.made_up import at, deliver, message
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, scan_details
+from tidetally.operators import consumers
 from tidetally.plans.catalog import PLANS
 from tidetally.plans.statements import statements
 from tidetally.sources.tables import COMMITS, MESSAGES
 from tidetally.sources.topics import decoded, subscribe
 from tidetally.streaming.catch_up import catch_up_host_counts
-from tidetally.streaming.hosts import LatestValues, MetricRollup, SilentHosts
+from tidetally.streaming.hosts import HostCounts, LatestValues, MetricRollup, SilentHosts
 
 STREAMED_TABLES = ("host_messages", "text_messages", "feed_messages", "socket_lines")
 ORDER_FREE_PLANS = [
@@ -88,6 +91,22 @@ def test_an_alert_is_raised_before_the_host_is_back(load):
     assert load(SilentHosts, message(5, 200, "a", None)) == []
 
 
+def test_punctual_messages_read_no_old_stretches_or_alerts(spark, load, tmp_path):
+    load(SilentHosts, message(1, 0, "a", None), message(2, 400, "a", None))
+    deliver(tmp_path / "inbox", "host_messages", [message(3, 401, "a", None), message(4, 900, "a", None)])
+    job = SilentHosts(decoded(subscribe(spark, str(tmp_path / "inbox"))), str(tmp_path / "job"))
+    job.table.read = job.ended.read = None
+    job.run_available()
+    assert load(SilentHosts) == [("a", at(0), at(400)), ("a", at(401), at(900))]
+
+
+def test_a_file_from_a_month_ago_is_counted_after_a_resume(load, tmp_path):
+    load(HostCounts, message(1, 0, "a", "1"))
+    made_up.write_file(tmp_path / "inbox/old.parquet", "host_messages", [message(2, 0, "a", "1")])
+    os.utime(tmp_path / "inbox/old.parquet", (time.time() - 30 * 86_400,) * 2)
+    assert load(HostCounts) == [(made_up.T0 + 2, "a", 2)]
+
+
 def test_an_older_value_does_not_revive_a_deleted_key(load):
     assert load(LatestValues, message(1, 0, "a", "1"), message(3, 5, "a", None)) == []
     assert load(LatestValues, message(2, 4, "a", "2")) == []
@@ -119,3 +138,13 @@ def test_catching_up_goes_on_from_the_positions_it_saved(spark, tmp_path):
     assert catch_up(first) == [(made_up.T0 + 2, "a", 1)]
     assert catch_up(first + later) == [(made_up.T0 + 4, "b", 1), (made_up.T0 + 4, "c", 2)]
     assert catch_up(first + later) == []
+
+
+def test_catching_up_skips_the_offsets_that_were_read(spark, awkward_dir):
+    ranges = frame(
+        spark,
+        [("metrics", 0, 70, 90), ("metrics", 1, 5, 5)],
+        "topic STRING, partition_no BIGINT, from_offset BIGINT, to_offset BIGINT",
+    )
+    unread = consumers.in_ranges(spark.read.parquet(f"{awkward_dir}/host_messages.parquet"), ranges)
+    assert "GreaterThanOrEqual(msg_offset,70)" in scan_details(unread)["PushedFilters"]

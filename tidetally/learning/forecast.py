@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,15 +12,18 @@ from tidetally.storage import materialize
 
 LOWEST, HIGHEST = 0, 100
 
-# With fewer examples than this, a fitted model does worse than repeating the previous minute.
-_MIN_EXAMPLES = 30
+# A fixed smoothing rule, which the fitted weights leave only as far as the examples warrant.
+SMOOTHING_RULE = {"to_closing": 0.2, "to_recent": 0.1, "to_usual": 0.15, "to_usual_if_noisy": 0.1, "to_middle": 0.0}
+# The rule counts as much as 50 examples in which every pull is 5 points.
+_RULE_EVIDENCE = 50 * 5**2
 
 
 def forecast_next_minute(readings: DataFrame) -> DataFrame:
     """Learn from the earlier minutes, and predict each later one that directly follows another.
 
     A linear model learns how far a minute moves from the previous one towards the key's last
-    reading, its recent level and its usual level. Every input comes from earlier minutes.
+    reading, its recent level and its usual level. Every input comes from earlier minutes. It is a
+    ridge regression towards ``SMOOTHING_RULE``, so a short or empty past still gives a forecast.
     """
     minutes = (
         readings.where(F.col("reading").between(LOWEST, HIGHEST))
@@ -46,16 +48,19 @@ def forecast_next_minute(readings: DataFrame) -> DataFrame:
     follows = F.lag("minute_start").over(in_order) == F.col("minute_start") - MINUTE
     targets = {"previous": previous, "move": F.col("actual") - previous, "follows": follows}
     described = materialize(minutes.withColumns({**pulls, **targets}))
-    examples = VectorAssembler(inputCols=list(pulls), outputCol="features").transform(
-        described.where("follows")
-    )
+    examples, cut = described.where("follows"), cut_second(described)
 
-    cut = cut_second(described)
-    past = examples.where(F.col("minute_start") < cut)
+    weights = _fit(examples.where(F.col("minute_start") < cut))
+    move = sum(weight * F.col(name) for name, weight in weights.items())
+    predicted = F.least(F.greatest(F.col("previous") + move, F.lit(LOWEST)), F.lit(HIGHEST))
     future = examples.where(F.col("minute_start") >= cut)
-    if past.limit(_MIN_EXAMPLES).count() < _MIN_EXAMPLES:
-        moved = future.withColumn("prediction", F.lit(0.0))
-    else:
-        moved = LinearRegression(labelCol="move", regParam=0.1, solver="normal").fit(past).transform(future)
-    predicted = F.least(F.greatest(F.col("previous") + F.col("prediction"), F.lit(LOWEST)), F.lit(HIGHEST))
-    return moved.select("msg_key", "minute_start", "actual", "previous", predicted.alias("predicted"))
+    return future.select("msg_key", "minute_start", "actual", "previous", predicted.alias("predicted"))
+
+
+def _fit(past: DataFrame) -> dict[str, float]:
+    """Solve the normal equations, whose few sums take one pass over all examples."""
+    names, rule = list(SMOOTHING_RULE), np.array(list(SMOOTHING_RULE.values()))
+    products = (F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0.0)) for a in names for b in (*names, "move"))
+    sums = np.array(past.agg(*products).first()).reshape(len(names), -1)
+    weights = np.linalg.solve(sums[:, :-1] + _RULE_EVIDENCE * np.eye(len(names)), sums[:, -1] + _RULE_EVIDENCE * rule)
+    return dict(zip(names, weights.tolist(), strict=True))

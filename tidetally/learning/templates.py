@@ -8,6 +8,9 @@ Nagappan and Vouk (MSR 2010) and needs only counts, so lines are never compared
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,26 +22,30 @@ PARAMETER = "<*>"
 LEVEL = "<level>"
 FREE_TEXT = "<free text>"
 RARE = "<rare log line>"
+LOG_LEVELS = ("TRACE", "DEBUG", "INFO", "WARN", "WARNING", "ERROR", "FATAL")
 
-_LEVEL = r"(?i)\A *(?:TRACE|DEBUG|INFO|WARN|WARNING|ERROR|FATAL)(?= )"
 # A whole word with a digit, of which a leading `name=` is kept.
 _WORD_WITH_DIGIT = r"(?<![^ ])([A-Za-z_]++=)?+[^ 0-9]*+[0-9][^ ]*+"
 
 
 def count_templates(
-    lines: DataFrame, batch_seconds: int = WORD_BATCH_SECONDS, min_lines: int = 3
+    lines: DataFrame,
+    batch_seconds: int = WORD_BATCH_SECONDS,
+    min_lines: int = 3,
+    levels: Sequence[str] | None = LOG_LEVELS,
 ) -> DataFrame:
     """(batch_end, template, n), in which every line counts once.
 
-    A line that starts with no log level counts as ``FREE_TEXT``, and a log line whose template has
-    fewer than ``min_lines`` lines in all as ``RARE``.
+    Log lines are those that start with one of ``levels``, in either case; the others count as
+    ``FREE_TEXT``. With ``levels`` None, every line is mined as it is. A line whose template has fewer
+    than ``min_lines`` lines in all counts as ``RARE``.
     """
     batch_end = period_end("ts", batch_seconds).alias("batch_end")
     counts = materialize(
-        lines.groupBy(batch_end, _shape(F.col("line")).alias("shape")).agg(F.count("*").alias("n"))
+        lines.groupBy(batch_end, _shape(F.col("line"), levels).alias("shape")).agg(F.count("*").alias("n"))
     )
     shapes = counts.where(F.col("shape").isNotNull()).groupBy("shape").agg(F.sum("n").alias("lines"))
-    templates = materialize(_templates(shapes, min_lines))
+    templates = materialize(_templates(shapes, min_lines, None if levels is None else LEVEL))
     recurring = templates.groupBy("template").agg(F.sum("lines").alias("lines"))
     known = templates.join(recurring.where(F.col("lines") >= min_lines), "template", "left_semi")
     fallback = F.when(F.col("shape").isNull(), FREE_TEXT).otherwise(RARE)
@@ -49,13 +56,14 @@ def count_templates(
     )
 
 
-def _shape(line: Column) -> Column:
+def _shape(line: Column, levels: Sequence[str] | None) -> Column:
     """A log line's words after its level, with the evident parameters masked; null for others."""
-    masked = F.regexp_replace(F.regexp_replace(line, _LEVEL, ""), _WORD_WITH_DIGIT, f"$1{PARAMETER}")
-    return F.when(line.rlike(_LEVEL), F.array_join(text.pieces(masked), " "))
+    level = r"\A" if levels is None else rf"(?i)\A *(?:{'|'.join(map(re.escape, levels))})(?= )"
+    masked = F.regexp_replace(F.regexp_replace(line, level, ""), _WORD_WITH_DIGIT, f"$1{PARAMETER}")
+    return F.when(line.rlike(level), F.array_join(text.pieces(masked), " "))
 
 
-def _templates(shapes: DataFrame, min_lines: int) -> DataFrame:
+def _templates(shapes: DataFrame, min_lines: int, prefix: str | None) -> DataFrame:
     """(shape, lines, template) for the shapes that have at least one fixed word."""
     found = F.split("shape", " ")
     # A shape is known by a digest while it is taken apart, or a long line would be copied per word.
@@ -77,6 +85,6 @@ def _templates(shapes: DataFrame, min_lines: int) -> DataFrame:
 
     supports = F.sort_array(F.filter("entries", is_plain).support)
     typical = F.get(supports, F.floor(F.size(supports) / 2).cast("int"))
-    template = F.concat_ws(" ", F.lit(LEVEL), F.transform("entries", settle)).alias("template")
+    template = F.concat_ws(" ", F.lit(prefix), F.transform("entries", settle)).alias("template")
     settled = described.withColumn("typical", typical).where(F.col("typical") >= min_lines)
     return named.join(settled.select("shape_id", template), "shape_id").drop("shape_id")

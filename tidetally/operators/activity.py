@@ -83,13 +83,15 @@ def sessions(key_stretches: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def silences(host_stretches: DataFrame, gap_seconds: int) -> DataFrame:
-    """(host, last_seen_us, back_us) for each silence after a host's linked stretches.
-
-    A host that is not back counts as silent once any message is more than the gap newer than its
-    last one, and has a null ``back_us``.
-    """
-    now_us = host_stretches.agg(F.max("end_us")).scalar()
+def ended_silences(host_stretches: DataFrame) -> DataFrame:
+    """(host, last_seen_us, back_us) for the silence between each two of a host's linked stretches."""
     back_us = F.lead("start_us").over(Window.partitionBy("host").orderBy("start_us"))
     ends = host_stretches.select("host", F.col("end_us").alias("last_seen_us"), back_us.alias("back_us"))
-    return ends.where(F.coalesce("back_us", now_us) - F.col("last_seen_us") > gap_seconds * MICROS)
+    return ends.where(F.col("back_us").isNotNull())
+
+
+def open_silences(last_stretches: DataFrame, gap_seconds: int) -> DataFrame:
+    """(host, last_seen_us) of the hosts whose last message is more than the gap older than the newest."""
+    now_us = last_stretches.agg(F.max("end_us")).scalar()
+    silent = last_stretches.where(now_us - F.col("end_us") > gap_seconds * MICROS)
+    return silent.select("host", F.col("end_us").alias("last_seen_us"))

@@ -26,12 +26,15 @@ def hourly_backlog(messages: DataFrame, loads: Sequence[int] = LOAD_PERCENTS, ti
     A load of 50 means a capacity of twice the mean rows per batch, empty batches included.
     """
     start, n = F.col("start"), F.col("n")
-    batches = materialize(messages.groupBy(period_start("ts", timing.batch).alias("start")).agg(F.count("*").alias("n")))
+    batches = materialize(
+        messages.groupBy(period_start("ts", timing.batch).alias("start")).agg(F.count("*").alias("n"))
+    )
     n_rows, first, last = (value or 0 for value in batches.agg(F.sum(n), F.min(start), F.max(start)).first())
     n_batches = (last - first) // timing.batch + 1
+    capacities = {load: -(-100 * n_rows // (load * n_batches)) for load in loads}
     candidates = [
-        F.struct(F.lit(load).alias("load_pct"), F.lit(-(-100 * n_rows // (load * n_batches))).cast("bigint").alias("capacity"))
-        for load in loads
+        F.struct(F.lit(load).alias("load_pct"), F.lit(rows).cast("bigint").alias("capacity"))
+        for load, rows in capacities.items()
     ]
 
     sliced = batches.withColumns({SLICE: floor_to(start, HOUR), "arrived": n})

@@ -7,22 +7,16 @@ within one task; a key with very many distinct values is narrowed by one distrib
 
 from __future__ import annotations
 
-import sys
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
 from math import isqrt
 
+import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.storage import materialize
 
-# Executors run the helpers below without having to import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SHORT_HISTOGRAM = 100_000
 
 _RESULT = "msg_key STRING, n BIGINT, n_kept BIGINT, rounds INT, mean_value DOUBLE, min_kept INT, max_kept INT"
@@ -43,54 +37,60 @@ def clipped_means(
     if long_keys.isEmpty():
         return _clip_in_tasks(histogram, deviations)
     short = _clip_in_tasks(histogram.join(long_keys, "msg_key", "left_anti"), deviations)
-    return short.unionByName(_clip_in_passes(histogram.join(long_keys, "msg_key"), deviations))
-
+    return short.unionByName(_clip_in_passes(materialize(histogram.join(long_keys, "msg_key")), deviations))
 
-def _allowed_range(n: int, total: int, squares: int, deviations: int) -> tuple[int, int]:
-    """The least and greatest integer within ``deviations`` of the mean, in exact arithmetic."""
-    reach = isqrt(deviations**2 * (n * squares - total * total))
-    return -((reach - total) // n), (total + reach) // n
 
+def _allowed_range(n: np.ndarray, total: np.ndarray, squares: np.ndarray, deviations: int) -> np.ndarray:
+    """The least and greatest integers within ``deviations`` of each mean.
 
-def _clip(values: list[int], times: list[int], deviations: int) -> tuple:
-    """(n, n_kept, rounds, mean_value, min_kept, max_kept) of one ascending histogram."""
-    moments = [
-        [0, *accumulate(count * value**power for value, count in zip(values, times, strict=True))]
-        for power in range(3)
-    ]
-    start, stop, rounds = 0, len(values), 0
-    while True:
-        n, total, squares = (sums[stop] - sums[start] for sums in moments)
-        low, high = _allowed_range(n, total, squares, deviations)
-        kept = bisect_left(values, low, start, stop), bisect_right(values, high, start, stop)
-        if kept == (start, stop):
-            return moments[0][-1], n, rounds, total / n, values[start], values[stop - 1]
-        (start, stop), rounds = kept, rounds + 1
+    The arguments are arrays of Python integers, since exact squares need more than 64 bits.
+    """
+    reach = np.frompyfunc(isqrt, 1, 1)(deviations**2 * (n * squares - total * total))
+    return np.array([-((reach - total) // n), (total + reach) // n], np.int64)
+
+
+def _clip(histograms: pa.RecordBatch, deviations: int) -> pa.RecordBatch:
+    """Narrow the ascending histograms of all keys in a batch together, one round at a time."""
+    values, times = (histograms[name].flatten().to_numpy().astype(np.int64) for name in ("values", "times"))
+    lengths = histograms["values"].value_lengths().to_numpy()
+    moments = np.zeros((3, len(values) + 1), object)
+    moments[:, 1:] = np.cumsum([times.astype(object) * values.astype(object) ** power for power in range(3)], axis=1)
+    # Each key's values are moved to a stretch of their own, so that one search serves all keys.
+    shift = np.arange(len(lengths)) << 33
+    shifted = values + np.repeat(shift, lengths)
+
+    start, stop, rounds = np.cumsum(lengths) - lengths, np.cumsum(lengths), np.zeros(len(lengths), np.int32)
+    n = moments[0, stop] - moments[0, start]
+    active = np.arange(len(lengths))
+    while len(active):
+        first, last = start[active], stop[active]
+        allowed = _allowed_range(*(moments[:, last] - moments[:, first]), deviations)
+        low, high = np.clip(allowed, values[first], values[last - 1]) + shift[active]
+        start[active], stop[active] = np.searchsorted(shifted, low), np.searchsorted(shifted, high, side="right")
+        active = active[(start[active] != first) | (stop[active] != last)]
+        rounds[active] += 1
+    n_kept, total, _ = moments[:, stop] - moments[:, start]
+    counts = [n.astype(np.int64), n_kept.astype(np.int64), rounds, (total / n_kept).astype(float)]
+    extremes = [values[start].astype(np.int32), values[stop - 1].astype(np.int32)]
+    return pa.record_batch(
+        [histograms["msg_key"], *counts, *extremes], [column.split()[0] for column in _RESULT.split(", ")]
+    )
 
 
 def _clip_in_tasks(histogram: DataFrame, deviations: int) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("reading", "times")))
-    listed = histogram.groupBy("msg_key").agg(entries.reading.alias("values"), entries.times.alias("times"))
-    types = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.int32(), pa.int32())
-    names = [column.split()[0] for column in _RESULT.split(", ")]
-
     def clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, values, times = batch.columns
-            rows = [
-                (key.as_py(), *_clip(own_values.as_py(), own_times.as_py(), deviations))
-                for key, own_values, own_times in zip(keys, values, times, strict=True)
-            ]
-            columns = zip(*rows, strict=True)
-            yield pa.record_batch(list(map(pa.array, columns, types)), names=names)
+        return (_clip(batch, deviations) for batch in batches)
 
+    entries = F.sort_array(F.collect_list(F.struct("reading", "times")))
+    listed = histogram.groupBy("msg_key").agg(entries.reading.alias("values"), entries.times.alias("times"))
     return listed.mapInArrow(clip_batches, _RESULT)
 
 
 def _clip_in_passes(histogram: DataFrame, deviations: int) -> DataFrame:
-    @F.udf("struct<low: bigint, high: bigint>")
-    def allowed(n, total, squares):
-        return _allowed_range(n, int(total), int(squares), deviations)
+    @F.arrow_udf("low BIGINT, high BIGINT")
+    def allowed(n: pa.Array, total: pa.Array, squares: pa.Array) -> pa.Array:
+        moments = (np.array(list(map(int, column.to_pylist())), object) for column in (n, total, squares))
+        return pa.StructArray.from_arrays(list(_allowed_range(*moments, deviations)), ["low", "high"])
 
     value, times = F.col("reading").cast("decimal(10,0)"), F.col("times").cast("decimal(17,0)")
     kept = histogram.withColumns({"rounds": F.lit(0), "n": F.lit(None).cast("bigint")})

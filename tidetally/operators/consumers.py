@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.operators.delivery import PARTITION
 from tidetally.storage import materialize
 
+# More topics than this share one lower bound.
+_PUSHED_TOPICS = 100
+
 
 def positions(commits: DataFrame) -> DataFrame:
     """Each job's ``next_offset`` in each partition: that of its latest commit, even a rewind."""
@@ -68,6 +74,16 @@ def unread_ranges(messages: DataFrame, commits: DataFrame, job_name: str) -> Dat
 
 
 def in_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages within their partition's range, from stored ``ranges``.
+
+    Each topic's lowest unread offset is pushed down, so the scan skips the history before it.
+    """
     offset = F.col("msg_offset")
+    unread = ranges.where(F.col("from_offset") < F.col("to_offset"))
+    lowest = unread.groupBy("topic").agg(F.min("from_offset")).orderBy("topic").take(_PUSHED_TOPICS + 1)
+    if len(lowest) > _PUSHED_TOPICS:
+        recent = offset >= unread.agg(F.min("from_offset")).first()[0]
+    else:
+        recent = reduce(or_, ((F.col("topic") == topic) & (offset >= first) for topic, first in lowest), F.lit(False))
     within = (offset >= F.col("from_offset")) & (offset < F.col("to_offset"))
-    return messages.join(ranges, PARTITION).where(within).select(*messages.columns)
+    return messages.where(recent).join(unread, PARTITION).where(within).select(*messages.columns)

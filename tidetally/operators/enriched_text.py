@@ -31,7 +31,8 @@ def parse_enriched(messages: DataFrame) -> DataFrame:
     cut = halves.withColumns({"msg_key": key, "reading": parts.reading(value), "counts": counts})
 
     own_entry = F.concat(F.lit(f" {_BEFORE_HOST}"), parts.host(F.col("msg_key")), F.lit(_BEFORE_COUNT))
-    own_count = F.substring_index(F.call_function("substring_index", facts, own_entry, F.lit(-1)), _AFTER_COUNT, 1)
+    after_own_entry = F.call_function("substring_index", facts, own_entry, F.lit(-1))
+    own_count = F.substring_index(after_own_entry, _AFTER_COUNT, 1)
     parsed = cut.withColumns(
         {
             "avg_value": F.substring_index(facts, _BEFORE_HOSTS, 1).try_cast("bigint"),
@@ -40,7 +41,8 @@ def parse_enriched(messages: DataFrame) -> DataFrame:
             "host_rows": own_count.try_cast("bigint"),
         }
     )
-    complete = record.startswith(_OPENING) & facts.rlike(_FACTS) & F.col("reading").isNotNull() & F.col("host_rows").isNotNull()
+    has_numbers = F.col("reading").isNotNull() & F.col("host_rows").isNotNull()
+    complete = record.startswith(_OPENING) & facts.rlike(_FACTS) & has_numbers
     return parsed.select(*messages.columns, *FIELDS, F.coalesce(complete, F.lit(False)).alias("well_formed"))
 
 

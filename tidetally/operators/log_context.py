@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions import text
@@ -10,10 +10,11 @@ from tidetally.functions.messages import POSITION
 from tidetally.functions.numbers import floor_div
 from tidetally.functions.periods import MICROS
 from tidetally.operators.components import connected_components
-from tidetally.operators.ordering import asof_join
+from tidetally.operators.ordering import SLICE, asof_join, running
 from tidetally.storage import materialize
 
 _ERROR_PREFIX = "ERROR "
+_SLICES_PER_BLOCK = 32
 EXTREMES = {"n": F.sum, "min_value": F.min, "max_value": F.max}
 
 
@@ -59,21 +60,24 @@ def readings_around(errors: DataFrame, instants: DataFrame, reach_seconds: int)
     Joining lines to readings would pair all of a busy host's lines with all of its readings. Time
     is cut into blocks as long as the range instead. Each range is then the end of one block and the
     beginning of the next, and one running aggregate in each direction answers all ranges at once.
+    Blocks are evaluated in slices, so many tasks share a busy host's block.
     """
     reach = reach_seconds * MICROS
-    asked, at_us = F.col("asked_us"), F.col("at_us")
+    at_us, direction = F.col("at_us"), F.col("direction")
+    directions = F.explode(F.lit([-1, 1])).alias("direction")
     moments = errors.select("host", at_us.alias("asked_us")).distinct()
-    edges = moments.withColumn("at_us", F.explode(F.array(asked - reach, asked + reach)))
-    timeline = instants.select("host", "at_us", *EXTREMES).unionByName(edges, allowMissingColumns=True)
-    block = Window.partitionBy("host", floor_div(at_us, 2 * reach))
-
-    def half(name: str) -> Column:
-        fold = EXTREMES[name](name)
-        from_here, up_to_here = block.orderBy(at_us.desc()), block.orderBy(at_us)
-        return F.when(at_us < asked, fold.over(from_here)).otherwise(fold.over(up_to_here))
-
-    halves = timeline.withColumns({name: half(name) for name in EXTREMES}).where(asked.isNotNull())
-    ranges = halves.groupBy("host", asked.alias("at_us")).agg(
+    edges = moments.select("*", directions).withColumn("at_us", F.col("asked_us") + direction * reach)
+    timeline = instants.select("host", "at_us", *EXTREMES, directions).unionByName(edges, allowMissingColumns=True)
+    placed = timeline.withColumns(
+        {
+            "block": floor_div(at_us, 2 * reach),
+            "position": direction * at_us,
+            SLICE: floor_div(direction * at_us, 2 * reach // _SLICES_PER_BLOCK),
+            "is_edge": F.col("asked_us").isNotNull(),
+        }
+    )
+    halves = running(placed, ["host", "block", "direction"], ["position", "is_edge"], EXTREMES).where("is_edge")
+    ranges = halves.groupBy("host", F.col("asked_us").alias("at_us")).agg(
         *(fold(name).alias(name) for name, fold in EXTREMES.items())
     )
     return errors.join(ranges, ["host", "at_us"]).fillna(0, ["n"])

@@ -18,6 +18,9 @@ _REGISTER_BITS = 13
 COUNT_MIN_WIDTH = 2**16
 COUNT_MIN_DEPTH = 5
 
+MINUTE_SKETCH_SCHEMA = "topic STRING, minute_start BIGINT, n_words BIGINT, sketch BINARY"
+COUNT_MIN_SCHEMA = "cell BIGINT, n BIGINT"
+
 
 def distinct_sketch(value: str) -> Column:
     """Aggregate: a sketch of the distinct values. They are hashed, or it would skip empty text."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions import text
@@ -13,21 +13,23 @@ from tidetally.functions.numbers import floor_div
 # The literals that are looked for unless others are given.
 DEFAULT_LITERALS = ("a", "b")
 
-_LINES_PER_BLOCK = 1_000
+INDEX_SCHEMA = "word STRING, file_id BIGINT, n BIGINT, line_nos ARRAY<BIGINT>, bucket INT"
 
+_LINES_PER_BLOCK = 1_000
+_INDEX_BUCKETS = 64
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """(file_id, line_no, file_path, line) for files that are stored as whole texts.
 
-    Lines are numbered as their file is cut, then dealt out in blocks, so that many tasks share
-    whatever is done with the lines of a huge file.
-    """
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """(file_id, line_no, file_path, line) for files that are stored as whole texts."""
     cut = files.select(
         "file_id", "file_path", F.posexplode(text.lines(F.col("file_text"))).alias("index", "line")
     )
-    line_no = (F.col("index").cast("bigint") + 1).alias("line_no")
-    numbered = cut.select("file_id", line_no, "file_path", "line")
-    return numbered.repartition("file_id", floor_div(F.col("line_no"), _LINES_PER_BLOCK))
+    return cut.select("file_id", (F.col("index").cast("bigint") + 1).alias("line_no"), "file_path", "line")
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """``numbered_lines`` dealt out in blocks, so that many tasks share heavy work on a huge file."""
+    return numbered_lines(files).repartition("file_id", floor_div(F.col("line_no"), _LINES_PER_BLOCK))
 
 
 def count_matching_lines(lines: DataFrame, literals: Sequence[str] = DEFAULT_LITERALS) -> DataFrame:
@@ -63,7 +65,21 @@ def word_index(lines: DataFrame) -> DataFrame:
     )
 
 
+def in_buckets(index: DataFrame) -> DataFrame:
+    """The index laid out for storing by ``bucket``, in files that are sorted by word."""
+    bucketed = index.withColumn("bucket", _bucket("word")).hint("rebalance", "bucket")
+    return bucketed.sortWithinPartitions("bucket", "word", "file_id")
+
+
 def find_words(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term_id, file_id, line_no) of every line that holds a term as a whole word, from the index."""
-    postings = index.join(terms, F.col("word") == F.col("term"))
+    """(term_id, file_id, line_no) of every line that holds a term as a whole word.
+
+    Of an index that is stored ``in_buckets``, only the terms' buckets are read.
+    """
+    buckets = [bucket for (bucket,) in terms.select(_bucket("term")).distinct().collect()]
+    postings = index.where(F.col("bucket").isin(buckets)).join(terms, F.col("word") == F.col("term"))
     return postings.select("term_id", "file_id", F.explode("line_nos").alias("line_no"))
+
+
+def _bucket(word: str) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(_INDEX_BUCKETS)).cast("int")

@@ -7,39 +7,43 @@ from pyspark.sql import DataFrame, SparkSession
 from tidetally.operators import text_files
 from tidetally.operators.terms import count_term_lines
 from tidetally.sinks.match_folders import write_matches
-from tidetally.sinks.tables import write_table
+from tidetally.sinks.tables import build_once, write_table
 from tidetally.sources.tables import read_table
 from tidetally.storage import scratch_folder
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_files.file_lines(read_table(spark, data_dir, "log_files"))
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "log_files")
+
+
+def _index(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    def build() -> DataFrame:
+        return text_files.in_buckets(text_files.word_index(text_files.file_lines(_files(spark, data_dir))))
+
+    return build_once(spark, folder or scratch_folder(spark, "index"), text_files.INDEX_SCHEMA, build, ["bucket"])
 
 
 def text_file_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the files into a table of numbered lines, whatever their line endings."""
-    return write_table(_lines(spark, data_dir), output or scratch_folder(spark, "lines"))
+    return write_table(text_files.numbered_lines(_files(spark, data_dir)), output or scratch_folder(spark, "lines"))
 
 
 def matching_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract the lines that contain 'a' or 'b', with their positions, into a folder per literal."""
-    matches = text_files.lines_containing(_lines(spark, data_dir))
+    matches = text_files.lines_containing(text_files.numbered_lines(_files(spark, data_dir)))
     return write_matches(matches, output or scratch_folder(spark, "matches"))
 
 
 def term_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines and files that contain each watched term, in one read of the files."""
-    return count_term_lines(_lines(spark, data_dir), read_table(spark, data_dir, "watch_terms"))
+    return count_term_lines(text_files.file_lines(_files(spark, data_dir)), read_table(spark, data_dir, "watch_terms"))
 
 
 def word_file_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Index the files by word, so that a search need not read them again."""
-    # Each stored file is sorted, so a lookup skips the row groups of other words.
-    index = text_files.word_index(_lines(spark, data_dir)).sortWithinPartitions("word", "file_id")
-    return write_table(index, output or scratch_folder(spark, "index"))
+    """Index the files by word, so that a search need not read them again. An index at ``output`` is reused."""
+    return _index(spark, data_dir, output).drop("bucket")
 
 
 def indexed_word_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the word index, then find each watched term's lines in it without reading the files."""
-    index = word_file_index(spark, data_dir, output)
-    return text_files.find_words(index, read_table(spark, data_dir, "watch_terms"))
+    """Find each watched term's lines in the word index at ``output``, which is built if it is missing."""
+    return text_files.find_words(_index(spark, data_dir, output), read_table(spark, data_dir, "watch_terms"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidetally.operators import sketches
 from tidetally.operators.messages import valid_readings
-from tidetally.sinks.tables import write_table
+from tidetally.sinks.tables import build_once
 from tidetally.sources.tables import read_table, stream_table
 from tidetally.sources.topics import value_lines
 from tidetally.storage import scratch_folder
@@ -14,17 +16,26 @@ from tidetally.streaming.hosts import ActiveHosts
 from tidetally.streaming.words import HeavyWords
 
 
+def _stored_summary(
+    spark: SparkSession, data_dir: str, folder: str | None, schema: str, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The summary in ``folder``. The text topics are read only if it is not there yet."""
+
+    def build() -> DataFrame:
+        return summarise(value_lines(read_table(spark, data_dir, "text_messages")))
+
+    return build_once(spark, folder or scratch_folder(spark, "word-sketches"), schema, build)
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate each topic's distinct words per minute, hour and day from stored minute sketches."""
-    minutes = sketches.minute_word_sketches(value_lines(read_table(spark, data_dir, "text_messages")))
-    stored = write_table(minutes, output or scratch_folder(spark, "word-sketches"))
+    stored = _stored_summary(spark, data_dir, output, sketches.MINUTE_SKETCH_SCHEMA, sketches.minute_word_sketches)
     return sketches.distinct_words_per_period(stored)
 
 
 def approx_word_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a count-min sketch of the text topics, and look up each watched term in it."""
-    sketch = sketches.count_min_sketch(value_lines(read_table(spark, data_dir, "text_messages")))
-    stored = write_table(sketch, output or scratch_folder(spark, "count-min"))
+    """Look up each watched term in a stored count-min sketch of the text topics."""
+    stored = _stored_summary(spark, data_dir, output, sketches.COUNT_MIN_SCHEMA, sketches.count_min_sketch)
     return sketches.look_up_counts(stored, read_table(spark, data_dir, "watch_terms"))
 
 

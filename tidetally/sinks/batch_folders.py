@@ -70,7 +70,9 @@ class BatchFolders:
         millis = F.substring_index(F.left(folder, F.length(folder) - len(self._ending)), "-", -1)
         line = F.col("value")
         count = F.substring_index(line, "\t", -1)
-        malformed = F.concat(F.lit("a line without a count in "), folder, F.lit("; read the job's table instead: "), line)
+        malformed = F.concat(
+            F.lit("a line without a count in "), folder, F.lit("; read the job's table instead: "), line
+        )
         return lines.select(
             (millis.cast("bigint") / _MILLIS).cast("bigint").alias("batch_end"),
             F.left(line, F.length(line) - F.length(count) - 1).alias("word"),

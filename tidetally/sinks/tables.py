@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidetally.storage import SharedPath
 
@@ -15,6 +15,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def build_once(
+    spark: SparkSession, path: str, schema: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Open the table at ``path``. Only if no earlier run has finished it is ``build`` called to fill it."""
+    if not (SharedPath(spark, path) / "_SUCCESS").exists():
+        build().write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def replace_days(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` by ``utc_day`` in place of those days' earlier rows; return the table."""
     (

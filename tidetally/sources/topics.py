@@ -101,7 +101,9 @@ def subscribe_with_origins(
         settings = {**kafka_options(source, topic), "startingOffsets": "earliest", "includeHeaders": "true"}
         return origins_from_kafka(spark.readStream.format("kafka").options(**{**settings, **(options or {})}).load())
     schema = ", ".join(f"{header} {kind}" for header, kind in _ORIGIN.values())
-    stored = stream_parquet(spark, str((SharedPath(spark, source) / topic).make()), f"{schema}, msg_value BINARY", options)
+    stored = stream_parquet(
+        spark, str((SharedPath(spark, source) / topic).make()), f"{schema}, msg_value BINARY", options
+    )
     origin = (F.col(header).alias(name) for name, (header, _) in _ORIGIN.items())
     return stored.select(*origin, decode(F.col("msg_value")).alias("text"))
 

@@ -25,7 +25,9 @@ class EnrichedTable(StreamJob):
     def __init__(self, messages: DataFrame, folder: str):
         super().__init__(messages, folder)
         self.identity = JobIdentity.of(self.spark, folder)
-        self.table = MergedTable(self.folder / "table", f"{_POSITION}, fields STRUCT<{_FIELDS}>", by_keys(*POSITION, fields=F.max))
+        self.table = MergedTable(
+            self.folder / "table", f"{_POSITION}, fields STRUCT<{_FIELDS}>", by_keys(*POSITION, fields=F.max)
+        )
         self.rejects = ReleaseTable(self.folder / "malformed")
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
@@ -33,7 +35,9 @@ class EnrichedTable(StreamJob):
         for name in POSITION:
             good &= F.col(name).isNotNull()
         # The wide texts are parsed once, and only the rejected ones are stored.
-        narrow = parse_enriched(rows).select(*POSITION, F.when(good, F.struct(*FIELDS)).alias("fields"), F.when(~good, F.col("text")).alias("text"))
+        narrow = parse_enriched(rows).select(
+            *POSITION, F.when(good, F.struct(*FIELDS)).alias("fields"), F.when(~good, F.col("text")).alias("text")
+        )
         with self.folder.workspace() as work:
             parsed = materialize(narrow, work / "parsed")
             self.table.merge(parsed.where(F.col("fields").isNotNull()).drop("text"), batch_id)

@@ -14,6 +14,7 @@ from tidetally.operators import activity, averages, log_context, series, sketche
 from tidetally.operators.averages import STATISTICS
 from tidetally.operators.messages import parse, valid_readings, with_hosts
 from tidetally.sinks.merged_table import MergedTable, by_keys
+from tidetally.storage import SharedPath, materialize
 from tidetally.streaming.tally import TallyJob
 
 _STATISTICS_SCHEMA = "n BIGINT, total BIGINT, min_value INT, max_value INT"
@@ -146,9 +147,11 @@ class HostSessions(TallyJob):
 class SilentHosts(TallyJob):
     """An alert for each time that a host sent nothing for more than ``gap_seconds``.
 
-    The alerts are renewed with every micro-batch, from one row per host and unbroken stretch. One
-    is raised as soon as other hosts' messages show that the time has passed, gets its ``back_us``
-    when the host returns, and is withdrawn if a late message fills the silence.
+    An alert is raised as soon as other hosts' messages show that the time has passed, gets its
+    ``back_us`` when the host returns, and is withdrawn if a late message fills the silence.
+
+    A micro-batch is compared with one row per host, its last unbroken stretch. Older stretches and
+    alerts are read only for a host that got a message from before that stretch.
     """
 
     schema = f"host STRING, {_STRETCH_SCHEMA}"
@@ -157,17 +160,51 @@ class SilentHosts(TallyJob):
         link = partial(activity.link_stretches, by=["host"], gap_seconds=gap_seconds)
         super().__init__(messages, folder, link)
         self.gap_seconds = gap_seconds
-        schema = "host STRING, last_seen_us BIGINT, back_us BIGINT"
-        self.alerts = MergedTable(self.folder / "alerts", schema, DataFrame.distinct)
+        # A stretch only grows, at either end.
+        last = "host STRING, stretch STRUCT<end_us: BIGINT, minus_start_us: BIGINT>"
+        self.last_stretches = MergedTable(self.folder / "last_stretches", last, by_keys("host", stretch=F.max))
+        # The newest entry for a silence counts, and one without a return withdraws it.
+        ended = "host STRING, last_seen_us BIGINT, entry STRUCT<as_of: BIGINT, back_us: BIGINT>"
+        self.ended = MergedTable(self.folder / "ended_alerts", ended, by_keys("host", "last_seen_us", entry=F.max))
+        self.open = MergedTable(self.folder / "open_alerts", "host STRING, last_seen_us BIGINT", DataFrame.distinct)
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         return activity.as_stretches(rows, "host")
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
-        self.alerts.replace(activity.silences(self.table.read(), self.gap_seconds), batch_id)
+        with self.folder.workspace() as work:
+            stretches, outdated = self._affected(rows, batch_id, work)
+            stretches = materialize(stretches, work / "stretches")
+            silences = activity.ended_silences(stretches)
+            changes = silences if outdated is None else silences.unionByName(outdated, allowMissingColumns=True)
+            entry = F.struct(F.lit(batch_id).cast("bigint").alias("as_of"), "back_us").alias("entry")
+            self.ended.merge(changes.select("host", "last_seen_us", entry), batch_id)
+            stretch = F.struct("end_us", (-F.col("start_us")).alias("minus_start_us")).alias("stretch")
+            self.last_stretches.merge(stretches.select("host", stretch), batch_id)
+        self.open.replace(activity.open_silences(self._last_stretches(), self.gap_seconds), batch_id)
+
+    def _last_stretches(self) -> DataFrame:
+        start_us = (-F.col("stretch.minus_start_us")).alias("start_us")
+        return self.last_stretches.read().select("host", start_us, "stretch.end_us", F.lit(0).cast("bigint").alias("n"))
+
+    def _affected(self, rows: DataFrame, batch_id: int, work: SharedPath) -> tuple[DataFrame, DataFrame | None]:
+        """The linked stretches that the micro-batch can have changed, and the alerts that it puts in doubt."""
+        if batch_id == 0:
+            return self.table.read(), None
+        new = materialize(self.table.combine(self.summarise(rows)), work / "new")
+        known = self._last_stretches().join(new, "host", "left_semi")
+        overtaken = new.join(known.select("host", F.col("start_us").alias("since_us")), "host")
+        late = overtaken.where(F.col("start_us") < F.col("since_us")).select("host").distinct()
+        late = materialize(late, work / "late")
+        if late.isEmpty():
+            return self.table.combine(new.unionByName(known)), None
+        history = self.table.read().join(late, "host", "left_semi")
+        outdated = self.ended.read().join(late, "host", "left_semi").select("host", "last_seen_us")
+        return self.table.combine(new.unionByName(known).unionByName(history)), outdated
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        ended = self.ended.read().select("host", "last_seen_us", "entry.back_us").where(F.col("back_us").isNotNull())
+        return ended.unionByName(self.open.read(), allowMissingColumns=True)
 
 
 class ActiveHosts(TallyJob):

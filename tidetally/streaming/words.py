@@ -26,8 +26,9 @@ def stored_counts(spark: SparkSession, folder: str, batch_ends: range) -> DataFr
     table = SharedPath(spark, folder) / "table"
     if not (table.parent / "checkpoint").exists():
         raise ValueError(f"no job has run in {folder}")
-    counts = MergedTable(table, WordCounts.schema, _add_counts).read(range(batch_ends[0] // DAY, batch_ends[-1] // DAY + 1))
-    return counts.where(F.col("batch_end").between(batch_ends[0], batch_ends[-1]))
+    first, last = batch_ends.start, batch_ends.stop - 1
+    counts = MergedTable(table, WordCounts.schema, _add_counts).read(range(first // DAY, last // DAY + 1))
+    return counts.where(F.col("batch_end").between(first, last))
 
 
 class WordCounts(TallyJob):
