@@ -47,8 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, with checksums of them and of the text that they decode to."""
-    model = tokenizer_file(PIECE_MODEL)
-    return pieces.with_digests(pieces.encode(docs, model), model)
+    return pieces.round_trip(docs, tokenizer_file(PIECE_MODEL))
 
 
 STAGES = [

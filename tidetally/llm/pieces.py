@@ -34,16 +34,19 @@ BLOCK_BYTES = 16 << 20
 # A task forgets its chunks when it has this many, which costs time but changes no result.
 TABLE_CHUNKS = 1_000_000
 
-_CHUNKS_PER_BATCH = 400_000
+_CHUNKS_PER_BATCH = 100_000
 # A byte that UTF-8 never uses.
 _SEPARATOR = b"\xff"
 _SHARES = "ARRAY<STRUCT<owner: INT, slot_steps: BINARY, chunks: BINARY>>"
 _ANSWERS = "block BIGINT, slot_steps BINARY, lengths BINARY, ids BINARY"
 
 
-def encode(docs: DataFrame, model_file: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, decoded: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, ids) for each row of (doc_id, text): the library's ids, without begin or end id.
 
+    With ``decoded`` there is also the ``text`` that the ids decode to. That saves a later ``decode`` a
+    second Python worker per task, and the ids a second trip there.
+
     A null or empty text has no ids. Null and repeated ids and repeated rows each keep their own row,
     and no rows give no rows. A text of any length is encoded whole. A model whose pieces can cross
     a marker or a line break, or that rewrites its input, is refused with a ``ValueError``.
@@ -64,7 +67,15 @@ def encode(docs: DataFrame, model_file: str, block_bytes: int = BLOCK_BYTES) ->
     asked = blocks.select("block", F.inline("shares")).repartitionById(owners, "owner")
     answers = asked.mapInArrow(partial(_segment, model), _ANSWERS)
     both = blocks.drop("shares").groupBy("block").cogroup(answers.groupBy("block"))
-    return both.applyInArrow(_assemble, f"doc_id {id_type}, ids ARRAY<INT>")
+
+    def assembled(block: pa.Table, answered: pa.Table) -> pa.Table:
+        batches = _assemble(block, answered)
+        if decoded:
+            processor = SentencePieceProcessor(model_proto=model)
+            batches = (batch.append_column("text", _texts(processor, batch["ids"])) for batch in batches)
+        return pa.Table.from_batches(batches)
+
+    return both.applyInArrow(assembled, f"doc_id {id_type}, ids ARRAY<INT>" + ", text STRING" * decoded)
 
 
 def decode(ids: Column, model_file: str) -> Column:
@@ -73,25 +84,26 @@ def decode(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model)
-        for batch in batches:
-            rows = Ragged.of_lists(batch).rows()
-            yield pa.array([processor.decode(row) if len(row) else "" for row in rows], pa.string())
+        return map(partial(_texts, SentencePieceProcessor(model_proto=model)), batches)
 
     return decoded(ids)
 
 
-def with_digests(encoded: DataFrame, model_file: str) -> DataFrame:
-    """Add n_tokens, and the SHA-256 of the ids joined by commas and of the text that they decode to."""
-    return encoded.select(
+def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
+    """``encode``, with n_tokens and the SHA-256 of the ids joined by commas and of their decoded text."""
+    return encode(docs, model_file, decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), model_file), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
         "ids",
     )
 
 
+def _texts(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
+    return pa.array([processor.decode(row) if len(row) else "" for row in Ragged.of_lists(ids).rows()], pa.string())
+
+
 def _require_separable(processor: SentencePieceProcessor) -> None:
     pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
     crossing = [piece for piece in pieces if "\n" in piece or MARKER in piece.lstrip(MARKER)]
@@ -156,7 +168,7 @@ def _segment(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield answered.append_column("ids", pa.array(ids, pa.binary()))
 
 
-def _assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
+def _assemble(block: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch]:
     def parts(name: str) -> list[np.ndarray]:
         return [np.empty(0, np.uint32), *map(unpack, answers[name].to_pylist())]
 
@@ -164,7 +176,5 @@ def _assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
     table = answered.take(np.argsort(np.concatenate([np.cumsum(steps) for steps in parts("slot_steps")])))
     slots = Ragged.of_lengths(unpack(block["slots"][0].as_py()), unpack(block["n_chunks"][0].as_py()))
     doc_ids = block["doc_ids"][0].values
-    return pa.Table.from_batches(
-        pa.record_batch({"doc_id": doc_ids[rows], "ids": slots.part(rows).expand(table).as_lists()})
-        for rows in spans(slots.lengths + 1, _CHUNKS_PER_BATCH)
-    )
+    for rows in spans(slots.lengths + 1, _CHUNKS_PER_BATCH):
+        yield pa.record_batch({"doc_id": doc_ids[rows], "ids": slots.part(rows).expand(table).as_lists()})

@@ -49,8 +49,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with SentencePiece and decode it again, with a checksum of both results."""
-    model = tokenizer_file(PIECE_MODEL)
-    return pieces.with_digests(pieces.encode(corpus_table(spark, data_dir), model), model).drop("ids")
+    return pieces.round_trip(corpus_table(spark, data_dir), tokenizer_file(PIECE_MODEL)).drop("ids")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
