@@ -2,7 +2,7 @@ WITH
 counts AS (SELECT sec // 2 AS batch_no, count(*) AS n FROM messages GROUP BY ALL),
 capacities AS (
   SELECT load_pct, ceil(100 * sum(n) / (load_pct * (max(batch_no) - min(batch_no) + 1)))::BIGINT AS capacity
-  FROM counts, (VALUES (25), (50), (80)) loads(load_pct) GROUP BY ALL),
+  FROM counts, (VALUES (25), (50), (80)) loads(load_pct) GROUP BY load_pct),
 -- The backlog is the greatest excess of arrivals over capacity in any stretch that ends with the batch.
 arrivals AS (SELECT *, sum(n) OVER (ORDER BY batch_no) AS arrived FROM counts),
 backlogs AS (
