@@ -28,10 +28,12 @@ from tokenizers import Tokenizer
 
 from tidetally.llm.arrays import Ragged, distinct_chunks, in_pieces, spans
 from tidetally.llm.columns import whole_text
-from tidetally.storage import SharedPath, materialize, scratch_folder
+from tidetally.storage import SharedPath, materialize, scratch_folder, shuffle_partitions
 
-SHARD_TOKENS = 1 << 24
+SHARD_TOKENS = 1 << 28
 
+# A small corpus gets smaller shards, down to this size, so that more tasks can write them.
+_LEAST_SHARD_TOKENS = 1 << 24
 _PIECE_BYTES = 4 << 20
 _KNOWN_CHUNKS = 1_000_000
 _CHUNKS_PER_CALL = 64
@@ -75,7 +77,8 @@ def write_tokens(
 
         rows = staged.where(F.col("ids").isNotNull()).select("doc_id", "ids")
         order = ("doc_id", F.xxhash64("control", "data"))
-        shards = int(ranks["n"].to_numpy().sum()) // shard_tokens + 1
+        n_tokens = int(ranks["n"].to_numpy().sum())
+        shards = max(n_tokens // shard_tokens + 1, min(n_tokens // _LEAST_SHARD_TOKENS + 1, shuffle_partitions(spark)))
         coded = rows.mapInArrow(partial(_code, rank_of, width), _CODED)
         placed = coded.repartitionByRange(shards, *order).sortWithinPartitions(*order).mapInArrow(_place, _DOCUMENTS)
         placed.write.parquet(str(target / "documents"), compression="zstd")
