@@ -93,7 +93,8 @@ def scan_secrets(
         spans = _scan(addressed.join(unseen.hint("shuffle_hash"), ["blob_id", "path"]), rules)
         ledger.append(unseen.drop("path").join(spans, "blob_id", "left"))
 
-    findings = _findings(ledger.entries(), rules)
+    # Stored on their own, so that Spark may split the paths of a very common blob in the join.
+    findings = materialize(_findings(ledger.entries(), rules))
     return paths.join(findings, "blob_id", "left").select(
         "path.*", F.lower(F.hex("blob_id")).alias("blob_id"), F.coalesce("findings", F.array()).alias("findings")
     )
