@@ -91,12 +91,13 @@ def test_exact_quantiles(as_if_large, bin_bits):
     assert_rows(rows_of(exact_quantiles(as_frame(as_if_large, sequences), ["key"], "v", percents, bin_bits)), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(as_if_large):
+@pytest.mark.parametrize("edges_per_task", [1_000, 50], ids=["one pass", "several passes"])
+def test_components_of_a_long_chain_a_star_and_a_ring(as_if_large, edges_per_task):
     chain = random.Random(3).sample(range(300), 300)
     star, ring = list(range(1_000, 1_100)), [2_000, 2_001, 2_002]
     edges = [*zip(chain, chain[1:], strict=False), *((star[0], n) for n in star), (9_000, 9_000)]
     edges += [(2_000, 2_001), (2_001, 2_002), (2_002, 2_000), (2_001, 2_000)]
-    components = connected_components(frame(as_if_large, edges, "a INT, b INT"))
+    components = connected_components(frame(as_if_large, edges, "a INT, b INT"), edges_per_task)
     groups = rows_of(components.groupBy("component").agg(F.sort_array(F.collect_list("node"))))
     assert [nodes for _, nodes in groups] == [sorted(chain), star, ring]
 

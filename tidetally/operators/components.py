@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -12,25 +13,27 @@ from pyspark.sql import functions as F
 
 from tidetally.storage import materialize
 
-_EDGES_AT_ONCE = 500_000
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """(node, component) for each node that an edge (a, b) links to another one.
 
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). In each pass every node
     takes the name of the node with the least hash among those that it is known to be linked to, and
     nodes of one name become one node. A constant share of the nodes goes each time, so even a long
     chain needs only a logarithmic number of passes, each smaller than the one before. A component
-    is named after one of its nodes.
+    is named after one of its nodes. Each task is given about ``edges_per_task`` edges: the more it
+    sees together, the further one pass gets.
     """
     renamings = []
     edges = materialize(_undirected(edges))
+    n_edges = edges.count()
     for seed in count():
-        renaming = materialize(_least_linked(edges, seed))
+        renaming = materialize(_least_linked(edges.coalesce(n_edges // edges_per_task + 1), seed, edges_per_task))
         renamings.append(renaming)
         edges = materialize(_undirected(_renamed(_renamed(edges, "a", renaming), "b", renaming)))
-        if edges.isEmpty():
+        if not (n_edges := edges.count()):
             break
 
     # From the last pass back to the first, so that only the final join is as large as the graph.
@@ -59,7 +62,7 @@ def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     return roots
 
 
-def _least_linked(edges: DataFrame, seed: int) -> DataFrame:
+def _least_linked(edges: DataFrame, seed: int, run_edges: int) -> DataFrame:
     """(node, name): the least of a node's neighbours and of all that one run of edges links it to.
 
     Following links within each run of a task's edges costs no shuffle and a fixed amount of memory,
@@ -67,16 +70,16 @@ def _least_linked(edges: DataFrame, seed: int) -> DataFrame:
     """
     kind = edges.schema["a"].dataType.simpleString()
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"))
-    offered = ranked.mapInArrow(_offers, f"node {kind}, rank BIGINT, name {kind}")
+    offered = ranked.mapInArrow(partial(_offers, run_edges), f"node {kind}, rank BIGINT, name {kind}")
     return offered.groupBy("node").agg(F.min(F.struct("rank", "name")).getField("name").alias("name"))
 
 
-def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _offers(run_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     run, size = [], 0
     for batch in batches:
         run.append(batch)
         size += batch.num_rows
-        if size >= _EDGES_AT_ONCE:
+        if size >= run_edges:
             yield _contracted(pa.concat_batches(run))
             run, size = [], 0
     if size:
