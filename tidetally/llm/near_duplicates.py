@@ -99,8 +99,11 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
         .transform(lambda rows: _labelled(rows, labels))
     )
     members = materialize(members.drop("node"))
-    least = members.groupBy("component").agg(F.min("key.doc_id").alias("component_id"))
-    return members.join(least, "component").withColumn("kept", F.col("key.doc_id").eqNullSafe(F.col("component_id")))
+    # Stored on their own, so that Spark may split a huge group in the join back.
+    groups = members.groupBy("component").agg(F.min("key.doc_id").alias("least"), F.count("*").alias("rows"))
+    named = members.join(materialize(groups.where(F.col("rows") > 1)), "component", "left")
+    doc_id, component_id = F.col("key.doc_id"), F.coalesce("least", "key.doc_id")
+    return named.withColumns({"component_id": component_id, "kept": doc_id.eqNullSafe(component_id)})
 
 
 def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
