@@ -29,7 +29,8 @@ MARKUP = "#*$%&|<>"
 
 _PIECE_BYTES = 4 << 20
 _REPEAT_WORDS = 5
-_SHARE_STEPS = 2000
+# Under 1,000: only for so short a list does Spark pick each task's best before it gathers a language.
+_SHARE_STEPS = 800
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = (
     f"{', '.join(f'{name} BIGINT' for name in _COUNTS)}, base_failed BOOLEAN, "
