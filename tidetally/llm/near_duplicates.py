@@ -89,7 +89,9 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     worded = sketches.where(F.col("n_shingles") > 0)
     originals = worded.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("copies"))
-    copies = worded.join(originals.where(F.col("copies") > 1), "digest").where(F.col("node") != F.col("original"))
+    # Stored on their own, so that Spark may split the copies of a very common text in the join back.
+    copied = materialize(originals.where(F.col("copies") > 1).drop("copies"))
+    copies = worded.join(copied, "digest").where(F.col("node") != F.col("original"))
     copies = materialize(copies.select("node", "original"))
     labels = _components(worded.join(broadcast_if_few(copies), "node", "left_anti"), texts, likeness)
 
