@@ -29,7 +29,7 @@ MARKUP = "#*$%&|<>"
 
 _PIECE_BYTES = 4 << 20
 _REPEAT_WORDS = 5
-# Under 1,000: only for so short a list does Spark pick each task's best before it gathers a language.
+# A class's share of a text is counted in so many steps, which bounds the histogram behind its median.
 _SHARE_STEPS = 800
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = (
@@ -65,14 +65,12 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     counted = docs.select(whole_text().alias("text"), F.col("lang").cast("string")).mapInArrow(
         tallies, "lang STRING, kind STRING, item STRING, n BIGINT"
     )
+    kind, n, step = F.col("kind"), F.col("n"), F.col("step")
     totals = counted.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
-    # Every step of every class passes this limit, and so does the total.
-    top = top_per_group(
-        totals, ["lang", "kind"], [F.desc("n"), "item"], max(rules.common_words, _SHARE_STEPS + 1), "rank"
-    )
+    stepped = totals.withColumn("step", F.when(kind.isin(*CLASSES), F.col("item").cast("int")))
+    # Each step of a class is a group of its own, so only words are cut, and each task passes on only its best.
+    top = top_per_group(stepped, ["lang", "kind", "step"], [F.desc("n"), "item"], max(rules.common_words, 1), "rank")
 
-    kind, n = F.col("kind"), F.col("n")
-    step = F.when(kind.isin(*CLASSES), F.col("item").cast("int"))
     of_kind = Window.partitionBy("lang", "kind")
     halfway = top.withColumn("step", F.when(2 * F.sum(n).over(of_kind.orderBy(step)) >= F.sum(n).over(of_kind), step))
     is_common = (kind == "word") & (F.col("rank") <= rules.common_words)
