@@ -42,12 +42,14 @@ def as_if_large(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def side_by_side(request: pytest.FixtureRequest) -> Iterator[Callable]:
+def side_by_side(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Callable]:
     """Runs the cases of a test that is parametrised by ``name`` several at a time.
 
     A tiny Spark query mostly waits for its scheduler. So the first case starts the check for all
     selected cases, and each case then waits for its own outcome.
     """
+    # Pytest makes its base folder on first use, which must not happen in several threads at once.
+    tmp_path_factory.getbasetemp()
     started: dict[tuple[Callable, str], Future] = {}
 
     def run(case: pytest.FixtureRequest, check: Callable[[str], object]) -> None:

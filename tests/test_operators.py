@@ -13,7 +13,7 @@ from tidetally.operators import ordering, series
 from tidetally.operators.clipping import clipped_means
 from tidetally.operators.components import connected_components
 from tidetally.operators.quantiles import exact_quantiles
-from tidetally.operators.terms import count_term_lines
+from tidetally.operators.terms import TermMatcher, count_term_lines
 
 SEQUENCE = "key STRING, t INT, v INT"
 
@@ -139,8 +139,8 @@ def test_smoothing_carries_over_its_blocks(as_if_large, weight):
     assert_rows(rows_of(series.with_smoothed(minutes, weight)), expected)
 
 
-@pytest.mark.parametrize("inline_limit", [100, 0], ids=["inlined", "joined"])
-def test_term_counts(as_if_large, inline_limit):
+@pytest.mark.parametrize("automaton_chars", [100, 20, 4], ids=["broadcast", "two shards", "many shards"])
+def test_term_counts(as_if_large, automaton_chars):
     lines = [(1, "aaa"), (1, "aaa"), (1, ""), (2, "a.*b"), (2, "\U0001f6a7é x"), (3, "A%")]
     terms = list(enumerate(["a", "a", "aa", "", None, ".*", "%", "\U0001f6a7é", "longer than any line"]))
     expected = []
@@ -150,6 +150,26 @@ def test_term_counts(as_if_large, inline_limit):
     counts = count_term_lines(
         frame(as_if_large, lines, "file_id BIGINT, line STRING"),
         frame(as_if_large, terms, "term_id BIGINT, term STRING"),
-        inline_limit,
+        automaton_chars,
     )
     assert_rows(rows_of(counts), expected)
+
+
+@pytest.mark.parametrize("automaton_chars", [10**6, 3_000], ids=["broadcast", "sharded"])
+def test_many_overlapping_terms_match_as_a_substring_search_does(as_if_large, automaton_chars):
+    dice = random.Random(0)
+
+    def text(longest: int) -> str:
+        return "".join(dice.choices("ab \x00é\U0001f6a7", k=dice.randint(0, longest)))
+
+    lines, terms = [(n, text(40)) for n in range(200)], [(n, text(7)) for n in range(2_000)]
+    matcher = TermMatcher(frame(as_if_large, terms, "term_id BIGINT, term STRING"), automaton_chars)
+    found = matcher.matches(frame(as_if_large, [*lines, (-1, None)], "line_id BIGINT, line STRING"), "line_id")
+    assert_rows(rows_of(found), [(n, term_id) for n, line in lines for term_id, term in terms if term in line])
+
+
+@pytest.mark.parametrize("terms", [[], [(1, None)], [(1, "")]], ids=["none", "null", "empty"])
+def test_a_list_without_real_terms(spark, terms):
+    matcher = TermMatcher(frame(spark, terms, "term_id BIGINT, term STRING"))
+    found = matcher.matches(frame(spark, [(7, "x")], "line_id BIGINT, line STRING"), "line_id")
+    assert rows_of(found) == [(7, term_id) for term_id, term in terms if term == ""]

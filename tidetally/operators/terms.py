@@ -1,52 +1,104 @@
-"""Looking for a whole list of literals in one pass over the lines."""
+"""Looking for a whole list of literals in one pass over the lines, with Aho-Corasick automata."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain
+from operator import itemgetter
+
+import ahocorasick
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 500
+from tidetally.storage import shuffle_partitions
+
+# About the most characters of terms in one automaton, which takes some 60 bytes for each.
+AUTOMATON_CHARS = 2_000_000
 
 
 class TermMatcher:
     """Finds which of the (term_id, term) rows a line contains, literally and case-sensitively.
 
-    A null term matches nothing and an empty one every line. Up to ``inline_limit`` terms become
-    part of the query, which then needs no join. A longer list stays distributed and is joined to
-    the lines' substrings of the lengths that occur in it.
+    A null term matches nothing, an empty one every line, and a null line holds none. A line costs its
+    length plus its matches, however many terms there are. Terms of up to ``automaton_chars`` in all are
+    broadcast, and the lines stay where they are. More are dealt into shards of that size, and each
+    line is sent to one task for every shard.
     """
 
-    def __init__(self, terms: DataFrame, inline_limit: int = INLINE_LIMIT):
-        self.terms = terms.where(F.col("term").isNotNull()).select("term_id", "term")
-        self._inlined: Column | None = None
-        head = self.terms.limit(inline_limit + 1).collect()
-        if len(head) <= inline_limit:
-            ids = F.lit([row.term_id for row in head]).cast("array<bigint>")
-            texts = F.lit([row.term for row in head]).cast("array<string>")
-            self._inlined = F.arrays_zip(ids.alias("term_id"), texts.alias("term"))
-        else:
-            lengths = self.terms.select(F.length("term")).distinct()
-            self._lengths = F.lit(sorted(length for (length,) in lengths.collect()))
+    def __init__(self, terms: DataFrame, automaton_chars: int = AUTOMATON_CHARS):
+        self.terms = terms.where(F.col("term").isNotNull()).select("term_id", F.make_valid_utf8("term").alias("term"))
+        chars = self.terms.agg(F.sum(F.length("term") + 1)).first()[0] or 1
+        self.shards = -(-chars // automaton_chars)
+        if self.shards == 1:
+            self._shared = terms.sparkSession.sparkContext.broadcast(_compiled(self.terms.toArrow()))
 
     def matches(self, lines: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns and a ``term_id``, once for each line and term that it contains."""
-        if self._inlined is not None:
-            found = lines.select("*", F.inline(self._inlined)).where(F.contains("line", "term"))
-        else:
-            line, size = F.col("line"), F.col("size")
-            sized = lines.withColumn("size", F.explode(self._lengths)).where(size <= F.length(line))
-            starts = F.sequence(F.lit(1), F.length(line) - size + 1)
-            substrings = F.array_distinct(F.transform(starts, lambda start: line.substr(start, size)))
-            found = sized.select(*keep, F.explode(substrings).alias("term")).join(self.terms, "term")
-        return found.select(*keep, "term_id")
-
-
-def count_term_lines(lines: DataFrame, terms: DataFrame, inline_limit: int = INLINE_LIMIT) -> DataFrame:
+        searched = lines.where(F.col("line").isNotNull()).select(*keep, F.make_valid_utf8("line").alias("searched"))
+        schema = searched.select(*keep, F.lit(None).cast("bigint").alias("term_id")).schema
+        if self.shards == 1:
+            return searched.mapInArrow(partial(_search_with_shared, self._shared), schema)
+
+        lanes = max(shuffle_partitions(lines.sparkSession) // self.shards, 1)
+
+        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+            placed = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.lit(n_own)).cast("int"))
+            return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+
+        both = dealt(searched, "lane", lanes, "shard", self.shards).unionByName(
+            dealt(self.terms, "shard", self.shards, "lane", lanes), allowMissingColumns=True
+        )
+        tasks = both.repartitionById(self.shards * lanes, F.col("shard") * lanes + F.col("lane")).drop("shard", "lane")
+        return tasks.sortWithinPartitions(F.col("term").isNull()).mapInArrow(_search_with_leading_terms, schema)
+
+
+def count_term_lines(lines: DataFrame, terms: DataFrame, automaton_chars: int = AUTOMATON_CHARS) -> DataFrame:
     """Every term with its number of matching lines and of files that have one."""
     counts = (
-        TermMatcher(terms, inline_limit)
+        TermMatcher(terms, automaton_chars)
         .matches(lines, "file_id")
         .groupBy("term_id")
         .agg(F.count("*").alias("n_lines"), F.count_distinct("file_id").alias("n_files"))
     )
     return terms.join(counts, "term_id", "left").fillna(0, ["n_lines", "n_files"])
+
+
+def _compiled(terms: pa.Table) -> tuple[ahocorasick.Automaton, pa.Array]:
+    """An automaton whose values number the distinct terms, and each one's ids. The empty term is number 0."""
+    ids = defaultdict(list, {"": []})
+    for term_id, term in zip(terms["term_id"].to_pylist(), terms["term"].to_pylist(), strict=True):
+        ids[term].append(term_id)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, term in enumerate(ids):
+        automaton.add_word(term, number)
+    automaton.make_automaton()
+    return automaton, pa.array(ids.values(), pa.list_(pa.int64()))
+
+
+def _search(automaton: ahocorasick.Automaton, ids: pa.Array, lines: pa.RecordBatch) -> pa.RecordBatch:
+    occurrences = automaton.iter if len(automaton) else lambda _: ()
+    found = [{0, *map(itemgetter(1), occurrences(line))} for line in lines["searched"].to_pylist()]
+    matched = ids.take(np.fromiter(chain.from_iterable(found), np.int64))
+    line_of_match = np.repeat(np.arange(len(found)), list(map(len, found)))
+    kept = lines.drop_columns("searched").take(line_of_match[matched.value_parent_indices().to_numpy()])
+    return pa.record_batch([*kept.columns, matched.flatten()], [*kept.column_names, "term_id"])
+
+
+def _search_with_shared(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_search(*shared.value, batch) for batch in batches)
+
+
+def _search_with_leading_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    terms, compiled = [], None
+    for batch in batches:
+        n_terms = len(batch) - batch["term"].null_count
+        if compiled is None:
+            terms.append(batch.select(["term_id", "term"])[:n_terms])
+        if n_terms < len(batch):
+            compiled = compiled or _compiled(pa.Table.from_batches(terms))
+            yield _search(*compiled, batch.drop_columns(["term_id", "term"])[n_terms:])
