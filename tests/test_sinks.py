@@ -15,6 +15,7 @@ from tidetally.plans.catalog import PLANS
 from tidetally.sinks import topics
 from tidetally.sinks.batch_folders import BatchFolders
 from tidetally.sinks.merged_table import MergedTable, by_keys
+from tidetally.sinks.tables import build_once
 from tidetally.sources.lines import from_socket, socket_options
 from tidetally.sources.topics import decoded, from_kafka, kafka_options, origins_from_kafka, with_record_time
 from tidetally.storage import SharedPath, scratch_folder
@@ -193,3 +194,13 @@ def test_scratch_space_is_in_the_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(spark, "x")
+
+
+def test_an_interrupted_build_does_not_block_the_next(spark, tmp_path):
+    path, rows = str(tmp_path / "table"), spark.range(3)
+    with pytest.raises(Exception, match="lost"):
+        build_once(spark, path, "id BIGINT", lambda: rows.where(F.raise_error("lost").isNull()))
+    assert list(tmp_path.iterdir()) == []
+    (tmp_path / "table/_temporary").mkdir(parents=True)
+    assert rows_of(build_once(spark, path, "id BIGINT", lambda: rows)) == [(0,), (1,), (2,)]
+    assert build_once(spark, path, "id BIGINT", lambda: spark.range(9)).count() == 3

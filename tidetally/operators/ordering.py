@@ -16,7 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidetally.storage import materialize
+from tidetally.storage import SharedPath, materialize
 
 SLICE = "slice"
 _CARRIED = "_carried"
@@ -24,13 +24,13 @@ _CARRIED = "_carried"
 Fold = Callable[[str], Column]
 
 
-def in_even_slices(rows: DataFrame, *order: str) -> DataFrame:
+def in_even_slices(rows: DataFrame, *order: str, folder: SharedPath | None = None) -> DataFrame:
     """Cut the rows, sorted by ``order``, into slices of about equal size, however skewed they are.
 
     Spark draws the bounds from a sample, so the result is stored to keep it the same for every
-    reader.
+    reader, in ``folder`` or else in scratch space.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()), folder)
 
 
 def running(

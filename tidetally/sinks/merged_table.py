@@ -58,18 +58,26 @@ class MergedTable:
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows of all buckets, or of the given ones."""
         chosen = [parts for bucket, parts in self._parts().items() if buckets is None or bucket in buckets]
-        rows = self._scan(part for parts in chosen for part in parts)
-        return self.combine(rows) if any(len(parts) > 1 for parts in chosen) else rows
-
-    def merge(self, increment: DataFrame, number: int) -> None:
-        """Merge in the increment with this ascending ``number``."""
+        merged = [parts[0] for parts in chosen if len(parts) == 1]
+        if len(merged) == len(chosen):
+            return self._scan(merged)
+        combined = self.combine(self._scan(part for parts in chosen if len(parts) > 1 for part in parts))
+        return combined.unionByName(self._scan(merged)) if merged else combined
+
+    def buckets(self) -> list[int]:
+        """The buckets that have rows, ascending."""
+        return sorted(self._parts())
+
+    def merge(self, increment: DataFrame, number: int, touched: Collection[int] | None = None) -> None:
+        """Merge in the increment with this ascending ``number``. Naming its buckets saves a pass over it."""
         parts = self._parts()
         if self.bucket is None or not parts:
-            self._merge_with(increment, number, {0: _recent(parts[0], number)})
+            touched = [0]
+        if touched is not None:
+            self._merge_with(increment, number, {b: _recent(parts[b], number) for b in touched})
             return
         with cached(increment):
-            touched = [bucket for (bucket,) in increment.select(self.bucket).distinct().collect()]
-            self._merge_with(increment, number, {b: _recent(parts[b], number) for b in touched})
+            self.merge(increment, number, [bucket for (bucket,) in increment.select(self.bucket).distinct().collect()])
 
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the whole content of a table without buckets."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +17,30 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+@contextmanager
+def appearing_whole(target: SharedPath) -> Iterator[SharedPath]:
+    """A path to fill, which becomes ``target`` by one rename if the block succeeds.
+
+    So a crash leaves nothing in the way of the next run. A folder at ``target`` that shows no data, as an
+    interrupted writer leaves it, is moved aside and kept. Anything else there is an error.
+    """
+    if target.names():
+        raise FileExistsError(f"{target} already holds data")
+    with target.parent.workspace() as work:
+        yield work / target.name
+        if target.exists():
+            target.rename(target.parent / f"_unfinished-{target.name}-{uuid.uuid4().hex}")
+        (work / target.name).rename(target)
+
+
 def build_once(
     spark: SparkSession, path: str, schema: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Open the table at ``path``. Only if no earlier run has finished it is ``build`` called to fill it."""
-    if not (SharedPath(spark, path) / "_SUCCESS").exists():
-        build().write.partitionBy(*partition_by).parquet(path)
+    target = SharedPath(spark, path)
+    if not (target / "_SUCCESS").exists():
+        with appearing_whole(target) as draft:
+            build().write.partitionBy(*partition_by).parquet(str(draft))
     return spark.read.schema(schema).parquet(path)
 
 
@@ -58,3 +78,26 @@ class ReleaseTable:
         names = self.releases() if releases is None else releases
         reader = self.folder.spark.read.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(*(str(self.folder / name) for name in names))
+
+
+class Outbox:
+    """The rows of the release that a job is delivering, stored so that every attempt delivers the same."""
+
+    def __init__(self, folder: SharedPath):
+        self.folder = folder
+        self._own: SharedPath | None = None
+
+    def prepare(self, release: str, build: Callable[[SharedPath], DataFrame]) -> DataFrame:
+        """The release's rows, from ``build`` the first time; that gets a workspace.
+
+        A new release says that the one before it is done, which is then removed if this run stored it.
+        """
+        target = self.folder / release
+        if not target.exists():
+            if self._own is not None:
+                self._own.remove()
+            with self.folder.workspace() as work:
+                build(work).write.parquet(str(work / release))
+                (work / release).rename(target)
+            self._own = target
+        return self.folder.spark.read.parquet(str(target))

@@ -8,13 +8,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 2_000_000
 
+# Schemes that Hadoop and Arrow name differently.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
 
 class SharedPath:
     """A file or folder on any file system that the session can reach.
@@ -60,13 +65,22 @@ class SharedPath:
         """The entries that Spark would read: none that starts with ``_`` or ``.``."""
         if not self.exists():
             return []
-        # Joined in the JVM, so that a long listing takes one call rather than several per entry.
-        jvm = self.spark._jvm
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
-        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        found = (path.rpartition("/")[2] for path in listing.split("\0") if path)
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        found = (path.rpartition("/")[2] for path in self._texts(paths))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def data_files(self) -> set[str]:
+        """The URIs of all files at or below this path that Spark would read."""
+        if not self._fs.globStatus(self._path):
+            return set()
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self._location)
+        return set(self._texts(files._jdf.inputFiles()))
+
+    def _texts(self, java_array) -> list[str]:
+        """Joined in the JVM, so that a long listing takes one call rather than several per entry."""
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
+        return joined.split("\0") if joined else []
+
     def numbers(self, column: str) -> list[int]:
         """The numbers in the names of the ``<column>=<number>`` folders, ascending."""
         parts = (name.partition("=") for name in self.names())
@@ -109,6 +123,14 @@ class SharedPath:
             folder.remove()
 
 
+def reach_from_task(location: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for the text of a ``SharedPath``; a Python task has no other way there."""
+    scheme, _, rest = location.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), f"/{rest.lstrip('/')}"
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
