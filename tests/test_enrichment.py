@@ -22,10 +22,12 @@ from tidetally.plans.catalog import PLANS
 from tidetally.plans.statements import statements
 from tidetally.sinks.tables import ReleaseTable
 from tidetally.sources.tables import MESSAGES
-from tidetally.sources.topics import decoded, subscribe
+from tidetally.sources.topics import ALL_TOPICS, decoded, subscribe
 from tidetally.storage import SharedPath
 from tidetally.streaming import panes
-from tidetally.streaming.enrichment import Enrichment, InvalidMessage, SendingTimeEnrichment
+from tidetally.streaming.batching import InvalidMessage
+from tidetally.streaming.enrichment import Enrichment, SendingTimeEnrichment
+from tidetally.streaming.subscription import open_subscription
 
 # Messages with their batch end in seconds, the average in force and the batch's host counts.
 STORY = [
@@ -72,9 +74,10 @@ class Rig:
 
         return store_then_crash
 
-    def job(self, output=None, kind=Enrichment, **settings):
-        stream = decoded(subscribe(self.spark, str(self.folder / "inbox")))
-        return kind(stream, str(self.folder / "job"), output or self.store, **settings)
+    def job(self, output=None, kind=Enrichment, options=None, **settings):
+        folder = str(self.folder / "job")
+        messages, frontier = open_subscription(self.spark, str(self.folder / "inbox"), ALL_TOPICS, folder, options)
+        return kind(decoded(messages), folder, output or self.store, frontier=frontier, **settings)
 
     def run_through(self, job, deliveries):
         """Run until stopped, with one micro-batch per delivery."""
@@ -218,6 +221,26 @@ def test_a_late_message_sees_the_average_that_was_carried_at_its_time(rig):
     assert rig.published()[-1] == (11, T0 + 86, -2, "(h4, Counts: 1) ")
 
 
+def test_a_late_message_reads_the_same_few_folders_however_old_the_job(rig):
+    rig.deliver([message(hour, hour * 3_600 + 5, "h1 cpu", str(hour)) for hour in range(0, 200, 2)])
+    rig.job().run_available()
+    rig.deliver([message(900, 20 * 3_600 + 4, "h2 cpu", "1"), message(901, 200 * 3_600, "h2 cpu", "1")])
+    job, folders = rig.job(), set()
+    read = job.history.read
+
+    def noting_folders(periods):
+        folders.update(os.path.dirname(file) for file in read(periods).inputFiles())
+        return read(periods)
+
+    job.history.read = noting_folders
+    job.run_available()
+    assert [row[2:] for row in rig.published()[-2:]] == [
+        (18, "(h1, Counts: 1) (h2, Counts: 1) "),
+        (198, "(h2, Counts: 1) "),
+    ]
+    assert len(folders) == 4
+
+
 def test_a_live_run_waits_for_its_slowest_active_partition(rig):
     slow = [("slow", *row[1:]) for row in ROWS]
     rig.run_through(rig.job(), [[slow[0], ROWS[5]], [*slow[1:5], ROWS[6]], ROWS[7:]])

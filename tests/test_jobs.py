@@ -77,6 +77,30 @@ def test_the_wall_clock_ignores_the_time_that_a_message_carries(spark, tmp_path)
     assert started < batch_end <= time.time() + 10
 
 
+def test_a_wall_clock_folder_is_written_once_and_a_repeated_micro_batch_keeps_its_batch(spark, tmp_path):
+    def job():
+        settings = {"clock": "wall", "checkpoint": str(tmp_path / "job")}
+        arguments = str(tmp_path / "broker"), "metrics", str(tmp_path / "out/n"), 10**6
+        return jobs.topic_word_count_job(spark, *arguments, **settings)
+
+    def crash(_):
+        raise InterruptedError
+
+    first_run = job()
+    deliver(tmp_path / "broker", "feed_messages", [message(1, 0, None, "one")])
+    first_run.run_available()
+    (first,) = (tmp_path / "out").iterdir()
+    written = sorted(first.iterdir())
+
+    deliver(tmp_path / "broker", "feed_messages", [message(2, 0, None, "one two")])
+    with pytest.raises(InterruptedError):
+        job().run_until_stopped(0.05, crash)
+    job().run_available()
+    (second,) = set((tmp_path / "out").iterdir()) - {first}
+    assert (sorted(first.iterdir()), text_lines(first)) == (written, ["one\t1"])
+    assert (int(second.name[2:]) - int(first.name[2:]), text_lines(second)) == (10**9, ["one\t1", "two\t1"])
+
+
 def test_words_with_line_breaks_are_compacted_from_the_job_s_table(spark, run, tmp_path):
     deliver(
         tmp_path / "broker",

@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidetally import jobs
-from tidetally.functions.periods import MINUTE, WORD_BATCH_SECONDS, Timing
+from tidetally.functions.periods import HOUR, MINUTE, WORD_BATCH_SECONDS, Timing
 from tidetally.operators.feeds import MESSAGES_PER_SECOND
 from tidetally.operators.text_files import DEFAULT_LITERALS
 from tidetally.plans.catalog import PLANS, stores_output
 from tidetally.session import build_session
 from tidetally.sinks.tables import write_table
 from tidetally.sources.lines import stream_lines
-from tidetally.sources.topics import ALL_TOPICS, KAFKA_SCHEME, decoded, subscribe, value_lines, with_record_time
+from tidetally.sources.topics import ALL_TOPICS, KAFKA_SCHEME, decoded, value_lines, with_record_time
 from tidetally.streaming import archive, hosts, words
-from tidetally.streaming.enrichment import InvalidMessage
+from tidetally.streaming.batching import InvalidMessage
 from tidetally.streaming.job import ask_to_stop
+from tidetally.streaming.settings import ChangedSettings
+from tidetally.streaming.subscription import open_subscription
 
 # The jobs that `follow` can run, each with the kind of stream that it reads.
 FOLLOWERS = {
@@ -43,6 +46,8 @@ FOLLOWERS = {
 }
 
 _BROKER = "kafka://HOST:PORT[,HOST:PORT...] or a folder of stored messages"
+_DESTINATION = "where to publish, if not at the source"
+_SILENCE = "publish the open batches when the feed has sent nothing for this long"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -51,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"tidetally {name}")
     try:
         command(spark, **arguments)
-    except InvalidMessage as error:
+    except (InvalidMessage, ChangedSettings) as error:
         print(f"tidetally {name}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -80,6 +85,16 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("path", help="a text file, a folder of them or a pattern")
     sub.add_argument("--literals", nargs="+", default=DEFAULT_LITERALS)
 
+    sub = add("index-lines", jobs.index_lines)
+    sub.add_argument("path", help="an uncompressed text file, a folder of them or a pattern")
+    sub.add_argument("output", help="the table to create")
+    sub.add_argument("--without-text", dest="with_text", action="store_false", help="store only where lines are")
+
+    sub = add("fetch-lines", _fetch_lines)
+    sub.add_argument("index", help="a table made by index-lines")
+    sub.add_argument("first", type=_positive)
+    sub.add_argument("last", nargs="?", type=_positive)
+
     sub = add("socket-word-count", jobs.socket_word_count, streaming=True)
     sub.add_argument("source", help="socket://HOST:PORT or a folder of captured lines")
     _add_word_count_arguments(sub)
@@ -99,7 +114,40 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--after", type=int, metavar="EPOCH_SECOND", help="only batches that end later")
     sub.add_argument("--until", type=int, metavar="EPOCH_SECOND", help="only batches that end by then")
 
-    _add_enrichment_arguments(add("enrich", _enrich, streaming=True))
+    sub = add("enrich", _enrich, streaming=True)
+    _add_batching_arguments(sub, "output_topic")
+    _add_closing_arguments(sub)
+    sub.add_argument("--destination", help=_DESTINATION)
+    sub.add_argument("--clock", choices=("wall", "message"), help="what decides a message's batch")
+    sub.add_argument("--key-by-host", action="store_true", help="rather than by one constant key")
+    sub.add_argument("--own-host-only", action="store_true", help="list only the message's host")
+    sub.add_argument("--summary-topic", help="list all hosts there, once per batch, instead")
+
+    sub = add("catch-up", _catch_up, streaming=True)
+    _add_batching_arguments(sub, "output_topic")
+    sub.add_argument("read_limit", type=_positive, help="the most records of a partition in one round")
+    sub.add_argument("silence_seconds", type=float, help=_SILENCE)
+    sub.add_argument("--destination", help=_DESTINATION)
+
+    sub = add("deliver", _deliver, streaming=True)
+    _add_batching_arguments(sub, "sender")
+    _add_closing_arguments(sub)
+    sub.add_argument("--clock", choices=("wall", "message"), help="what decides a message's batch")
+    sub.add_argument("--senders", type=_positive, default=jobs.SENDERS, help="how many work side by side")
+    sub.add_argument("--attempts", type=_positive, default=3, help="how often a release is tried")
+
+    sub = add("log-changes", _log_changes, streaming=True)
+    _add_batching_arguments(sub, "output_topic", "log_topic")
+    _add_closing_arguments(sub)
+    sub.add_argument("--destination", help=_DESTINATION)
+    sub.add_argument("--every-seconds", type=_positive, default=HOUR, help="the time between two versions")
+    sub.add_argument("--by-arrival", dest="by_sending_time", action="store_false", help="not by sending time")
+
+    sub = add("apply-changes", jobs.apply_changes)
+    sub.add_argument("source", help=_BROKER)
+    sub.add_argument("topic", help="the output topic of log-changes")
+    sub.add_argument("log_topic")
+    sub.add_argument("output", help="the table to create")
 
     sub = add("read-enriched", jobs.read_enriched, streaming=True)
     sub.add_argument("source", help=_BROKER)
@@ -140,23 +188,23 @@ def _add_word_count_arguments(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--checkpoint", help="a folder from which a later run can resume")
 
 
-def _add_enrichment_arguments(sub: argparse.ArgumentParser) -> None:
+def _add_batching_arguments(sub: argparse.ArgumentParser, *outputs: str) -> None:
     timing = Timing()
     sub.add_argument("source", help=_BROKER)
     sub.add_argument("input_topics", help=f"comma-separated names, or {ALL_TOPICS} for all")
-    sub.add_argument("output_topic")
+    for name in outputs:
+        sub.add_argument(name)
     sub.add_argument("checkpoint", help="the folder from which a later run resumes")
-    sub.add_argument("--destination", help="where the output topic is, if not at the source")
-    sub.add_argument("--clock", choices=("wall", "message"), help="what decides a message's batch")
     sub.add_argument("--batch", type=_positive, default=timing.batch, metavar="SECONDS")
     sub.add_argument("--window", type=_positive, default=timing.window, metavar="SECONDS")
     sub.add_argument("--slide", type=_positive, default=timing.slide, metavar="SECONDS")
+    sub.add_argument("--skip-invalid", dest="strict", action="store_false", help="rather than fail")
+
+
+def _add_closing_arguments(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--settle-seconds", type=int, default=0, help="keep batches open this long")
     sub.add_argument("--idle-seconds", type=int, default=MINUTE, help="wait for no partition that is further behind")
-    sub.add_argument("--skip-invalid", dest="strict", action="store_false", help="rather than fail")
-    sub.add_argument("--key-by-host", action="store_true", help="rather than by one constant key")
-    sub.add_argument("--own-host-only", action="store_true", help="list only the message's host")
-    sub.add_argument("--summary-topic", help="list all hosts there, once per batch, instead")
+    sub.add_argument("--silence-seconds", type=float, help=_SILENCE)
 
 
 def _enrich(spark: SparkSession, batch: int, window: int, slide: int, **arguments) -> None:
@@ -164,6 +212,28 @@ def _enrich(spark: SparkSession, batch: int, window: int, slide: int, **argument
     jobs.enrich(spark, timing=Timing(batch, window, slide), **arguments)
 
 
+def _catch_up(spark: SparkSession, batch: int, window: int, slide: int, **arguments) -> None:
+    """Enrich a backlog in limited reads, and publish the last batch when the feed goes quiet."""
+    jobs.catch_up(spark, timing=Timing(batch, window, slide), **arguments)
+
+
+def _deliver(spark: SparkSession, sender: str, batch: int, window: int, slide: int, **arguments) -> None:
+    """Hand the enriched messages to the sender that calling MODULE:NAME returns."""
+    jobs.deliver_enriched(spark, sender=pkgutil.resolve_name(sender)(), timing=Timing(batch, window, slide), **arguments)
+
+
+def _log_changes(spark: SparkSession, batch: int, window: int, slide: int, once: bool, **arguments) -> None:
+    """Publish enriched messages without waiting for late ones, and log each version of their facts."""
+    job = jobs.change_log_job(spark, timing=Timing(batch, window, slide), **arguments)
+    jobs.run(job, min(job.batch_seconds, MINUTE), once)
+
+
+def _fetch_lines(spark: SparkSession, **arguments) -> None:
+    """Print lines of indexed files by their numbers, without scanning the files."""
+    for row in jobs.fetch_lines(spark, **arguments).sort("path", "line_no").toLocalIterator():
+        print(row.line)
+
+
 def _follow(
     spark: SparkSession,
     job: str,
@@ -179,7 +249,7 @@ def _follow(
     if kind == "lines":
         stream = stream_lines(spark, source, source_options)
     else:
-        raw = subscribe(spark, source, topics, source_options)
+        raw = open_subscription(spark, source, topics, folder, source_options).messages
         if issubclass(job_class, archive.RecordArchive) and source.startswith(KAFKA_SCHEME):
             raw = with_record_time(raw)
         stream = {"raw messages": raw, "messages": decoded(raw), "message values": value_lines(raw)}[kind]

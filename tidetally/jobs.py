@@ -13,25 +13,34 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetally.functions.periods import WORD_BATCH_SECONDS, Timing
+from tidetally.functions.periods import HOUR, WORD_BATCH_SECONDS, Timing
+from tidetally.operators import changes
 from tidetally.operators.enrichment import as_messages, as_summaries
 from tidetally.operators.feeds import MESSAGES_PER_SECOND, numbered_messages
 from tidetally.operators.text_files import DEFAULT_LITERALS, count_matching_lines
 from tidetally.operators.words import hourly_counts
 from tidetally.sinks.batch_folders import BatchFolders
-from tidetally.sinks.tables import write_table
+from tidetally.sinks.senders import Sender, SenderOutput
+from tidetally.sinks.tables import appearing_whole, write_table
 from tidetally.sinks.topics import Topic, open_topic
+from tidetally.sources import large_files
 from tidetally.sources.lines import read_lines, stream_lines
-from tidetally.sources.topics import KAFKA_SCHEME, decoded, subscribe, subscribe_with_origins, value_lines
-from tidetally.storage import materialize, scratch_folder
+from tidetally.sources.topics import KAFKA_SCHEME, decoded, read_topic, subscribe_with_origins, value_lines
+from tidetally.storage import SharedPath, materialize, scratch_folder
+from tidetally.streaming.change_log import ChangeLog
 from tidetally.streaming.enriched_table import EnrichedTable
-from tidetally.streaming.enrichment import Enrichment, WallClockEnrichment
+from tidetally.streaming.enrichment import Enrichment, Output, WallClockEnrichment
 from tidetally.streaming.feed import NumberedFeed, PlainSender
 from tidetally.streaming.job import JobIdentity, StreamJob
-from tidetally.streaming.words import WordCountFolders, stored_counts
+from tidetally.streaming.settings import pin_settings
+from tidetally.streaming.subscription import open_subscription
+from tidetally.streaming.words import WallClockWordCount, WordCountFolders, stored_counts
 
 Clock = Literal["wall", "message"]
 
+# How many senders deliver a release side by side, unless the caller names another number.
+SENDERS = 8
+
 
 def line_report(spark: SparkSession, path: str, literals: Sequence[str] = DEFAULT_LITERALS) -> DataFrame:
     """Print and return how many lines of the text files at ``path`` contain each literal."""
@@ -41,6 +50,26 @@ def line_report(spark: SparkSession, path: str, literals: Sequence[str] = DEFAUL
     return counts
 
 
+def index_lines(spark: SparkSession, path: str, output: str, *, with_text: bool = True) -> DataFrame:
+    """Store the number, byte offset, length and ending of every line of the text files at ``path``.
+
+    Many tasks share each file. The new table is in order of file and line, so a look-up skips all but
+    one of its row groups. Without ``with_text`` it is small, and ``fetch_lines`` gets the text.
+    """
+    _require(path=path, output=output)
+    lines = large_files.numbered_file_lines(spark, path)
+    with appearing_whole(SharedPath(spark, output)) as draft:
+        (lines if with_text else lines.drop("line")).write.parquet(str(draft))
+    return spark.read.parquet(output)
+
+
+def fetch_lines(spark: SparkSession, index: str, first: int, last: int | None = None) -> DataFrame:
+    """Read the lines numbered ``first`` to ``last`` from the files that ``index_lines`` has indexed."""
+    _require(index=index)
+    entries = spark.read.schema(large_files.INDEX_SCHEMA).parquet(index)
+    return large_files.fetch_lines(entries.where(F.col("line_no").between(first, last or first)))
+
+
 def socket_word_count(
     spark: SparkSession,
     source: str,
@@ -71,15 +100,14 @@ def topic_word_count_job(
     """Set up the word count of comma-separated ``topics``, into ``<prefix>-<batch end in ms>``.
 
     With the ``wall`` clock, the default for Kafka, a new job starts at the latest offsets and a line's
-    batch is the interval in which the job took it in. No sender's clock can then reach a finished
-    folder. With the ``message`` clock, the default for stored messages, batches follow ``ts``.
+    batch is the interval in which it reached the job. Each folder is then written once and is
+    final. With the ``message`` clock, the default for stored messages, batches follow ``ts``.
     """
     _require(source=source, topics=topics, prefix=prefix)
     folder, on_the_wall = checkpoint or scratch_folder(spark, "word-count"), _on_the_wall(clock, source)
-    lines = value_lines(subscribe(spark, source, topics, source_options, folder if on_the_wall else None))
-    if on_the_wall:
-        lines = lines.withColumn("ts", F.current_timestamp())
-    return WordCountFolders(lines, folder, BatchFolders(spark, prefix), batch_seconds)
+    messages, frontier = open_subscription(spark, source, topics, folder, source_options, on_the_wall)
+    arguments = value_lines(messages), folder, BatchFolders(spark, prefix), batch_seconds
+    return WallClockWordCount(*arguments, frontier) if on_the_wall else WordCountFolders(*arguments)
 
 
 def topic_word_count(
@@ -127,25 +155,21 @@ def enrichment_job(
     checkpoint: str,
     *,
     destination: str | None = None,
-    clock: Clock | None = None,
     key_by_host: bool = False,
     summary_topic: str | None = None,
-    source_options: Mapping[str, str] | None = None,
     **settings,
 ) -> Enrichment:
     """Set up the job that publishes each host message with its host counts and sliding average.
 
-    The output topic is at ``destination``, or else at ``source``. With the ``wall`` clock, the
+    The output topic is at ``destination``, or else at ``source``. With ``clock="wall"``, the
     default for Kafka, a new job starts at the latest offsets and a batch is what arrived between two
     triggers. With the ``message`` clock, the default for stored messages, batches follow ``ts`` and
-    a replay gives the same output. ``settings`` are those of ``Enrichment``.
+    a replay gives the same output. Further ``settings`` are ``source_options`` and those of ``Enrichment``.
 
     With a ``summary_topic``, each message lists only its own host, and the counts of all hosts go to
     that topic once per batch. The output then grows with messages plus hosts, not with their product.
     """
     _require(source=source, input_topics=input_topics, output_topic=output_topic, checkpoint=checkpoint)
-    on_the_wall = _on_the_wall(clock, source)
-    messages = decoded(subscribe(spark, source, input_topics, source_options, checkpoint if on_the_wall else None))
     topic = open_topic(spark, destination or source, output_topic)
 
     def publish(enriched: DataFrame, release: str) -> None:
@@ -155,7 +179,7 @@ def enrichment_job(
 
     if summary_topic:
         settings["own_host_only"] = True
-    return (WallClockEnrichment if on_the_wall else Enrichment)(messages, checkpoint, publish, **settings)
+    return _enrichment(spark, source, input_topics, checkpoint, publish, **settings)
 
 
 def enrich(
@@ -174,6 +198,118 @@ def enrich(
     return run(job, timing.batch, once)
 
 
+def catch_up_job(
+    spark: SparkSession,
+    source: str,
+    input_topics: str,
+    output_topic: str,
+    checkpoint: str,
+    read_limit: int,
+    silence_seconds: float,
+    *,
+    destination: str | None = None,
+    source_options: Mapping[str, str] | None = None,
+    **settings,
+) -> Enrichment:
+    """Set up an enrichment that works through a backlog in rounds of at most ``read_limit`` records per partition.
+
+    A batch is published whole in the first round after which no partition has unread messages for it,
+    so its texts do not depend on the limit. The last batch follows when the feed has been silent for
+    ``silence_seconds``. The header ``round_no`` counts the micro-batches from 1, and is null on the
+    messages that a silence or a stop has released. A new job starts at the earliest offsets.
+    """
+    _require(source=source, input_topics=input_topics, output_topic=output_topic, checkpoint=checkpoint)
+    _require(read_limit=read_limit, silence_seconds=silence_seconds)
+    options = {"startingOffsets": "earliest", **(source_options or {})}
+    messages, frontier = open_subscription(spark, source, input_topics, checkpoint, options, read_limit=read_limit)
+    topic = open_topic(spark, destination or source, output_topic)
+
+    def publish(enriched: DataFrame, release: str) -> None:
+        batch_id = job.steps.progress().batch_id
+        round_no = batch_id + 1 if batch_id > job.last_batch_id and frontier.has_moved(batch_id) else None
+        topic.publish(as_messages(enriched, headers=[F.lit(round_no).cast("int").alias("round_no")]), release)
+
+    settings = {"idle_seconds": 0, **settings, "frontier": frontier, "silence_seconds": silence_seconds}
+    job = Enrichment(decoded(messages), checkpoint, publish, **settings)
+    return job
+
+
+def catch_up(
+    spark: SparkSession,
+    source: str,
+    input_topics: str,
+    output_topic: str,
+    checkpoint: str,
+    read_limit: int,
+    silence_seconds: float,
+    *,
+    once: bool = False,
+    **settings,
+) -> Enrichment:
+    """Run ``catch_up_job``: until it is stopped or, with ``once``, until all is read and published."""
+    job = catch_up_job(spark, source, input_topics, output_topic, checkpoint, read_limit, silence_seconds, **settings)
+    return run(job, job.timing.batch, once)
+
+
+def deliver_enriched(
+    spark: SparkSession,
+    source: str,
+    input_topics: str,
+    sender: Sender,
+    checkpoint: str,
+    *,
+    senders: int = SENDERS,
+    attempts: int = 3,
+    once: bool = False,
+    **settings,
+) -> Enrichment:
+    """Run the enrichment, and hand its messages to copies of the caller's ``sender`` instead of a topic.
+
+    ``senders`` decides which messages make a partition of work, so a job keeps the number that it
+    started with. A release is tried ``attempts`` times. ``settings`` are as for ``enrichment_job``.
+    """
+    _require(source=source, input_topics=input_topics, sender=sender, checkpoint=checkpoint)
+    folder = SharedPath(spark, checkpoint)
+    output = SenderOutput(folder / "outbox", sender, senders, attempts)
+    pin_settings(folder, "delivery", senders=senders)
+    job = _enrichment(spark, source, input_topics, checkpoint, output, number_copies=True, **settings)
+    return run(job, job.timing.batch, once)
+
+
+def change_log_job(
+    spark: SparkSession,
+    source: str,
+    input_topics: str,
+    output_topic: str,
+    log_topic: str,
+    checkpoint: str,
+    every_seconds: int = HOUR,
+    *,
+    destination: str | None = None,
+    source_options: Mapping[str, str] | None = None,
+    **settings,
+) -> ChangeLog:
+    """Set up the job that publishes enriched messages, and on ``log_topic`` each version of their facts.
+
+    Both topics are at ``destination``, or else at ``source``. ``settings`` are those of ``ChangeLog``.
+    """
+    _require(source=source, input_topics=input_topics, output_topic=output_topic, checkpoint=checkpoint)
+    _require(log_topic=log_topic)
+    messages, frontier = open_subscription(spark, source, input_topics, checkpoint, source_options)
+    output, log = (open_topic(spark, destination or source, name) for name in (output_topic, log_topic))
+    return ChangeLog(decoded(messages), checkpoint, output, log, every_seconds, frontier=frontier, **settings)
+
+
+def apply_changes(spark: SparkSession, source: str, topic: str, log_topic: str, output: str) -> DataFrame:
+    """Store a change-logging job's messages as a new table, corrected to the latest versions in its log."""
+    _require(source=source, topic=topic, log_topic=log_topic, output=output)
+    messages = read_topic(spark, source, topic, changes.VERSIONED_SCHEMA)
+    corrected = changes.corrected(messages, read_topic(spark, source, log_topic, changes.LOG_SCHEMA))
+    with appearing_whole(SharedPath(spark, output)) as draft:
+        corrected.write.parquet(str(draft))
+    return spark.read.schema(changes.VERSIONED_SCHEMA).parquet(output)
+
+
 def numbered_feed(
     spark: SparkSession,
     destination: str,
@@ -228,11 +364,28 @@ def run[Job: StreamJob](job: Job, trigger_seconds: float, once: bool) -> Job:
     return job.run_available() if once else job.run_until_stopped(trigger_seconds)
 
 
+def _enrichment(
+    spark: SparkSession,
+    source: str,
+    topics: str,
+    folder: str,
+    output: Output,
+    *,
+    clock: Clock | None = None,
+    source_options: Mapping[str, str] | None = None,
+    **settings,
+) -> Enrichment:
+    on_the_wall = _on_the_wall(clock, source)
+    messages, frontier = open_subscription(spark, source, topics, folder, source_options, on_the_wall)
+    kind = WallClockEnrichment if on_the_wall else Enrichment
+    return kind(decoded(messages), folder, output, frontier=frontier, **settings)
+
+
 def _on_the_wall(clock: Clock | None, source: str) -> bool:
     return clock == "wall" if clock else source.startswith(KAFKA_SCHEME)
 
 
-def _require(**arguments: str) -> None:
+def _require(**arguments: object) -> None:
     missing = [name for name, value in arguments.items() if not value]
     if missing:
         raise ValueError(f"missing required argument: {', '.join(missing)}")

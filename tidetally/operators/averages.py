@@ -58,11 +58,26 @@ def with_average_in_force(
     That is the mean of the latest non-empty window that has ended by then, however long ago, or 0
     with a null ``window_end`` if there is none. ``panes`` has the totals of every non-empty pane,
     those of the rows included.
+    """
+    pane_end = F.col("pane_end")
+    ends_pane = F.col("batch_end") == pane_end
+    return (
+        rows.withColumn("pane_end", timing.pane_end(F.col("batch_end")))
+        .join(pane_averages(panes, timing, by), [*by, "pane_end"])
+        .select(
+            *rows.columns,
+            F.when(ends_pane, pane_end).otherwise(F.col("end_before")).alias("window_end"),
+            F.when(ends_pane, F.col("mean_ending")).otherwise(F.col("mean_before")).alias("avg_value"),
+        )
+    )
+
+
+def pane_averages(panes: DataFrame, timing: Timing, by: Sequence[str] = ()) -> DataFrame:
+    """(pane_end, end_before, mean_ending, mean_before): the two averages that a non-empty pane's batches see.
 
     A pane's last batch sees the window that ends with the pane. Its other batches see the window
     that ended one slide earlier or, if that is empty, the last one to hold the previous non-empty
-    pane, which it then holds alone. So a short look-back over the panes settles every batch, and
-    the rows need only an equi-join.
+    pane, which it then holds alone. So a short look-back over the panes settles every batch.
     """
     pane_end = F.col("pane_end")
     overlap = timing.window - timing.slide
@@ -79,23 +94,13 @@ def with_average_in_force(
     timeline = panes.select(*by, "pane_end", "n", "total", floor_div(pane_end, DAY).alias(SLICE))
     previous_end = F.col("previous_end")
     end_before = F.when(previous_end.isNotNull(), F.least(pane_end - timing.slide, previous_end + overlap))
-    averages = look_back(timeline, by, ["pane_end"], timing.panes, sums).select(
+    return look_back(timeline, by, ["pane_end"], timing.panes, sums).select(
         *by,
         "pane_end",
         end_before.alias("end_before"),
         rounded_mean(F.col("total_ending"), F.col("n_ending")).alias("mean_ending"),
         F.coalesce(rounded_mean(F.col("total_before"), F.col("n_before")), F.lit(0)).alias("mean_before"),
     )
-    ends_pane = F.col("batch_end") == pane_end
-    return (
-        rows.withColumn("pane_end", timing.pane_end(F.col("batch_end")))
-        .join(averages, [*by, "pane_end"])
-        .select(
-            *rows.columns,
-            F.when(ends_pane, pane_end).otherwise(F.col("end_before")).alias("window_end"),
-            F.when(ends_pane, F.col("mean_ending")).otherwise(F.col("mean_before")).alias("avg_value"),
-        )
-    )
 
 
 def average_periods(windows: DataFrame) -> DataFrame:

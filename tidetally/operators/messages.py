@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidetally.functions import messages as parts
 
+_COPIES_PER_BLOCK = 65_536
+
 
 def with_hosts(messages: DataFrame) -> DataFrame:
     """The messages whose key names a host, with that ``host``. Values are not looked at."""
@@ -42,3 +44,18 @@ def parse(messages: DataFrame) -> DataFrame:
 def records(messages: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per record, however often it was delivered, with its position and ``columns``."""
     return messages.select(*parts.POSITION, *columns).distinct()
+
+
+def with_copy_numbers(messages: DataFrame) -> DataFrame:
+    """Add ``copy_no``, which numbers the deliveries of each record from 1."""
+    return as_copies(messages.groupBy(*messages.columns).agg(F.count("*").alias("copies")), "copies", spread=True)
+
+
+def as_copies(counted: DataFrame, count: str, spread: bool = False) -> DataFrame:
+    """Each record ``count`` times, with a ``copy_no``. With ``spread``, many tasks share a record's copies."""
+    first = F.col("_first_copy")
+    blocks = counted.withColumn("_first_copy", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_BLOCK))))
+    if spread:
+        blocks = blocks.repartition(*parts.POSITION, first)
+    numbers = F.sequence(first, F.least(first + (_COPIES_PER_BLOCK - 1), count))
+    return blocks.withColumn("copy_no", F.explode(numbers)).drop("_first_copy", count)

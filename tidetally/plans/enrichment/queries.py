@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from tidetally import jobs
 from tidetally.functions.messages import POSITION
 from tidetally.functions.periods import Timing, utc_day
-from tidetally.operators import averages, enrichment
+from tidetally.operators import averages, changes, enrichment
+from tidetally.operators.delivery import PARTITION
 from tidetally.operators.messages import parse, valid_readings
 from tidetally.sinks.tables import ReleaseTable, replace_days, write_table
 from tidetally.sinks.topics import FolderTopic
 from tidetally.sources.tables import read_table, stream_table, table_path
-from tidetally.sources.topics import ALL_TOPICS
+from tidetally.sources.topics import ALL_TOPICS, read_topic
 from tidetally.storage import SharedPath, materialize, scratch_folder
 from tidetally.streaming.enrichment import SendingTimeEnrichment
 from tidetally.streaming.hosts import HostCounts, SlidingAverages, WindowCorrections
 from tidetally.streaming.job import JobIdentity
 
 OUTPUT_TOPIC = "enriched"
+LOG_TOPIC = "batch_changes"
 TIMING = Timing()
 
 
@@ -51,6 +53,34 @@ def enrich_messages(
     )
 
 
+def enrich_catch_up(
+    spark: SparkSession, data_dir: str, output: str | None = None, rounds: int = 4, silence_seconds: float = 1
+) -> DataFrame:
+    """Catch up on the whole backlog in four limited reads, and report the round that published each batch."""
+    output = output or scratch_folder(spark, "catch-up")
+    sizes = _messages(spark, data_dir).groupBy(*PARTITION).agg(F.count_distinct("msg_offset").alias("records"))
+    read_limit = -(-(sizes.agg(F.max("records")).first()[0] or 1) // rounds)
+    arguments = table_path(data_dir, "host_messages"), ALL_TOPICS, OUTPUT_TOPIC, f"{output}/job"
+    jobs.catch_up(spark, *arguments, read_limit, silence_seconds, once=True, destination=output, strict=False)
+    published = read_topic(spark, output, OUTPUT_TOPIC, "batch_end BIGINT, round_no INT, avg_value BIGINT")
+    per_batch = published.groupBy(*published.columns).agg(F.count("*").alias("published"))
+    return per_batch.select("batch_end", "round_no", "published", "avg_value")
+
+
+def batch_change_log(
+    spark: SparkSession, data_dir: str, output: str | None = None, source_options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Log each hourly version of the facts of batches by sending time, and store the corrected messages."""
+    output = output or scratch_folder(spark, "change-log")
+    arguments = table_path(data_dir, "host_messages"), ALL_TOPICS, OUTPUT_TOPIC, LOG_TOPIC, f"{output}/job"
+    job = jobs.change_log_job(spark, *arguments, destination=output, strict=False, source_options=source_options)
+    corrected = SharedPath(spark, output) / f"corrected/step={job.run_available().steps.progress().step}"
+    if not corrected.exists():
+        jobs.apply_changes(spark, output, OUTPUT_TOPIC, LOG_TOPIC, str(corrected))
+    log = read_topic(spark, output, LOG_TOPIC, changes.LOG_SCHEMA)
+    return log.select("batch_end", "version_no", "as_of", F.col("msg_value").alias("host_counts"), "avg_value")
+
+
 def enrich_event_time(
     spark: SparkSession,
     data_dir: str,

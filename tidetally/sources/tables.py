@@ -30,6 +30,8 @@ SCHEMAS = {
 _ANY_AGE = {"maxFileAge": "365000d"}
 # A larger backlog is read in several micro-batches, so a failure repeats only one of them.
 _BOUNDED = {"maxBytesPerTrigger": str(64 << 30)}
+# For a stream over files whose amount its job has already limited.
+UNBOUNDED = {"maxFilesPerTrigger": str(2**31 - 1)}
 
 
 def table_path(data_dir: str, name: str) -> str:

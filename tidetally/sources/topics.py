@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidetally.functions.text import decode
 from tidetally.sources.tables import RAW_MESSAGES, stream_parquet
@@ -88,9 +89,26 @@ def subscribe(
         backlog = _files_at_start(SharedPath(spark, source), SharedPath(spark, start_folder))
         named = messages.withColumn("file", F.col("_metadata.file_path"))
         messages = named.join(backlog, "file", "left_anti").drop("file")
-    if topics != ALL_TOPICS:
-        messages = messages.where(F.col("topic").isin(topic_names(topics)))
-    return messages
+    return on_topics(messages, topics)
+
+
+def on_topics(messages: DataFrame, topics: str) -> DataFrame:
+    return messages if topics == ALL_TOPICS else messages.where(F.col("topic").isin(topic_names(topics)))
+
+
+def read_topic(spark: SparkSession, source: str, topic: str, schema: str) -> DataFrame:
+    """All that has been published to a topic. ``schema`` names ``msg_key``, ``msg_value`` and headers."""
+    if source.startswith(KAFKA_SCHEME):
+        settings = {**kafka_options(source, topic), "startingOffsets": "earliest", "includeHeaders": "true"}
+        return published_from_kafka(spark.read.format("kafka").options(**settings).load(), schema)
+    folder = (SharedPath(spark, source) / topic).make()
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(str(folder))
+
+
+def published_from_kafka(records: DataFrame, schema: str) -> DataFrame:
+    payload = {"msg_key": decode(F.col("key")), "msg_value": decode(F.col("value"))}
+    fields = StructType.fromDDL(schema)
+    return records.select(*(payload.get(f.name, _header(f.name)).try_cast(f.dataType).alias(f.name) for f in fields))
 
 
 def subscribe_with_origins(
@@ -109,13 +127,14 @@ def subscribe_with_origins(
 
 
 def origins_from_kafka(records: DataFrame) -> DataFrame:
-    def header(name: str) -> Column:
-        return decode(F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"])
-
-    origin = (header(source).try_cast(kind).alias(name) for name, (source, kind) in _ORIGIN.items())
+    origin = (_header(source).try_cast(kind).alias(name) for name, (source, kind) in _ORIGIN.items())
     return records.select(*origin, decode(F.col("value")).alias("text"))
 
 
+def _header(name: str) -> Column:
+    return decode(F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"])
+
+
 def with_record_time(messages: DataFrame) -> DataFrame:
     """Kafka messages under the record's own timestamp, which unlike their arrival never changes."""
     return messages.withColumn("ts", F.coalesce("sent_at", "ts"))

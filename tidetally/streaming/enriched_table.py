@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions.messages import POSITION
+from tidetally.functions.numbers import floor_div
 from tidetally.operators.enriched_text import FIELDS, parse_enriched
 from tidetally.sinks.merged_table import MergedTable, by_keys
 from tidetally.sinks.tables import ReleaseTable
@@ -20,13 +21,21 @@ class EnrichedTable(StreamJob):
     """A typed row for each source position in a stream of (*position, text), however often it comes.
 
     A text that lacks the format, or a position, goes to ``malformed`` and does not fail the job.
+    The table is divided into ranges of ``bucket_offsets``, and a micro-batch rewrites none but its own.
     """
 
-    def __init__(self, messages: DataFrame, folder: str):
+    state_format = 2
+    shaped_by = ("bucket_offsets",)
+
+    def __init__(self, messages: DataFrame, folder: str, bucket_offsets: int = 1 << 24):
         super().__init__(messages, folder)
         self.identity = JobIdentity.of(self.spark, folder)
+        self.bucket_offsets = bucket_offsets
         self.table = MergedTable(
-            self.folder / "table", f"{_POSITION}, fields STRUCT<{_FIELDS}>", by_keys(*POSITION, fields=F.max)
+            self.folder / "table",
+            f"{_POSITION}, fields STRUCT<{_FIELDS}>",
+            by_keys(*POSITION, fields=F.max),
+            floor_div(F.col("msg_offset"), bucket_offsets),
         )
         self.rejects = ReleaseTable(self.folder / "malformed")
 

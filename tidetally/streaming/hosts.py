@@ -25,6 +25,7 @@ class HostCounts(TallyJob):
     """How many messages each host sent in each batch, whatever their values."""
 
     schema = "batch_end BIGINT, host STRING, n BIGINT"
+    shaped_by = ("timing",)
 
     def __init__(self, messages: DataFrame, folder: str, timing: Timing = Timing()):
         super().__init__(messages, folder, by_keys("batch_end", "host", n=F.sum), time="batch_end")
@@ -39,6 +40,7 @@ class SlidingAverages(TallyJob):
 
     by: tuple[str, ...] = ()
     schema = f"window_end BIGINT, {_STATISTICS_SCHEMA}"
+    shaped_by = ("timing",)
 
     def __init__(self, messages: DataFrame, folder: str, timing: Timing = Timing()):
         super().__init__(messages, folder, by_keys(*self.by, "window_end", **STATISTICS), time="window_end")
@@ -66,6 +68,7 @@ class WindowCorrections(TallyJob):
     """
 
     schema = "window_end BIGINT, first_n BIGINT, first_total BIGINT, final_n BIGINT, final_total BIGINT"
+    shaped_by = ("timing",)
 
     def __init__(self, messages: DataFrame, folder: str, timing: Timing = Timing()):
         combine = by_keys("window_end", first_n=F.sum, first_total=F.sum, final_n=F.sum, final_total=F.sum)
@@ -131,6 +134,7 @@ class HostSessions(TallyJob):
     """
 
     schema = f"msg_key STRING, {_STRETCH_SCHEMA}"
+    shaped_by = ("gap_seconds",)
 
     def __init__(self, messages: DataFrame, folder: str, gap_seconds: int = 2 * MINUTE):
         link = partial(activity.link_stretches, by=["msg_key"], gap_seconds=gap_seconds)
@@ -155,6 +159,7 @@ class SilentHosts(TallyJob):
     """
 
     schema = f"host STRING, {_STRETCH_SCHEMA}"
+    shaped_by = ("gap_seconds",)
 
     def __init__(self, messages: DataFrame, folder: str, gap_seconds: int = 5 * MINUTE):
         link = partial(activity.link_stretches, by=["host"], gap_seconds=gap_seconds)
@@ -211,6 +216,7 @@ class ActiveHosts(TallyJob):
     """An estimate of the distinct hosts in each sliding window, from one sketch per window."""
 
     schema = "window_end BIGINT, n BIGINT, hosts BINARY"
+    shaped_by = ("timing",)
 
     def __init__(
         self, messages: DataFrame, folder: str, timing: Timing = Timing(window=HOUR, slide=10 * MINUTE)
@@ -243,6 +249,7 @@ class ErrorContext(TallyJob):
     schema = (
         "span_start BIGINT, host STRING, at_us BIGINT, line_id BIGINT, n BIGINT, min_value INT, max_value INT"
     )
+    shaped_by = ("reach_seconds",)
 
     def __init__(self, lines: DataFrame, messages: DataFrame, folder: str, reach_seconds: int = 30):
         if reach_seconds <= 0:

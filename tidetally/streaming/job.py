@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from itertools import count
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
@@ -18,8 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidetally.storage import SharedPath
+from tidetally.streaming.frontier import Frontier
+from tidetally.streaming.settings import FIRST_FORMAT, pin_settings
 
 _POLL_SECONDS = 0.25
+_POLLS_PER_TICK = 4
 _STOP_REQUESTS = "stop_requests"
 
 
@@ -59,21 +63,35 @@ class StreamJob(ABC):
     ``folder`` holds the checkpoint together with the job's state and tables. A job that is given a
     used folder resumes where the last run ended. After a crash Spark repeats the last micro-batch
     under the same id, so ``process`` has to be idempotent.
+
+    A resume is refused before any output if the folder is that of another kind of job, has another
+    ``state_format``, or was filled with other values of the attributes that ``shaped_by`` names.
     """
 
-    def __init__(self, source: DataFrame, folder: str):
+    state_format = FIRST_FORMAT
+    shaped_by: tuple[str, ...] = ()
+
+    def __init__(self, source: DataFrame, folder: str, frontier: Frontier | None = None):
         self.source = source
+        self.frontier = frontier
+        # The last micro-batch that has been processed to its end.
+        self.last_batch_id = -1
         self.spark = source.sparkSession
         self.folder = SharedPath(self.spark, folder)
         self._busy = threading.Lock()
         self._stop_requested = threading.Event()
         self._failure: Exception | None = None
         self._after_batch: Callable[[int], object] | None = None
+        self._when_caught_up: Callable[[], object] | None = None
 
     @abstractmethod
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch."""
 
+    def tick(self) -> None:
+        """Do what the passing of time calls for. Follows each micro-batch, and each second between them."""
+        return
+
     def finish(self) -> None:
         """Hand over anything that the job was still holding back. Follows an orderly end only."""
         return
@@ -85,24 +103,29 @@ class StreamJob(ABC):
         return self
 
     def run_until_stopped(
-        self, trigger_seconds: float, after_batch: Callable[[int], object] | None = None
+        self,
+        trigger_seconds: float,
+        after_batch: Callable[[int], object] | None = None,
+        when_caught_up: Callable[[], object] | None = None,
     ) -> Self:
         """Process new rows as they come, until SIGTERM, SIGINT, ``request_stop`` or ``ask_to_stop``.
 
         The micro-batch in progress is completed before the job ends. ``after_batch`` is called with
         the id of each processed micro-batch, for instance to report that the job is alive.
+        ``when_caught_up`` is called at each ``tick`` at which the job's frontier shows nothing unread.
         """
-        self._after_batch = after_batch
-        requests = self.folder / _STOP_REQUESTS
-        earlier_requests = requests.names()
+        if when_caught_up and not self.frontier:
+            raise ValueError("only a job with a frontier knows when it has caught up")
+        self._after_batch, self._when_caught_up = after_batch, when_caught_up
+        earlier_requests = (self.folder / _STOP_REQUESTS).names()
         query = self._start(processingTime=f"{round(trigger_seconds * 1000)} milliseconds")
         with self._stopping_on_signals():
-            while query.isActive and not self._stop_requested.wait(_POLL_SECONDS):
-                if requests.names() != earlier_requests:
-                    self.request_stop()
-            with self._busy:
-                self._stop_requested.set()
-            query.stop()
+            try:
+                self._watch(query, earlier_requests)
+            finally:
+                with self._busy:
+                    self._stop_requested.set()
+                query.stop()
             self._wait(query)
             self.finish()
         return self
@@ -110,7 +133,32 @@ class StreamJob(ABC):
     def request_stop(self) -> None:
         self._stop_requested.set()
 
+    def _watch(self, query: StreamingQuery, earlier_requests: list[str]) -> None:
+        polls = count(1)
+        while query.isActive and not self._stop_requested.wait(_POLL_SECONDS):
+            if (self.folder / _STOP_REQUESTS).names() != earlier_requests:
+                self.request_stop()
+            elif next(polls) % _POLLS_PER_TICK == 0 and not self._busy.locked():
+                with self._busy:
+                    self._between_batches()
+
+    def _between_batches(self) -> None:
+        if self._failure is not None:
+            return
+        self.tick()
+        if self.frontier:
+            self.frontier.advance(self.last_batch_id)
+        if self._when_caught_up and self.frontier.unread_since(self.last_batch_id) is None:
+            self._when_caught_up()
+
     def _start(self, **trigger) -> StreamingQuery:
+        # A subclass from outside this package counts as the job that it extends.
+        kind = next(base for base in type(self).__mro__ if base.__module__.startswith(__package__))
+        settings = {name: getattr(self, name) for name in self.shaped_by}
+        pin_settings(self.folder, "job", self.state_format, kind=kind.__name__, **settings)
+        self.last_batch_id = max(map(int, (self.folder / "checkpoint/commits").names()), default=-1)
+        if self.frontier:
+            self.frontier.advance(self.last_batch_id)
         return (
             self.source.writeStream.foreachBatch(self._handle)
             .option("checkpointLocation", str(self.folder / "checkpoint"))
@@ -126,8 +174,10 @@ class StreamJob(ABC):
                 raise self._failure
             try:
                 self.process(rows, batch_id)
+                self.last_batch_id = batch_id
                 if self._after_batch:
                     self._after_batch(batch_id)
+                self._between_batches()
             except Exception as error:
                 self._failure = error
                 raise

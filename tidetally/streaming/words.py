@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,14 @@ from tidetally.operators.terms import TermMatcher
 from tidetally.sinks.batch_folders import BatchFolders
 from tidetally.sinks.merged_table import MergedTable, by_keys
 from tidetally.storage import SharedPath
+from tidetally.streaming.frontier import Frontier
+from tidetally.streaming.job import JobIdentity
+from tidetally.streaming.journal import Journal
 from tidetally.streaming.tally import TallyJob
 
+# How long after an interval's end its trigger may still bring lines for it.
+_TRIGGER_GRACE_SECONDS = 1
+
 
 def _add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("batch_end", "word").agg(F.sum("n").alias("n"))
@@ -35,6 +43,7 @@ class WordCounts(TallyJob):
     """How often each word occurs in each batch."""
 
     schema = "batch_end BIGINT, word STRING, n BIGINT"
+    shaped_by = ("batch_seconds",)
 
     def __init__(self, lines: DataFrame, folder: str, batch_seconds: int = WORD_BATCH_SECONDS):
         if batch_seconds <= 0:
@@ -69,9 +78,90 @@ class WordCountFolders(WordCounts):
         return self.table.read().withColumn("folder", self.output.name(F.col("batch_end")))
 
 
+@dataclass(frozen=True)
+class _ClockBatch:
+    """The newest batch of a wall-clock count, and the last micro-batch that was put into it."""
+
+    end: int
+    step: int = -1
+    batch_id: int = -1
+    closed: bool = True
+    written: bool = True
+
+
+class WallClockWordCount(WordCountFolders):
+    """Word counts in batches of the job's own clock, each written once and never changed.
+
+    Run it with a trigger of ``batch_seconds``: a trigger's lines make the batch that has just ended. If
+    that is closed already, or ended before the job first started, they wait in the next batch until its
+    end or an orderly stop. The choice is recorded first, so a repeated micro-batch keeps its batch.
+    """
+
+    def __init__(
+        self,
+        lines: DataFrame,
+        folder: str,
+        output: BatchFolders,
+        batch_seconds: int = WORD_BATCH_SECONDS,
+        frontier: Frontier | None = None,
+    ):
+        super().__init__(lines, folder, output, batch_seconds)
+        self.frontier = frontier
+        self._journal = Journal(self.folder / "clock")
+        self._started = JobIdentity.of(self.spark, folder).started_ms / 1000
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        batch = self._newest()
+        if batch.batch_id < batch_id:
+            if rows.isEmpty():
+                return
+            ended = self._last_end(time.time())
+            if batch.closed or batch.end < ended:
+                batch = self._written(batch)
+            end = max(ended, batch.end + self.batch_seconds) if batch.closed else batch.end
+            batch = self._record(batch, end=end, batch_id=batch_id, closed=False, written=False)
+        if not batch.closed:
+            self.table.merge(words.count_words(rows, F.lit(batch.end).cast("bigint").alias("batch_end")), batch_id)
+        if batch.closed or batch.end <= time.time():
+            self._written(batch)
+
+    def tick(self) -> None:
+        if self._newest().end + _TRIGGER_GRACE_SECONDS <= time.time():
+            self.finish()
+
+    def finish(self) -> None:
+        if (batch := self._newest()).batch_id <= self.last_batch_id:
+            self._written(batch)
+
+    def written_until(self) -> int | None:
+        """The end of the newest batch if its folder has been written, or None while it is open."""
+        batch = self._newest()
+        return batch.end if batch.written else None
+
+    def _last_end(self, second: float) -> int:
+        return int(second) - int(second) % self.batch_seconds
+
+    def _newest(self) -> _ClockBatch:
+        return _ClockBatch(**(self._journal.latest() or {"end": self._last_end(self._started)}))
+
+    def _record(self, before: _ClockBatch, **changes) -> _ClockBatch:
+        batch = replace(before, step=before.step + 1, **changes)
+        self._journal.add(batch.step, asdict(batch))
+        return batch
+
+    def _written(self, batch: _ClockBatch) -> _ClockBatch:
+        if batch.written:
+            return batch
+        batch = self._record(batch, closed=True)
+        self.output.write(self.table.read([batch.end // DAY]).where(F.col("batch_end") == batch.end))
+        return self._record(batch, written=True)
+
+
 class TopWords(WordCounts):
     """The ``k`` most frequent words of each batch, kept in a table of their own."""
 
+    shaped_by = ("batch_seconds", "k")
+
     def __init__(self, lines: DataFrame, folder: str, k: int = 10, batch_seconds: int = WORD_BATCH_SECONDS):
         super().__init__(lines, folder, batch_seconds)
         self.k = k
@@ -111,6 +201,7 @@ class SlidingWordCounts(TallyJob):
     """How often each word occurs in each sliding window."""
 
     schema = "window_end BIGINT, word STRING, n BIGINT"
+    shaped_by = ("timing",)
 
     def __init__(self, lines: DataFrame, folder: str, timing: Timing = Timing()):
         super().__init__(lines, folder, by_keys("window_end", "word", n=F.sum), time="window_end")
@@ -125,6 +216,7 @@ class WordTotals(TallyJob):
     """Each topic's all-time word counts, with the first and last batch that held the word."""
 
     schema = "topic STRING, word STRING, n BIGINT, first_batch_end BIGINT, last_batch_end BIGINT"
+    shaped_by = ("batch_seconds",)
 
     def __init__(self, lines: DataFrame, folder: str, batch_seconds: int = WORD_BATCH_SECONDS):
         combine = by_keys("topic", "word", n=F.sum, first_batch_end=F.min, last_batch_end=F.max)
@@ -146,6 +238,7 @@ class TermAlerts(TallyJob):
     schema = (
         "batch_end BIGINT, term_id BIGINT, n_lines BIGINT, first_line STRUCT<ts: TIMESTAMP, line_id: BIGINT>"
     )
+    shaped_by = ("batch_seconds",)
 
     def __init__(
         self, lines: DataFrame, folder: str, terms: DataFrame, batch_seconds: int = WORD_BATCH_SECONDS
@@ -176,6 +269,7 @@ class HeavyWords(TallyJob):
     """
 
     schema = "word STRING, estimate BIGINT, stands_for BIGINT"
+    shaped_by = ("share",)
 
     def __init__(self, lines: DataFrame, folder: str, share: float = 0.002):
         super().__init__(lines, folder, partial(sketches.shrink_summary, capacity=round(8 / share)))
