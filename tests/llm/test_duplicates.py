@@ -58,13 +58,18 @@ def hard_texts() -> list[str]:
     ]
 
 
-@pytest.mark.parametrize("tile_nodes", [512, 6], ids=["whole buckets", "tiles"])
-def test_groups_equal_those_of_all_pairs(as_if_large, tile_nodes):
-    texts = hard_texts()
-    random.Random(0).shuffle(texts)
-    rows = [*odd_rows(), *numbered(texts, 100)]
-    groups = duplicate_groups(documents(as_if_large, rows), Likeness(shingle_words=4, tile_nodes=tile_nodes))
-    assert_same(groups, all_pairs_groups(rows, 4))
+LIKENESSES = {"whole buckets": Likeness(4), "tiles": Likeness(4, tile_nodes=6), "crowds": Likeness(4, crowd=3)}
+
+
+@pytest.mark.parametrize("name", LIKENESSES)
+def test_groups_equal_those_of_all_pairs(as_if_large, side_by_side, request, name):
+    def check(name):
+        texts = hard_texts()
+        random.Random(0).shuffle(texts)
+        rows = [*odd_rows(), *numbered(texts, 100)]
+        assert_same(duplicate_groups(documents(as_if_large, rows), LIKENESSES[name]), all_pairs_groups(rows, 4))
+
+    side_by_side(request, check)
 
 
 def test_groups_of_the_sample(spark):

@@ -69,6 +69,15 @@ class Ragged(NamedTuple):
         return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def run_starts(rows: Ragged, keys: np.ndarray) -> Ragged:
+    """Of each run of equal keys within a row, the first value."""
+    first = np.ones(len(keys) + 1, bool)
+    first[1:-1] = keys[1:] != keys[:-1]
+    first[rows.offsets] = True
+    starts = np.flatnonzero(first[:-1])
+    return Ragged(rows.values[starts], np.searchsorted(starts, rows.offsets))
+
+
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to about ``limit``; a larger row is never divided."""
     before = np.cumsum(sizes) - sizes

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# The type of `document_key`.
+KEY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 
 
 def whole_text(name: str = "text") -> Column:

@@ -8,38 +8,18 @@ can then share a register, so the expected number of such accidents is taken off
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 
-from tidetally.llm.arrays import Ragged, distinct_words, hash_bytes, hash_in_order, window_hashes
+from tidetally.llm.arrays import Ragged, hash_in_order, run_starts
 
 BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Ragged:
-    """Each text's distinct shingle hashes, ascending. Fewer than ``width`` words make one shingle."""
-    words, vocabulary = distinct_words(pc.ascii_lower(texts))
-    filling = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
-    hashes = np.insert(hash_bytes(vocabulary.to_pylist())[words.values], np.repeat(words.offsets[1:], filling), 0)
-    filled = Ragged.of_lengths(hashes, words.lengths + filling)
-    shingles = Ragged.of_lengths(window_hashes(filled, width)[1], np.maximum(filled.lengths - width + 1, 0))
-    for row in shingles.rows():
-        row.sort()
-    return _run_starts(shingles, shingles.values)
-
-
-def digests(sets: Ragged) -> pa.Array:
-    """128 bits that are equal for equal sets."""
-    return pa.array([xxhash.xxh3_128_digest(row) for row in sets.rows()], pa.binary())
-
-
 def registers_of(sets: Ragged) -> np.ndarray:
     """A row of registers for each set; 0 marks an empty bucket."""
     shift = np.uint64(64 - BUCKET_BITS)
-    least = _run_starts(sets, sets.values >> shift)
+    least = run_starts(sets, sets.values >> shift)
     # 52 of the bits below the bucket's number, which a double holds exactly.
     rest = np.maximum(least.values << np.uint64(BUCKET_BITS) >> np.uint64(12), 1)
     fraction, bit_length = np.frexp(rest.astype(np.float64))
@@ -84,12 +64,3 @@ def estimate(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> tupl
     matches = np.count_nonzero(a == b, axis=1) - (BUCKETS - used)
     sizes, of_pair = np.unique(n + 1j * m, return_inverse=True)
     return (matches - expected_collisions(sizes.real, sizes.imag)[of_pair]) / used, used
-
-
-def _run_starts(rows: Ragged, keys: np.ndarray) -> Ragged:
-    """Of each run of equal keys within a row, the first value."""
-    first = np.ones(len(keys) + 1, bool)
-    first[1:-1] = keys[1:] != keys[:-1]
-    first[rows.offsets] = True
-    starts = np.flatnonzero(first[:-1])
-    return Ragged(rows.values[starts], np.searchsorted(starts, rows.offsets))

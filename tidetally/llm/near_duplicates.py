@@ -9,6 +9,8 @@
 
 Steps 3 and 4 cut what they compare into tiles of bounded size, and a task passes on only which groups
 it has merged, never the pairs. A text travels once per meeting of its tile, not once per pair or band.
+Boilerplate can crowd a bucket with texts that are not linked. Those are first regrouped by their rarest
+shingles, which loses no link and leaves such a family almost nothing to compare.
 """
 
 from __future__ import annotations
@@ -26,10 +28,12 @@ from pyspark.sql import functions as F
 from tidetally.llm import hyperminhash
 from tidetally.llm.arrays import Ragged, in_pieces, spans
 from tidetally.llm.columns import document_key, whole_text
+from tidetally.llm.rare_shingles import overlap_groups
+from tidetally.llm.shingles import PIECE_BYTES, Nodes, digests, node_sets, shingle_sets
 from tidetally.operators.components import connected_components, least_reachable
+from tidetally.operators.salting import join_salted
 from tidetally.storage import broadcast_if_few, materialize
 
-_PIECE_BYTES = 4 << 20
 _PAIRS_AT_ONCE = 8_000
 # A node counts once more towards the size of its tile for so many shingles.
 _SHINGLES_PER_NODE = 2_000
@@ -42,7 +46,8 @@ class Likeness:
     Words are runs of anything but ASCII white space, with A-Z in lower case. Two documents are linked
     if the intersection of their sets of ``shingle_words``-word shingles is at least ``percent`` of
     the union. The bands miss a pair right at the threshold with a chance of at most ``miss``, and the
-    estimate rejects it only if that is over ``deviations`` standard deviations too low.
+    estimate rejects it only if that is over ``deviations`` standard deviations too low. A bucket is
+    crowded if more than ``crowd`` of its nodes are outside its largest group.
     """
 
     shingle_words: int = 5
@@ -50,6 +55,7 @@ class Likeness:
     miss: float = 1e-5
     deviations: float = 5.0
     tile_nodes: int = 512
+    crowd: int = 128
 
 
 def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -58,18 +64,29 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     ``component_id`` is the least doc_id that links lead to, and ``kept`` says that it is the row's
     own. A text with fewer words than a shingle is one shingle; a null or blank one has none and is
     linked with nothing. Texts of any length are compared whole. Repeated rows each get their row. A
-    null doc_id names a group only if it has no other. No rows give no rows.
+    null doc_id names a group only if it has no other. Other columns are not read, whatever their names.
+    No rows give no rows.
     """
-    return _groups(docs, likeness).select("key.doc_id", "n_shingles", "component_id", "kept")
+    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    return _groups(texts, likeness).select("key.doc_id", "n_shingles", "component_id", "kept")
 
 
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """``docs`` with all its columns, less all but the first document of each group.
+def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), uncut: DataFrame | None = None) -> DataFrame:
+    """``docs`` with all its columns, whatever their names, less all but the first document of each group.
 
-    Of rows that are equal in doc_id and text, one stays.
+    Of rows that are equal in doc_id and text, one stays. ``uncut`` may give (doc_id, text, uncut_text) for
+    documents that have been shortened. Such a document also goes if it was a near copy before that.
     """
-    by_key = _groups(docs, likeness).groupBy("key", "kept").count()
-    affected = materialize(by_key.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
+
+    def versions(rows: DataFrame, column: str, tag: Column) -> DataFrame:
+        return rows.select(document_key().withField("uncut", tag).alias("key"), whole_text(column).alias("text"))
+
+    texts = versions(docs, "text", F.lit(None).cast("bigint"))
+    if uncut is not None:
+        texts = texts.union(versions(uncut, "uncut_text", F.xxhash64("uncut_text")))
+    by_key = _groups(texts, likeness).groupBy(F.col("key").dropFields("uncut").alias("document"))
+    fates = by_key.agg(F.bool_and("kept"), F.count_if(F.col("key.uncut").isNull())).toDF("key", "kept", "rows")
+    affected = materialize(fates.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
     keyed = docs.select(F.struct("*").alias("doc"), document_key().alias("key"))
     staying = keyed.join(broadcast_if_few(affected), "key", "left_anti")
     repeated = affected.where("kept")
@@ -79,33 +96,11 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return staying.select("doc.*")
 
 
-def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    key_type = texts.schema["key"].dataType.simpleString()
-    sketched = texts.mapInArrow(
-        partial(_sketch, likeness.shingle_words), f"key {key_type}, n_shingles BIGINT, digest BINARY, registers BINARY"
-    )
-    sketches = materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
-
-    worded = sketches.where(F.col("n_shingles") > 0)
-    originals = worded.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("copies"))
-    # Stored on their own, so that Spark may split the copies of a very common text in the join back.
-    copied = materialize(originals.where(F.col("copies") > 1).drop("copies"))
-    copies = worded.join(copied, "digest").where(F.col("node") != F.col("original"))
-    copies = materialize(copies.select("node", "original"))
-    labels = _components(worded.join(broadcast_if_few(copies), "node", "left_anti"), texts, likeness)
-
-    members = (
-        sketches.join(copies, "node", "left")
-        .select("key", "n_shingles", F.coalesce("original", "node").alias("node"))
-        .transform(lambda rows: _labelled(rows, labels))
-    )
-    members = materialize(members.drop("node"))
-    # Stored on their own, so that Spark may split a huge group in the join back.
-    groups = members.groupBy("component").agg(F.min("key.doc_id").alias("least"), F.count("*").alias("rows"))
-    named = members.join(materialize(groups.where(F.col("rows") > 1)), "component", "left")
-    doc_id, component_id = F.col("key.doc_id"), F.coalesce("least", "key.doc_id")
-    return named.withColumns({"component_id": component_id, "kept": doc_id.eqNullSafe(component_id)})
+def _groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, n_shingles BIGINT, digest BINARY, registers BINARY"
+    nodes = Nodes.of(texts.mapInArrow(partial(_sketch, likeness.shingle_words), schema))
+    named = nodes.in_classes(_components(nodes.originals(), texts, likeness))
+    return named.withColumn("kept", F.col("key.doc_id").eqNullSafe(F.col("component_id")))
 
 
 def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -123,9 +118,10 @@ def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     sharing = sharing.drop("key")
 
     labels = _linked(_confirmed(_likely(_with_usual_head(members), sharing, likeness), node_texts, likeness))
-    neighbourhoods = _linked(_merged_in_tiles(_labelled(members.drop("head"), labels), sharing, likeness))
+    buckets = _thinned(_labelled(members.drop("head"), labels), node_texts, likeness)
+    neighbourhoods = _linked(_merged_in_tiles(buckets, sharing, likeness))
     neighbours = _labelled(sharing.select("node"), labels).join(neighbourhoods.toDF("component", "bucket"), "component")
-    merged = _merged_in_tiles(neighbours, sharing.join(node_texts, "node"), likeness)
+    merged = _merged_in_tiles(_thinned(neighbours, node_texts, likeness), sharing.join(node_texts, "node"), likeness)
     return _linked(labels.toDF("a", "b").unionByName(merged))
 
 
@@ -137,6 +133,20 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Rows of (bucket, node, component) in which the nodes of crowded buckets are regrouped by rare shingles."""
+    sizes = members.groupBy("bucket", "component").count()
+    buckets = sizes.groupBy("bucket").agg(F.sum("count").alias("n"), (F.sum("count") - F.max("count")).alias("rest"))
+    crowded = materialize(buckets.where(F.col("rest") > likeness.crowd))
+    if crowded.isEmpty():
+        return members
+    marked, in_crowd = join_salted(members, crowded, ["bucket"], "n", ["node"], "left"), F.col("rest").isNotNull()
+    nodes = materialize(marked.where(in_crowd).select("node", "component").distinct())
+    groups = overlap_groups(node_sets(texts.join(nodes, "node", "left_semi"), likeness.shingle_words), likeness.percent)
+    regrouped = groups.join(nodes, "node").select(F.xxhash64("head").alias("bucket"), "node", "component")
+    return marked.where(~in_crowd).drop("rest").unionByName(regrouped)
+
+
 def _with_usual_head(members: DataFrame) -> DataFrame:
     """(a, b): for each node b, the node a that heads most of its buckets."""
     meetings = members.where(F.col("node") != F.col("head")).groupBy("node", "head").count()
@@ -163,7 +173,7 @@ def _likely(pairs: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFr
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, "text_b", _PIECE_BYTES):
+        for batch in in_pieces(batches, "text_b", PIECE_BYTES):
             sets = _numbered_sets(pa.concat_arrays([batch["text_a"], batch["text_b"]]), likeness)
             a = np.arange(len(batch))
             yield batch.select(["a", "b"]).filter(_reach_threshold(sets, a, a + len(batch), likeness))
@@ -215,18 +225,18 @@ def _merged_in_tiles(members: DataFrame, nodes: DataFrame, likeness: Likeness) -
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in spans(batch["shingles"].to_numpy(), _PIECE_BYTES // 8):
+            for rows in spans(batch["shingles"].to_numpy(), PIECE_BYTES // 8):
                 yield _meet(batch[rows], likeness)
 
     return meetings.select("left", "right", "within", "shingles").mapInArrow(merged, "a BIGINT, b BIGINT")
 
 
 def _sketch(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in in_pieces(batches, "text", _PIECE_BYTES):
-        sets = hyperminhash.shingle_sets(docs["text"], shingle_words)
+    for docs in in_pieces(batches, "text", PIECE_BYTES):
+        sets = shingle_sets(docs["text"], shingle_words)
         registers = hyperminhash.registers_of(sets)
         packed = Ragged.of_lengths(registers.ravel(), np.full(len(docs), hyperminhash.BUCKETS)).as_binary()
-        columns = [docs["key"], sets.lengths, hyperminhash.digests(sets), packed]
+        columns = [docs["key"], sets.lengths, digests(sets), packed]
         yield pa.record_batch(columns, ["key", "n_shingles", "digest", "registers"])
 
 
@@ -249,7 +259,7 @@ def _near_threshold(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray,
 
 
 def _numbered_sets(texts: pa.Array, likeness: Likeness) -> Ragged:
-    sets = hyperminhash.shingle_sets(texts, likeness.shingle_words)
+    sets = shingle_sets(texts, likeness.shingle_words)
     return Ragged(pc.dictionary_encode(sets.values).indices.to_numpy(), sets.offsets)
 
 
