@@ -13,9 +13,11 @@ from tidetally.llm import mixing, pieces, quality, token_files
 from tidetally.llm.arrays import Ragged
 from tidetally.llm.columns import document_key
 from tidetally.llm.licenses import find_licenses
+from tidetally.llm.metric_join import jaccard_classes
 from tidetally.llm.near_duplicates import Likeness, duplicate_groups
 from tidetally.llm.neighbours import BitIndex
 from tidetally.llm.repeated_lines import remove_repeated_lines
+from tidetally.llm.resampling import resample
 from tidetally.llm.secrets import BASE_RULES, scan_secrets
 from tidetally.llm.urls import ALLOW, BLOCK, SiteRule, judge_urls
 from tidetally.sources.tables import table_path
@@ -57,9 +59,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(corpus_table(spark, data_dir), Likeness(shingle_words=4))
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan every document for secrets, starting a new ledger, and report where they are."""
-    scanned = scan_secrets(corpus_table(spark, data_dir), scratch_folder(spark, "ledger"))
+def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Report where every document has secrets, scanning what the ``ledger``, by default a new one, lacks."""
+    scanned = scan_secrets(corpus_table(spark, data_dir), ledger or scratch_folder(spark, "ledger"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
@@ -137,3 +139,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, compare it with its language's reference, and say whether it is kept."""
     assessed = quality.assess(corpus_table(spark, data_dir).select("doc_id", "text", "lang"))
     return assessed.select("doc.doc_id", "quality.*")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts, and draw and rank a quarter of them."""
+    drawn = resample(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+    return drawn.select("key.doc_id", "n_features", "weight", "score", "rank")
+
+
+def similar_text_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the documents that share 80% of their five-word shingles, exactly, and name each one's class."""
+    return jaccard_classes(corpus_table(spark, data_dir))
