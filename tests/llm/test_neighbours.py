@@ -71,12 +71,22 @@ def test_estimates_are_unbiased_and_their_errors_bounded():
     assert abs(errors.mean()) < 0.1 and 0.7 < errors.std() < 1.1
 
 
-def test_the_bounds_spare_most_exact_scores(monkeypatch):
+def test_packed_codes_alone_rule_out_most_pairs_and_keep_the_neighbours():
     vectors = np.random.default_rng(2).standard_normal((8000, 64))
-    rotation, embeddings = Rotation.drawn(vectors.mean(axis=0), 256, seed=0), pa.array(vectors.tolist())
-    cell = pa.Table.from_struct_array(rotation.quantize(embeddings))
-    cell = cell.append_column("vec_id", pa.array(range(8000))).append_column("embedding", embeddings)
-    scored, scores = [], neighbours._scores
-    monkeypatch.setattr(neighbours, "_scores", lambda *pairs: scored.append(len(pairs[1])) or scores(*pairs))
-    assert len(neighbours._nearest_in_cell(cell, cell[:50], rotation, 20, 3.0)) == 50 * 20
-    assert sum(scored) < 0.25 * 50 * 8000
+    rotation, scores = Rotation.drawn(vectors.mean(axis=0), 256, seed=0), vectors[:50] @ vectors.T
+    cell = pa.Table.from_struct_array(rotation.quantize(pa.array(vectors.tolist())))
+    for name in ("cell", "block", "vec_id"):
+        cell = cell.append_column(name, pa.array(range(8000)))
+    bars = np.sort(scores)[:, -20]
+    marked = neighbours._within_reach(cell, pa.table({"embedding": vectors[:50].tolist(), "bar": bars}), rotation, 3.0)
+    marks = np.zeros((8000, 56), bool)
+    marks[marked["vec_id"]] = np.unpackbits(Ragged.of_bytes(marked["marks"].combine_chunks()).values).reshape(-1, 56)
+    assert marks.sum() < 0.1 * 50 * 8000
+    assert marks.T[:50][scores >= bars[:, None]].mean() >= 0.99
+
+
+def test_overlong_vectors_do_not_enlarge_the_codes_and_are_scored_whole(spark):
+    rows = list(enumerate(np.random.default_rng(3).standard_normal((200, 8)).tolist()))
+    index = BitIndex.build(frame(spark, [*rows, *((n, [-0.5] * 8 + [0.25] * 100_000) for n in (900, 901))], VECTORS))
+    assert index.rotation.matrix.shape == (8, 256) and "embedding" not in index.codes.columns
+    assert_same(index.search(index.rows.where("vec_id = 900"), 1), [(900, 1, 901, 6_252.0)])

@@ -1,31 +1,41 @@
 """Nearest neighbours by inner product, from randomly rotated one-bit codes (RaBitQ: Gao and Long, 2024).
 
 A vector's offset from the mean is rotated at random, and only the signs are kept, with two scalars:
-one makes the estimated inner product unbiased, and the other bounds its error. A search estimates
-every score from the codes. It computes true scores for the best estimates, and then only for the
-vectors whose upper bound still reaches the k-th of those.
+one makes the estimated inner product unbiased, and the other bounds its error. A search scans the
+packed codes twice, looking each byte up in a table of the query's partial sums. The first scan finds the
+best estimates, whose true scores say what a neighbour has to reach. The second marks the vectors whose
+upper bound does reach it, and only those are fetched and scored exactly.
 
-The index is cut into cells and the queries into blocks, both by a hash of the id and so of even size
-however the vectors cluster. One task meets one cell with one block and passes on k rows per query.
+The codes are cut into cells and the queries into blocks, both by a hash of the id and so of even size
+however the vectors cluster. One task meets one cell with one block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidetally.llm.arrays import Ragged, spans
+from tidetally.llm.arrays import Ragged
 from tidetally.operators.ordering import top_per_group
 from tidetally.storage import materialize
 
-# The numbers in one cell or block of vectors, and the estimates that a task holds at once.
+# The numbers in the vectors of one cell or block.
 CELL_NUMBERS = 1 << 20
-_ESTIMATES_AT_ONCE = 1 << 21
+
+_QUERIES_AT_ONCE = 32
+# How many of the best estimates are scored for each neighbour that is asked for.
+_PROBES_PER_NEIGHBOUR = 3
+# The signs that each value of a code's byte stands for.
+_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND_DDL = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -45,44 +55,55 @@ class Rotation:
         return self.matrix.shape[1]
 
     def dense(self, vectors: pa.Array) -> np.ndarray:
-        """The vectors as rows as long as the centre: filled with zeros, or without what meets zeros."""
-        rows = Ragged.of_lists(vectors)
-        matrix = np.zeros((len(vectors), max(len(self.centre), rows.lengths.max(initial=0))))
-        matrix[np.arange(matrix.shape[1]) < rows.lengths[:, None]] = rows.values
-        return matrix[:, : len(self.centre)]
+        """The vectors as rows as long as the centre: filled with zeros, or without their ``tails``."""
+        rows = Ragged.of_lists(pc.list_slice(vectors, 0, len(self.centre)))
+        matrix = np.zeros((len(vectors), len(self.centre)))
+        matrix[np.arange(len(self.centre)) < rows.lengths[:, None]] = rows.values
+        return matrix
+
+    def tails(self, vectors: pa.Array) -> np.ndarray:
+        """The norm of what each vector has beyond the length of the centre, which no code covers."""
+        rest = Ragged.of_lists(pc.list_slice(vectors, len(self.centre)))
+        return np.sqrt(np.bincount(rest.owners(), rest.values.astype(float) ** 2, len(vectors)))
 
     def quantize(self, vectors: pa.Array) -> pa.Array:
-        """(code, scale, error): ``scale * <signs, rotated q>`` is off by about ``error * |q|``."""
+        """(code, scale, error, tail): ``scale * <signs, rotated q>`` is off by about ``error * |q|``."""
         rotated = (self.dense(vectors) - self.centre) @ self.matrix
         squared, absolute = (rotated**2).sum(axis=1), np.abs(rotated).sum(axis=1)
         scale = squared / np.where(absolute > 0, absolute, 1)
         error = np.sqrt(np.maximum(scale**2 * self.bits - squared, 0) / (self.bits - 1))
         codes = Ragged.of_lengths(np.packbits(rotated > 0, axis=1).ravel(), np.full(len(vectors), self.bits // 8))
-        return pa.record_batch({"code": codes.as_binary(), "scale": scale, "error": error}).to_struct_array()
+        columns = {"code": codes.as_binary(), "scale": scale, "error": error, "tail": self.tails(vectors)}
+        return pa.record_batch(columns).to_struct_array()
 
 
 @dataclass(frozen=True)
 class BitIndex:
-    """Stored rows of (vec_id, embedding, code, scale, error), and the rotation that made the codes."""
+    """Stored ``rows`` of (vec_id, embedding), their ``codes``, and the rotation that made those."""
 
     rows: DataFrame
+    codes: DataFrame
     rotation: Rotation
 
     @classmethod
     def build(cls, vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> BitIndex:
-        """Index every row of (vec_id, embedding) that is ``usable``. Nothing is fitted on a sample."""
+        """Index every row of (vec_id, embedding) that is ``usable``. Nothing is fitted on a sample.
+
+        Codes cover the median length of the vectors, so an overlong one widens only its own bounds.
+        """
         rows = materialize(usable(vectors))
-        n_rows = rows.count()
-        sums = rows.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
+        n_rows, length = rows.agg(F.count("*"), F.median(F.size("embedding"))).first()
+        numbers = rows.select(F.posexplode(F.slice("embedding", 1, int(length or 1))))
+        sums = numbers.groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
         centre = sums.sort_by("pos")["total"].to_numpy() / n_rows if n_rows else np.zeros(1)
         rotation = Rotation.drawn(centre, 64 * -(-max(min_bits, len(centre)) // 64), seed)
 
-        @F.arrow_udf("code BINARY, scale DOUBLE, error DOUBLE")
+        @F.arrow_udf("code BINARY, scale DOUBLE, error DOUBLE, tail DOUBLE")
         def quantized(embeddings: pa.Array) -> pa.Array:
             return rotation.quantize(embeddings)
 
-        coded = rows.withColumn("bits", quantized("embedding")).select("vec_id", "embedding", "bits.*")
-        return cls(materialize(coded), rotation)
+        coded = rows.select("vec_id", F.xxhash64("embedding").alias("digest"), quantized("embedding").alias("bits"))
+        return cls(rows, materialize(coded.select("vec_id", "digest", "bits.*")), rotation)
 
     def search(
         self, queries: DataFrame, k: int, deviations: float = 3.0, cell_numbers: int = CELL_NUMBERS
@@ -91,25 +112,38 @@ class BitIndex:
 
         A query never finds its own id. Scores are exact, in double precision, and ties go to the
         smaller id. A true neighbour is lost only if its estimate is more than ``deviations`` standard
-        errors too low. With fewer than ``k`` candidates all are returned, and with none, no rows.
+        errors too low. With fewer than ``k`` candidates all are returned, and with none, no rows. Other
+        columns are not read, whatever their names.
         """
-        asked, rotation = materialize(usable(queries)), self.rotation
-        group_rows = max(cell_numbers // len(rotation.centre), 1)
-        cells, blocks = self.rows.count() // group_rows + 1, asked.count() // group_rows + 1
-
-        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-            every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
-            placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-            return placed.withColumn(other, every).groupBy("cell", "block")
-
-        def nearest(cell: pa.Table, block: pa.Table) -> pa.Table:
-            return _nearest_in_cell(cell, block, rotation, k, deviations)
-
-        indexed = dealt(self.rows, "cell", cells, "block", blocks)
-        meetings = indexed.cogroup(dealt(asked, "block", blocks, "cell", cells))
-        found = meetings.applyInArrow(nearest, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
-        ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-        return ranked.select("query_id", "rank", "vec_id", "score")
+        rotation, group_rows = self.rotation, max(cell_numbers // len(self.rotation.centre), 1)
+        # Of equal vectors only the first k, or one more beside the query itself, can ever be found.
+        firsts = top_per_group(self.codes, ["digest", "code"], [F.col("vec_id")], k + 1, "copy").drop("digest", "copy")
+        codes, cells = _dealt(materialize(firsts), "cell", group_rows)
+        asked, blocks = _dealt(materialize(usable(queries)), "block", group_rows)
+
+        def meet(cell_rows: DataFrame, block_rows: DataFrame, work: Callable, schema: str) -> DataFrame:
+            meetings = cell_rows.groupBy("cell", "block").cogroup(block_rows.select("*", cells).groupBy("cell", "block"))
+            return meetings.applyInArrow(lambda cell, block: work(cell, block.sort_by("vec_id"), rotation), schema)
+
+        def best(found: DataFrame, n: int) -> DataFrame:
+            return top_per_group(found, ["query_id"], [F.desc("score"), F.col("vec_id")], n, "rank")
+
+        scanned, probes = codes.select("*", blocks), _PROBES_PER_NEIGHBOUR * k
+        estimated = best(meet(scanned, asked, partial(_best_estimates, n=probes), _FOUND_DDL), probes)
+        probed = materialize(best(self._scored(estimated, asked), k))
+        bars = probed.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bar"))
+        marking = partial(_within_reach, deviations=deviations)
+        marked = meet(scanned, asked.join(bars, "vec_id", "left"), marking, "cell INT, block INT, vec_id LONG, marks BINARY")
+        reranked = meet(marked.join(self.rows, "vec_id"), asked, partial(_best_scores, n=k), _FOUND_DDL)
+        found = best(reranked, k).unionByName(probed).dropDuplicates(["query_id", "vec_id"])
+        return best(found, k).select("query_id", "rank", "vec_id", "score")
+
+    def _scored(self, pairs: DataFrame, asked: DataFrame) -> DataFrame:
+        """The true ``score`` of a few (query_id, vec_id) for each query."""
+        queries = asked.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+        both = materialize(pairs.select("query_id", "vec_id")).join(self.rows, "vec_id").join(queries, "query_id")
+        products = F.zip_with("query", "embedding", lambda a, b: F.coalesce(a.cast("double") * b, F.lit(0.0)))
+        return both.select("query_id", "vec_id", F.aggregate(products, F.lit(0.0), lambda a, b: a + b).alias("score"))
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -127,41 +161,72 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
-def _nearest_in_cell(cell: pa.Table, block: pa.Table, rotation: Rotation, k: int, deviations: float) -> pa.Table:
-    if not len(cell) or not len(block):
+def _dealt(rows: DataFrame, name: str, group_rows: int) -> tuple[DataFrame, Column]:
+    """Stored rows with the ``name`` of their group, and a column that repeats a row for every such group."""
+    groups = rows.count() // group_rows + 1
+    placed = rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
+    return placed, F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias(name)
+
+
+def _estimates(cell: pa.Table, queries: np.ndarray, rotation: Rotation) -> Iterator[tuple[slice, np.ndarray]]:
+    """For a few queries at a time, the estimated inner product of each with each vector of the cell."""
+    code_bytes = rotation.bits // 8
+    by_place = Ragged.of_bytes(cell["code"].combine_chunks()).values.reshape(-1, code_bytes).T.astype(np.intp)
+    scale = cell["scale"].to_numpy()
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        rows = slice(first, first + _QUERIES_AT_ONCE)
+        norms = np.maximum(np.linalg.norm(queries[rows], axis=1, keepdims=True), np.finfo(float).tiny)
+        rotated = ((queries[rows] / norms) @ rotation.matrix).astype(np.float32)
+        sums = np.zeros((len(cell), len(rotated)), np.float32)
+        for table, codes in zip(_SIGNS @ rotated.T.reshape(code_bytes, 8, -1), by_place, strict=True):
+            sums += table.take(codes, axis=0)
+        yield rows, np.ascontiguousarray(sums.T) * scale * norms + queries[rows] @ rotation.centre[:, None]
+
+
+def _best_estimates(cell: pa.Table, block: pa.Table, rotation: Rotation, n: int) -> pa.Table:
+    ids, query_ids, found = cell["vec_id"].to_numpy(), block["vec_id"].to_numpy(), []
+    # One more, because one of them may be the query itself.
+    if n := min(n + 1, len(cell)):
+        for rows, estimates in _estimates(cell, rotation.dense(block["embedding"].combine_chunks()), rotation):
+            top = np.argpartition(estimates, -n, axis=1)[:, -n:]
+            columns = np.repeat(query_ids[rows], n), ids[top].ravel(), np.take_along_axis(estimates, top, 1).ravel()
+            found.append(pa.record_batch(list(columns), _FOUND).filter(columns[0] != columns[1]))
+    return pa.Table.from_batches(found, _FOUND)
+
+
+def _within_reach(cell: pa.Table, block: pa.Table, rotation: Rotation, deviations: float) -> pa.Table:
+    """The vectors whose upper bound reaches some query's ``bar``, with a bit for each query of the block."""
+    embeddings = block["embedding"].combine_chunks()
+    queries, tails, bars = rotation.dense(embeddings), rotation.tails(embeddings), block["bar"].fill_null(-np.inf)
+    widths = np.column_stack([deviations * np.linalg.norm(queries, axis=1), tails])
+    errors, marks = np.stack([cell["error"].to_numpy(), cell["tail"].to_numpy()]), [np.empty((0, len(cell)), np.uint8)]
+    for rows, estimates in _estimates(cell, queries, rotation):
+        marks.append(np.packbits(estimates + widths[rows] @ errors >= bars[rows].to_numpy()[:, None], axis=0))
+    by_vector = np.concatenate(marks).T
+    packed = Ragged.of_lengths(by_vector.ravel(), np.full(len(cell), by_vector.shape[1])).as_binary()
+    return cell.select(["cell", "block", "vec_id"]).append_column("marks", packed).filter(by_vector.any(axis=1))
+
+
+def _best_scores(marked: pa.Table, block: pa.Table, rotation: Rotation, n: int) -> pa.Table:
+    """Each query's ``n`` best true scores, summed in the order of the dimensions so that equal vectors tie."""
+    if not len(marked):
         return _FOUND.empty_table()
-    ids, scale, error = (cell[name].to_numpy() for name in ("vec_id", "scale", "error"))
-    codes = Ragged.of_bytes(cell["code"].combine_chunks()).values.reshape(len(cell), -1)
-    signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
-    by_dimension = np.ascontiguousarray(rotation.dense(cell["embedding"].combine_chunks()).T)
-    all_queries, all_query_ids = rotation.dense(block["embedding"].combine_chunks()), block["vec_id"].to_numpy()
-    # One more than k, because one of them may be the query itself.
-    probes, found = min(k + 1, len(cell)), []
-
-    for rows in spans(np.full(len(block), len(cell)), _ESTIMATES_AT_ONCE):
-        queries, query_ids = all_queries[rows], all_query_ids[rows]
-        norms = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), np.finfo(float).tiny)
-        # Estimates are for the unit query, and leave out its product with the centre, which all share.
-        estimates = (((queries / norms) @ rotation.matrix).astype(np.float32) @ signs.T) * scale
-        best = np.argpartition(estimates, -probes, axis=1)[:, -probes:]
-        query = np.repeat(np.arange(len(queries)), probes)
-        to_reach = _scores(queries, query, by_dimension, best.ravel()).reshape(-1, probes).min(axis=1, keepdims=True)
-
-        chosen = estimates + deviations * error >= (to_reach - queries @ rotation.centre[:, None]) / norms
-        chosen[query, best.ravel()] = True
-        query, vector = np.nonzero(chosen & (query_ids[:, None] != ids))
-        scores = _scores(queries, query, by_dimension, vector)
-        good = scores >= to_reach[query, 0]
-        query, vector, scores = query[good], vector[good], scores[good]
-        order = np.lexsort((ids[vector], -scores, query))
-        top = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+    vectors, queries = (rows["embedding"].combine_chunks() for rows in (marked, block))
+    of_vectors, of_queries = (np.ascontiguousarray(rotation.dense(rows).T) for rows in (vectors, queries))
+    long_vectors, long_queries = (rotation.tails(rows) > 0 for rows in (vectors, queries))
+    ids, query_ids, found = marked["vec_id"].to_numpy(), block["vec_id"].to_numpy(), []
+    marks = Ragged.of_bytes(marked["marks"].combine_chunks()).values.reshape(len(marked), -1).T
+    for place, eight in enumerate(marks):
+        query, vector = np.nonzero(np.unpackbits(eight[None], axis=0))
+        query += 8 * place
+        scores = np.zeros(len(query))
+        for own, other in zip(of_queries, of_vectors, strict=True):
+            scores += own.take(query) * other.take(vector)
+        for pair in np.flatnonzero(long_queries[query] & long_vectors[vector]):
+            own, other = np.array(queries[query[pair]].as_py()), np.array(vectors[vector[pair]].as_py())
+            scores[pair] = np.cumsum(own[: len(other)] * other[: len(own)])[-1]
+        is_self = query_ids[query] == ids[vector]
+        order = np.lexsort((ids[vector], -scores, is_self, query))
+        top = order[(np.arange(len(order)) - np.searchsorted(query, query) < n) & ~is_self[order]]
         found.append(pa.record_batch([query_ids[query[top]], ids[vector[top]], scores[top]], _FOUND))
-    return pa.Table.from_batches(found)
-
-
-def _scores(queries: np.ndarray, query: np.ndarray, by_dimension: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """True inner products of pairs, summed in the order of the dimensions so that equal vectors tie."""
-    total = np.zeros(len(query))
-    for of_queries, of_vectors in zip(queries.T, by_dimension, strict=True):
-        total += of_queries[query] * of_vectors[vector]
-    return total
+    return pa.Table.from_batches(found, _FOUND)
