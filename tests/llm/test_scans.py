@@ -11,12 +11,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_same, documents, numbered, odd_rows, prose, sample_rows, with_clashes
-from tests.support import data_dir, frame
-from tidetally.llm import queries
+from tests.support import data_dir, frame, physical_plan
+from tidetally.llm import licenses, queries, secrets
 from tidetally.llm.license_templates import PASSAGES, TEMPLATES
 from tidetally.llm.licenses import Banding, find_licenses
 from tidetally.llm.secrets import BASE_RULES, RULES, BlobLedger, Rule, scan_secrets
-from tidetally.llm.urls import BLOCK, GlobRule, SiteRule, WildcardAutomaton, judge_urls
+from tidetally.llm.urls import BLOCK, GlobRule, SiteRule, judge_urls, read_rules
+from tidetally.llm.wildcards import WildcardAutomaton
 from tidetally.storage import SharedPath
 
 # Every credential here is made up for the test.
@@ -30,10 +31,24 @@ SECRET_TEXTS = (
 )
 
 
+def either_case(word: str) -> str:
+    return "".join(f"[{letter}{letter.upper()}]" if letter.isalpha() else letter for letter in word)
+
+
+# The base rules once more, spelled out independently of the library's patterns.
+KEYWORDS = "|".join(map(either_case, ["password", "passwd", "secret", "token", "apikey", "api_key"]))
+PLAIN_RULES = (
+    Rule("assign", rf"""(?:{KEYWORDS})(?:"|'|) *(?::|=) *(?:"|'|)([-\w+/.=]+)""", 1, 12),
+    Rule("access", r"AKIA[A-Z\d]+", 0, 18),
+    Rule("hex", r"[\da-f]+", 0, 16),
+)
+
+
 def matches(text: str | None, rules=RULES) -> list[tuple]:
+    plain = dict(zip(BASE_RULES, PLAIN_RULES, strict=True))
     found = [
         (match.start(rule.group), order, rule.kind, match.end(rule.group))
-        for order, rule in enumerate(rules)
+        for order, rule in enumerate(plain.get(rule, rule) for rule in rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
     ]
@@ -67,6 +82,16 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert scan([*history, ("a", 2, new)], [*BASE_RULES[:2], Rule("hex", "[0-9a-f]{17,}")]) == 8
 
 
+def test_a_rescan_moves_no_text_that_it_has_seen(as_if_large, tmp_path, monkeypatch):
+    rows, plans, scan = numbered([prose(seed, 20) for seed in range(9)]), [], secrets._scan
+    scan_secrets(documents(as_if_large, rows), str(tmp_path))
+    monkeypatch.setattr(secrets, "_scan", lambda blobs, rules: plans.append(physical_plan(blobs)) or scan(blobs, rules))
+    later = frame(as_if_large, [*rows, (9, SECRET_TEXTS[0])], "doc_id BIGINT, text STRING")
+    assert scan_secrets(later, str(tmp_path)).where("size(findings) > 0").count() == 1
+    below_the_filter = plans[0].partition("LeftSemi")[2].partition("BroadcastExchange")[0]
+    assert "text#" in below_the_filter and "Exchange" not in below_the_filter
+
+
 def test_secrets_of_the_sample(spark):
     def listed(found):
         return ",".join(":".join(map(str, span)) for span in found)
@@ -91,9 +116,6 @@ def test_every_template_is_found_wherever_it_begins(as_if_large):
             doc_id = 1000 + len(rows)
             rows.append((doc_id, f"{prose(doc_id, before)} {commented} {prose(-doc_id, after)}"))
             expected.append((doc_id, before, license_id, 1.0))
-            # This header quotes its own license's short notice.
-            if wording.startswith("Licensed under"):
-                expected.append((doc_id, before + 1, license_id, 1.0))
     found = find_licenses(documents(as_if_large, rows))
     assert_same(found.select("key.doc_id", "first_word", "license", "containment"), expected)
 
@@ -130,24 +152,113 @@ def test_bands_reach_the_recall_for_the_shortest_template(spark):
         find_licenses(documents(spark, rows), [("short", "two words")])
 
 
-def test_licenses_of_the_sample_equal_a_search_for_each_wording(spark):
-    def licenses(text):
-        spaced = f" {' '.join(license_words(text))} "
-        return sorted({name for name, wording in TEMPLATES if f" {' '.join(license_words(wording))} " in spaced})
+def license_shingles(text: str | None) -> list[tuple]:
+    words = license_words(text or "")
+    return list(zip(words, words[1:], words[2:], strict=False))
+
+
+TEMPLATE_SHINGLES = [(name, license_shingles(wording)) for name, wording in TEMPLATES]
 
-    expected = [(doc_id, ",".join(licenses(text))) for doc_id, text in sample_rows()]
+
+def notices_by_containment(text: str | None) -> list[tuple]:
+    """(first word, license, containment) from trying every template at every word."""
+    own, found, groups = license_shingles(text), [], []
+    present = set(own)
+    for number, (name, shingles) in enumerate(TEMPLATE_SHINGLES):
+        wanted, reach = set(shingles), len(shingles) + (len(shingles) + 2 + 9) // 10
+        for at in range(len(own) if wanted & present else 0):
+            if own[at] in wanted and (at == 0 or own[at - 1] not in wanted):
+                shared = wanted.intersection(own[at : at + reach])
+                if len(shared) / len(wanted) >= 0.9:
+                    last = max(own.index(shingle, at) for shingle in shared) + 2
+                    found.append((at, last, (len(wanted) - 2 * len(shared), at, number, name, len(shared) / len(wanted))))
+    for match in sorted(found):
+        if not groups or match[0] > max(last for _, last, _ in groups[-1]):
+            groups.append([])
+        groups[-1].append(match)
+    best = [(at, name, share) for _, at, _, name, share in (min(match[2] for match in group) for group in groups)]
+    grants = [at for at, name, _ in best if name != "Proprietary"]
+    return [notice for notice in best if notice[0] in grants or not any(0 <= at - notice[0] <= 60 for at in grants)]
+
+
+def test_notices_equal_containment_at_every_word(as_if_large):
+    dice = random.Random(0)
+
+    def mangled() -> str:
+        words = dice.choice(PASSAGES)[1].split()
+        for at in dice.sample(range(len(words)), dice.randint(0, 2)):
+            words[at] = dice.choice(["", "other", f"{words[at]} {words[at - 1]}"])
+        return " ".join([*words, prose(dice.random(), dice.choice([0, 0, 3, 70]))])
+
+    rows = numbered([" ".join(mangled() for _ in range(6)) for _ in range(150)])
+    found = find_licenses(documents(as_if_large, rows)).select("key.doc_id", "first_word", "license", "containment")
+    assert_same(found, [(doc_id, *notice) for doc_id, text in rows for notice in notices_by_containment(text)])
+
+
+def test_licenses_of_the_sample(spark):
+    expected = [(doc_id, notices_by_containment(text)) for doc_id, text in sample_rows()]
     assert any(found for _, found in expected)
-    assert_same(queries.license_notices(spark, data_dir("sf0.001")).select("doc_id", "licenses"), expected)
+    assert_same(queries.license_notices(spark, data_dir("sf0.001")).select("doc_id", "notices"), expected)
+
+
+def test_each_standard_header_gets_its_own_license_and_no_other(spark):
+    def gnu(name: str, version: str) -> str:
+        return (
+            "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU "
+            f"{name} General Public License as published by the Free Software Foundation; either version {version} "
+            "of the License, or (at your option) any later version."
+        )
+
+    two_clauses = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met: 1. Redistributions of source code must retain the above copyright "
+        "notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must "
+        "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution."
+    )
+    headers = {
+        "GPL-2.0": gnu("", "2"),
+        "GPL-3.0": gnu("", "3"),
+        "AGPL-3.0": gnu("Affero", "3"),
+        "LGPL-3.0": gnu("Lesser", "3"),
+        "LGPL-2.1": gnu("Lesser", "2.1"),
+        "CC-BY-NC-4.0": "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
+        "BSD-2-Clause": two_clauses,
+        "BSD-3-Clause": f"{two_clauses} 3. Neither the name of Made Up Things, Inc. nor the names of its contributors "
+        "may be used to endorse or promote products derived from this software without specific prior written "
+        "permission.",
+    }
+    rows = numbered([f"Copyright 2020 Made Up Things, Inc. All rights reserved.\n{text}" for text in headers.values()])
+    assert_same(find_licenses(documents(spark, rows)).select("key.doc_id", "license"), enumerate(headers))
+
+
+def test_a_long_text_may_be_all_notices(spark):
+    text = "".join(f"Copyright {n} {'made up name ' * 17}All rights reserved.\n" for n in range(40_000))
+    assert len(text) > 10**7
+    assert find_licenses(documents(spark, [(1, text)])).count() == 40_000
+
+
+def test_a_catalogue_too_large_to_broadcast(as_if_large, monkeypatch):
+    monkeypatch.setattr(licenses, "broadcast_if_few", lambda rows: rows.hint("shuffle_hash"))
+    wordings = [(n, f"license {n}", prose(n, 200)) for n in range(500)]
+    catalogue = frame(as_if_large, wordings, "template INT, license STRING, text STRING")
+    docs = documents(as_if_large, [(1, f"{prose(-1_000, 30)} {prose(77, 190)}"), (2, prose(1_001, 300))])
+    assert_same(find_licenses(docs, catalogue).select("key.doc_id", "first_word", "template"), [(1, 30, 77)])
+
+
+GLOB_TOKENS = ["a", "b", "/", "é", "*", "?", "\\*", "[a/]", "[é/]"]
 
 
 def as_regex(glob: str) -> str:
     wildcards = {"?": "[^/]", "*": "[^/]*"}
-    tokens = re.findall(r"\\.|\*+|.", glob, re.DOTALL)
+    wildcards |= {choice: choice for choice in ("[a/]", "[é/]")}
+    tokens = re.findall(r"\\.|\*+|\[..]|.", glob, re.DOTALL)
     return "".join(".*" if token.startswith("**") else wildcards.get(token, re.escape(token[-1])) for token in tokens)
 
 
 @given(
-    st.lists(st.lists(st.sampled_from(["a", "b", "/", "é", "*", "?", "\\*"]), max_size=7).map("".join), max_size=40),
+    st.lists(st.lists(st.sampled_from(GLOB_TOKENS), max_size=7).map("".join), max_size=40),
     st.lists(st.text("ab/é*😀", max_size=8), max_size=20),
 )
 def test_the_automaton_equals_regular_expressions(globs, texts):
@@ -187,7 +298,8 @@ def test_site_rules_on_odd_urls(spark):
         "page.page_id", "host", "path", "rule", "verdict"
     )
     expected = [(page_id, *longest_rule(url)) for page_id, url in rows]
-    assert_same(judged, [(*row[:4], row[4] or "open") for row in expected])
+    in_canonical_form = {5: "allow", 6: "allow", 12: "block"}
+    assert_same(judged, [(*row[:4], row[4] or in_canonical_form.get(row[0], "open")) for row in expected])
 
 
 def test_globs_decide_where_no_site_rule_does(spark):
@@ -208,8 +320,39 @@ def test_globs_decide_where_no_site_rule_does(spark):
     assert judge_urls(pages, [], [GlobRule(BLOCK, "**")]).where("verdict = 'block'").count() == len(urls)
 
 
+def test_disguised_urls_are_judged_by_what_they_point_to(spark):
+    blocked = [
+        "example.org:80/es/", "example.org./es/", "me:x@example.org:1/es/", "example.org.//x/../%45s/.", "x.net/a.EXE",
+        "x.net/a.%65xe", "x.net/a.%2565xe", "free-bets.net", "ok.net@casino.net/", "ｃasino。net/", "x.xxx:8080",
+    ]
+    allowed = ["oilspills.net/", "antispam.net/", "casino@x.net/", "x.net/a.exe/", "example.org:80/es/../fr"]
+    pages = frame(spark, [(f"http://{url}",) for url in blocked + allowed], "url STRING")
+    expected = [(f"http://{url}", "block" if url in blocked else "allow") for url in blocked + allowed]
+    assert_same(judge_urls(pages, queries.SITE_RULES).select("page.url", "verdict"), expected)
+
+
+def test_rules_from_a_table_give_the_same_verdicts_in_several_passes(spark):
+    rows = [*((1, BLOCK, f"site{n}.net") for n in range(40)), (1, "allow", "site7.net/ok"), (2, "x", "**z"), (3, None, "")]
+    sites, globs = read_rules(frame(spark, [*rows, (0, "y", "**/z")], "priority INT, verdict STRING, pattern STRING"))
+    verdicts = {"a.site39.net/z": BLOCK, "site7.net/ok/1": "allow", "site0.net:1": BLOCK, "b.net/z": "y", "b.net/az": "x"}
+    pages = frame(spark, [(f"a://{url}",) for url in verdicts], "url STRING")
+    judged = judge_urls(pages, sites, globs, automaton_bits=5_000).select("page.url", "verdict")
+    assert_same(judged, [(f"a://{url}", verdict) for url, verdict in verdicts.items()])
+
+
+def test_a_url_steps_few_words_however_many_rules_there_are():
+    automaton = WildcardAutomaton([SiteRule(BLOCK, f"site{n}.example.net").glob for n in range(10_000)])
+    urls = pa.array([f".www.site{n}.example.net/a" for n in range(9_990, 10_010)])
+    assert automaton.first_matches(urls).tolist() == [*range(9_990, 10_000), *[-1] * 10]
+    assert automaton.words > 3_000 and automaton.live_words(urls)[2].sum() <= 20
+
+
 def test_urls_of_the_sample(spark):
+    def judged(url):
+        host, path, rule, verdict = longest_rule(url)
+        unwanted = {"casino", "bets", "xxx", "adult", "pills", "spam", "ads"} & set(re.split("[.-]", host))
+        return host, path, rule, verdict or ("block" if unwanted else "allow")
+
     pages = pq.read_table(f"{data_dir('sf0.01')}/pages.parquet").to_pylist()
-    judged = queries.url_verdicts(spark, data_dir("sf0.01"))
-    result = judged.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict)")
-    assert_same(result, [(page["page_id"], *longest_rule(page["url"])) for page in pages])
+    result = queries.url_verdicts(spark, data_dir("sf0.01")).drop("glob")
+    assert_same(result, [(page["page_id"], *judged(page["url"])) for page in pages])

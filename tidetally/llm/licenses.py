@@ -2,8 +2,8 @@
 
 A notice is a tiny part of its document, so a signature of the whole text would never find it. Texts
 and templates are cut into windows of a few shingles instead. A window that shares a band with a
-template's says where that template would begin, and the template's shingles are then looked up in
-the words around that place. Only ids and positions are shuffled before that check.
+template's says where to look, and that template's shingles are then counted in every stretch nearby.
+That check goes row by row over blocks of words, so it needs no more memory for many notices than for one.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidetally.functions.numbers import floor_to
 from tidetally.llm.columns import document_key, let, whole_text
-from tidetally.llm.license_templates import TEMPLATES
+from tidetally.llm.license_templates import PROPRIETARY, TEMPLATES
 from tidetally.storage import broadcast_if_few, materialize
 
-# The templates and their bands are broadcast, at about four rows for each character.
-MOST_TEMPLATE_CHARS = 500_000
-
 _SHINGLE_WORDS = 3
+_BLOCK_WORDS = 32
+# "All rights reserved" is only part of a copyright line if a license follows within so many words.
+_GRANT_WORDS = 60
 
 
 @dataclass(frozen=True)
@@ -51,43 +52,53 @@ class Banding:
 
 def find_licenses(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    templates: Sequence[tuple[str, str]] | DataFrame = TEMPLATES,
     containment: float = 0.9,
     banding: Banding = Banding(),
 ) -> DataFrame:
-    """(key, first_word, license, template, containment) for each notice in the rows of (doc_id, text).
+    """(key, first_word, last_word, license, template, containment) for each notice in rows of (doc_id, text).
 
-    ``key.doc_id`` is the document's id, and ``template`` a position in ``templates``, which are pairs
-    of a license and a wording. Words are runs of letters and digits in lower case, so line breaks,
-    comment marks and punctuation do not matter. A notice is a stretch of about a template's length
-    that holds ``containment`` of its distinct three-word shingles. It begins at ``first_word``, counted
-    from 0. Of templates that begin at one word, the best contained and then the longest wins.
+    ``key.doc_id`` is the document's id. ``templates`` are pairs of a license and a wording, numbered from 0,
+    or a table of (template, license, text) of any size. Words are runs of letters and digits in lower case,
+    counted from 0, so line breaks, comment marks and punctuation do not matter. A match begins where a run
+    of a template's three-word shingles does, is longer than the template by at most what it may lack, and
+    holds ``containment`` of the distinct shingles. Of matches that overlap, the notice is the one with the
+    most shingles found less those missing, and then the first. Reserving all rights is no notice if a
+    license follows.
 
     Null, empty and very short texts have no notices, and a text of any length is searched whole. Null
-    ids are kept. Rows equal in doc_id and text are one document. No rows give no rows.
+    ids are kept. Rows equal in doc_id and text are one document. Other columns are not read, whatever
+    their names. No rows give no rows.
     """
     if banding.stride > banding.window:
         raise ValueError("windows must not leave gaps")
-    known = _stored_templates(docs.sparkSession, templates)
+    known = _stored_templates(docs.sparkSession, templates, containment)
     keyed = docs.select(document_key().alias("key"), whole_text().alias("text"))
 
-    index = _bands(known, "template", banding, stride=1).withColumnRenamed("at", "template_at")
+    of_templates = _bands(known.select(F.struct("template", "reach").alias("owner"), "words"), "owner", banding, stride=1)
+    index = materialize(of_templates.select("band", "owner.*").distinct())
     bands = _bands(keyed.select("key", _words(F.col("text")).alias("words")), "key", banding, banding.stride)
-    hits = bands.join(F.broadcast(materialize(index)), "band")
-    starts = hits.groupBy("key").agg(
-        F.collect_set(F.struct("template", (F.col("at") - F.col("template_at")).alias("start"))).alias("starts")
-    )
-    return _verified(keyed, materialize(starts), known, containment, banding.window)
+    at, reach = F.col("at"), F.col("reach")
+    nearby = (floor_to(edge, _BLOCK_WORDS) for edge in (F.greatest(at - reach, F.lit(0)), at + banding.window + reach))
+    hits = bands.join(broadcast_if_few(index), "band").select("key", "template", *nearby).distinct()
+    blocks = F.explode(F.sequence("first", "last", F.lit(_BLOCK_WORDS))).alias("block")
+    candidates = materialize(hits.toDF("key", "template", "first", "last").select("key", "template", blocks).distinct())
+    matches = _measured(_occurrences(keyed, candidates, known)).where(F.col("containment") >= containment)
+    return _notices(matches)
 
 
-def _stored_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    licenses, wordings = zip(*templates, strict=True)
-    if sum(map(len, wordings)) > MOST_TEMPLATE_CHARS:
-        raise ValueError(f"templates may have {MOST_TEMPLATE_CHARS} characters in all; scan for them in several runs")
-    numbers = pa.array(range(len(templates)), pa.int32())
-    rows = spark.createDataFrame(pa.table({"template": numbers, "license": licenses, "text": wordings}))
-    known = materialize(rows.coalesce(1).select("template", "license", _words(F.col("text")).alias("words")))
-    if not known.where(F.size("words") < _SHINGLE_WORDS).isEmpty():
+def _stored_templates(
+    spark: SparkSession, templates: Sequence[tuple[str, str]] | DataFrame, containment: float
+) -> DataFrame:
+    """(template, license, words, reach), where ``reach`` is the most shingles in a match."""
+    if not isinstance(templates, DataFrame):
+        licenses, wordings = zip(*templates, strict=True)
+        numbers = pa.array(range(len(templates)), pa.int32())
+        templates = spark.createDataFrame(pa.table({"template": numbers, "license": licenses, "text": wordings}))
+    worded, length = templates.select("template", "license", _words(whole_text()).alias("words")), F.size("words")
+    reach = length - _SHINGLE_WORDS + 1 + F.ceil(length * (1 - containment)).cast("int")
+    known = materialize(worded.withColumn("reach", reach))
+    if not known.where(length < _SHINGLE_WORDS).isEmpty():
         raise ValueError(f"a template needs at least {_SHINGLE_WORDS} words")
     return known
 
@@ -123,32 +134,59 @@ def _bands(texts: DataFrame, owner: str, banding: Banding, stride: int) -> DataF
     return seeded.select(owner, "at", F.least(*permuted).alias("band"))
 
 
-def _verified(docs: DataFrame, starts: DataFrame, known: DataFrame, containment: float, window: int) -> DataFrame:
-    texts = docs.join(broadcast_if_few(starts.select("key")), "key", "left_semi")
-    worded = texts.join(starts.hint("shuffle_hash"), "key").withColumn("words", _words(F.col("text")))
-    candidates = worded.select("key", "words", F.inline("starts"))
-    own_shingles = F.array_distinct(_shingles(F.col("words")))
-    wanted = known.select("template", "license", F.size("words").alias("length"), own_shingles.alias("wanted"))
+def _occurrences(docs: DataFrame, candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Where each template's shingles are ``at`` within its (key, template, block) candidates."""
+
+    def cut(words: Column) -> Column:
+        size = _BLOCK_WORDS + _SHINGLE_WORDS - 1
+        return F.transform("blocks", lambda at: F.struct(at.alias("block"), F.slice(words, at + 1, size).alias("words")))
 
-    # The start is known to within a window, and edits may have stretched the notice.
-    slack = F.ceil(F.col("length") * (1 - containment)).cast("int") + window
-    begin = F.greatest(F.col("start") - slack, F.lit(0))
-    stretch = F.slice("words", begin + 1, F.greatest(F.col("start") + F.col("length") + slack - begin, F.lit(0)))
-    stretches = candidates.join(F.broadcast(wanted), "template").select(
-        "key", "template", "license", "length", "wanted", begin.alias("begin"), stretch.alias("stretch")
+    asked = materialize(candidates.groupBy("key").agg(F.collect_set("block").alias("blocks")))
+    texts = docs.join(broadcast_if_few(asked.select("key")), "key", "left_semi").dropDuplicates(["key"])
+    blocks = texts.join(asked, "key").select("key", F.inline(let(_words(F.col("text")), cut)))
+    shingles = blocks.join(candidates, ["key", "block"]).select(
+        "key", "template", "block", F.posexplode(_shingles(F.col("words"))).alias("place", "shingle")
     )
+    distinct = known.withColumn("words", F.array_distinct(_shingles(F.col("words")))).withColumn("size", F.size("words"))
+    wanted = materialize(distinct.withColumn("shingle", F.explode("words")).drop("words"))
+    return shingles.join(wanted, ["template", "shingle"]).withColumn("at", F.col("block") + F.col("place"))
 
-    def overlap(found: Column) -> Column:
-        shared = F.array_intersect(found, F.col("wanted"))
-        first_word = F.col("begin") + F.array_position(found, F.get(shared, 0)) - 1
-        return F.struct(first_word.alias("first_word"), (F.size(shared) / F.size("wanted")).alias("containment"))
-
-    measured = stretches.repartition("key").withColumn("overlap", let(_shingles(F.col("stretch")), overlap))
-    # A stretch that was taken a little too far on finds the same notice again, without its beginning.
-    in_order = Window.partitionBy("key", "template").orderBy("overlap.first_word", F.desc("overlap.containment"))
-    advance = F.col("overlap.first_word") - F.lag("overlap.first_word").over(in_order)
-    notices = measured.where(F.col("overlap.containment") >= containment).withColumn("advance", advance)
-    notices = notices.where(F.col("advance").isNull() | (2 * F.col("advance") >= F.col("length")))
-    best = F.max(F.struct("overlap.containment", "length", "template", "license")).alias("best")
-    chosen = notices.groupBy("key", "overlap.first_word").agg(best)
-    return chosen.select("key", "first_word", "best.license", "best.template", "best.containment")
+
+def _measured(occurrences: DataFrame) -> DataFrame:
+    """The stretch from the beginning of each run of occurrences, with the distinct shingles ``found`` in it.
+
+    An occurrence counts for the stretches that reach it and begin after the same shingle's previous one.
+    Those begin in one interval, so a running sum over the intervals' edges measures all stretches at once.
+    """
+    at, per_template = F.col("at"), Window.partitionBy("key", "template")
+    repeats = F.lag(at).over(Window.partitionBy("key", "template", "shingle").orderBy(at))
+    marked = occurrences.repartition("key").withColumns(
+        {
+            "counts_from": F.greatest(repeats, at - F.col("reach")) + 1,
+            "begins_run": ~F.lag(at).over(per_template.orderBy(at)).eqNullSafe(at - 1),
+        }
+    )
+    # An interval is left at the occurrence itself, after all that enter there.
+    edges = marked.withColumn("change", F.explode(F.lit([1, -1]))).withColumn(
+        "first_word", F.when(F.col("change") > 0, F.col("counts_from")).otherwise(at)
+    )
+    before = per_template.orderBy("first_word", F.desc("change")).rowsBetween(Window.unboundedPreceding, -1)
+    counted = edges.withColumns(
+        {"found": F.sum("change").over(before), "last_word": F.max(at).over(before) + _SHINGLE_WORDS - 1}
+    )
+    stretches = counted.where(F.col("begins_run") & (F.col("change") < 0))
+    return stretches.withColumn("containment", F.col("found") / F.col("size"))
+
+
+def _notices(matches: DataFrame) -> DataFrame:
+    first_word, in_order = F.col("first_word"), Window.partitionBy("key").orderBy("first_word")
+    overlaps = first_word <= F.max("last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    grouped = matches.withColumn("is_new", ~overlaps.eqNullSafe(True)).withColumn(
+        "group", F.count_if("is_new").over(in_order)
+    )
+    fields = F.struct("first_word", "last_word", "license", "template", "containment")
+    badness = F.struct(F.col("size") - 2 * F.col("found"), "first_word", "template")
+    best = grouped.groupBy("key", "group").agg(F.min_by(fields, badness).alias("best")).select("key", "best.*")
+    is_grant = ~F.col("license").eqNullSafe(PROPRIETARY)
+    granted = F.bool_or(is_grant).over(in_order.rangeBetween(0, _GRANT_WORDS))
+    return best.withColumn("granted", granted).where(is_grant | ~F.col("granted")).drop("granted")

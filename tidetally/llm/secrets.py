@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetally.llm.columns import whole_text
-from tidetally.storage import SharedPath, materialize
+from tidetally.storage import BROADCAST_ROWS, SharedPath, materialize
 
 _LEDGER = "blob_id BINARY, rule_versions ARRAY<STRING>, spans ARRAY<STRUCT<rule_version: STRING, start: INT, end: INT>>"
 
@@ -80,8 +80,8 @@ def scan_secrets(
 
     ``findings`` lists (kind, start, end) in code points, end exclusive, by start and then in the order
     of ``rules``. It is empty for a null or empty text, and a text of any length is scanned whole. Rows
-    with null or repeated keys each keep their row, and no rows give no rows. The ledger holds
-    positions only, never the secrets.
+    with null or repeated keys each keep their row, and no rows give no rows. Other columns are not
+    read, whatever their names. The ledger holds positions only, never the secrets.
     """
     ledger = BlobLedger(SharedPath(versions.sparkSession, ledger_folder))
     texts = versions.select(F.struct(*keys).alias("path"), whole_text().alias("text"))
@@ -89,7 +89,10 @@ def scan_secrets(
     paths = materialize(addressed.drop("text"))
 
     unseen = materialize(_unseen(paths, ledger.entries(), rules))
-    if not unseen.isEmpty():
+    if n_unseen := unseen.count():
+        # After a first scan few blobs are new, and the others are left out before any text is shuffled.
+        if n_unseen <= min(BROADCAST_ROWS, paths.count() // 2):
+            addressed = addressed.join(F.broadcast(unseen.select("blob_id")), "blob_id", "left_semi")
         spans = _scan(addressed.join(unseen.hint("shuffle_hash"), ["blob_id", "path"]), rules)
         ledger.append(unseen.drop("path").join(spans, "blob_id", "left"))
 

@@ -1,31 +1,34 @@
-"""URL filters: all rules as one bit-parallel automaton, run once over each canonical URL.
+"""URL filters: site rules and globs, each list run as one bit-parallel automaton over every URL.
 
-This is Shift-And with wildcards (Navarro and Raffinot, 2002). Every character of every pattern is a
-bit in a row of 64-bit words, set while the pattern matches up to there. Reading a character shifts
-the row and masks it, and a bit that stands before a star may also stay. So a URL costs its length
-times the number of words, whatever the patterns are, and nothing backtracks.
-
-The canonical form is ``.`` + host + path, so that ``*.example.org/**`` fits the host itself too.
+A URL is matched as ``.`` + host + path, so that ``*.example.org/**`` fits the host itself too. Site rules
+first see it as it is written. If none fits, all rules see its canonical form, in which a port, a user
+name, escapes, upper case or dot segments can no longer hide what it points to.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidetally.llm.arrays import Ragged, spans
+from tidetally.llm.wildcards import WildcardAutomaton, escaped
+from tidetally.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-_STATE_WORDS_AT_ONCE = 1 << 20
-_ONE, _TOP_BIT = np.uint64(1), np.uint64(63)
+# The most that the masks of one automaton may take: a bit for each character times each distinct one.
+AUTOMATON_BITS = 1 << 29
+
+_OUTCOME = pa.struct(dict.fromkeys(("rule", "glob", "verdict"), pa.string()))
+# Escapes are undone so many times, since a percent sign can itself be escaped.
+_DECODINGS = 3
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class SiteRule:
 
     verdict: str
     host: str
-    path: str
+    path: str = "/"
 
     @property
     def name(self) -> str:
@@ -42,90 +45,42 @@ class SiteRule:
 
     @property
     def glob(self) -> str:
-        return "*." + re.sub(r"([*?\\])", r"\\\1", self.name) + "**"
+        return f"*.{escaped(self.name)}**"
 
 
 @dataclass(frozen=True)
 class GlobRule:
-    """Fits a whole canonical URL.
-
-    ``**`` is any run of characters, ``*`` any run without a slash, and ``?`` one character but a slash.
-    A backslash makes the next character literal.
-    """
+    """Fits a whole canonical URL; see ``WildcardAutomaton`` for the syntax."""
 
     verdict: str
     glob: str
 
 
-# Words in a host name that mark gambling, adult, drug or spam sites, and endings of programs.
+# Words of a host name that mark gambling, adult, drug, spam or advertising sites, and endings of programs.
 UNWANTED_HOST_WORDS = (
-    "casino", "poker", "-bets.", "betting", "porn", "xxx", ".adult", "pills", "viagra", "spam", ".ads-", ".ads."
+    "casino", "poker", "bets", "betting", "porn", "xxx", "adult", "pills", "viagra", "spam", "ads"
 )
-PROGRAM_ENDINGS = (".exe", ".msi", ".apk", ".dmg")
+PROGRAM_ENDINGS = ("exe", "msi", "apk", "dmg")
 DEFAULT_GLOBS = (
-    *(GlobRule(BLOCK, f"*{word}**") for word in UNWANTED_HOST_WORDS),
-    *(GlobRule(BLOCK, f"*/**{ending}") for ending in PROGRAM_ENDINGS),
+    *(GlobRule(BLOCK, f"*[._-]{word}[._/-]**") for word in UNWANTED_HOST_WORDS),
+    *(GlobRule(BLOCK, f"*/**.{ending}") for ending in PROGRAM_ENDINGS),
 )
 
 
-class WildcardAutomaton:
-    """Tells for many texts at once which of a list of globs is the first to match."""
-
-    def __init__(self, globs: Sequence[str]):
-        patterns = [re.findall(r"\\.|\*+|.", glob, re.DOTALL) for glob in globs]
-        literals = {token[-1] for tokens in patterns for token in tokens if token[0] not in "*?"}
-        self.alphabet = np.array(sorted(map(ord, literals | {"/"})), np.uint32)
-        # One symbol for each character that the patterns name, and a last one for all others.
-        symbol_of = {chr(point): symbol for symbol, point in enumerate(self.alphabet)}
-        no_slash = np.arange(len(self.alphabet) + 1) != symbol_of["/"]
-
-        bits = sum(1 + sum(token[0] != "*" for token in tokens) for tokens in patterns)
-        self.words = bits // 64 + 1
-        enters, stays = np.zeros((2, len(no_slash), 64 * self.words), bool)
-        starts, ends = np.zeros((2, 64 * self.words), bool)
-        bit = -1
-        for tokens in patterns:
-            # No symbol enters a start bit, so nothing leaks in from the pattern before.
-            bit += 1
-            starts[bit] = True
-            for token in tokens:
-                if token[0] == "*":
-                    stays[:, bit] |= no_slash | (len(token) > 1)
-                else:
-                    bit += 1
-                    enters[no_slash if token == "?" else symbol_of[token[-1]], bit] = True
-            ends[bit] = True
-        self.enters, self.stays, self.starts, self.ends = (
-            np.packbits(mask, axis=-1, bitorder="little").view("<u8") for mask in (enters, stays, starts, ends)
-        )
-        self.glob_of_bit = np.cumsum(starts) - 1
-
-    def first_matches(self, texts: pa.Array) -> np.ndarray:
-        """For each text the number of the first glob that matches all of it, or -1."""
-        parts = spans(np.full(len(texts), self.words), _STATE_WORDS_AT_ONCE)
-        return np.concatenate([np.empty(0, np.int64), *(self._run(texts[rows]) for rows in parts)])
-
-    def _run(self, texts: pa.Array) -> np.ndarray:
-        points = np.frombuffer(Ragged.of_bytes(texts).values.tobytes().decode().encode("utf-32-le"), "<u4")
-        nearest = np.minimum(np.searchsorted(self.alphabet, points), len(self.alphabet) - 1)
-        symbols = np.where(self.alphabet[nearest] == points, nearest, len(self.alphabet))
-
-        # With the longest texts first, those that are still being read are always the first rows.
-        lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
-        order = np.argsort(-lengths)
-        begins = (np.cumsum(lengths) - lengths)[order]
-        states = np.tile(self.starts, (len(texts), 1))
-        for position, unread in enumerate(np.searchsorted(-lengths[order], -np.arange(lengths.max()))):
-            active, symbol = states[:unread], symbols[begins[:unread] + position]
-            shifted = active << _ONE
-            shifted[:, 1:] |= active[:, :-1] >> _TOP_BIT
-            active[:] = shifted & self.enters[symbol] | active & self.stays[symbol]
-
-        matched = (states & self.ends)[np.argsort(order)]
-        word = (matched != 0).argmax(axis=1)
-        bits = matched[np.arange(len(texts)), word]
-        lowest = np.frexp((bits & (~bits + _ONE)).astype(np.float64))[1] - 1
-        return np.where(bits != 0, self.glob_of_bit[64 * word + lowest], -1)
+def read_rules(table: DataFrame) -> tuple[list[SiteRule], list[GlobRule]]:
+    """The site rules and the globs in a table of (priority, verdict, pattern), by rising priority.
+
+    A pattern with a wildcard is a glob. Any other is a host, as block lists have them, or a host and a path.
+    """
+    sites, globs = [], []
+    rows = table.where((F.col("pattern") != "") & F.col("verdict").isNotNull()).sort("priority", "pattern", "verdict")
+    for verdict, pattern in rows.select("verdict", "pattern").toLocalIterator():
+        if escaped(pattern) == pattern:
+            host, _, path = pattern.partition("/")
+            sites.append(SiteRule(verdict, host.lower(), f"/{path}"))
+        else:
+            globs.append(GlobRule(verdict, pattern))
+    return sites, globs
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -135,34 +90,69 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
+def canonical(address: str) -> str:
+    """A host and path in lower case, without user, port, final dot, escapes, dot segments or doubled slashes."""
+    authority, _, path = address.replace("\\", "/").partition("/")
+    host = re.sub(r":[0-9]*\Z", "", authority.rpartition("@")[2])
+    for _ in range(_DECODINGS):
+        host, path = unquote(host), unquote(path)
+    if not host.isascii():
+        with suppress(UnicodeError):
+            host = host.encode("idna").decode()
+    resolved = posixpath.normpath(f"/{path.lstrip('/')}")
+    is_folder = f"/{path}".endswith(("/", "/.", "/..")) and resolved != "/"
+    return f"{host.strip('.')}{resolved}{'/' * is_folder}".lower()
+
+
 def judge_urls(
-    pages: DataFrame, sites: Sequence[SiteRule], globs: Sequence[GlobRule] = DEFAULT_GLOBS, default: str = ALLOW
+    pages: DataFrame,
+    sites: Sequence[SiteRule],
+    globs: Sequence[GlobRule] = DEFAULT_GLOBS,
+    default: str = ALLOW,
+    automaton_bits: int = AUTOMATON_BITS,
 ) -> DataFrame:
     """(page, host, path, rule, glob, verdict) for each row with a url; ``page`` is the row as a struct.
 
-    The longest site rule that fits decides, and of equally long ones the first. Where none fits,
-    ``rule`` is null and the first of ``globs`` that fits decides, or else ``default``. A null, empty or
-    malformed url has an empty host and path. A url of any length is read whole. Repeated rows each get
-    their row, and no rows give no rows. Every task holds the rules: about a byte per character of a
-    rule for each four distinct characters in them.
+    The longest site rule that fits the url as it is written decides, and of equally long ones the first.
+    Where none does, ``rule`` is null and the longest that fits its canonical form decides, or else the
+    first of ``globs``, or else ``default``. A null, empty or malformed url has an empty host and path. A url
+    of any length is read whole. Other columns may have any names. Repeated rows each get their row, and no
+    rows give no rows. Rules beyond ``automaton_bits`` are applied in further passes over the stored rows.
     """
-    ranked = [*sorted(sites, key=lambda site: -len(site.name)), *globs]
-    automaton = WildcardAutomaton([rule.glob for rule in ranked])
-    outcomes = pa.record_batch(
-        {
-            "rule": pa.array(
-                [*(rule.name if isinstance(rule, SiteRule) else None for rule in ranked), None], pa.string()
-            ),
-            "glob": pa.array([*(rule.glob for rule in ranked), None], pa.string()),
-            "verdict": [*(rule.verdict for rule in ranked), default],
-        }
-    ).to_struct_array()
+    longest_first = sorted(sites, key=lambda site: -len(site.name))
+    canonical_sites = [GlobRule(site.verdict, f"*.{escaped(canonical(site.name))}**") for site in longest_first]
+    host, path = host_and_path(F.col("url"))
+    rows = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"), F.lit(None).alias("found"))
+    for rules, as_written in ((longest_first, True), ([*canonical_sites, *globs], False)):
+        for number, portion in enumerate(_portions(rules, automaton_bits)):
+            rows = materialize(rows) if number else rows
+            undecided = F.when(F.col("found").isNull(), F.concat("host", "path")).otherwise("")
+            rows = rows.withColumn("found", F.coalesce("found", _first_fit(portion, undecided, as_written)))
+    found = F.col("found").cast("STRUCT<rule: STRING, glob: STRING, verdict: STRING>")
+    judged = rows.withColumn("found", found).select("page", "host", "path", "found.*")
+    return judged.fillna(default, ["verdict"])
+
+
+def _portions(rules: Sequence[SiteRule | GlobRule], most_bits: int) -> Iterator[list[SiteRule | GlobRule]]:
+    portion, chars, alphabet = [], 0, set()
+    for rule in rules:
+        portion.append(rule)
+        chars += len(rule.glob) + 1
+        alphabet.update(rule.glob)
+        if chars * len(alphabet) >= most_bits:
+            yield portion
+            portion, chars, alphabet = [], 0, set()
+    if portion:
+        yield portion
+
+
+def _first_fit(rules: Sequence[SiteRule | GlobRule], address: Column, as_written: bool) -> Column:
+    automaton = WildcardAutomaton([rule.glob for rule in rules])
+    outcomes = pa.array([*((rule.name if as_written else None, rule.glob, rule.verdict) for rule in rules), None], _OUTCOME)
 
     @F.arrow_udf("rule STRING, glob STRING, verdict STRING")
-    def judged(canonical: pa.Array) -> pa.Array:
-        return outcomes.take(automaton.first_matches(canonical) % len(outcomes))
+    def first_fit(addresses: pa.Array) -> pa.Array:
+        texts = pa.array([f".{text if as_written else canonical(text)}" for text in addresses.to_pylist()], pa.string())
+        return outcomes.take(automaton.first_matches(texts) % len(outcomes))
 
-    host, path = host_and_path(F.col("url"))
-    parts = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
-    outcome = judged(F.concat(F.lit("."), "host", "path"))
-    return parts.withColumn("outcome", outcome).select("page", "host", "path", "outcome.*")
+    return first_fit(address)
