@@ -28,7 +28,8 @@ from tokenizers import Tokenizer
 
 from tidetally.llm.arrays import Ragged, distinct_chunks, in_pieces, spans
 from tidetally.llm.columns import whole_text
-from tidetally.storage import SharedPath, materialize, scratch_folder, shuffle_partitions
+from tidetally.sinks.tables import appearing_whole
+from tidetally.storage import SharedPath, materialize, shuffle_partitions
 
 SHARD_TOKENS = 1 << 28
 
@@ -37,8 +38,7 @@ _LEAST_SHARD_TOKENS = 1 << 24
 _PIECE_BYTES = 4 << 20
 _KNOWN_CHUNKS = 1_000_000
 _CHUNKS_PER_CALL = 64
-_CODED = "doc_id BIGINT, n_tokens BIGINT, control BINARY, data BINARY"
-_DOCUMENTS = f"shard INT, offset BIGINT, {_CODED}"
+_DOCUMENTS = "shard INT, offset BIGINT, doc_id BIGINT, n_tokens BIGINT, control BINARY, data BINARY"
 
 # For each control byte, the lengths of its four ranks and which of their 16 bytes are stored.
 _LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
@@ -52,14 +52,15 @@ def write_tokens(
 
     A null or empty text is just the end id, and a text of any length is encoded whole. Null ids come
     first. Rows with the same id are all written, in the order of a checksum of their contents. No
-    rows give empty tables. A folder that holds tokens already is an error and stays as it is.
+    rows give empty tables, and other columns are not read, whatever their names. The folder appears whole
+    or not at all; one that holds tokens already is an error and stays as it is.
     """
-    spark, target = docs.sparkSession, SharedPath(docs.sparkSession, folder)
+    spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
     width = "<u2" if n_ids <= 1 << 16 else "<u4"
 
-    with SharedPath(spark, scratch_folder(spark, "tokens")).workspace() as work:
+    with appearing_whole(SharedPath(spark, folder)) as target, target.workspace() as work:
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         tokenized = texts.mapInArrow(
             partial(_tokenize, definition, end_id, n_ids, width), "doc_id BIGINT, ids BINARY, counts ARRAY<BIGINT>"
@@ -76,16 +77,16 @@ def write_tokens(
         rank_of[ranks["token_id"].to_numpy()] = ranks["rank"].to_numpy()
 
         rows = staged.where(F.col("ids").isNotNull()).select("doc_id", "ids")
-        order = ("doc_id", F.xxhash64("control", "data"))
+        order = ("doc_id", F.xxhash64("ids"))
         n_tokens = int(ranks["n"].to_numpy().sum())
         shards = max(n_tokens // shard_tokens + 1, min(n_tokens // _LEAST_SHARD_TOKENS + 1, shuffle_partitions(spark)))
-        coded = rows.mapInArrow(partial(_code, rank_of, width), _CODED)
-        placed = coded.repartitionByRange(shards, *order).sortWithinPartitions(*order).mapInArrow(_place, _DOCUMENTS)
+        in_order = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+        placed = in_order.mapInArrow(lambda batches: _place(_code(rank_of, width, batches)), _DOCUMENTS)
         placed.write.parquet(str(target / "documents"), compression="zstd")
 
-    totals = _documents(spark, target).groupBy("shard").agg(F.sum("n_tokens").alias("n"))
-    shard_start = F.sum("n").over(Window.orderBy("shard")) - F.col("n")
-    totals.select("shard", shard_start.alias("shard_start")).write.parquet(str(target / "shards"))
+        totals = _documents(spark, target).groupBy("shard").agg(F.sum("n_tokens").alias("n"))
+        shard_start = F.sum("n").over(Window.orderBy("shard")) - F.col("n")
+        totals.select("shard", shard_start.alias("shard_start")).write.parquet(str(target / "shards"))
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
