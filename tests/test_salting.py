@@ -42,5 +42,7 @@ def test_a_batch_with_a_third_of_all_rows_is_shared_by_the_tasks(unaided, one_re
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_the_result_is_that_of_a_plain_join_even_if_the_counts_are_off(as_if_large, how):
     rows = frame(as_if_large, [(key, n) for key in ("a", "b", "c", "d", None) for n in range(50)], "key STRING, id INT")
-    facts = frame(as_if_large, [("a", 900, 1), ("b", 0, 2), ("c", None, 3), ("e", 700, 4)], "key STRING, n INT, fact INT")
-    assert rows_of(join_salted(rows, facts, ["key"], "n", ["id"], how)) == rows_of(rows.join(facts.drop("n"), "key", how))
+    counted = [("a", 900, 1), ("b", 0, 2), ("c", None, 3), ("e", 700, 4)]
+    facts = frame(as_if_large, counted, "key STRING, n INT, fact INT")
+    plain = rows.join(facts.drop("n"), "key", how)
+    assert rows_of(join_salted(rows, facts, ["key"], "n", ["id"], how)) == rows_of(plain)

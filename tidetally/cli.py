@@ -219,7 +219,8 @@ def _catch_up(spark: SparkSession, batch: int, window: int, slide: int, **argume
 
 def _deliver(spark: SparkSession, sender: str, batch: int, window: int, slide: int, **arguments) -> None:
     """Hand the enriched messages to the sender that calling MODULE:NAME returns."""
-    jobs.deliver_enriched(spark, sender=pkgutil.resolve_name(sender)(), timing=Timing(batch, window, slide), **arguments)
+    make_sender = pkgutil.resolve_name(sender)
+    jobs.deliver_enriched(spark, sender=make_sender(), timing=Timing(batch, window, slide), **arguments)
 
 
 def _log_changes(spark: SparkSession, batch: int, window: int, slide: int, once: bool, **arguments) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidetally.storage import shuffle_partitions
+from tidetally.storage import shuffle_partitions, will_be_broadcast
 
 # A hot key is cut into pieces this much smaller than a task's share, so that they even out.
 _PIECES_PER_TASK = 16
@@ -23,8 +23,11 @@ def join_salted(
     one task's share is dealt into pieces by a hash of the rows' ``spread`` columns, and its facts are
     repeated for each piece. Fewer than sixteen keys per task can be that large, which bounds the list
     that is broadcast. Unlike adaptive execution, this counts rows rather than compressed bytes, and it
-    also splits identical rows as far as they were apart before.
+    also splits identical rows as far as they were apart before. Facts that are small enough to be
+    broadcast need none of this, since the rows then stay where they are.
     """
+    if will_be_broadcast(facts):
+        return rows.join(facts.drop(count), list(on), how)
     pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     piece_rows = facts.agg(F.greatest(F.sum(count) / pieces, F.lit(_LEAST_PIECE_ROWS))).scalar()
     ways = F.col("_ways")

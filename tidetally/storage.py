@@ -176,6 +176,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def will_be_broadcast(stored: DataFrame) -> bool:
+    """Whether the rows' files are so small that Spark broadcasts them in a join of its own accord."""
+    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def broadcast_if_few(stored: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """Stored rows of a small fixed width, to be broadcast if there are at most ``most``, else shuffled."""
     return F.broadcast(stored) if stored.count() <= most else stored.hint("shuffle_hash")
