@@ -99,7 +99,9 @@ def region_links(regions: DataFrame, sets: DataFrame, space: Space) -> DataFrame
         leaves.append(_in_tiles(sized.where(~F.col("divide") & (F.col("open") > 0)), space))
         if large.where("divide").isEmpty():
             break
-        measured = materialize(_measured(sized.where("divide"), sets, space))
+        divided = materialize(sized.where("divide"))
+        own_sets = materialize(sets.join(broadcast_if_few(divided.select("node")), "node", "left_semi"))
+        measured = materialize(_measured(divided, own_sets, space))
         edges.append(measured.select(F.col("node").alias("a"), F.col("linked").alias("b")))
         members = _next_regions(measured, connected_components(reduce(DataFrame.union, edges)))
 
@@ -159,8 +161,8 @@ def _measured(members: DataFrame, sets: DataFrame, space: Space) -> DataFrame:
     outside = members.where((F.col("label") != F.col("main")) | is_head)
     slots = outside.groupBy("region", "total", F.pmod(draw, F.lit(space.pivots)).alias("slot"))
     pivots = slots.agg(F.min(F.struct(~is_head, draw, "node"))["node"].alias("node")).join(sets, "node")
-    for_each_tile = pivots.select("region", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), "node", "shingles")
-    tiled = members.select("region", F.pmod(draw, tiles).alias("tile"), "node", "weight", "allowance").join(sets, "node")
+    for_each_tile = pivots.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    tiled = members.withColumn("tile", F.pmod(draw, tiles)).join(sets, "node")
 
     def measure(tile: pa.Table, chosen: pa.Table) -> pa.Table:
         both = pa.concat_tables(
