@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_same, documents, numbered, odd_rows, prose, sample_rows, words_of
 from tests.support import data_dir, frame
-from tidetally.llm import mixing, quality, queries
+from tidetally.llm import balancing, mixing, quality, queries
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -142,6 +142,27 @@ def test_crossing_targets_tilt_the_base_rates(spark):
     assert tilt["ax"] * tilt["by"] == pytest.approx(tilt["ay"] * tilt["bx"])
 
 
+def test_newton_steps_meet_entangled_targets_as_a_dense_solver_does(spark):
+    # Source all but decides language, so rescaling one column at a time takes hundreds of turns.
+    cells = [(f"s{n % 5}", f"l{n % 3}", f"k{n % 2}", 5_000 if n % 5 % 3 == n % 3 else 20 + n) for n in range(30)]
+    groups = sorted({name for cell in cells for name in cell[:3]})
+    member, words = np.array([[name in cell for cell in cells] for name in groups]), np.array([c[3] for c in cells])
+    wanted = member @ (words * np.minimum(np.exp(np.random.default_rng(0).normal(0, 0.5, len(groups)) @ member), 2))
+    multipliers = np.zeros(len(groups))
+    for _ in range(100_000):
+        multipliers += np.log(wanted / (member @ (words * np.minimum(np.exp(multipliers @ member), 2)))) / 3
+    expected = np.minimum(np.exp(multipliers @ member), 2)
+    assert 0 < (expected == 2).sum() < 30
+
+    pairs = list(zip(groups, wanted.tolist(), strict=True))
+    targets = {c: frame(spark, [row for row in pairs if row[0][0] == c], f"{c} STRING, target DOUBLE") for c in "lsk"}
+    table = frame(spark, cells, "s STRING, l STRING, k STRING, words BIGINT")
+    untilted = table.selectExpr("(s, l, k) AS cell", "words", "1D AS tilted")
+    tilted = balancing.tilted_rates(untilted, targets, most=2, tolerance=1e-8, iterations=12)
+    rates = {tuple(row.cell): min(row.tilted, 2) for row in tilted.collect()}
+    assert [rates[cell[:3]] for cell in cells] == pytest.approx(expected, rel=1e-4)
+
+
 def test_targets_out_of_reach_are_refused_and_zero_switches_a_source_off(spark):
     sizes = frame(spark, [(1, 10, "a"), (2, 10, "free")], "doc_id BIGINT, size BIGINT, source STRING")
 
@@ -151,7 +172,7 @@ def test_targets_out_of_reach_are_refused_and_zero_switches_a_source_off(spark):
         )
 
     assert_same(balanced(0.0).with_copies(sizes).select("doc_id", "copies"), [(1, 0), (2, 1)])
-    with pytest.raises(mixing.UnreachableTargets):
+    with pytest.raises(balancing.UnreachableTargets):
         balanced(21.0)
 
 

@@ -4,7 +4,7 @@ Of all sampling rates that meet the targets, entropy balancing (Hainmueller, 201
 to the base rates in relative entropy, word for word. They are the base rates times
 ``exp(sum of one multiplier per target)``, cut off at the greatest rate, and the multipliers minimise a
 convex dual. Documents that agree in their groups and base rate form a cell, so the corpus is
-aggregated once and the iterations run over cells. Neither cells nor groups are ever collected.
+aggregated once and the Newton iterations of ``balancing`` run over cells, which are never collected.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidetally.llm.balancing import tilted_rates
 from tidetally.llm.columns import whole_text, word_count
 from tidetally.operators.ordering import SLICE, in_even_slices, running
 from tidetally.storage import materialize
@@ -28,10 +29,6 @@ _TURNS = (0, 1)
 _SLICE_SHIFT = 52
 
 
-class UnreachableTargets(ValueError):
-    """The targets contradict each other, or need more copies than are allowed."""
-
-
 def document_sizes(docs: DataFrame, *columns: str) -> DataFrame:
     """(doc_id, size, *columns), stored. A size is a number of words, and 0 for a null or empty text."""
     return materialize(docs.select("doc_id", word_count(whole_text()).alias("size"), *columns))
@@ -101,53 +98,16 @@ def balance(
 
     Each document gets its rate rounded down or up, chosen by a hash of its id and size, so reruns
     agree and repeated rows are treated alike. A cell then misses its share by at most half of one
-    document or run of repeated rows. Documents without words get no copy; no rows give no rows.
+    document or run of repeated rows. Documents without words get no copy; no rows give no rows. Other
+    columns are left as they are, whatever their names. Targets out of reach raise ``UnreachableTargets``.
     """
     columns = (*targets, *([base_rate] if base_rate else []))
     sized = sizes.select(F.struct(*columns).alias("cell"), "doc_id", "size")
     base = F.coalesce(F.col(f"cell.{base_rate}").cast("double"), F.lit(1.0)) if base_rate else F.lit(1.0)
-    cells = materialize(sized.groupBy("cell").agg(F.sum("size").alias("words")).withColumn("tilted", base))
-
-    for _ in range(iterations):
-        settled = True
-        for column, table in targets.items():
-            steps = materialize(_newton_steps(cells, column, table, most))
-            if not steps.where(F.col("error") > tolerance).isEmpty():
-                settled = False
-                stepped = cells.withColumn("group", _group(column)).join(steps, "group", "left")
-                tilted = F.col("tilted") * F.exp(F.coalesce("step", F.lit(0.0)))
-                cells = materialize(stepped.select("cell", "words", tilted.alias("tilted")))
-        if settled:
-            rate = F.least(F.round("tilted", 12), F.lit(float(most)))
-            return Mix(_rounded(cells.select("cell", "words", rate.alias("rate")), sized, seed), columns, seed)
-    raise UnreachableTargets(f"the targets were not met within {iterations} iterations")
-
-
-def _group(column: str) -> Column:
-    """A cell's value of ``column`` in a struct, which joins even when the value is null."""
-    return F.struct(F.col("cell")[column].alias(column))
-
-
-def _newton_steps(cells: DataFrame, column: str, targets: DataFrame, most: int) -> DataFrame:
-    """(group, error, step): one damped Newton step on the multipliers of one column's groups.
-
-    Groups of one column do not overlap, so their block of the Hessian is diagonal. The gradient is a
-    group's words taken less its target, and the curvature is the words taken at rates that can still
-    move. A step s is damped to log(1 + s), which suits an exponential and never overshoots upward.
-    """
-    words, tilted = F.col("words"), F.col("tilted")
-    sums = cells.groupBy(_group(column).alias("group")).agg(
-        F.sum(words * F.least(tilted, F.lit(most))).alias("taken"),
-        F.sum(F.when(tilted < most, words * tilted)).alias("curvature"),
-    )
-    taken, target = F.col("taken"), F.col("target")
-    gradient = taken - target
-    newton = F.log1p(-F.try_divide(gradient, "curvature"))
-    # Where no rate can move, or too few, all count as movable. A target of 0 switches a group off.
-    step = F.coalesce(newton, F.log(F.try_divide(target, taken)), F.when(target <= 0, float("-inf")))
-    error = F.abs(gradient) / F.greatest(target, F.lit(1.0))
-    joined = sums.join(targets.select(F.struct(column).alias("group"), "target"), "group")
-    return joined.select("group", error.alias("error"), step.alias("step"))
+    cells = sized.groupBy("cell").agg(F.sum("size").alias("words")).withColumn("tilted", base)
+    rate = F.least(F.round("tilted", 12), F.lit(float(most))).alias("rate")
+    rates = tilted_rates(cells, targets, most, tolerance, iterations).select("cell", "words", rate)
+    return Mix(_rounded(rates, sized, seed), columns, seed)
 
 
 def _draw(seed: int, turn: int) -> Column:
