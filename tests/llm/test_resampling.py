@@ -86,14 +86,19 @@ def test_documents_like_the_target_are_kept_with_all_their_columns(spark):
     assert_same(kept.select("doc_id"), [(n,) for n in range(10)])
 
 
-@pytest.mark.parametrize("name", ["1", "334", "1000"])
-def test_selection_rules_out_a_quarter_per_pass_however_uneven_the_tasks(spark, monkeypatch, name):
+@pytest.mark.parametrize("k", [1, 334, 1000])
+def test_selection_rules_out_a_quarter_per_pass_however_uneven_the_tasks(spark, monkeypatch, k):
     # One task has a third of the rows, which are the smallest, and many keys are repeated.
     keys = spark.range(333, numPartitions=1).union(spark.range(333, 1000, numPartitions=6))
     left, median = [], selection.weighted_median
-    monkeypatch.setattr(selection, "weighted_median", lambda parts: left.append(sum(n for _, n in parts)) or median(parts))
-    found = selection.kth_smallest(materialize(keys.selectExpr("id div 10 AS a", "-(id % 3) AS b")), int(name))
-    assert found == sorted((n // 10, -(n % 3)) for n in range(1000))[int(name) - 1]
+
+    def noting_what_is_left(parts):
+        left.append(sum(n for _, n in parts))
+        return median(parts)
+
+    monkeypatch.setattr(selection, "weighted_median", noting_what_is_left)
+    found = selection.kth_smallest(materialize(keys.selectExpr("id div 10 AS a", "-(id % 3) AS b")), k)
+    assert found == sorted((n // 10, -(n % 3)) for n in range(1000))[k - 1]
     assert all(4 * after <= 3 * before for before, after in pairwise(left))
 
 

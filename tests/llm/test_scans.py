@@ -171,7 +171,8 @@ def notices_by_containment(text: str | None) -> list[tuple]:
                 shared = wanted.intersection(own[at : at + reach])
                 if len(shared) / len(wanted) >= 0.9:
                     last = max(own.index(shingle, at) for shingle in shared) + 2
-                    found.append((at, last, (len(wanted) - 2 * len(shared), at, number, name, len(shared) / len(wanted))))
+                    badness = len(wanted) - 2 * len(shared)
+                    found.append((at, last, (badness, at, number, name, len(shared) / len(wanted))))
     for match in sorted(found):
         if not groups or match[0] > max(last for _, last, _ in groups[-1]):
             groups.append([])
@@ -251,8 +252,7 @@ GLOB_TOKENS = ["a", "b", "/", "é", "*", "?", "\\*", "[a/]", "[é/]"]
 
 
 def as_regex(glob: str) -> str:
-    wildcards = {"?": "[^/]", "*": "[^/]*"}
-    wildcards |= {choice: choice for choice in ("[a/]", "[é/]")}
+    wildcards = {"?": "[^/]", "*": "[^/]*", "[a/]": "[a/]", "[é/]": "[é/]"}
     tokens = re.findall(r"\\.|\*+|\[..]|.", glob, re.DOTALL)
     return "".join(".*" if token.startswith("**") else wildcards.get(token, re.escape(token[-1])) for token in tokens)
 
@@ -332,9 +332,10 @@ def test_disguised_urls_are_judged_by_what_they_point_to(spark):
 
 
 def test_rules_from_a_table_give_the_same_verdicts_in_several_passes(spark):
-    rows = [*((1, BLOCK, f"site{n}.net") for n in range(40)), (1, "allow", "site7.net/ok"), (2, "x", "**z"), (3, None, "")]
-    sites, globs = read_rules(frame(spark, [*rows, (0, "y", "**/z")], "priority INT, verdict STRING, pattern STRING"))
-    verdicts = {"a.site39.net/z": BLOCK, "site7.net/ok/1": "allow", "site0.net:1": BLOCK, "b.net/z": "y", "b.net/az": "x"}
+    rows = [*((1, BLOCK, f"site{n}.net") for n in range(40)), (1, "allow", "site7.net/ok")]
+    rows += [(2, "x", "**z"), (0, "y", "**/z"), (3, None, "")]
+    sites, globs = read_rules(frame(spark, rows, "priority INT, verdict STRING, pattern STRING"))
+    verdicts = {"a.site39.net/z": BLOCK, "site7.net/ok/1": "allow", "site0.net:1": BLOCK, "b/z": "y", "b/az": "x"}
     pages = frame(spark, [(f"a://{url}",) for url in verdicts], "url STRING")
     judged = judge_urls(pages, sites, globs, automaton_bits=5_000).select("page.url", "verdict")
     assert_same(judged, [(f"a://{url}", verdict) for url, verdict in verdicts.items()])

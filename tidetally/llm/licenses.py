@@ -75,8 +75,8 @@ def find_licenses(
     known = _stored_templates(docs.sparkSession, templates, containment)
     keyed = docs.select(document_key().alias("key"), whole_text().alias("text"))
 
-    of_templates = _bands(known.select(F.struct("template", "reach").alias("owner"), "words"), "owner", banding, stride=1)
-    index = materialize(of_templates.select("band", "owner.*").distinct())
+    owned = known.select(F.struct("template", "reach").alias("owner"), "words")
+    index = materialize(_bands(owned, "owner", banding, stride=1).select("band", "owner.*").distinct())
     bands = _bands(keyed.select("key", _words(F.col("text")).alias("words")), "key", banding, banding.stride)
     at, reach = F.col("at"), F.col("reach")
     nearby = (floor_to(edge, _BLOCK_WORDS) for edge in (F.greatest(at - reach, F.lit(0)), at + banding.window + reach))
@@ -139,7 +139,7 @@ def _occurrences(docs: DataFrame, candidates: DataFrame, known: DataFrame) -> Da
 
     def cut(words: Column) -> Column:
         size = _BLOCK_WORDS + _SHINGLE_WORDS - 1
-        return F.transform("blocks", lambda at: F.struct(at.alias("block"), F.slice(words, at + 1, size).alias("words")))
+        return F.transform("blocks", lambda n: F.struct(n.alias("block"), F.slice(words, n + 1, size).alias("words")))
 
     asked = materialize(candidates.groupBy("key").agg(F.collect_set("block").alias("blocks")))
     texts = docs.join(broadcast_if_few(asked.select("key")), "key", "left_semi").dropDuplicates(["key"])
@@ -147,8 +147,8 @@ def _occurrences(docs: DataFrame, candidates: DataFrame, known: DataFrame) -> Da
     shingles = blocks.join(candidates, ["key", "block"]).select(
         "key", "template", "block", F.posexplode(_shingles(F.col("words"))).alias("place", "shingle")
     )
-    distinct = known.withColumn("words", F.array_distinct(_shingles(F.col("words")))).withColumn("size", F.size("words"))
-    wanted = materialize(distinct.withColumn("shingle", F.explode("words")).drop("words"))
+    own = known.withColumn("own", F.array_distinct(_shingles(F.col("words")))).withColumn("size", F.size("own"))
+    wanted = materialize(own.withColumn("shingle", F.explode("own")).drop("words", "own"))
     return shingles.join(wanted, ["template", "shingle"]).withColumn("at", F.col("block") + F.col("place"))
 
 

@@ -142,7 +142,8 @@ def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
         return members
     marked, in_crowd = join_salted(members, crowded, ["bucket"], "n", ["node"], "left"), F.col("rest").isNotNull()
     nodes = materialize(marked.where(in_crowd).select("node", "component").distinct())
-    groups = overlap_groups(node_sets(texts.join(nodes, "node", "left_semi"), likeness.shingle_words), likeness.percent)
+    sets = node_sets(texts.join(broadcast_if_few(nodes), "node", "left_semi"), likeness.shingle_words)
+    groups = overlap_groups(sets, likeness.percent)
     regrouped = groups.join(nodes, "node").select(F.xxhash64("head").alias("bucket"), "node", "component")
     return marked.where(~in_crowd).drop("rest").unionByName(regrouped)
 

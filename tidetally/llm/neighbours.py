@@ -36,6 +36,7 @@ _PROBES_PER_NEIGHBOUR = 3
 _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _FOUND_DDL = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+_MARKED_DDL = "cell INT, block INT, vec_id BIGINT, marks BINARY"
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,8 @@ class BitIndex:
         asked, blocks = _dealt(materialize(usable(queries)), "block", group_rows)
 
         def meet(cell_rows: DataFrame, block_rows: DataFrame, work: Callable, schema: str) -> DataFrame:
-            meetings = cell_rows.groupBy("cell", "block").cogroup(block_rows.select("*", cells).groupBy("cell", "block"))
+            for_each_cell = block_rows.select("*", cells)
+            meetings = cell_rows.groupBy("cell", "block").cogroup(for_each_cell.groupBy("cell", "block"))
             return meetings.applyInArrow(lambda cell, block: work(cell, block.sort_by("vec_id"), rotation), schema)
 
         def best(found: DataFrame, n: int) -> DataFrame:
@@ -133,7 +135,7 @@ class BitIndex:
         probed = materialize(best(self._scored(estimated, asked), k))
         bars = probed.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bar"))
         marking = partial(_within_reach, deviations=deviations)
-        marked = meet(scanned, asked.join(bars, "vec_id", "left"), marking, "cell INT, block INT, vec_id LONG, marks BINARY")
+        marked = meet(scanned, asked.join(bars, "vec_id", "left"), marking, _MARKED_DDL)
         reranked = meet(marked.join(self.rows, "vec_id"), asked, partial(_best_scores, n=k), _FOUND_DDL)
         found = best(reranked, k).unionByName(probed).dropDuplicates(["query_id", "vec_id"])
         return best(found, k).select("query_id", "rank", "vec_id", "score")

@@ -148,7 +148,8 @@ def _portions(rules: Sequence[SiteRule | GlobRule], most_bits: int) -> Iterator[
 
 def _first_fit(rules: Sequence[SiteRule | GlobRule], address: Column, as_written: bool) -> Column:
     automaton = WildcardAutomaton([rule.glob for rule in rules])
-    outcomes = pa.array([*((rule.name if as_written else None, rule.glob, rule.verdict) for rule in rules), None], _OUTCOME)
+    of_rules = [(rule.name if as_written else None, rule.glob, rule.verdict) for rule in rules]
+    outcomes = pa.array([*of_rules, None], _OUTCOME)
 
     @F.arrow_udf("rule STRING, glob STRING, verdict STRING")
     def first_fit(addresses: pa.Array) -> pa.Array:

@@ -51,8 +51,11 @@ class WildcardAutomaton:
                 starts.append(bit)
                 for token in patterns[number]:
                     bit += token[0] != "*"
-                    for bits in [by_wildcard[token[:2]]] if token[0] in "*?" else map(by_char.__getitem__, _chars(token)):
-                        bits.append(bit)
+                    if token[0] in "*?":
+                        by_wildcard[token[:2]].append(bit)
+                    else:
+                        for char in _chars(token):
+                            by_char[char].append(bit)
                 ends.append(bit)
                 bit += 1
             bounds.append(bit)
@@ -97,7 +100,8 @@ class WildcardAutomaton:
         pieces = pc.split_pattern_regex(texts, f"[^{_KEYWORD_CHARS}]+")
         pack = pc.index_in(pieces.flatten(), self.keywords).fill_null(0).to_numpy()
         keyed = pieces.value_parent_indices().to_numpy() * len(self.keywords) + pack
-        text, pack = np.divmod(np.unique(np.append(keyed, np.arange(len(texts)) * len(self.keywords))), len(self.keywords))
+        without_keyword = np.arange(len(texts)) * len(self.keywords)
+        text, pack = np.divmod(np.union1d(keyed, without_keyword), len(self.keywords))
         order = np.argsort(-pc.utf8_length(texts).to_numpy()[text], kind="stable")
         return text[order], self.first_word[pack[order]], (self.end_word - self.first_word)[pack[order]]
 
