@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetally.llm import mixing, pieces, quality
-from tidetally.llm.columns import WORD
+from tidetally.llm.columns import WORD, document_key
 from tidetally.llm.near_duplicates import drop_near_duplicates
 from tidetally.llm.queries import PIECE_MODEL, corpus_table, tokenizer_file
 from tidetally.llm.repeated_lines import remove_repeated_lines
-from tidetally.storage import materialize
+from tidetally.sinks.tables import appearing_whole
+from tidetally.sources.tables import table_path
+from tidetally.storage import SharedPath, broadcast_if_few, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +37,22 @@ def remove_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles."""
-    return drop_near_duplicates(docs)
+    """Keep the first document of each group that shares 80% of its five-word shingles.
+
+    Cutting repeated lines leaves only the edited lines of a near copy, which no longer resemble the
+    original. So a document that has been cut is also compared as it stands in the data folder.
+    """
+    has_corpus = SharedPath(spark, table_path(sf_dir, "documents")).exists()
+    return drop_near_duplicates(docs, uncut=_before_the_cut(docs, corpus_table(spark, sf_dir)) if has_corpus else None)
+
+
+def _before_the_cut(docs: DataFrame, corpus: DataFrame) -> DataFrame:
+    """(doc_id, text, uncut_text) where a text consists of some of the lines that the corpus has under its id."""
+    own_keys, corpus_keys = (rows.select(document_key().alias("key")) for rows in (docs, corpus))
+    changed = broadcast_if_few(materialize(own_keys.subtract(corpus_keys).select("key.doc_id")))
+    cut, whole = (rows.select("doc_id", "text").join(changed, "doc_id", "left_semi") for rows in (docs, corpus))
+    both = cut.distinct().join(whole.distinct().withColumnRenamed("text", "uncut_text"), "doc_id")
+    return materialize(both.where(F.size(F.array_except(F.split("text", "\n"), F.split("uncut_text", "\n"))) == 0))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +75,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``, storing each result as Parquet.
+
+    The results go to ``<output>/<stage>``, where a later run goes on after the last finished stage, or
+    without ``output`` to scratch space in the shared folder.
+    """
     docs = corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if output is None:
+            docs = materialize(stage(spark, docs, sf_dir))
+            continue
+        result = SharedPath(spark, output) / name
+        if not result.names():
+            with appearing_whole(result) as draft:
+                materialize(stage(spark, docs, sf_dir), draft)
+        docs = spark.read.parquet(str(result))
     return docs
