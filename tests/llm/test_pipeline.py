@@ -18,6 +18,8 @@ OTHERS = (
     queries.nearest_vectors,
     queries.url_verdicts,
     queries.quality_verdicts,
+    queries.resampled_documents,
+    queries.similar_text_classes,
     corpus_pipeline.run,
 )
 QUERIES = {query.__name__: query for query in (*NATIVE, *OTHERS)}
@@ -31,6 +33,7 @@ def empty_corpus(spark, tmp_path_factory):
         "documents": DOCUMENTS,
         "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
         "pages": "page_id BIGINT, url STRING",
+        "benchmark": "item_id BIGINT, text STRING",
     }
     for name, schema in schemas.items():
         frame(spark, [], schema).write.parquet(str(folder / f"{name}.parquet"))
@@ -69,11 +72,13 @@ def test_each_stage_takes_odd_rows(spark, side_by_side, request, name):
     side_by_side(request, check)
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     clean, footer = [prose(seed, 240) for seed in range(30)], prose(77, 36)
     near_copy = clean[2].replace("\n", " ").replace(" of ", " off ", 1)
     # A deliberately spoiled text, two shared footers, a copy and a near copy, all made up for the test.
     planted = [clean[0].upper(), f"{prose(78, 60)}\n{footer}", f"{prose(79, 60)}\n{footer}", clean[1], near_copy]
+    # This near copy keeps its lines, so all but the edited one are cut before near copies are looked for.
+    planted.append(clean[3].replace(" of ", " off ", 1))
     docs = documents(spark, [(*row, "en", "ab"[row[0] % 2]) for row in numbered([*clean, *planted])])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
@@ -87,11 +92,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
     docs, left = staged("line_dedup", docs)
     assert set(range(35)) - set(left) == {30, 33}
     assert left[31].text == planted[1] and left[32].text == prose(79, 60) and left[32].n_chars == len(prose(79, 60))
+    assert len(words_of(left[35].text)) <= 36
     docs, left = staged("near_dedup", docs)
-    assert set(range(35)) - set(left) == {30, 33, 34}
+    assert set(range(36)) - set(left) == {30, 33, 34, 35}
     before = sum(len(words_of(row.text)) for row in left.values())
     docs, _ = staged("source_mixing", docs)
     assert sum(len(words_of(row.text)) for row in docs.collect()) == pytest.approx(1.5 * before, rel=0.02)
 
     decoded = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "decoded_sha256")
     assert_same(decoded, map(tuple, docs.selectExpr("doc_id", "sha2(text, 256)").collect()))
+
+    # The four stages that are stored above are not run again.
+    *finished, last = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, None) for name, _ in finished), last])
+    resumed = corpus_pipeline.run(spark, str(tmp_path), output=str(tmp_path))
+    assert_same(resumed.select(*decoded.columns), map(tuple, decoded.collect()))
