@@ -18,6 +18,7 @@ OTHERS = (
     queries.nearest_vectors,
     queries.url_verdicts,
     queries.quality_verdicts,
+    queries.conversation_prefixes,
     queries.resampled_documents,
     queries.similar_text_classes,
     corpus_pipeline.run,
@@ -34,6 +35,7 @@ def empty_corpus(spark, tmp_path_factory):
         "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
         "pages": "page_id BIGINT, url STRING",
         "benchmark": "item_id BIGINT, text STRING",
+        "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
     }
     for name, schema in schemas.items():
         frame(spark, [], schema).write.parquet(str(folder / f"{name}.parquet"))

@@ -2,6 +2,9 @@
 
 import math
 import random
+import re
+import statistics
+import string
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import cycle
@@ -71,6 +74,42 @@ def test_texts_unlike_their_language_go(spark):
     assert_same(quality.keep_good(later, references).select("doc_id"), [(1,), (3,)])
 
 
+def test_distances_and_verdicts_equal_those_of_plain_counting(spark):
+    def spoiled(seed: int) -> str:
+        """Made-up prose of which a growing share shouts, is a number or has lost its common words."""
+        dice, spoil = random.Random(seed), [str.upper, lambda word: f"{len(word) * seed}!", lambda word: f"x{word}"]
+        words = prose(seed, 15 + 4 * seed).split()
+        return " ".join(spoil[seed % 3](word) if dice.random() < (seed - 45) / 30 else word for word in words)
+
+    def classes(text: str) -> list[int]:
+        return [len(re.findall(pattern, text)) for pattern in ("[a-z]", "[A-Z]", "[0-9]", " ", r"\.", "!")]
+
+    def plain_words(text: str) -> Counter:
+        return Counter(word.lower().strip(string.punctuation) for word in text.split())
+
+    def word_bins(counts: Counter) -> list[int]:
+        return [*(counts[word] for word in common), counts.total() - sum(counts[word] for word in common)]
+
+    def distance(own: list[int], usual: list[int]) -> float:
+        shares = [(a / sum(own), b / sum(usual)) for a, b in zip(own, usual, strict=True)]
+        return math.sqrt(sum(p * math.log2(2 * p / sum(pair)) / 2 for pair in shares for p in pair if p))
+
+    texts = list(map(spoiled, range(75)))
+    shares = [[800 * n // len(text) for n in classes(text)] for text in texts]
+    usual_classes, all_words = list(map(statistics.median_low, zip(*shares, strict=True))), plain_words(" ".join(texts))
+    common = sorted(all_words, key=lambda word: (-all_words[word], word))[:24]
+    reasons = set()
+    for text, measured in quality.assess(documents(spark, numbered(texts))).select("doc.text", "quality").collect():
+        n_words, noise = len(text.split()), 1 / (8 * math.log(2) * len(text.split()))
+        by_class = distance(classes(text), usual_classes) if n_words >= 20 else None
+        by_word = distance(word_bins(plain_words(text)), word_bins(all_words)) if n_words >= 50 else None
+        too_far = (by_class or 0) ** 2 > 0.18**2 + 9 * noise, (by_word or 0) ** 2 > 0.3**2 + 24 * noise
+        assert (measured.class_distance, measured.word_distance) == pytest.approx((by_class, by_word))
+        assert measured.kept == (not any(too_far))
+        reasons.add(too_far)
+    assert len(reasons) >= 3
+
+
 def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark):
     labels = queries.corpus_table(spark, data_dir("sf0.01"), "labels")
     judged = queries.quality_verdicts(spark, data_dir("sf0.01")).join(labels, "doc_id")

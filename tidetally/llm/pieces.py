@@ -49,7 +49,8 @@ def encode(docs: DataFrame, model_file: str, decoded: bool = False, block_bytes:
 
     A null or empty text has no ids. Null and repeated ids and repeated rows each keep their own row,
     and no rows give no rows. A text of any length is encoded whole. A model whose pieces can cross
-    a marker or a line break, or that rewrites its input, is refused with a ``ValueError``.
+    a marker or a line break, or that rewrites its input, is refused with a ``ValueError``. Other
+    columns are not read, whatever their names.
     """
     model = Path(model_file).read_bytes()
     _require_separable(SentencePieceProcessor(model_proto=model))

@@ -96,7 +96,7 @@ def assess(docs: DataFrame, references: DataFrame | None = None, rules: QualityR
     A null or empty text has no words and fails; a text of any length is measured whole. A distance is
     null, and not held against the text, if the text is too short or its language has no reference.
     That goes for the words of a null language too. Repeated rows each get their row and count in the
-    references each time. No rows give no rows.
+    references each time. Other columns may have any names. No rows give no rows.
     """
     references = language_references(docs, rules) if references is None else references
 

@@ -16,6 +16,7 @@ from tidetally.llm.licenses import find_licenses
 from tidetally.llm.metric_join import jaccard_classes
 from tidetally.llm.near_duplicates import Likeness, duplicate_groups
 from tidetally.llm.neighbours import BitIndex
+from tidetally.llm.prefix_trie import ordered_turns, prefix_trie
 from tidetally.llm.repeated_lines import remove_repeated_lines
 from tidetally.llm.resampling import resample
 from tidetally.llm.secrets import BASE_RULES, scan_secrets
@@ -141,6 +142,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc.doc_id", "quality.*")
 
 
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the trie of all conversations' first turns, with the words that sharing each prefix saves."""
+    return prefix_trie(ordered_turns(corpus_table(spark, data_dir, "conversations")))
+
+
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its likeness to the benchmark texts, and draw and rank a quarter of them."""
     drawn = resample(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))

@@ -37,7 +37,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
 
     Null texts, empty ones and those shorter than a window stay as they are, and a text of any length
     is handled whole. Null ids come last. Rows equal in doc_id and text count as one document and get
-    the same result. No rows give no rows.
+    the same result. Other columns may have any names. No rows give no rows.
     """
     spans = materialize(repeated_spans(docs, window_lines))
     keyed = docs.select(F.struct("*").alias("doc"), document_key().alias("key"))
