@@ -58,7 +58,7 @@ def hard_texts() -> list[str]:
     ]
 
 
-LIKENESSES = {"whole buckets": Likeness(4), "tiles": Likeness(4, tile_nodes=6), "crowds": Likeness(4, crowd=3)}
+LIKENESSES = {"whole buckets": Likeness(4), "tiles": Likeness(4, tile_nodes=6)}
 
 
 @pytest.mark.parametrize("name", LIKENESSES)

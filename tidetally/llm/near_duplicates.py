@@ -3,14 +3,13 @@
 1. Documents with equal sets become one node, so copies cost nothing further.
 2. Nodes that agree on a band of registers share a bucket. Each node is compared with just one
    partner, the head of most of its buckets. That joins up a group of near copies in linear time.
-3. In buckets that still hold several groups, tasks compare the registers of nodes from different
-   groups. Groups that an estimate near the threshold connects form a neighbourhood.
-4. In each neighbourhood, tasks check all such likely pairs on their whole sets.
-
-Steps 3 and 4 cut what they compare into tiles of bounded size, and a task passes on only which groups
-it has merged, never the pairs. A text travels once per meeting of its tile, not once per pair or band.
-Boilerplate can crowd a bucket with texts that are not linked. Those are first regrouped by their rarest
-shingles, which loses no link and leaves such a family almost nothing to compare.
+3. Nodes of buckets that still hold several groups are regrouped by their rarest shingles. That loses no
+   link, and parts the texts that share only boilerplate. Each is compared with its new head.
+4. Where several groups are left even then, tasks compare all their nodes, in tiles of bounded size. A task
+   passes on only which groups it has merged, never the pairs.
+
+To compare two nodes is to estimate their similarity from the registers and, if that is near the
+threshold, to confirm it on their whole sets.
 """
 
 from __future__ import annotations
@@ -46,8 +45,7 @@ class Likeness:
     Words are runs of anything but ASCII white space, with A-Z in lower case. Two documents are linked
     if the intersection of their sets of ``shingle_words``-word shingles is at least ``percent`` of
     the union. The bands miss a pair right at the threshold with a chance of at most ``miss``, and the
-    estimate rejects it only if that is over ``deviations`` standard deviations too low. A bucket is
-    crowded if more than ``crowd`` of its nodes are outside its largest group.
+    estimate rejects it only if that is over ``deviations`` standard deviations too low.
     """
 
     shingle_words: int = 5
@@ -55,7 +53,6 @@ class Likeness:
     miss: float = 1e-5
     deviations: float = 5.0
     tile_nodes: int = 512
-    crowd: int = 128
 
 
 def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -116,13 +113,15 @@ def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     fetched = texts.join(broadcast_if_few(sharing.select("key", "node")), "key").dropDuplicates(["node"])
     node_texts = materialize(fetched.select("node", "text"))
     sharing = sharing.drop("key")
+    labels = _linked(_links_to_heads(members, sharing, node_texts, likeness))
 
-    labels = _linked(_confirmed(_likely(_with_usual_head(members), sharing, likeness), node_texts, likeness))
-    buckets = _thinned(_labelled(members.drop("head"), labels), node_texts, likeness)
-    neighbourhoods = _linked(_merged_in_tiles(buckets, sharing, likeness))
-    neighbours = _labelled(sharing.select("node"), labels).join(neighbourhoods.toDF("component", "bucket"), "component")
-    merged = _merged_in_tiles(_thinned(neighbours, node_texts, likeness), sharing.join(node_texts, "node"), likeness)
-    return _linked(labels.toDF("a", "b").unionByName(merged))
+    unsettled = broadcast_if_few(materialize(_in_mixed_buckets(members, labels)))
+    rest = materialize(node_texts.join(unsettled, "node", "left_semi").join(sharing, "node"))
+    rest_texts = rest.select("node", "text")
+    groups = materialize(overlap_groups(node_sets(rest_texts, likeness.shingle_words), likeness.percent))
+    labels = _linked(labels.toDF("a", "b").union(_links_to_heads(groups, rest.drop("text"), rest_texts, likeness)))
+    merged = _merged_in_tiles(_labelled(groups.toDF("bucket", "node"), labels), rest, likeness)
+    return _linked(labels.toDF("a", "b").union(merged))
 
 
 def _linked(edges: DataFrame) -> DataFrame:
@@ -133,19 +132,16 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Rows of (bucket, node, component) in which the nodes of crowded buckets are regrouped by rare shingles."""
-    sizes = members.groupBy("bucket", "component").count()
-    buckets = sizes.groupBy("bucket").agg(F.sum("count").alias("n"), (F.sum("count") - F.max("count")).alias("rest"))
-    crowded = materialize(buckets.where(F.col("rest") > likeness.crowd))
-    if crowded.isEmpty():
-        return members
-    marked, in_crowd = join_salted(members, crowded, ["bucket"], "n", ["node"], "left"), F.col("rest").isNotNull()
-    nodes = materialize(marked.where(in_crowd).select("node", "component").distinct())
-    sets = node_sets(texts.join(broadcast_if_few(nodes), "node", "left_semi"), likeness.shingle_words)
-    groups = overlap_groups(sets, likeness.percent)
-    regrouped = groups.join(nodes, "node").select(F.xxhash64("head").alias("bucket"), "node", "component")
-    return marked.where(~in_crowd).drop("rest").unionByName(regrouped)
+def _in_mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The nodes that share a bucket with one of another component."""
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    buckets = _labelled(members, labels).groupBy("bucket").agg(F.count("*").alias("n"), is_mixed)
+    mixed = materialize(buckets.where("is_mixed"))
+    return join_salted(members, mixed, ["bucket"], "n", ["node"]).select("node").distinct()
+
+
+def _links_to_heads(members: DataFrame, sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    return _confirmed(_likely(_with_usual_head(members), sketches, likeness), texts, likeness)
 
 
 def _with_usual_head(members: DataFrame) -> DataFrame:
@@ -185,11 +181,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
 def _merged_in_tiles(members: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Edges (a, b) that connect the components which a pair of nodes in one bucket connects.
 
-    ``members`` has (bucket, node, component). A pair counts if its estimate is near the threshold and,
-    where ``nodes`` has texts, if their sets reach it. A large bucket's main component gets tiles of
-    its own, which never meet each other.
+    ``members`` has (bucket, node, component), and ``nodes`` their sketches and texts. A large bucket's
+    main component gets tiles of its own, which never meet each other.
     """
-    weight = 1 + F.col("n_shingles") / _SHINGLES_PER_NODE if "text" in nodes.columns else F.lit(1)
+    weight = 1 + F.col("n_shingles") / _SHINGLES_PER_NODE
     weighed = materialize(members.join(nodes.select("node", weight.alias("weight")), "node"))
     sizes = weighed.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     buckets = sizes.groupBy("bucket").agg(
@@ -282,7 +277,7 @@ def _meet(meetings: pa.RecordBatch, likeness: Likeness) -> pa.RecordBatch:
     )
     components, group = np.unique(members["component"].to_numpy(), return_inverse=True)
     size, registers = members["n_shingles"].to_numpy(), _matrix(members["registers"])
-    sets = _numbered_sets(members["text"], likeness) if "text" in members.column_names else None
+    sets = _numbered_sets(members["text"], likeness)
 
     # A left member's partners are a range of members: the right tile, or the rest of its own.
     meeting = np.repeat(np.arange(len(meetings)), left)
@@ -296,8 +291,7 @@ def _meet(meetings: pa.RecordBatch, likeness: Likeness) -> pa.RecordBatch:
         pairs = np.stack([i, np.arange(len(i)) + np.repeat(ends[rows] - np.cumsum(counts[rows]), counts[rows])])
         pairs = pairs[:, np.not_equal(*roots[group[pairs]])]
         pairs = pairs[:, _near_threshold(*registers[pairs], *size[pairs], likeness)]
-        if sets is not None:
-            pairs = pairs[:, _reach_threshold(sets, *pairs, likeness)]
+        pairs = pairs[:, _reach_threshold(sets, *pairs, likeness)]
         roots = least_reachable(*roots[group[pairs]], len(roots))[roots]
     moved = roots != np.arange(len(roots))
     return pa.record_batch({"a": components[moved], "b": components[roots[moved]]})
