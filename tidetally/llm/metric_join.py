@@ -105,7 +105,7 @@ def region_links(regions: DataFrame, sets: DataFrame, space: Space) -> DataFrame
         edges.append(measured.select(F.col("node").alias("a"), F.col("linked").alias("b")))
         members = _next_regions(measured, connected_components(reduce(DataFrame.union, edges)))
 
-    placed = reduce(DataFrame.union, leaves).join(sets, "node").repartition("region")
+    placed = sets.join(broadcast_if_few(materialize(reduce(DataFrame.union, leaves))), "node").repartition("region")
     gathered = placed.groupBy("region").agg(F.collect_list(F.struct("label", "shingles")).alias("members"))
     return reduce(DataFrame.union, edges, gathered.mapInArrow(partial(_join_leaves, space), "a BIGINT, b BIGINT"))
 
