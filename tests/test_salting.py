@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
 from tidetally.functions.periods import Timing
-from tidetally.operators import enrichment
+from tidetally.operators import averages, enrichment
 from tidetally.operators.salting import join_salted
 
 TASKS = 30
@@ -39,6 +39,23 @@ def test_a_batch_with_a_third_of_all_rows_is_shared_by_the_tasks(unaided, one_re
     assert max(rows) < 2 * ROWS / TASKS
 
 
+def test_a_key_with_a_third_of_all_rows_in_one_pane_is_shared_by_the_tasks(unaided):
+    number, is_hot = F.col("id"), F.col("id") % 3 == 0
+    readings = unaided.range(ROWS, numPartitions=12).select(
+        F.lit("metrics").alias("topic"),
+        F.lit(0).alias("partition_no"),
+        number.alias("msg_offset"),
+        F.when(is_hot, "gate conn").otherwise((number % 2_000).cast("string")).alias("msg_key"),
+        F.when(is_hot, 7).otherwise(5).alias("reading"),
+        F.timestamp_seconds(F.lit(9)).alias("ts"),
+    )
+    averaged = averages.with_own_average(enrichment.in_batches(readings, Timing()), Timing(), ["msg_key"])
+    by_task = averaged.withColumn("task", F.spark_partition_id()).groupBy("task")
+    _, rows, hot_rows = zip(*by_task.agg(F.count("*"), F.count_if(F.col("avg_value") == 7)).collect(), strict=True)
+    assert (sum(rows), sum(hot_rows)) == (ROWS, ROWS / 3)
+    assert max(rows) < 2 * ROWS / TASKS
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_the_result_is_that_of_a_plain_join_even_if_the_counts_are_off(as_if_large, how):
     rows = frame(as_if_large, [(key, n) for key in ("a", "b", "c", "d", None) for n in range(50)], "key STRING, id INT")

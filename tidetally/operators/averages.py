@@ -11,9 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tidetally.functions.messages import POSITION
 from tidetally.functions.numbers import floor_div, rounded_mean
 from tidetally.functions.periods import DAY, Timing, period_end, sending_time
 from tidetally.operators.ordering import SLICE, look_back, running
+from tidetally.operators.salting import join_salted
+from tidetally.storage import materialize
 
 # How the statistics of two sets of readings add up to those of their union.
 STATISTICS = {"n": F.sum, "total": F.sum, "min_value": F.min, "max_value": F.max}
@@ -59,21 +62,31 @@ def with_average_in_force(
     with a null ``window_end`` if there is none. ``panes`` has the totals of every non-empty pane,
     those of the rows included.
     """
-    pane_end = F.col("pane_end")
-    ends_pane = F.col("batch_end") == pane_end
-    return (
-        rows.withColumn("pane_end", timing.pane_end(F.col("batch_end")))
-        .join(pane_averages(panes, timing, by), [*by, "pane_end"])
-        .select(
-            *rows.columns,
-            F.when(ends_pane, pane_end).otherwise(F.col("end_before")).alias("window_end"),
-            F.when(ends_pane, F.col("mean_ending")).otherwise(F.col("mean_before")).alias("avg_value"),
-        )
-    )
+    in_panes = rows.withColumn("pane_end", timing.pane_end(F.col("batch_end")))
+    return in_panes.join(pane_averages(panes, timing, by), [*by, "pane_end"]).select(*rows.columns, *_in_force())
+
+
+def with_own_average(readings: DataFrame, timing: Timing, by: Sequence[str]) -> DataFrame:
+    """``with_average_in_force`` for batched readings, each from those that agree with it in ``by``.
+
+    The averages are stored with their panes' counts, which say which panes to split over many tasks.
+    """
+    averages = materialize(pane_averages(pane_statistics(readings, timing, by), timing, by))
+    in_panes = readings.withColumn("pane_end", timing.pane_end(F.col("batch_end")))
+    averaged = join_salted(in_panes, averages, [*by, "pane_end"], "pane_rows", POSITION)
+    return averaged.select(*readings.columns, *_in_force())
+
+
+def _in_force() -> list[Column]:
+    ends_pane = F.col("batch_end") == F.col("pane_end")
+    return [
+        F.when(ends_pane, F.col("pane_end")).otherwise(F.col("end_before")).alias("window_end"),
+        F.when(ends_pane, F.col("mean_ending")).otherwise(F.col("mean_before")).alias("avg_value"),
+    ]
 
 
 def pane_averages(panes: DataFrame, timing: Timing, by: Sequence[str] = ()) -> DataFrame:
-    """(pane_end, end_before, mean_ending, mean_before): the two averages that a non-empty pane's batches see.
+    """(pane_end, pane_rows, end_before, mean_ending, mean_before): the averages that a pane's batches see.
 
     A pane's last batch sees the window that ends with the pane. Its other batches see the window
     that ended one slide earlier or, if that is empty, the last one to hold the previous non-empty
@@ -97,6 +110,7 @@ def pane_averages(panes: DataFrame, timing: Timing, by: Sequence[str] = ()) -> D
     return look_back(timeline, by, ["pane_end"], timing.panes, sums).select(
         *by,
         "pane_end",
+        F.col("n").alias("pane_rows"),
         end_before.alias("end_before"),
         rounded_mean(F.col("total_ending"), F.col("n_ending")).alias("mean_ending"),
         F.coalesce(rounded_mean(F.col("total_before"), F.col("n_before")), F.lit(0)).alias("mean_before"),

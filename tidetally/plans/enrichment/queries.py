@@ -150,12 +150,9 @@ def enrich_backfill(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def enrich_own_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotate each reading with the sliding average of its own key, and its distance from that."""
-    readings = _batched_readings(spark, data_dir)
-    panes = averages.pane_statistics(readings, TIMING, ["msg_key"])
+    averaged = averages.with_own_average(_batched_readings(spark, data_dir), TIMING, ["msg_key"])
     deviation = (F.col("reading") - F.col("avg_value")).alias("deviation")
-    return averages.with_average_in_force(readings, panes, TIMING, ["msg_key"]).select(
-        *POSITION, "reading", "window_end", "avg_value", deviation
-    )
+    return averaged.select(*POSITION, "reading", "window_end", "avg_value", deviation)
 
 
 def parse_host_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
