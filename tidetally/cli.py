@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidetally import jobs
 from tidetally.functions.periods import HOUR, MINUTE, WORD_BATCH_SECONDS, Timing
 from tidetally.operators.feeds import MESSAGES_PER_SECOND
+from tidetally.operators.passages import CONTEXT_LINES
 from tidetally.operators.text_files import DEFAULT_LITERALS
 from tidetally.plans.catalog import PLANS, stores_output
 from tidetally.session import build_session
@@ -90,8 +91,19 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("output", help="the table to create")
     sub.add_argument("--without-text", dest="with_text", action="store_false", help="store only where lines are")
 
+    sub = add("update-line-index", jobs.update_line_index)
+    sub.add_argument("path", help="an uncompressed text file, a folder of them or a pattern")
+    sub.add_argument("index", help="the folder of the index, which the first update creates")
+
+    sub = add("search-files", jobs.search_files)
+    sub.add_argument("path", help="an uncompressed text file, a folder of them or a pattern")
+    sub.add_argument("terms", help="a text file with one literal on each line")
+    sub.add_argument("output", help="the folder to create for matches, passages and counts")
+    sub.add_argument("--before", type=int, default=CONTEXT_LINES, help="lines of context before a match")
+    sub.add_argument("--after", type=int, default=CONTEXT_LINES, help="lines of context after a match")
+
     sub = add("fetch-lines", _fetch_lines)
-    sub.add_argument("index", help="a table made by index-lines")
+    sub.add_argument("index", help="a folder made by index-lines or update-line-index")
     sub.add_argument("first", type=_positive)
     sub.add_argument("last", nargs="?", type=_positive)
 

@@ -17,9 +17,12 @@ from tidetally.functions.periods import HOUR, WORD_BATCH_SECONDS, Timing
 from tidetally.operators import changes
 from tidetally.operators.enrichment import as_messages, as_summaries
 from tidetally.operators.feeds import MESSAGES_PER_SECOND, numbered_messages
+from tidetally.operators.passages import CONTEXT_LINES, passages
+from tidetally.operators.terms import TermMatcher, count_matches
 from tidetally.operators.text_files import DEFAULT_LITERALS, count_matching_lines
 from tidetally.operators.words import hourly_counts
 from tidetally.sinks.batch_folders import BatchFolders
+from tidetally.sinks.line_index import GrowingLineIndex
 from tidetally.sinks.senders import Sender, SenderOutput
 from tidetally.sinks.tables import appearing_whole, write_table
 from tidetally.sinks.topics import Topic, open_topic
@@ -63,13 +66,51 @@ def index_lines(spark: SparkSession, path: str, output: str, *, with_text: bool
     return spark.read.parquet(output)
 
 
+def update_line_index(spark: SparkSession, path: str, index: str) -> DataFrame:
+    """Bring an index of growing text files up to date, reading only what is new since its last update.
+
+    The first update creates it. Rotated and rewritten files are numbered anew. Returns all present lines.
+    """
+    _require(path=path, index=index)
+    growing = GrowingLineIndex(SharedPath(spark, index))
+    growing.update(path)
+    return growing.lines()
+
+
 def fetch_lines(spark: SparkSession, index: str, first: int, last: int | None = None) -> DataFrame:
-    """Read the lines numbered ``first`` to ``last`` from the files that ``index_lines`` has indexed."""
+    """Read the lines ``first`` to ``last`` of the files in an index of ``index_lines`` or ``update_line_index``."""
     _require(index=index)
-    entries = spark.read.schema(large_files.INDEX_SCHEMA).parquet(index)
+    folder = SharedPath(spark, index)
+    if folder.numbers("run"):
+        entries = GrowingLineIndex(folder).lines()
+    else:
+        entries = spark.read.schema(large_files.INDEX_SCHEMA).parquet(index)
     return large_files.fetch_lines(entries.where(F.col("line_no").between(first, last or first)))
 
 
+def search_files(
+    spark: SparkSession, path: str, terms: str, output: str, *, before: int = CONTEXT_LINES, after: int = CONTEXT_LINES
+) -> DataFrame:
+    """Search text files of any size for a list of literals of any length, in one pass over their lines.
+
+    ``terms`` is one text file with a literal on each line, whose number is its term_id; blank lines are
+    passed over. The new folder ``output`` gets three tables: ``matches``, with each matching line's number
+    and place, ``passages``, with the lines to read around them, and ``counts`` per term, which are returned.
+    """
+    _require(path=path, terms=terms, output=output)
+    if len(SharedPath(spark, terms).data_files()) > 1:
+        raise ValueError(f"the terms must be in one file, but {terms} has several")
+    listed = large_files.numbered_file_lines(spark, terms).where(F.col("n_bytes") > 0)
+    wanted = materialize(listed.select(F.col("line_no").alias("term_id"), F.col("line").alias("term")))
+    with appearing_whole(SharedPath(spark, output)) as draft:
+        ranges = large_files.LineRanges.of_whole_files(spark, path)
+        found = TermMatcher(wanted).matches(ranges.lines(), "path", "line_no", "byte_offset", "n_bytes")
+        matches = materialize(found, draft / "matches")
+        materialize(passages(matches, materialize(ranges.line_counts()), "path", before, after), draft / "passages")
+        materialize(count_matches(matches, wanted, "path"), draft / "counts")
+    return spark.read.parquet(f"{output}/counts")
+
+
 def socket_word_count(
     spark: SparkSession,
     source: str,

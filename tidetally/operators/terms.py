@@ -59,12 +59,12 @@ class TermMatcher:
 
 def count_term_lines(lines: DataFrame, terms: DataFrame, automaton_chars: int = AUTOMATON_CHARS) -> DataFrame:
     """Every term with its number of matching lines and of files that have one."""
-    counts = (
-        TermMatcher(terms, automaton_chars)
-        .matches(lines, "file_id")
-        .groupBy("term_id")
-        .agg(F.count("*").alias("n_lines"), F.count_distinct("file_id").alias("n_files"))
-    )
+    return count_matches(TermMatcher(terms, automaton_chars).matches(lines, "file_id"), terms, "file_id")
+
+
+def count_matches(matches: DataFrame, terms: DataFrame, file_key: str) -> DataFrame:
+    """Every term with the ``n_lines`` and ``n_files`` of its ``matches``, which may be none."""
+    counts = matches.groupBy("term_id").agg(F.count("*").alias("n_lines"), F.count_distinct(file_key).alias("n_files"))
     return terms.join(counts, "term_id", "left").fillna(0, ["n_lines", "n_files"])
 
 

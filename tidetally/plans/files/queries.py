@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidetally.operators import text_files
-from tidetally.operators.terms import count_term_lines
+from tidetally.operators.passages import passages
+from tidetally.operators.terms import TermMatcher, count_term_lines
 from tidetally.sinks.match_folders import write_matches
 from tidetally.sinks.tables import build_once, write_table
 from tidetally.sources.tables import read_table
-from tidetally.storage import scratch_folder
+from tidetally.storage import materialize, scratch_folder
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,15 @@ def term_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_term_lines(text_files.file_lines(_files(spark, data_dir)), read_table(spark, data_dir, "watch_terms"))
 
 
+def term_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the passages to read for each watched term: its lines with two of context, merged where they meet."""
+    files = _files(spark, data_dir)
+    matcher = TermMatcher(read_table(spark, data_dir, "watch_terms"))
+    matches = materialize(matcher.matches(text_files.file_lines(files), "file_id", "line_no"))
+    lengths = text_files.numbered_lines(files).groupBy("file_id").agg(F.count("*").alias("n_lines"))
+    return passages(matches, materialize(lengths), "file_id")
+
+
 def word_file_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Index the files by word, so that a search need not read them again. An index at ``output`` is reused."""
     return _index(spark, data_dir, output).drop("bucket")

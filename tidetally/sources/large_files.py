@@ -8,7 +8,9 @@ first number, and a second pass reads the lines. No text is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import partial
+from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
 
@@ -29,6 +31,7 @@ INDEX_SCHEMA = "path STRING, line_no BIGINT, byte_offset BIGINT, n_bytes BIGINT,
 _RANGES_PER_TASK = 16
 _RANGES_PER_SLICE = 10_000
 _LOOK_AHEAD_BYTES = 64 << 10
+_FINGERPRINT_BYTES = 4 << 10
 _LF, _CR = b"\n\r"
 # By whether a line ends with LF, plus twice whether it has a CR there.
 _ENDINGS = pa.array([None, "LF", "CR", "CRLF"])
@@ -41,20 +44,60 @@ def numbered_file_lines(spark: SparkSession, path: str, range_bytes: int | None
     ``ending``, which is null for a last line without one. Blank lines count, and an empty file has none.
     Bytes that are not UTF-8 become U+FFFD in the text. The result does not depend on ``range_bytes``.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "length").where(F.col("length") > 0)
-    total, cores = files.agg(F.sum("length")).first()[0] or 0, spark.sparkContext.defaultParallelism
-    size = range_bytes or min(RANGE_BYTES, total // max(cores, 2) + 1)
-    tasks = max(cores, total // (RANGE_BYTES * _RANGES_PER_TASK))
-
-    start = F.col("start")
-    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(size))))
-    ranges = ranges.withColumn("end", F.least(start + size, "length"))
-    counted = ranges.repartition(tasks).mapInArrow(_count_lines, f"{ranges.schema.toDDL()}, lines BIGINT")
-    sliced = materialize(counted).withColumn(SLICE, floor_div(start, size * _RANGES_PER_SLICE))
-    placed = running(sliced.where(F.col("lines") > 0), ["path"], ["start"], {"lines": F.sum}, include_current=False)
-    in_order = placed.fillna(0, ["lines"]).repartitionByRange(tasks, "path", "start")
-    lines = in_order.sortWithinPartitions("path", "start").mapInArrow(_read_lines, f"{INDEX_SCHEMA}, line BINARY")
-    return lines.withColumn("line", decode(F.col("line")))
+    return LineRanges.of_whole_files(spark, path, range_bytes).lines().drop("is_last")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """(path, length, modified) of the files at ``path`` that are not empty. None of them is opened."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select("path", "length", F.col("modificationTime").alias("modified")).where(F.col("length") > 0)
+
+
+class LineRanges:
+    """Files cut into ranges of bytes, with the stored number of lines that start in each.
+
+    ``files`` has (path, length, from_byte, lines_before): a file is read from ``from_byte``, where a line
+    begins, up to ``length``, whatever is appended meanwhile.
+    """
+
+    def __init__(self, files: DataFrame, range_bytes: int | None = None):
+        start, length = F.col("start"), F.col("length")
+        total = files.agg(F.sum(length - F.col("from_byte"))).first()[0] or 0
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        size = range_bytes or min(RANGE_BYTES, total // max(cores, 2) + 1)
+        self._tasks = max(cores, total // (RANGE_BYTES * _RANGES_PER_TASK))
+
+        starts = F.explode(F.sequence("from_byte", length - 1, F.lit(size))).alias("start")
+        ranges = files.select("path", length, "lines_before", starts).withColumn("end", F.least(start + size, length))
+        counted = ranges.repartition(self._tasks).mapInArrow(_count_lines, f"{ranges.schema.toDDL()}, lines BIGINT")
+        sliced = materialize(counted).withColumn(SLICE, floor_div(start, size * _RANGES_PER_SLICE))
+        self._ranges = sliced.where(F.col("lines") > 0)
+
+    @classmethod
+    def of_whole_files(cls, spark: SparkSession, path: str, range_bytes: int | None = None) -> LineRanges:
+        zero = F.lit(0).cast("bigint")
+        return cls(list_files(spark, path).withColumns({"from_byte": zero, "lines_before": zero}), range_bytes)
+
+    def line_counts(self) -> DataFrame:
+        """(path, n_lines), without reading the files again."""
+        return self._ranges.groupBy("path").agg((F.max("lines_before") + F.sum("lines")).alias("n_lines"))
+
+    def lines(self) -> DataFrame:
+        """``INDEX_SCHEMA``, the ``line``, and whether it ``is_last`` in its file."""
+        placed = running(self._ranges, ["path"], ["start"], {"lines": F.sum}, include_current=False)
+        numbered = placed.withColumn("lines", F.col("lines_before") + F.coalesce("lines", F.lit(0)))
+        in_order = numbered.repartitionByRange(self._tasks, "path", "start").sortWithinPartitions("path", "start")
+        lines = in_order.mapInArrow(_read_lines, f"{INDEX_SCHEMA}, line BINARY, is_last BOOLEAN")
+        return lines.withColumn("line", decode(F.col("line")))
+
+
+def with_fingerprints(files: DataFrame, lengths: Mapping[str, str]) -> DataFrame:
+    """Add a column for each key of ``lengths``: a hash of both ends of the file's first so many bytes.
+
+    The values name the columns that say how many. A null length has a null fingerprint.
+    """
+    added = ", ".join(f"{name} BINARY" for name in lengths)
+    return files.mapInArrow(partial(_fingerprints, dict(lengths)), f"{files.schema.toDDL()}, {added}")
 
 
 def fetch_lines(entries: DataFrame) -> DataFrame:
@@ -114,10 +157,26 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "line": pa.Array.from_buffers(
                     pa.binary(), len(starts), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(text)]
                 ),
+                "is_last": np.append(starts[1:], end) == row["length"],
             }
             yield pa.record_batch(columns)
 
 
+def _fingerprint(file: pa.NativeFile, length: int | None) -> bytes | None:
+    if length is None:
+        return None
+    size = min(length, _FINGERPRINT_BYTES)
+    return sha256(file.read_at(size, 0) + file.read_at(size, length - size)).digest()
+
+
+def _fingerprints(lengths: dict[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = _opened(batch.select(["path", *lengths.values()]))
+        found = [{name: _fingerprint(file, row[length]) for name, length in lengths.items()} for file, row in rows]
+        added = [pa.array([row[name] for row in found], pa.binary()) for name in lengths]
+        yield pa.record_batch([*batch.columns, *added], [*batch.column_names, *lengths])
+
+
 def _seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lines = [file.read_at(row["n_bytes"], row["byte_offset"]) for file, row in _opened(batch)]
