@@ -1,6 +1,7 @@
 """SentencePiece ids and token files against their libraries, called on each whole text."""
 
 import hashlib
+import random
 import zlib
 from itertools import accumulate
 
@@ -116,3 +117,14 @@ def test_token_checksums_of_the_sample(spark):
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
         start += len(ids)
     assert_same(queries.token_file_checksums(spark, data_dir("sf0.001")), expected)
+
+
+@pytest.mark.parametrize("known_bytes", [0, 2_000, 1 << 24])
+def test_remembered_chunks_encode_as_whole_texts_do(monkeypatch, known_bytes):
+    monkeypatch.setattr(token_files, "_KNOWN_BYTES", known_bytes)
+    encoder, draw = token_files._Encoder(TOKENIZER.to_str(), "<u2"), random.Random(0)
+    marks = [*" \n\t\r.,'sa7é\x00\x85\xa0 　\U0001f6a7", " the", "  ", "'ll", "<|endoftext|>"]
+    for n_texts in (300, 1, 300, 300):
+        texts = ["".join(draw.choices(marks, k=draw.randrange(30))) for _ in range(n_texts - 1)] + [""]
+        found = encoder.encode(pa.array(texts)).as_lists().to_pylist()
+        assert found == [TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]

@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ SHARD_TOKENS = 1 << 28
 # A small corpus gets smaller shards, down to this size, so that more tasks can write them.
 _LEAST_SHARD_TOKENS = 1 << 24
 _PIECE_BYTES = 4 << 20
-_KNOWN_CHUNKS = 1_000_000
+# A task forgets its chunks when they fill this much, which costs time but changes no result.
+_KNOWN_BYTES = 16 << 20
 _CHUNKS_PER_CALL = 64
 _DOCUMENTS = "shard INT, offset BIGINT, doc_id BIGINT, n_tokens BIGINT, control BINARY, data BINARY"
 
@@ -177,7 +179,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _splits_at_words(json.loads(definition))
-        self.known: dict[bytes, bytes] = {}
+        self._forget()
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -187,24 +189,31 @@ class _Encoder:
             return self._ask(texts.to_pylist())
         data = Ragged.of_bytes(texts)
         slots, distinct = distinct_chunks(data, _word_boundaries(data.values))
-        chunks = distinct.to_pylist()
-        if len(self.known) > _KNOWN_CHUNKS:
-            self.known.clear()
-        self._learn([chunk.decode() for chunk in chunks if chunk not in self.known])
-        found = Ragged.of_bytes(pa.array([self.known[chunk] for chunk in chunks], pa.binary()))
-        return slots.expand(Ragged(found.values.view(self.width), found.offsets // self.width.itemsize))
-
-    def _learn(self, chunks: list[str]) -> None:
-        """A call costs more than a word, so words go in runs, whose ids are cut apart by byte count."""
-        words, others = [], []
-        for chunk in chunks:
-            (words if chunk[0] in " \n" and chunk[-1].isalnum() else others).append(chunk)
-        runs = ["".join(words[at : at + _CHUNKS_PER_CALL]) for at in range(0, len(words), _CHUNKS_PER_CALL)]
-        ids = self._ask(runs).values
-        word_ends = Ragged.of_bytes(pa.array(words, pa.string())).offsets
-        by_word = Ragged(ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends, side="right"))
-        for texts, rows in ((words, by_word), (others, self._ask(others))):
-            self.known.update(zip(map(str.encode, texts), rows.as_binary().to_pylist(), strict=True))
+        if self.chunks.nbytes > _KNOWN_BYTES:
+            self._forget()
+        slot_of_known = pc.index_in(self.chunks, value_set=distinct)
+        rows = np.full(len(distinct), -1)
+        rows[slot_of_known.drop_null().to_numpy()] = pc.indices_nonzero(slot_of_known.is_valid()).to_numpy()
+        if len(unseen := np.flatnonzero(rows < 0)):
+            rows[unseen] = len(self.chunks) + np.arange(len(unseen))
+            self._learn(distinct.take(unseen))
+        return slots.expand(Ragged.of_lists(self.ids.take(rows)))
+
+    def _forget(self) -> None:
+        self.chunks, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.from_numpy_dtype(self.width)))
+
+    def _learn(self, chunks: pa.Array) -> None:
+        """A call costs more than a word, so chunks go in runs, whose ids are cut apart by byte count.
+
+        A run ends where two chunks would not be cut apart if they stood together in a text.
+        """
+        data, bounds = Ragged.of_bytes(chunks)
+        continues = np.append(_word_boundaries(data)[bounds[:-1]], False)
+        continues[::_CHUNKS_PER_CALL] = False
+        ids = self._ask(Ragged(data, bounds[~continues]).as_binary().cast(pa.string()).to_pylist()).values
+        by_chunk = Ragged(ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), bounds, side="right"))
+        self.chunks = pa.concat_arrays([self.chunks, chunks])
+        self.ids = pa.concat_arrays([self.ids, by_chunk.as_lists()])
 
     def _ask(self, texts: list[str]) -> Ragged:
         rows = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
