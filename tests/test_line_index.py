@@ -71,3 +71,15 @@ def test_an_interrupted_update_changes_nothing(spark, logs, tmp_path, monkeypatc
     assert index.lines().isEmpty()
     jobs.update_line_index(*arguments)
     assert_up_to_date(index, logs)
+
+
+def test_a_compacted_index_needs_no_earlier_run_and_goes_on_growing(spark, logs, tmp_path):
+    index = GrowingLineIndex(SharedPath(spark, tmp_path / "index"))
+    states = [(b"a\nb", b"old\nlines\n", [1]), (b"a\nbc\r", b"new\n", [3]), (b"a\nbc\r\nd", b"new\n", [3, 4])]
+    for growing, rotating, runs in states:
+        (logs / "growing").write_bytes(growing)
+        (logs / "rotating").write_bytes(rotating)
+        lines = jobs.update_line_index(spark, str(logs), str(index.folder), most_runs=len(runs))
+        assert {file.split("/")[-3] for file in lines.inputFiles()} == {f"run={run}" for run in runs}
+        assert_up_to_date(index, logs)
+    assert spark.read.parquet(str(index.folder / "run=3/lines")).count() == 3

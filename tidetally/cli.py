@@ -94,6 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = add("update-line-index", jobs.update_line_index)
     sub.add_argument("path", help="an uncompressed text file, a folder of them or a pattern")
     sub.add_argument("index", help="the folder of the index, which the first update creates")
+    sub.add_argument("--most-runs", type=_positive, default=jobs.INDEX_RUNS, help="compact it beyond so many updates")
 
     sub = add("search-files", jobs.search_files)
     sub.add_argument("path", help="an uncompressed text file, a folder of them or a pattern")
@@ -117,6 +118,15 @@ def build_parser() -> argparse.ArgumentParser:
     _add_word_count_arguments(sub)
     sub.add_argument("--clock", choices=("wall", "message"), help="what decides a line's batch")
 
+    sub = add("final-word-count", _final_word_count, streaming=True)
+    sub.add_argument("source", help=_BROKER)
+    sub.add_argument("topics", help=f"comma-separated names, or {ALL_TOPICS} for all")
+    sub.add_argument("prefix", help="the path that the name of each batch's folder starts with")
+    sub.add_argument("checkpoint", help="the job's checkpoint, manifest and late words")
+    sub.add_argument("batch_seconds", nargs="?", type=_positive, default=WORD_BATCH_SECONDS)
+    sub.add_argument("--read-limit", type=_positive, help="the most records of a partition in one round")
+    _add_closing_arguments(sub)
+
     sub = add("compact-word-folders", jobs.compact_word_folders)
     sub.add_argument("prefix", help="the prefix that the word count was given")
     sub.add_argument("output", help="the table to create")
@@ -147,6 +157,12 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--clock", choices=("wall", "message"), help="what decides a message's batch")
     sub.add_argument("--senders", type=_positive, default=jobs.SENDERS, help="how many work side by side")
     sub.add_argument("--attempts", type=_positive, default=3, help="how often a release is tried")
+    sub.add_argument("--set-aside", action="store_true", help="keep what the target refuses for good, and go on")
+
+    sub = add("redeliver", _redeliver)
+    sub.add_argument("sender")
+    sub.add_argument("checkpoint", help="that of the stopped job")
+    sub.add_argument("--attempts", type=_positive, default=3, help="how often the sending is tried")
 
     sub = add("log-changes", _log_changes, streaming=True)
     _add_batching_arguments(sub, "output_topic", "log_topic")
@@ -219,6 +235,12 @@ def _add_closing_arguments(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--silence-seconds", type=float, help=_SILENCE)
 
 
+def _final_word_count(spark: SparkSession, once: bool, **arguments) -> None:
+    """Count words per batch of arrival time, and write each batch's folder once, when it is complete."""
+    job = jobs.final_word_count_job(spark, **arguments)
+    jobs.run(job, min(job.batch_seconds, arguments["silence_seconds"] or MINUTE), once)
+
+
 def _enrich(spark: SparkSession, batch: int, window: int, slide: int, **arguments) -> None:
     """Publish every host message with its batch's host counts and the sliding average."""
     jobs.enrich(spark, timing=Timing(batch, window, slide), **arguments)
@@ -235,6 +257,11 @@ def _deliver(spark: SparkSession, sender: str, batch: int, window: int, slide: i
     jobs.deliver_enriched(spark, sender=make_sender(), timing=Timing(batch, window, slide), **arguments)
 
 
+def _redeliver(spark: SparkSession, sender: str, **arguments) -> None:
+    """Send what deliver has set aside to the sender that calling MODULE:NAME returns, and show what is left."""
+    _show(jobs.redeliver(spark, pkgutil.resolve_name(sender)(), **arguments).groupBy("reason").count())
+
+
 def _log_changes(spark: SparkSession, batch: int, window: int, slide: int, once: bool, **arguments) -> None:
     """Publish enriched messages without waiting for late ones, and log each version of their facts."""
     job = jobs.change_log_job(spark, timing=Timing(batch, window, slide), **arguments)

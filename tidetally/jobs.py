@@ -22,6 +22,7 @@ from tidetally.operators.terms import TermMatcher, count_matches
 from tidetally.operators.text_files import DEFAULT_LITERALS, count_matching_lines
 from tidetally.operators.words import hourly_counts
 from tidetally.sinks.batch_folders import BatchFolders
+from tidetally.sinks.dead_letters import DeadLetters
 from tidetally.sinks.line_index import GrowingLineIndex
 from tidetally.sinks.senders import Sender, SenderOutput
 from tidetally.sinks.tables import appearing_whole, write_table
@@ -30,12 +31,14 @@ from tidetally.sources import large_files
 from tidetally.sources.lines import read_lines, stream_lines
 from tidetally.sources.topics import KAFKA_SCHEME, decoded, read_topic, subscribe_with_origins, value_lines
 from tidetally.storage import SharedPath, materialize, scratch_folder
+from tidetally.streaming.batching import Steps
 from tidetally.streaming.change_log import ChangeLog
 from tidetally.streaming.enriched_table import EnrichedTable
 from tidetally.streaming.enrichment import Enrichment, Output, WallClockEnrichment
 from tidetally.streaming.feed import NumberedFeed, PlainSender
+from tidetally.streaming.final_words import FinalWordCounts
 from tidetally.streaming.job import JobIdentity, StreamJob
-from tidetally.streaming.settings import pin_settings
+from tidetally.streaming.settings import pin_settings, pinned_settings
 from tidetally.streaming.subscription import open_subscription
 from tidetally.streaming.words import WallClockWordCount, WordCountFolders, stored_counts
 
@@ -43,6 +46,8 @@ Clock = Literal["wall", "message"]
 
 # How many senders deliver a release side by side, unless the caller names another number.
 SENDERS = 8
+# How many updates a reader of a line index may have to put together.
+INDEX_RUNS = 64
 
 
 def line_report(spark: SparkSession, path: str, literals: Sequence[str] = DEFAULT_LITERALS) -> DataFrame:
@@ -66,14 +71,17 @@ def index_lines(spark: SparkSession, path: str, output: str, *, with_text: bool
     return spark.read.parquet(output)
 
 
-def update_line_index(spark: SparkSession, path: str, index: str) -> DataFrame:
+def update_line_index(spark: SparkSession, path: str, index: str, most_runs: int = INDEX_RUNS) -> DataFrame:
     """Bring an index of growing text files up to date, reading only what is new since its last update.
 
-    The first update creates it. Rotated and rewritten files are numbered anew. Returns all present lines.
+    The first update creates it. Rotated and rewritten files are numbered anew. An index that has come to
+    consist of more than ``most_runs`` updates is compacted. Returns all present lines.
     """
     _require(path=path, index=index)
     growing = GrowingLineIndex(SharedPath(spark, index))
     growing.update(path)
+    if len(growing.runs_in_use()) > most_runs:
+        growing.compact()
     return growing.lines()
 
 
@@ -165,6 +173,29 @@ def topic_word_count(
     return run(topic_word_count_job(spark, source, topics, prefix, batch_seconds, **settings), batch_seconds, once)
 
 
+def final_word_count_job(
+    spark: SparkSession,
+    source: str,
+    topics: str,
+    prefix: str,
+    checkpoint: str,
+    batch_seconds: int = WORD_BATCH_SECONDS,
+    *,
+    read_limit: int | None = None,
+    source_options: Mapping[str, str] | None = None,
+    **settings,
+) -> FinalWordCounts:
+    """Set up a word count by the messages' ``ts`` that writes a batch's folder only when it is complete.
+
+    A new job starts at the earliest offsets. With ``read_limit`` it works through a backlog in rounds of
+    so many records per partition. ``settings`` say how long a batch stays open; see ``FinalWordCounts``.
+    """
+    _require(source=source, topics=topics, prefix=prefix, checkpoint=checkpoint)
+    options = {"startingOffsets": "earliest", **(source_options or {})}
+    messages, frontier = open_subscription(spark, source, topics, checkpoint, options, read_limit=read_limit)
+    return FinalWordCounts(messages, checkpoint, frontier, BatchFolders(spark, prefix), batch_seconds, **settings)
+
+
 def compact_word_folders(
     spark: SparkSession,
     prefix: str,
@@ -301,6 +332,7 @@ def deliver_enriched(
     *,
     senders: int = SENDERS,
     attempts: int = 3,
+    set_aside: bool = False,
     once: bool = False,
     **settings,
 ) -> Enrichment:
@@ -308,15 +340,38 @@ def deliver_enriched(
 
     ``senders`` decides which messages make a partition of work, so a job keeps the number that it
     started with. A release is tried ``attempts`` times. ``settings`` are as for ``enrichment_job``.
+
+    With ``set_aside``, a message whose error the sender calls permanent does not fail its release, but waits
+    among the job's ``dead_letters`` for ``redeliver``.
     """
     _require(source=source, input_topics=input_topics, sender=sender, checkpoint=checkpoint)
     folder = SharedPath(spark, checkpoint)
+    if set_aside:
+        sender = dead_letters(spark, checkpoint).catching(sender)
     output = SenderOutput(folder / "outbox", sender, senders, attempts)
     pin_settings(folder, "delivery", senders=senders)
     job = _enrichment(spark, source, input_topics, checkpoint, output, number_copies=True, **settings)
     return run(job, job.timing.batch, once)
 
 
+def dead_letters(spark: SparkSession, checkpoint: str) -> DeadLetters:
+    """What the delivering job in ``checkpoint`` has set aside."""
+    return DeadLetters(SharedPath(spark, checkpoint) / "dead_letters")
+
+
+def redeliver(spark: SparkSession, sender: Sender, checkpoint: str, *, attempts: int = 3) -> DataFrame:
+    """Send a stopped job's dead letters through ``sender`` under their old ids; return those that still wait."""
+    _require(sender=sender, checkpoint=checkpoint)
+    folder = SharedPath(spark, checkpoint)
+    if not (delivery := pinned_settings(folder, "delivery")):
+        raise ValueError(f"no delivering job has run in {checkpoint}")
+    if Steps(folder).progress().due:
+        raise ValueError(f"the job in {checkpoint} is in the middle of a release; let it finish that first")
+    letters = dead_letters(spark, checkpoint)
+    letters.redeliver(sender, JobIdentity.of(spark, checkpoint).job_id, delivery["senders"], attempts)
+    return letters.waiting()
+
+
 def change_log_job(
     spark: SparkSession,
     source: str,

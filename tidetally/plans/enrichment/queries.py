@@ -11,8 +11,8 @@ from tidetally import jobs
 from tidetally.functions.messages import POSITION
 from tidetally.functions.periods import Timing, utc_day
 from tidetally.operators import averages, changes, enrichment
-from tidetally.operators.delivery import PARTITION
 from tidetally.operators.messages import parse, valid_readings
+from tidetally.sinks.senders import FolderSender
 from tidetally.sinks.tables import ReleaseTable, replace_days, write_table
 from tidetally.sinks.topics import FolderTopic
 from tidetally.sources.tables import read_table, stream_table, table_path
@@ -21,6 +21,7 @@ from tidetally.storage import SharedPath, materialize, scratch_folder
 from tidetally.streaming.enrichment import SendingTimeEnrichment
 from tidetally.streaming.hosts import HostCounts, SlidingAverages, WindowCorrections
 from tidetally.streaming.job import JobIdentity
+from tidetally.streaming.rounds import limit_for_rounds
 
 OUTPUT_TOPIC = "enriched"
 LOG_TOPIC = "batch_changes"
@@ -58,8 +59,7 @@ def enrich_catch_up(
 ) -> DataFrame:
     """Catch up on the whole backlog in four limited reads, and report the round that published each batch."""
     output = output or scratch_folder(spark, "catch-up")
-    sizes = _messages(spark, data_dir).groupBy(*PARTITION).agg(F.count_distinct("msg_offset").alias("records"))
-    read_limit = -(-(sizes.agg(F.max("records")).first()[0] or 1) // rounds)
+    read_limit = limit_for_rounds(_messages(spark, data_dir), rounds)
     arguments = table_path(data_dir, "host_messages"), ALL_TOPICS, OUTPUT_TOPIC, f"{output}/job"
     jobs.catch_up(spark, *arguments, read_limit, silence_seconds, once=True, destination=output, strict=False)
     published = read_topic(spark, output, OUTPUT_TOPIC, "batch_end BIGINT, round_no INT, avg_value BIGINT")
@@ -67,6 +67,26 @@ def enrich_catch_up(
     return per_batch.select("batch_end", "round_no", "published", "avg_value")
 
 
+def sender_dead_letters(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_bytes: int = 256
+) -> DataFrame:
+    """Deliver to a target that refuses messages over 256 bytes, setting those aside, and account for every one."""
+    output = output or scratch_folder(spark, "dead-letters")
+    source, checkpoint = table_path(data_dir, "host_messages"), f"{output}/job"
+    target = FolderSender(SharedPath(spark, output) / "target", max_bytes)
+    jobs.deliver_enriched(spark, source, ALL_TOPICS, target, checkpoint, set_aside=True, strict=False, once=True)
+    rejected = jobs.dead_letters(spark, checkpoint).waiting()
+    delivered = spark.read.schema(rejected.schema).parquet(target.location)
+    return delivered.union(rejected).select(
+        F.col("origin_topic").alias("topic"),
+        F.col("origin_partition_no").alias("partition_no"),
+        F.col("origin_offset").alias("msg_offset"),
+        "copy_no",
+        F.octet_length("msg_value").cast("bigint").alias("n_bytes"),
+        "reason",
+    )
+
+
 def batch_change_log(
     spark: SparkSession, data_dir: str, output: str | None = None, source_options: Mapping[str, str] | None = None
 ) -> DataFrame:

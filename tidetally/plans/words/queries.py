@@ -11,6 +11,7 @@ from tidetally.operators.text_files import file_lines
 from tidetally.sources.tables import read_table, stream_table, table_path
 from tidetally.sources.topics import ALL_TOPICS, value_lines
 from tidetally.storage import scratch_folder
+from tidetally.streaming.rounds import limit_for_rounds
 from tidetally.streaming.words import NewWords, SlidingWordCounts, TermAlerts, TopWords, WordTotals
 
 COUNTED_TOPICS = "app_log,support_chat,app_log,audit_log"
@@ -44,6 +45,14 @@ def feed_word_count(spark: SparkSession, data_dir: str, output: str | None = Non
     return job.result().drop("folder")
 
 
+def final_word_counts(spark: SparkSession, data_dir: str, output: str | None = None, rounds: int = 3) -> DataFrame:
+    """Count the text topics' backlog in three limited reads, writing each folder once, when its batch is complete."""
+    output = output or scratch_folder(spark, "final-words")
+    read_limit = limit_for_rounds(read_table(spark, data_dir, "text_messages"), rounds)
+    arguments = table_path(data_dir, "text_messages"), ALL_TOPICS, f"{output}/counts", f"{output}/job"
+    return jobs.final_word_count_job(spark, *arguments, read_limit=read_limit, idle_seconds=0).run_available().result()
+
+
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each line into its words and their positions, exactly as the word counts do."""
     return words.numbered_words(read_table(spark, data_dir, "socket_lines"))

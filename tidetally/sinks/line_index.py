@@ -2,6 +2,7 @@
 
 Each update adds ``run=<n>/lines``, the lines that it read, and ``run=<n>/files``, how far every file has
 been read. The two appear together by one rename, so an interrupted update leaves the index as it was.
+A compaction is a run that has all standing lines and is marked as ``whole``. No earlier run is read again.
 """
 
 from __future__ import annotations
@@ -54,11 +55,30 @@ class GrowingLineIndex:
 
     def lines(self) -> DataFrame:
         """``INDEX_SCHEMA`` and the ``line`` for every line of the files as the latest update found them."""
-        runs, run_no = self.folder.numbers("run"), F.col("run_no")
-        files = self._files(runs).select("path", "n_lines", "first_run", "last_run")
+        return self._standing(self.runs_in_use()).drop("is_last", "run_no")
+
+    def compact(self) -> None:
+        """Store the standing lines as one run, in order of file and line, without those of rotated files."""
+        if len(runs := self.runs_in_use()) < 2:
+            return
+        in_order = self._standing(runs).repartitionByRange("path", "line_no").sortWithinPartitions("path", "line_no")
+        with self.folder.workspace() as work:
+            in_order.write.parquet(str(work / "run/lines"), compression="zstd")
+            self._files(runs).write.parquet(str(work / "run/files"))
+            (work / "run/whole").make()
+            (work / "run").rename(self.folder / f"run={runs[-1] + 1}")
+
+    def runs_in_use(self) -> list[int]:
+        """The last compaction and the updates after it. The folders of earlier runs may be deleted."""
+        runs = self.folder.numbers("run")
+        whole = next((run for run in reversed(runs) if (self.folder / f"run={run}/whole").exists()), 0)
+        return [run for run in runs if run >= whole]
+
+    def _standing(self, runs: list[int]) -> DataFrame:
+        files, run_no = self._files(runs).select("path", "n_lines", "first_run", "last_run"), F.col("run_no")
         placed = join_salted(self._lines(runs), files, ["path"], "n_lines", ["line_no"])
         stands = (run_no >= F.col("first_run")) & (~F.col("is_last") | (run_no == F.col("last_run")))
-        return placed.where(stands).drop("is_last", "run_no", "first_run", "last_run")
+        return placed.where(stands).drop("first_run", "last_run")
 
     def _files(self, runs: list[int]) -> DataFrame:
         return ReleaseTable(self.folder).read(_FILES, [f"run={run}/files" for run in runs[-1:]])

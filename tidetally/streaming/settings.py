@@ -15,6 +15,12 @@ class ChangedSettings(ValueError):
     """A job was pointed at a folder whose state was made with other settings."""
 
 
+def pinned_settings(folder: SharedPath, aspect: str) -> dict:
+    """What ``pin_settings`` has recorded, or nothing."""
+    file = folder / f"settings/{aspect}.json"
+    return json.loads(file.read_text()) if file.exists() else {}
+
+
 def pin_settings(folder: SharedPath, aspect: str, state_format: int = FIRST_FORMAT, **settings) -> None:
     """Record ``settings`` when a job's folder is first used, and refuse any others from then on.
 
