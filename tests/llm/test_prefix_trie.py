@@ -8,8 +8,10 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, assert_same, prose, with_clashes, words_of
 from tests.support import frame
+from tidetally.llm import id_digests
 from tidetally.llm import prefix_trie as trie_module
 from tidetally.llm.prefix_trie import ordered_turns, prefix_trie
+from tidetally.llm.queries import trie_report
 
 CONVERSATIONS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
@@ -39,6 +41,26 @@ def every_prefix(conversations: dict[int, tuple]) -> list[tuple]:
     return rows
 
 
+def repeated_openings(conversations: dict[int, tuple]) -> list[tuple]:
+    rows, first_with = [], {}
+    for conv_id, turns in sorted(conversations.items()):
+        firsts = [first_with.setdefault(turns[: depth + 1], conv_id) for depth in range(len(turns))]
+        earlier = [first for first in firsts if first != conv_id]
+        words = sum(len(words_of(text)) for _, text in turns[: len(earlier)])
+        rows.append((conv_id, len(turns), len(earlier), words, earlier[-1] if earlier else None))
+    return rows
+
+
+def read_back(trie, table) -> dict[int, tuple]:
+    """Each conversation's turns, by walking from its end to the root."""
+    nodes = {row.node: row for row in trie.with_texts(table).collect()}
+
+    def turns_to(name) -> tuple:
+        return (*turns_to(node.parent), (node.role, node.text)) if (node := nodes.get(name)) else ()
+
+    return {end.conv_id: turns_to(end.node) for end in trie.ends().collect()}
+
+
 def branching_rows() -> list[tuple]:
     """Conversations of up to 19 turns, each of which leaves an earlier one at some depth."""
     dice, made = random.Random(0), [["a b"] * 19]
@@ -73,15 +95,19 @@ def test_nodes_equal_the_distinct_prefixes(as_if_large, side_by_side, request, n
     def check(name):
         rows = ROWS[name]()
         table = with_clashes(frame(as_if_large, rows, CONVERSATIONS).repartition(3)).selectExpr("*", "9 AS depth")
-        assert_same(prefix_trie(ordered_turns(table)), every_prefix(sequences(rows)))
+        trie = prefix_trie(ordered_turns(table))
+        assert_same(trie_report(trie), every_prefix(sequences(rows)))
+        assert_same(trie.repeated_openings(), repeated_openings(sequences(rows)))
+        assert read_back(trie, table) == sequences(rows)
 
     side_by_side(request, check)
 
 
 def test_long_conversations_and_long_lists_of_ids_go_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(trie_module, "_BLOCK", 2)
+    monkeypatch.setattr(id_digests, "_RUN_IDS", 2)
     rows, turnless = branching_rows(), range(995, 1_012)
     further = frame(spark, [(None,), (rows[0][0],), *((n,) for n in turnless)], "conv_id BIGINT")
-    trie = prefix_trie(ordered_turns(frame(spark, rows, CONVERSATIONS)), further)
+    trie = trie_report(prefix_trie(ordered_turns(frame(spark, rows, CONVERSATIONS)), further))
     assert {kind for _, kind in trie.dtypes[:-1]} == {"bigint"}
     assert_same(trie, every_prefix(sequences(rows) | dict.fromkeys(turnless, ())))

@@ -11,19 +11,16 @@ each of its turns at its depth, so it can be formed in any portions.
 
 from __future__ import annotations
 
-import hashlib
 import random
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, chain, groupby
-from operator import itemgetter
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidetally.functions.numbers import floor_div, floor_to
+from tidetally.functions.numbers import floor_to
 from tidetally.llm.columns import whole_text, word_count
 from tidetally.operators.ordering import in_even_slices, running
 from tidetally.operators.salting import join_salted
@@ -31,13 +28,13 @@ from tidetally.storage import materialize
 
 _LANES = ("high", "low")
 _TOTALS = ("n_leaves", "saved_tokens")
-# A long conversation is joined in blocks of so many turns, and ids are listed in runs of as many.
+# A long conversation is joined in blocks of so many turns.
 _BLOCK = 4_096
 _TIE_CHARS = 64
 
 
 class _Forest(NamedTuple):
-    # (conv_id, depth, length, node, parent) for the root and each turn of each conversation.
+    # (conv_id, depth, length, n_words, node, parent) for the root and each turn of each conversation.
     paths: DataFrame
     nodes: DataFrame
     # Rows of (node, parent, depth, the conv_id of a member, *totals) that add up to each node's totals.
@@ -52,13 +49,12 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
     separate turns. A null role or text is empty. Rows without a conv_id and other columns are left out.
     """
     role, text = whole_text("role"), whole_text()
-    digest = F.unhex(F.left(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), F.lit(32)))
     turns = conversations.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("bigint"),
         "turn",
         role.alias("role"),
         F.left(text, F.lit(_TIE_CHARS)).alias("opening"),
-        digest.alias("digest"),
+        _turn_digest().alias("digest"),
         F.spark_partition_id().alias("origin"),
         word_count(text).alias("n_words"),
     )
@@ -68,15 +64,66 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
     return materialize(numbered.select("conv_id", "depth", "digest", "n_words"))
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
-    """One row for each distinct sequence of first turns in ``ordered_turns``, the empty one included.
+@dataclass(frozen=True)
+class PrefixTrie:
+    """A node for each distinct sequence of first turns; its members are the conversations that start with it.
 
-    A node's members are the conversations that start with it. ``conversations`` may name further
-    conv_ids, which have no turns. The columns are the least member's ``conv_id``, the ``depth``, the
-    ``parent_conv_id`` (null at the root), ``n_convs``, ``n_children``, the ``n_leaves`` of its subtree,
-    the ``saved_tokens`` if each turn of the subtree were read once rather than once per member, and
-    ``ends_sha256``, of the ascending, comma-joined ids of the members that end here. Equal conversations
-    share all their nodes. No conversations give no rows, not even a root.
+    ``nodes`` has the names of each ``node`` and its ``parent``, which hold for this trie alone, the least
+    member's ``conv_id``, the ``depth``, ``n_convs``, ``n_children``, the ``n_leaves`` of its subtree, and the
+    ``saved_tokens`` if each turn of the subtree were read once rather than once per member. ``paths`` has the
+    node of every conversation at every depth from 0, and ``turns`` is what the trie was built from.
+    """
+
+    nodes: DataFrame
+    paths: DataFrame
+    turns: DataFrame
+
+    def with_parents(self) -> DataFrame:
+        """The nodes with their ``parent_conv_id``, which is null at the root."""
+        parents = self.nodes.where(F.col("n_children") > 0).select("node", "conv_id", "n_children")
+        facts = parents.toDF("parent", "parent_conv_id", "n")
+        return join_salted(self.nodes, facts, ["parent"], "n", ["conv_id"], "left")
+
+    def ends(self) -> DataFrame:
+        """(node, conv_id): where each conversation ends. Equal conversations end at one node."""
+        return self.paths.where(F.col("depth") == F.col("length")).select("node", "conv_id")
+
+    def with_texts(self, conversations: DataFrame) -> DataFrame:
+        """The nodes below the root with the ``role`` and ``text`` of their last turn, found among ``conversations``.
+
+        With ``ends``, that is the whole corpus with each shared turn stored once. A null role or text is empty.
+        """
+        turn = F.struct(whole_text("role").alias("role"), whole_text().alias("text"))
+        texts = conversations.groupBy(_turn_digest().alias("digest")).agg(F.first(turn).alias("turn"))
+        named = materialize(self.nodes.join(self.turns.select("conv_id", "depth", "digest"), ["conv_id", "depth"]))
+        used = materialize(texts.join(named.groupBy("digest").agg(F.count("*").alias("n")), "digest"))
+        return join_salted(named, used, ["digest"], "n", ["node"]).select(*self.nodes.columns, "turn.*")
+
+    def repeated_openings(self) -> DataFrame:
+        """(conv_id, n_turns, repeated_turns, repeated_words, repeats): what each conversation need not say again.
+
+        Its first ``repeated_turns`` also open a conversation with a smaller id, the least of which it
+        ``repeats`` (null if there are none). Masking them trains on every node of the trie exactly once.
+        """
+        shared = self.nodes.where((F.col("n_convs") > 1) & (F.col("depth") > 0))
+        firsts = shared.select("node", F.col("conv_id").alias("first"), "n_convs")
+        steps = join_salted(self.paths.where(F.col("depth") > 0), firsts, ["node"], "n_convs", ["conv_id"])
+        repeated = steps.where(F.col("first") < F.col("conv_id"))
+        from_root = repeated.unionByName(self.paths.where(F.col("depth") == 0), allowMissingColumns=True)
+        return from_root.groupBy("conv_id").agg(
+            F.max("length").alias("n_turns"),
+            F.max("depth").alias("repeated_turns"),
+            F.sum("n_words").alias("repeated_words"),
+            # A deeper node has fewer members, so its least one is no smaller.
+            F.max("first").alias("repeats"),
+        )
+
+
+def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> PrefixTrie:
+    """The trie of ``ordered_turns``, from the root, which stands for no turns.
+
+    ``conversations`` may name further conv_ids, which have no turns. Equal conversations share all their
+    nodes, and texts of any length are compared whole. No conversations give no nodes, not even a root.
     """
     ids = turns.select("conv_id", "depth")
     if conversations is not None:
@@ -97,18 +144,13 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         forest.shares.select("node", *_TOTALS),
         first_turns.select(F.col("parent").alias("node"), *_TOTALS),
         forest.nodes.where(F.col("depth") > 0).select(F.col("parent").alias("node"), F.lit(True).alias("is_child")),
-        _end_digests(forest.paths),
     ]
     nodes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("node").agg(
         *(F.max(name).alias(name) for name in ("parent", "conv_id", "depth", "n_convs")),
         F.count("is_child").alias("n_children"),
         *_summed(),
-        F.coalesce(F.max("ends_sha256"), F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
-    nodes = materialize(nodes)
-    parents = nodes.where(F.col("n_children") > 0).select("node", "conv_id", "n_children")
-    placed = join_salted(nodes, parents.toDF("parent", "parent_conv_id", "n"), ["parent"], "n", ["conv_id"], "left")
-    return placed.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *_TOTALS, "ends_sha256")
+    return PrefixTrie(materialize(nodes), forest.paths, turns)
 
 
 def _forest(cut: DataFrame, uncut: DataFrame, lengths: DataFrame, height: int) -> _Forest:
@@ -165,26 +207,9 @@ def _join_half(steps: DataFrame, facts: DataFrame, start: str, half: int) -> Dat
     return in_blocks.join(facts.withColumn("block", blocks), ["conv_id", "block"]).drop("block", start)
 
 
-def _end_digests(paths: DataFrame) -> DataFrame:
-    """(node, ends_sha256). Many tasks list the ids in runs; a digest then takes its runs one by one."""
-    ends = paths.where(F.col("depth") == F.col("length")).select("node", "conv_id")
-    in_order = ends.repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
-    listed = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
-    runs = in_order.withColumn("run", F.monotonically_increasing_id()).groupBy("node", floor_div(F.col("run"), _BLOCK))
-    texts = runs.agg(F.min("conv_id").alias("first"), listed.cast("binary").alias("ids"))
-    by_node = texts.repartition("node").sortWithinPartitions("node", "first").select("node", "ids")
-    return by_node.mapInArrow(_hash_runs, "node STRUCT<high: BIGINT, low: BIGINT>, ends_sha256 STRING")
-
-
-def _hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def hashed() -> Iterator[dict]:
-        for node, runs in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("node")):
-            digest = hashlib.sha256(next(runs)["ids"])
-            for run in runs:
-                digest.update(b"," + run["ids"])
-            yield {"node": node, "ends_sha256": digest.hexdigest()}
-
-    return (pa.RecordBatch.from_pylist(rows) for rows in batched(hashed(), _BLOCK))
+def _turn_digest() -> Column:
+    role = whole_text("role")
+    return F.unhex(F.left(F.sha2(F.concat_ws(":", F.length(role), role, whole_text()), 256), F.lit(32)))
 
 
 def _name(lane_value: Callable[[str], Column]) -> Column:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tidetally.llm import mixing, pieces, quality, token_files
 from tidetally.llm.arrays import Ragged
 from tidetally.llm.columns import document_key
+from tidetally.llm.id_digests import id_list_digests
 from tidetally.llm.licenses import find_licenses
 from tidetally.llm.metric_join import jaccard_classes
 from tidetally.llm.near_duplicates import Likeness, duplicate_groups
 from tidetally.llm.neighbours import BitIndex
-from tidetally.llm.prefix_trie import ordered_turns, prefix_trie
+from tidetally.llm.prefix_trie import PrefixTrie, ordered_turns, prefix_trie
 from tidetally.llm.repeated_lines import remove_repeated_lines
 from tidetally.llm.resampling import resample
 from tidetally.llm.secrets import BASE_RULES, scan_secrets
@@ -144,7 +145,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the trie of all conversations' first turns, with the words that sharing each prefix saves."""
-    return prefix_trie(ordered_turns(corpus_table(spark, data_dir, "conversations")))
+    return trie_report(prefix_trie(ordered_turns(corpus_table(spark, data_dir, "conversations"))))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node by its least member and depth, with a checksum of the ids of the conversations that end there."""
+    return trie.with_parents().join(id_list_digests(trie.ends(), "node", "conv_id"), "node", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
 
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
