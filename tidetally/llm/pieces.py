@@ -7,11 +7,13 @@ words, one after the other. A corpus has far fewer distinct words than words:
    and, for each position in its texts, a slot in that list.
 2. The lists are dealt out by chunk, so that every distinct chunk of the corpus belongs to one task,
    which segments it once. A frequent word arrives there once per block, however often it occurs.
+   There are as many such tasks as it takes to hold the corpus's distinct chunks.
 3. The ids return to their blocks, which have not moved, and are joined to the positions by slot.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -31,13 +33,15 @@ from tidetally.storage import materialize_bucketed, shuffle_partitions
 
 MARKER = "▁"
 BLOCK_BYTES = 16 << 20
-# A task forgets its chunks when it has this many, which costs time but changes no result.
-TABLE_CHUNKS = 1_000_000
+# About the most distinct chunks that one task owns.
+TABLE_CHUNKS = 500_000
 
 _CHUNKS_PER_BATCH = 100_000
+# So many least hashes tell the number of distinct chunks with a standard error of 6%.
+_SKETCH_HASHES = 256
 # A byte that UTF-8 never uses.
 _SEPARATOR = b"\xff"
-_SHARES = "ARRAY<STRUCT<owner: INT, slot_steps: BINARY, chunks: BINARY>>"
+_SHARES = "block BIGINT, owner INT, slot_steps BINARY, chunks BINARY"
 _ANSWERS = "block BIGINT, slot_steps BINARY, lengths BINARY, ids BINARY"
 
 
@@ -54,20 +58,21 @@ def encode(docs: DataFrame, model_file: str, decoded: bool = False, block_bytes:
     """
     model = Path(model_file).read_bytes()
     _require_separable(SentencePieceProcessor(model_proto=model))
-    owners, id_type = shuffle_partitions(docs.sparkSession), docs.schema["doc_id"].dataType.simpleString()
+    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     # The model reads a space and its marker alike, and puts one before every text that is not empty.
     spaced = F.replace(whole_text(), F.lit(MARKER), F.lit(" "))
     marked = F.when(F.col("text") != "", F.concat(F.lit(" "), spaced)).otherwise("")
     blocks = docs.select("doc_id", marked.alias("text")).mapInArrow(
-        partial(_blocks, owners, block_bytes),
-        f"block BIGINT, doc_ids ARRAY<{id_type}>, n_chunks BINARY, slots BINARY, shares {_SHARES}",
+        partial(_blocks, block_bytes),
+        f"block BIGINT, doc_ids ARRAY<{id_type}>, n_chunks BINARY, slots BINARY, chunks BINARY, sketch ARRAY<BIGINT>",
     )
     blocks = materialize_bucketed(blocks, "block")
 
-    asked = blocks.select("block", F.inline("shares")).repartitionById(owners, "owner")
-    answers = asked.mapInArrow(partial(_segment, model), _ANSWERS)
-    both = blocks.drop("shares").groupBy("block").cogroup(answers.groupBy("block"))
+    owners = _owners(blocks)
+    asked = blocks.select("block", "chunks").mapInArrow(partial(_shares, owners), _SHARES)
+    answers = asked.repartitionById(owners, "owner").mapInArrow(partial(_segment, model), _ANSWERS)
+    both = blocks.drop("chunks", "sketch").groupBy("block").cogroup(answers.groupBy("block"))
 
     def assembled(block: pa.Table, answered: pa.Table) -> pa.Table:
         batches = _assemble(block, answered)
@@ -114,38 +119,60 @@ def _require_separable(processor: SentencePieceProcessor) -> None:
         raise ValueError("this model's words cannot be segmented one by one")
 
 
-def _blocks(owners: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId()
     for number, docs in enumerate(in_pieces(batches, "text", block_bytes)):
         texts = Ragged.of_bytes(docs["text"])
         is_marker = texts.values == ord(" ")
         cut_before = texts.values == ord("\n")
         cut_before[1:] |= is_marker[1:] & ~is_marker[:-1]
-        slots, chunks = distinct_chunks(texts, cut_before)
+        slots, distinct = distinct_chunks(texts, cut_before)
+        chunks = distinct.to_pylist()
+        least_hashes = np.sort(hash_bytes(chunks) >> np.uint64(1))[:_SKETCH_HASHES].astype(np.int64)
         yield pa.record_batch(
             {
                 "block": pa.array([task << 32 | number], pa.int64()),
                 "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
                 "n_chunks": [pack(slots.lengths)],
                 "slots": [pack(slots.values)],
-                "shares": _shares(chunks, owners),
+                "chunks": [_joined(chunks)],
+                "sketch": pa.ListArray.from_arrays([0, len(least_hashes)], least_hashes),
             }
         )
 
 
-def _shares(chunks: pa.Array, owners: int) -> pa.Array:
-    """A block's distinct chunks, divided among the tasks that own them."""
-    owner_of = hash_bytes(chunks.to_pylist()) % np.uint64(owners)
-    present, counts = np.unique(owner_of, return_counts=True)
-    shares = Ragged.of_lengths(np.argsort(owner_of, kind="stable"), counts).rows()
-    fields = {
-        "owner": pa.array(present, pa.int32()),
-        "slot_steps": pa.array([pack(np.diff(slots, prepend=0)) for slots in shares], pa.binary()),
-        "chunks": pa.array(
-            [zstandard.compress(_SEPARATOR.join(chunks.take(slots).to_pylist())) for slots in shares], pa.binary()
-        ),
-    }
-    return pa.ListArray.from_arrays([0, len(shares)], pa.record_batch(fields).to_struct_array())
+def _owners(blocks: DataFrame) -> int:
+    """How many tasks share the distinct chunks, whose number follows from how closely their least hashes lie."""
+    hashes = blocks.select(F.explode("sketch").alias("hash")).distinct().sort("hash").limit(_SKETCH_HASHES)
+    found, greatest = hashes.agg(F.count("*"), F.max("hash")).first()
+    distinct = found if found < _SKETCH_HASHES else (found - 1) * 2**63 / greatest
+    return max(shuffle_partitions(blocks.sparkSession), math.ceil(distinct / TABLE_CHUNKS))
+
+
+def _shares(owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct chunks, divided among the tasks that own them."""
+    for block in chain.from_iterable(batch.to_pylist() for batch in batches):
+        if not (chunks := _parted(block["chunks"])):
+            continue
+        owner_of = hash_bytes(chunks) % np.uint64(owners)
+        present, counts = np.unique(owner_of, return_counts=True)
+        shares = Ragged.of_lengths(np.argsort(owner_of, kind="stable"), counts).rows()
+        yield pa.record_batch(
+            {
+                "block": pa.repeat(block["block"], len(present)),
+                "owner": pa.array(present, pa.int32()),
+                "slot_steps": [pack(np.diff(slots, prepend=0)) for slots in shares],
+                "chunks": [_joined([chunks[slot] for slot in slots.tolist()]) for slots in shares],
+            }
+        )
+
+
+def _joined(chunks: list[bytes]) -> bytes:
+    return zstandard.compress(_SEPARATOR.join([*chunks, b""]))
+
+
+def _parted(joined: bytes) -> list[bytes]:
+    return zstandard.decompress(joined).split(_SEPARATOR)[:-1]
 
 
 def _segment(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,9 +183,7 @@ def _segment(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         lengths, ids = [], []
         for share in batch["chunks"]:
-            chunks = zstandard.decompress(share.as_py()).split(_SEPARATOR)
-            if len(table) > TABLE_CHUNKS:
-                table.clear()
+            chunks = _parted(share.as_py())
             unseen = [chunk for chunk in chunks if chunk not in table]
             segmented = processor.encode([f"\n{chunk.decode()}" for chunk in unseen], num_threads=1)
             table.update(zip(unseen, (tuple(row[skipped:]) for row in segmented), strict=True))
