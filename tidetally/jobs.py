@@ -342,11 +342,12 @@ def deliver_enriched(
     started with. A release is tried ``attempts`` times. ``settings`` are as for ``enrichment_job``.
 
     With ``set_aside``, a message whose error the sender calls permanent does not fail its release, but waits
-    among the job's ``dead_letters`` for ``redeliver``.
+    among the job's ``dead_letters`` for ``redeliver``. A resume may turn that on, but not off again.
     """
     _require(source=source, input_topics=input_topics, sender=sender, checkpoint=checkpoint)
     folder = SharedPath(spark, checkpoint)
-    if set_aside:
+    if set_aside or pinned_settings(folder, "dead_letters"):
+        pin_settings(folder, "dead_letters", set_aside=set_aside)
         sender = dead_letters(spark, checkpoint).catching(sender)
     output = SenderOutput(folder / "outbox", sender, senders, attempts)
     pin_settings(folder, "delivery", senders=senders)
