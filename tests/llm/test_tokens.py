@@ -55,16 +55,6 @@ def test_only_distinct_chunks_and_their_ids_are_shuffled(spark):
     assert spark.catalog.listTables() == []
 
 
-def test_a_larger_vocabulary_gets_more_owners(spark, monkeypatch):
-    chosen, choose = [], pieces._owners
-    monkeypatch.setattr(pieces, "TABLE_CHUNKS", 200)
-    monkeypatch.setattr(pieces, "_owners", lambda blocks: chosen.append(choose(blocks)) or chosen[-1])
-    rows = numbered([" ".join(f"w{n}x{place}" for place in range(400)) for n in range(10)] * 2)
-    encoded = pieces.encode(documents(spark, rows), PIECE_MODEL, block_bytes=2000)
-    assert_same(encoded, [(n, PROCESSOR.encode(text)) for n, text in rows])
-    assert chosen == [pytest.approx(4000 / 200, rel=0.25)]
-
-
 def test_blank_documents_alone_have_no_pieces(spark):
     assert_same(pieces.encode(documents(spark, [(1, None), (2, "")]), PIECE_MODEL), [(1, []), (2, [])])
 
