@@ -38,7 +38,7 @@ def either_case(word: str) -> str:
 # The base rules once more, spelled out independently of the library's patterns.
 KEYWORDS = "|".join(map(either_case, ["password", "passwd", "secret", "token", "apikey", "api_key"]))
 PLAIN_RULES = (
-    Rule("assign", rf"""(?:{KEYWORDS})(?:"|'|) *(?::|=) *(?:"|'|)([-\w+/.=]+)""", 1, 12),
+    Rule("assign", rf"""(?:{KEYWORDS})(?:"|'|) *(?::|=) *(?:"|'|)([-\w+/.=]+)""", 1, 12, whole_match=True),
     Rule("access", r"AKIA[A-Z\d]+", 0, 18),
     Rule("hex", r"[\da-f]+", 0, 16),
 )
@@ -47,7 +47,7 @@ PLAIN_RULES = (
 def matches(text: str | None, rules=RULES) -> list[tuple]:
     plain = dict(zip(BASE_RULES, PLAIN_RULES, strict=True))
     found = [
-        (match.start(rule.group), order, rule.kind, match.end(rule.group))
+        (match.start(0 if rule.whole_match else rule.group), order, rule.kind, match.end(rule.group))
         for order, rule in enumerate(plain.get(rule, rule) for rule in rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -59,7 +59,7 @@ def test_secrets_in_odd_rows(as_if_large, tmp_path):
     rows = [*odd_rows(), *numbered(SECRET_TEXTS, 100), (100, SECRET_TEXTS[0]), (None, SECRET_TEXTS[1])]
     found = scan_secrets(documents(as_if_large, rows), str(tmp_path))
     assert_same(found.drop("blob_id"), [(doc_id, matches(text)) for doc_id, text in rows])
-    assert matches(SECRET_TEXTS[0])[:2] == [("assign", 11, 27), ("hex", 11, 27)]
+    assert matches(SECRET_TEXTS[0])[:2] == [("assign", 2, 27), ("hex", 11, 27)]
     assert {kind for text in SECRET_TEXTS for kind, _, _ in matches(text)} == {rule.kind for rule in RULES}
 
 
@@ -104,6 +104,15 @@ def test_secrets_of_the_sample(spark):
     assert_same(queries.secret_findings(spark, data_dir("sf0.001")), expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    texts = [f"é token={HEX} password = '{'v' * 11}'", f"ApiKey: AKIA{'Z' * 14}"]
+    pq.write_table(pa.table({"doc_id": [0, 1], "text": texts}), tmp_path / "documents.parquet")
+    spans = ["assign:2:24,hex:8:24", "assign:0:26,access:8:26"]
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in spans]
+    expected = [(0, 1, 0, 1, digests[0], spans[0]), (1, 1, 1, 0, digests[1], spans[1])]
+    assert_same(queries.secret_findings(spark, str(tmp_path)), expected)
+
+
 def license_words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
