@@ -14,6 +14,7 @@ from tidetally.llm import hyperminhash, queries
 from tidetally.llm.arrays import Ragged
 from tidetally.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_groups
 from tidetally.llm.repeated_lines import remove_repeated_lines
+from tidetally.llm.shingles import shingle_sets
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -120,7 +121,7 @@ def test_a_register_holds_leading_zeros_and_the_next_ten_bits():
 
 def test_shingles_do_not_cross_texts_in_a_slice_of_a_batch():
     texts = pa.array(["skipped", "a b c", "d e f g h", "", "a b c a b c a"])[1:]
-    assert hyperminhash.shingle_sets(texts, 4).lengths.tolist() == [1, 2, 0, 3]
+    assert shingle_sets(texts, 4).lengths.tolist() == [1, 2, 0, 3]
 
 
 def without_repeats(rows: list[tuple]) -> list[tuple]:
