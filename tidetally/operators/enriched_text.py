@@ -1,22 +1,27 @@
 """The text of an enriched message, taken apart again.
 
 A key may hold anything, even the format's own words. A host holds no space and a value no comma, so
-the text is read from its end, where nothing can be mistaken for a separator.
+the text is read from its end, where nothing can be mistaken for a separator. That end, the batch's facts,
+grows with the fleet and is the same in all messages of a batch, so a task reads it once for all that it
+has at hand.
 """
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions import messages as parts
 
 _OPENING, _, _BEFORE_AVERAGE, _BEFORE_HOSTS, _ = parts.ENRICHED_FORMAT.split("%s")
-_BEFORE_HOST, _BEFORE_COUNT, _AFTER_COUNT = parts.HOST_COUNT_FORMAT.split("%s")
-_COUNT = rf"\Q{_BEFORE_COUNT}\E([0-9]{{1,15}})\Q{_AFTER_COUNT}\E"
-_FACTS = rf"\A-?[0-9]{{1,18}}\Q{_BEFORE_HOSTS}\E(?:\Q{_BEFORE_HOST}\E[^ ]*{_COUNT})++\z"
+_ENTRY = re.compile(re.escape(parts.HOST_COUNT_FORMAT) % ("([^ ]*)", "([0-9]{1,15})"))
+_FACTS = re.compile(f"(-?[0-9]{{1,18}}){re.escape(_BEFORE_HOSTS)}((?:{_ENTRY.pattern})++)")
+_NUMBERS = ("avg_value", "n_hosts", "batch_rows", "host_rows")
 
-FIELDS = ("msg_key", "reading", "avg_value", "n_hosts", "batch_rows", "host_rows")
+FIELDS = ("msg_key", "reading", *_NUMBERS)
 
 
 def parse_enriched(messages: DataFrame) -> DataFrame:
@@ -27,24 +32,34 @@ def parse_enriched(messages: DataFrame) -> DataFrame:
     )
     value = F.substring_index(record, ",", -1)
     key = F.substr(_before(record, value, ","), F.lit(len(_OPENING) + 1))
-    counts = F.regexp_extract_all(facts, F.lit(_COUNT), 1).cast("array<bigint>")
-    cut = halves.withColumns({"msg_key": key, "reading": parts.reading(value), "counts": counts})
-
-    own_entry = F.concat(F.lit(f" {_BEFORE_HOST}"), parts.host(F.col("msg_key")), F.lit(_BEFORE_COUNT))
-    after_own_entry = F.call_function("substring_index", facts, own_entry, F.lit(-1))
-    own_count = F.substring_index(after_own_entry, _AFTER_COUNT, 1)
-    parsed = cut.withColumns(
-        {
-            "avg_value": F.substring_index(facts, _BEFORE_HOSTS, 1).try_cast("bigint"),
-            "n_hosts": F.size("counts").cast("bigint"),
-            "batch_rows": F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n),
-            "host_rows": own_count.try_cast("bigint"),
-        }
-    )
-    has_numbers = F.col("reading").isNotNull() & F.col("host_rows").isNotNull()
-    complete = record.startswith(_OPENING) & facts.rlike(_FACTS) & has_numbers
-    return parsed.select(*messages.columns, *FIELDS, F.coalesce(complete, F.lit(False)).alias("well_formed"))
+    cut = halves.withColumns({"msg_key": key, "reading": parts.reading(value)})
+
+    numbers = F.arrow_udf(_numbers, ", ".join(f"{name} BIGINT" for name in _NUMBERS))
+    parsed = cut.withColumn("numbers", numbers(facts, parts.host(F.col("msg_key"))))
+    has_numbers = F.col("reading").isNotNull() & F.col("numbers.host_rows").isNotNull()
+    well_formed = F.coalesce(record.startswith(_OPENING) & has_numbers, F.lit(False)).alias("well_formed")
+    return parsed.select(*messages.columns, "msg_key", "reading", "numbers.*", well_formed)
+
+
+def _numbers(facts: pa.Array, hosts: pa.Array) -> pa.Array:
+    """``_NUMBERS`` of each message. ``host_rows`` is null if its facts lack the format or its host."""
+    distinct = facts.fill_null("").dictionary_encode()
+    *totals, counts = zip(*map(_read_facts, distinct.dictionary.to_pylist()), strict=True)
+    own = [counts[at].get(host) for at, host in zip(distinct.indices.to_pylist(), hosts.to_pylist(), strict=True)]
+    columns = [pa.array(values, pa.int64()).take(distinct.indices) for values in totals]
+    return pa.StructArray.from_arrays([*columns, pa.array(own, pa.int64())], _NUMBERS)
+
+
+def _read_facts(facts: str) -> tuple[int | None, int | None, int | None, dict[str, int]]:
+    """The average, the number of entries, the sum of their counts, and each host's count."""
+    if found := _FACTS.fullmatch(facts):
+        entries = [(host, int(n)) for host, n in _ENTRY.findall(found[2])]
+        if (total := sum(n for _, n in entries)) < 2**63:
+            return int(found[1]), len(entries), total, dict(entries)
+    return None, None, None, {}
 
 
 def _before(whole: Column, tail: Column, separator: str) -> Column:
-    return F.left(whole, F.length(whole) - F.length(tail) - len(separator))
+    """Cut by bytes, since counting characters would go through the whole text."""
+    size = F.octet_length(whole) - F.octet_length(tail) - len(separator)
+    return F.substring(whole.cast("binary"), 1, size).cast("string")
