@@ -6,6 +6,7 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.made_up import at, deliver, message
@@ -15,6 +16,7 @@ from tidetally.plans.catalog import PLANS
 from tidetally.plans.statements import statements
 from tidetally.sources.tables import COMMITS, MESSAGES
 from tidetally.sources.topics import decoded, subscribe
+from tidetally.streaming import hosts
 from tidetally.streaming.catch_up import catch_up_host_counts
 from tidetally.streaming.hosts import HostCounts, LatestValues, MetricRollup, SilentHosts
 
@@ -148,3 +150,12 @@ def test_catching_up_skips_the_offsets_that_were_read(spark, awkward_dir):
     )
     unread = consumers.in_ranges(spark.read.parquet(f"{awkward_dir}/host_messages.parquet"), ranges)
     assert "GreaterThanOrEqual(msg_offset,70)" in scan_details(unread)["PushedFilters"]
+
+
+def test_more_keys_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hosts, "_WINDOWS_PER_TASK", 300)
+    for keys in (200, 2000):
+        rows = frame(spark, [message(offset, 0, f"h{offset} cpu", "1") for offset in range(keys)], MESSAGES)
+        job = hosts.KeySlidingAverages(rows, str(tmp_path / str(keys)))
+        per_task = rows_of(job.table.combine(job.summarise(rows)).groupBy(F.spark_partition_id()).count())
+        assert sum(n for _, n in per_task) == 3 * keys and max(n for _, n in per_task) <= 450

@@ -19,6 +19,7 @@ from tidetally.streaming.tally import TallyJob
 
 _STATISTICS_SCHEMA = "n BIGINT, total BIGINT, min_value INT, max_value INT"
 _STRETCH_SCHEMA = "start_us BIGINT, end_us BIGINT, n BIGINT"
+_WINDOWS_PER_TASK = 500_000
 
 
 class HostCounts(TallyJob):
@@ -55,11 +56,21 @@ class SlidingAverages(TallyJob):
 
 
 class KeySlidingAverages(SlidingAverages):
-    """Sliding averages of each key on its own."""
+    """Sliding averages of each key on its own.
+
+    Most keys have one reading per pane, so there are several windows per message. Spark sizes a task by
+    the bytes that it reads and cannot foresee that. The panes are therefore dealt by key over as many
+    tasks as the messages call for. Even the busiest key has just one row per slide by then.
+    """
 
     by = ("msg_key",)
     schema = f"msg_key STRING, {SlidingAverages.schema}"
 
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        panes = averages.pane_statistics(valid_readings(rows), self.timing, self.by)
+        tasks = rows.count() * self.timing.panes // _WINDOWS_PER_TASK + 1
+        return averages.into_windows(panes.repartition(tasks, *self.by), self.timing)
+
 
 class WindowCorrections(TallyJob):
     """Sliding averages by sending time: as they stood when each window ended, and as they are now.
