@@ -106,3 +106,11 @@ def test_a_live_run_s_late_row_is_corrected_to_the_bounded_result(spark, tmp_pat
 def test_log_entries_survive_kafka_s_columns(spark, logged):
     log = log_of(spark, logged)
     assert rows_of(published_from_kafka(to_kafka(log), changes.LOG_SCHEMA)) == rows_of(log)
+
+
+def test_a_complete_log_corrects_messages_without_reading_their_texts(as_if_large, logged):
+    messages = read_topic(as_if_large, str(logged), "out", changes.VERSIONED_SCHEMA)
+    log = log_of(as_if_large, logged)
+    unreadable = messages.withColumn("msg_value", F.raise_error(F.lit("a text was read")).cast("string"))
+    assert rows_of(changes.corrected(unreadable, log)) == rows_of(changes.corrected(messages, log))
+    assert rows_of(changes.corrected(messages, log.limit(0))) == rows_of(messages)

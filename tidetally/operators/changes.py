@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidetally.functions.messages import ENRICHED_FORMAT, fill
+from tidetally.functions.messages import ENRICHED_FORMAT, HOST_COUNT_FORMAT, fill
 from tidetally.functions.periods import Timing
 from tidetally.operators import enrichment
 from tidetally.operators.averages import pane_averages
 from tidetally.operators.salting import join_salted
-from tidetally.storage import materialize
+from tidetally.storage import broadcast_if_few, materialize
 
 # One version of a batch, with the totals from which the next is made.
 VERSION_SCHEMA = (
@@ -29,6 +29,7 @@ LOG_SCHEMA = "msg_key STRING, msg_value STRING, batch_end BIGINT, version_no INT
 VERSIONED_SCHEMA = f"{enrichment.MESSAGE_SCHEMA}, version_no INT, origin_key STRING, origin_value STRING"
 
 _BEFORE_ALL = -(2**62)
+_AFTER_ALL = 2**62
 
 
 def new_versions(added: DataFrame, moments: Sequence[int], earlier: DataFrame, timing: Timing) -> DataFrame:
@@ -38,6 +39,7 @@ def new_versions(added: DataFrame, moments: Sequence[int], earlier: DataFrame, t
     ``earlier`` the last known version of batches, in ``VERSION_SCHEMA``. Its first panes, which lack the
     ones before them, serve as context only: leave their batches out of the result. That has the same
     columns, ``as_of``, ``host_counts``, and in ``added`` the number of messages that the moment brought.
+    Only a batch's last version has ``hosts``, since the next is made from no other.
 
     The work grows with panes times moments, so pass a bounded number of moments at a time.
     """
@@ -60,7 +62,8 @@ def new_versions(added: DataFrame, moments: Sequence[int], earlier: DataFrame, t
     ).where(F.col("n").isNotNull())
     differs = F.col("added").isNotNull() | (F.col("avg_value") != F.lag("avg_value").over(in_order))
     changed = states.withColumn("differs", differs).where(F.col("differs") & (F.col("as_of") > _BEFORE_ALL))
-    versions = changed.drop("differs").withColumn("version_no", F.col("version_no") + F.row_number().over(in_order))
+    version_no, is_last = F.col("version_no") + F.row_number().over(in_order), F.lead("as_of").over(in_order).isNull()
+    versions = changed.drop("differs").withColumns({"version_no": version_no, "is_last": is_last})
 
     counts = added.drop("total").unionByName(known.select("batch_end", "as_of", F.inline("hosts")))
     return _with_hosts(versions.fillna(0, ["added"]), counts)
@@ -82,13 +85,23 @@ def _average_turns(totals: DataFrame, moments: Sequence[int], timing: Timing) ->
 
 
 def _with_hosts(versions: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``hosts`` and ``host_counts``: the sums of the batch's (as_of, host, n) up to the version's moment."""
-    parts = counts.withColumnsRenamed({"as_of": "counted_at", "n": "rows"})
-    so_far = versions.join(parts, "batch_end").where(F.col("counted_at") <= F.col("as_of"))
-    per_host = so_far.groupBy(*versions.columns, "host").agg(F.sum("rows").alias("rows"))
-    hosts = F.sort_array(F.collect_list(F.struct("host", F.col("rows").alias("n"))))
-    listed = per_host.groupBy(*versions.columns).agg(hosts.alias("hosts"))
-    return listed.withColumn("host_counts", enrichment.summary_text(F.col("hosts")))
+    """Add ``hosts`` and ``host_counts``: the sums of the batch's (as_of, host, n) up to the version's moment.
+
+    Each sum is worded once, with the moments for which it holds. A version picks its own from the batch's
+    list, so there is no row for each pair of a version and a host.
+    """
+    of_host = Window.partitionBy("batch_end", "host").orderBy("as_of")
+    sums = counts.repartition("batch_end").withColumns(
+        {"n": F.sum("n").over(of_host), "until": F.lead("as_of", 1, _AFTER_ALL).over(of_host)}
+    )
+    entry = F.struct("host", "as_of", "until", "n", fill(HOST_COUNT_FORMAT, F.col("host"), F.col("n")).alias("text"))
+    listed = sums.groupBy("batch_end").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    in_force = F.filter("entries", lambda one: (one["as_of"] <= F.col("as_of")) & (F.col("as_of") < one["until"]))
+    picked = versions.join(listed, "batch_end").withColumn("entries", in_force)
+    hosts = F.transform("entries", lambda one: F.struct(one["host"].alias("host"), one["n"].alias("n")))
+    host_counts = F.array_join("entries.text", "")
+    worded = picked.withColumns({"hosts": F.when(F.col("is_last"), hosts), "host_counts": host_counts})
+    return worded.drop("entries", "is_last")
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -113,12 +126,25 @@ def corrected(messages: DataFrame, log: DataFrame) -> DataFrame:
     """Versioned messages with the newest facts of their batch that they or the ``log`` entries have.
 
     A version replaces only older ones, so entries can be applied in any order and portions, and again.
+    Where the log has caught up with a batch, all its messages are worded anew from the entry, so their
+    long texts are neither read nor shuffled.
     """
     newest = latest_versions(log).select("batch_end", F.struct("version_no", "avg_value", "msg_value").alias("entry"))
-    entries = materialize(newest.join(messages.groupBy("batch_end").count(), "batch_end"))
+    highest = F.when(F.every(F.col("version_no").isNotNull()), F.max("version_no"))
+    shown = messages.groupBy("batch_end").agg(F.count("*").alias("count"), highest.alias("shown"))
+    caught_up = F.coalesce(F.col("entry.version_no") >= F.col("shown"), F.lit(False)).alias("caught_up")
+    entries = materialize(shown.join(newest, "batch_end", "left").select("batch_end", "count", "entry", caught_up))
     text = fill(ENRICHED_FORMAT, *map(F.col, ("origin_key", "origin_value", "entry.avg_value", "entry.msg_value")))
     updates = {"msg_value": text, "avg_value": F.col("entry.avg_value"), "version_no": F.col("entry.version_no")}
+
+    def with_entries(rows: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+        return join_salted(rows, chosen, ["batch_end"], "count", ["origin_partition_no", "origin_offset"], how)
+
+    reworded = with_entries(messages, entries.where("caught_up"), "inner").withColumns(updates)
+    if (ahead := entries.where(~F.col("caught_up"))).isEmpty():
+        return reworded.select(*messages.columns)
+    batches = broadcast_if_few(ahead.select(F.col("batch_end").alias("ahead")))
+    others = with_entries(messages.join(batches, F.col("batch_end").eqNullSafe(F.col("ahead")), "semi"), ahead, "left")
     outdated = F.col("entry.version_no") > F.col("version_no")
-    joined = join_salted(messages, entries, ["batch_end"], "count", ["origin_partition_no", "origin_offset"], "left")
-    updated = joined.withColumns({name: F.when(outdated, new).otherwise(F.col(name)) for name, new in updates.items()})
-    return updated.select(*messages.columns)
+    updated = others.withColumns({name: F.when(outdated, new).otherwise(F.col(name)) for name, new in updates.items()})
+    return reworded.select(*messages.columns).union(updated.select(*messages.columns))

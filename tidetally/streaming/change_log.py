@@ -67,10 +67,11 @@ class ChangeLog(WholeBatchJob):
         # Stored first, because a repeated step would find the latest versions already moved on.
         versions = self._outbox.prepare(release, lambda work: self._new_versions(batched, work))
         self.log.publish(changes.as_log_entries(versions), release)
-        facts = versions.select("batch_end", "as_of", "version_no", "avg_value", "host_counts", "added")
+        shown = versions.where(F.col("added") > 0)
+        facts = shown.select("batch_end", "as_of", "version_no", "avg_value", "host_counts", "added")
         enriched = join_salted(batched, facts, ["batch_end", "as_of"], "added", POSITION)
         self.output.publish(changes.as_versioned_messages(enriched), release)
-        self.latest.merge(versions.drop("as_of", "host_counts", "added"), step)
+        self.latest.merge(versions.where(F.col("hosts").isNotNull()).drop("as_of", "host_counts", "added"), step)
         return []
 
     def _new_versions(self, readings: DataFrame, work: SharedPath) -> DataFrame:
