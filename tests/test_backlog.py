@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import T0, at, deliver, message
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 from tests.test_enrichment import ENRICHED, ROWS, Crash, Rig
 from tidetally import jobs
 from tidetally.functions.periods import Timing
@@ -208,3 +208,13 @@ def test_state_of_an_older_format_is_refused(rig):
     (rig.folder / "job/checkpoint").mkdir(parents=True)
     with pytest.raises(ChangedSettings, match="state_format was 1 and is now 2"):
         rig.job().run_available()
+
+
+def test_messages_are_dealt_into_rounds_where_they_lie(as_if_large):
+    records = [("metrics", part, n, at(n * 7 % 20), None, "h1 cpu", "1") for part in (0, 1, None) for n in range(40)]
+    rounds, reached = in_rounds(frame(as_if_large, records + records[:9], MESSAGES), 8)
+    arrival = sorted(range(40), key=lambda n: (n * 7 % 20, n))
+    expected = sorted((row[2], arrival.index(row[2]) // 8) for row in records + records[:9])
+    assert rows_of(rounds.select("msg_offset", "round")) == expected
+    assert rows_of(reached) == [(0, T0 + 3), (1, T0 + 7), (2, T0 + 11), (3, T0 + 15)]
+    assert "Exchange" not in physical_plan(rounds).partition("BroadcastExchange")[0]
